@@ -1,0 +1,51 @@
+"""Feeding recorded messages to a file source in their original order."""
+
+from __future__ import annotations
+
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from lakemart.storage.files import Folder
+from lakemart.streaming.transport import archive_stream
+
+_DELIVERY = "delivery"
+
+
+class Replay:
+    """A folder in which archived messages wait as files until they are released to an inbox.
+
+    Spark writes the files in parallel, each with a consecutive run of messages. A file source
+    takes files by age, so releasing dates them in sequence; any cut into micro-batches then keeps
+    the order of arrival.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = Folder(spark, folder)
+        self._folder.make("inbox")
+        self._last_millis = 0
+        self.inbox = self._folder.path_of("inbox")
+
+    def stage(self, archive: DataFrame, delivery: Column, files: int | None = None) -> list[str]:
+        """Write the messages once, cut by a ``delivery`` label that sorts in order of arrival. Returns the labels.
+
+        Without a number of ``files``, Spark sizes them.
+        """
+        order = ["arrived_at", "message_id"]
+        labelled = archive.withColumn(_DELIVERY, delivery)
+        ranges = labelled.repartitionByRange(files, *order) if files else labelled.repartitionByRange(*order)
+        ranges.sortWithinPartitions(_DELIVERY, *order).write.partitionBy(_DELIVERY).parquet(self._folder.path_of("staged"))
+        return [name.removeprefix(f"{_DELIVERY}=") for name in self._folder.names_in("staged")]
+
+    def release(self, delivery: str) -> None:
+        """Move one delivery's files, if it has any, to the inbox."""
+        staged = f"staged/{_DELIVERY}={delivery}"
+        for name in self._folder.names_in(staged) if self._folder.exists(staged) else []:
+            self._last_millis = max(time.time_ns() // 1_000_000, self._last_millis + 1)
+            self._folder.set_modified(f"{staged}/{name}", self._last_millis)
+            self._folder.rename(f"{staged}/{name}", f"inbox/{delivery}-{name}")
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The released messages as a stream."""
+        return archive_stream(self._spark, self.inbox, files_per_batch)
