@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.analytics import customers, estimates, fulfilment, sales
 from lakemart.models.catalog import Catalog, sales_catalog
-from lakemart.session import checkpoint
 from lakemart.storage.warehouse import Warehouse
 
 
@@ -32,8 +31,7 @@ def category_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_sales_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by where buyers lived at purchase and where they live now."""
-    models = Catalog.over_exports(spark, data_dir)
-    models["dim_customer"] = checkpoint(models["dim_customer"])
+    models = Catalog.over_exports(spark, data_dir).computed_once("dim_customer")
     return customers.sales_by_state_then_and_now(models)
 
 
@@ -59,9 +57,8 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipping_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight and lateness by distance from seller to buyer."""
-    models = sales_catalog(spark, data_dir)
     # Sellers and buyers both need the centroids, which come from the largest table.
-    models["stg_geolocation"] = checkpoint(models["stg_geolocation"])
+    models = sales_catalog(spark, data_dir).computed_once("stg_geolocation")
     return fulfilment.distance_bands(models)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.ml import delivery, hubs, recommendations, reviews
 from lakemart.models.catalog import Catalog, sales_catalog
-from lakemart.session import checkpoint
 from lakemart.sources.exports import read_export
 
 # Models learn from what came before this day and score what came from it on.
@@ -16,9 +15,8 @@ TRAINING_CUTOFF = date(2018, 6, 1)
 
 
 def _delivery_features(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
-    models = sales_catalog(spark, data_dir)
     # Sellers and buyers both need the centroids, which come from the largest table.
-    models["stg_geolocation"] = checkpoint(models["stg_geolocation"])
+    models = sales_catalog(spark, data_dir).computed_once("stg_geolocation")
     return delivery.order_features(models, cutoff)
 
 

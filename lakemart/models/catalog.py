@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.models import data_quality, dimensions, facts, intermediate, marts, staging
+from lakemart.session import checkpoint
 from lakemart.sources.exports import read_export
 from lakemart.sources.registry import SOURCES
 from lakemart.storage.contracts import TableContract
@@ -110,6 +111,11 @@ class Catalog:
         """Use ``rows`` for this name in every model built from now on."""
         self._frames[name] = rows
 
+    def computed_once(self, name: str) -> Catalog:
+        """Checkpoint a costly model that is about to be read several times. Returns the catalog."""
+        self[name] = checkpoint(self[name])
+        return self
+
     def build(self, name: str, **instead: DataFrame) -> DataFrame:
         """A model made afresh from its inputs, some of which may be given ``instead`` of the catalog's."""
         if name not in MODELS:

@@ -1,30 +1,60 @@
-"""Handing an aggregate back to the rows of its group, when one group may hold much of the table."""
+"""Working per key when one key may hold much of the table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakemart.session import checkpoint_measuring
+
+Transform = Callable[[DataFrame], DataFrame]
+
 SALTS = 4096
 
+# A key with fewer rows than this setting is never treated as hot: one task is done with it at once.
+HOT_KEY_ROWS_SETTING = "spark.lakemart.hotKeyMinRows"
+DEFAULT_HOT_KEY_ROWS = 20_000
+# The fewest and most parallel tasks to plan for, whatever the cluster has at the moment.
+_TASK_RANGE = (16, 8192)
+
+
+def by_key_size(rows: DataFrame, keys: Sequence[str], ordinary: Transform, hot: Transform) -> DataFrame:
+    """Apply ``hot`` to the keys that hold more than one task's share of the rows, and ``ordinary`` to the rest.
+
+    Both must compute the same thing, so the split only decides what it costs. ``rows`` is computed
+    once, into a checkpoint, and a frequent-items sketch finds the hot keys on the way. There are
+    never more of those than tasks. With no keys, the whole table is one hot key.
+    """
+    if not keys:
+        return hot(rows)
+    spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
+    tasks = min(max(spark.sparkContext.defaultParallelism, _TASK_RANGE[0]), _TASK_RANGE[1])
+    leaders = F.call_function("approx_top_k", key_hash, F.lit(tasks), F.lit(8 * tasks))
+    rows, seen = checkpoint_measuring(rows, total=F.count("*"), leaders=leaders)
+    limit = max(seen["total"] / tasks, int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))))
+    hot_hashes = [item for item, count in seen["leaders"] if count >= limit]
+    if not hot_hashes:
+        return ordinary(rows)
+    is_hot = key_hash.isin(hot_hashes)
+    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
 
-def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join rows to a table that was just aggregated by the text column ``key``, safely for very frequent keys.
+def lookup(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """Left-join rows to a table that was just aggregated by ``key``, safely for very frequent keys.
 
     Spark would reuse the aggregation's partitioning for the join, and adaptive execution can only
-    split a skewed join whose two sides are both freshly shuffled. Joining on the key's bytes asks
-    for that shuffle. It costs nothing when the table is small enough for Spark to broadcast.
+    split a skewed join whose two sides are both freshly shuffled. Rebalancing asks for that, and
+    also shows Spark the table's true size, so it is broadcast if it turns out small.
     """
-    keyed = per_key.withColumn("_key_bytes", F.col(key).cast("binary")).drop(key)
-    return rows.join(keyed, F.col(key).cast("binary") == F.col("_key_bytes"), how).drop("_key_bytes")
+    return rows.join(per_key.hint("rebalance"), key, "left")
 
 
 def with_group_aggregates(
     rows: DataFrame, key: str, spread_by: str, aggregate: Callable[[Column], Column], **values: Column
 ) -> DataFrame:
-    """Add ``aggregate`` of each of ``values`` over the row's ``key``. It must merge with itself, as sum, min and max do.
+    """Add ``aggregate`` of each of ``values`` over the row's ``key``. It must merge with itself, as sum and min do.
 
     A window or a join on the key would put a whole group in one task. Groups are salted by
     ``spread_by`` instead, and only their partial aggregates, at most ``SALTS``, come together.

@@ -1,19 +1,29 @@
 """Type 2 histories: building them, looking values up in them and finding overlaps.
 
 A version is valid from ``valid_from`` up to, but not including, ``valid_to``; a null ``valid_to``
-has no end. All three operators sweep along time in slices (see ``lakemart.operators.ordered``).
-A join on the key with a range condition would compare every row of a key with every version.
+has no end. All three operators sweep along time (see ``lakemart.operators.ordered``). A join on
+the key with a range condition would compare every row of a key with every version.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import or_zero
-from lakemart.operators.ordered import HEAD, cut_into_slices, last_of, sum_of, with_running
+from lakemart.operators.groups import by_key_size
+from lakemart.operators.ordered import (
+    ALL_ROWS,
+    EARLIER_ROWS,
+    HEAD,
+    Slices,
+    cut_into_slices,
+    last_of,
+    sum_of,
+    with_running,
+)
 
 
 def type2_versions(
@@ -21,18 +31,43 @@ def type2_versions(
 ) -> DataFrame:
     """Keep each observation whose ``tracked`` value differs from the key's previous one.
 
-    Observations are ordered by ``at``, ``tracked`` and ``tiebreak``, nulls last. Two nulls are
-    equal, and a key's first observation is compared with null. ``at`` becomes ``valid_from``;
-    ``valid_to``, ``is_current`` and ``version_number`` are added.
+    Observations are ordered by ``at``, ``tracked`` and ``tiebreak`` (all other columns), nulls last.
+    Two nulls are equal, and a key's first observation is compared with null. ``at`` becomes
+    ``valid_from``; ``valid_to``, ``is_current`` and ``version_number`` are added.
     """
     order = [F.asc_nulls_last(name) for name in (at, tracked, *tiebreak)]
-    slices = cut_into_slices(observations.dropna(subset=[*keys, at]).distinct(), keys, order)
+    columns = [
+        *[name for name in observations.columns if name != at],
+        F.col(at).alias("valid_from"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+        F.col("version_number").cast("long"),
+    ]
+
+    def of_ordinary_keys(rows: DataFrame) -> DataFrame:
+        history = Window.partitionBy(*keys).orderBy(*order)
+        changes = rows.withColumn("_changed", _differs_from_previous(tracked, history)).where("_changed")
+        ranges = {"valid_to": F.lead(at).over(history), "version_number": F.row_number().over(history)}
+        return changes.withColumns(ranges).select(*columns)
+
+    def of_hot_keys(rows: DataFrame) -> DataFrame:
+        # Equal observations could not be spread over slices, and only the first of them matters.
+        return _versions_in_slices(cut_into_slices(rows.distinct(), keys, order), at, tracked).select(*columns)
+
+    return by_key_size(observations.dropna(subset=[*keys, at]), keys, of_ordinary_keys, of_hot_keys)
+
+
+def _differs_from_previous(tracked: str, window: WindowSpec) -> Column:
+    return ~F.col(tracked).eqNullSafe(F.lag(tracked).over(window))
+
+
+def _versions_in_slices(slices: Slices, at: str, tracked: str) -> DataFrame:
     within, across_heads, head = slices.within, slices.across_heads, F.col(HEAD)
-    whole_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole_slice = within.rowsBetween(*ALL_ROWS)
 
     # Within a slice every change is a version. Its head is one unless it continues the slice before.
     candidates = (
-        slices.rows.withColumn("_changed", ~F.col(tracked).eqNullSafe(F.lag(tracked).over(within)))
+        slices.rows.withColumn("_changed", _differs_from_previous(tracked, within))
         .where(head | F.col("_changed"))
         .withColumns(
             {
@@ -48,9 +83,10 @@ def type2_versions(
     continues = F.col("_continues")
     versions_in_slice = F.col("_candidates") - continues.cast("int")
     first_start = F.when(continues, F.col("_next_start")).otherwise(F.col(at))
-    earlier_versions = F.sum(versions_in_slice).over(across_heads.rowsBetween(Window.unboundedPreceding, -1))
+    earlier_versions = F.sum(versions_in_slice).over(across_heads.rowsBetween(*EARLIER_ROWS))
+    value_before = F.lag("_closing_value").over(across_heads)
     settled = (
-        candidates.withColumn("_continues", head & F.col(tracked).eqNullSafe(F.lag("_closing_value").over(across_heads)))
+        candidates.withColumn("_continues", head & F.col(tracked).eqNullSafe(value_before))
         .where(versions_in_slice > 0)
         .withColumns(
             {
@@ -66,13 +102,7 @@ def type2_versions(
             "version_number": F.first("_offset").over(whole_slice) + F.col("_place"),
         }
     )
-    return numbered.where(~continues).select(
-        *[name for name in observations.columns if name != at],
-        F.col(at).alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-        "version_number",
-    )
+    return numbered.where(~continues)
 
 
 def _ends_after(valid_to: Column, moment: Column) -> Column:

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def unseen(arriving: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def unseen(arriving: DataFrame, stored: DataFrame, key: str, *, few_arrivals: bool = True) -> DataFrame:
     """The arriving rows whose key is not stored yet.
 
-    An anti join can only broadcast its stored side, so it would shuffle the whole history for
-    every small arrival. Matching keys are looked up first instead: when Spark finds ``arriving``
-    small enough to broadcast (cache it, so its size is known), the history is merely scanned.
+    An anti join can only broadcast its stored side, so it would shuffle the whole history even for
+    ``few_arrivals``. Their keys are looked up first instead: when Spark finds ``arriving`` small
+    enough to broadcast (cache it, so its size is known), the history is merely scanned.
     """
-    known = stored.select(key).join(arriving.select(key), key, "left_semi")
+    known = stored.select(key)
+    if few_arrivals:
+        known = known.join(arriving.select(key), key, "left_semi")
     return arriving.join(known, key, "left_anti").select(*arriving.columns)
 
 

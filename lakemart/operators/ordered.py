@@ -1,14 +1,12 @@
 """Running values over an order of rows, for keys of any size and for whole tables.
 
-A plain window sorts each key in one task, so one busy customer, or a table-wide ranking, would
-stall a job. Here the sorted rows are first cut into slices of similar size. Three ordinary
-windows then do the work:
+A plain window sorts each key in one task. That suits most keys, but one busy customer, or a
+table-wide ranking, would stall a job. The sorted rows of such keys are first cut into slices of
+similar size, and three ordinary windows then do the work:
 
 1. within each slice of a key, compute the running value and the slice's total;
 2. across the first rows of a key's slices (one row per slice), add up the earlier totals;
 3. within each slice again, hand that carry from the first row to the others.
-
-The steps form one chain, so the input is computed once and nothing is collected or broadcast.
 """
 
 from __future__ import annotations
@@ -21,16 +19,21 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.measures import or_zero
 from lakemart.functions.values import as_column
+from lakemart.operators.groups import by_key_size
 
 SLICE = "_slice"
 HEAD = "_head"
 
+EARLIER_ROWS = (Window.unboundedPreceding, -1)
+ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 @dataclass(frozen=True)
 class Slices:
     """Rows tagged with their ``SLICE`` and with whether they are its ``HEAD``, and the windows over them."""
 
     rows: DataFrame
+    whole: WindowSpec
     within: WindowSpec
     across_heads: WindowSpec
 
@@ -41,11 +44,12 @@ def cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     Where the cuts fall differs from plan to plan, so slice numbers mean nothing outside the chain
     of windows that follows and must not be joined on. Retried tasks reuse their shuffle's cuts.
     """
-    within = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    whole = Window.partitionBy(*keys, SLICE)
+    within = whole.orderBy(*order)
     # The heads of a key meet in one group; all other rows stay with their slice.
     across_heads = Window.partitionBy(*keys, F.when(~F.col(HEAD), F.col(SLICE))).orderBy(SLICE)
     sliced = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
-    return Slices(sliced.withColumn(HEAD, F.row_number().over(within) == 1), within, across_heads)
+    return Slices(sliced.withColumn(HEAD, F.row_number().over(within) == 1), whole, within, across_heads)
 
 
 @dataclass(frozen=True)
@@ -56,10 +60,16 @@ class Fold:
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
+    def over(self, window: WindowSpec, frame: tuple[int, int]) -> Column:
+        return self.aggregate(self.value).over(window.rowsBetween(*frame))
+
+
+Folds = Mapping[str, Fold]
+
 
 def sum_of(value: Column | str) -> Fold:
     """The sum, 0 over no values."""
-    return Fold(as_column(value), F.sum, lambda earlier, later: or_zero(earlier) + or_zero(later))
+    return Fold(or_zero(value), F.sum, lambda earlier, later: or_zero(earlier) + or_zero(later))
 
 
 def max_of(value: Column | str) -> Fold:
@@ -69,36 +79,39 @@ def max_of(value: Column | str) -> Fold:
 
 def last_of(value: Column | str) -> Fold:
     """The latest value that is not null."""
-    return Fold(as_column(value), lambda values: F.last(values, True), lambda earlier, later: F.coalesce(later, earlier))
+    return Fold(as_column(value), lambda each: F.last(each, True), lambda earlier, later: F.coalesce(later, earlier))
 
 
 def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    before: Mapping[str, Fold],
-    overall: Mapping[str, Fold] | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], before: Folds, overall: Folds | None = None
 ) -> DataFrame:
     """Add columns that fold a key's rows strictly ``before`` each row, or ``overall``.
 
     With no keys, the whole table is one sequence. ``order`` should tell all rows of a key apart:
     ties fall in any order and cannot be spread over slices.
     """
-    overall = overall or {}
-    folds = {**before, **overall}
-    slices = cut_into_slices(rows, keys, order)
-    earlier = (Window.unboundedPreceding, -1)
-    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    return by_key_size(
+        rows,
+        keys,
+        ordinary=lambda part: _fold_window(part, Window.partitionBy(*keys).orderBy(*order), before, overall or {}),
+        hot=lambda part: _fold_slices(cut_into_slices(part, keys, order), before, overall or {}),
+    )
+
+
+def _fold_window(rows: DataFrame, window: WindowSpec, before: Folds, overall: Folds) -> DataFrame:
+    running = {name: fold.combine(F.lit(None), fold.over(window, EARLIER_ROWS)) for name, fold in before.items()}
+    return rows.withColumns(running | {name: fold.over(window, ALL_ROWS) for name, fold in overall.items()})
+
 
+def _fold_slices(slices: Slices, before: Folds, overall: Folds) -> DataFrame:
     slice_totals, local, carries, results = {}, {}, {}, {}
-    for name, fold in folds.items():
-        folded = fold.aggregate(fold.value)
-        slice_totals[name] = F.when(F.col(HEAD), folded.over(slices.within.rowsBetween(*whole)))
-        reach = earlier if name in before else whole
+    for name, fold in {**before, **overall}.items():
+        slice_totals[name] = F.when(F.col(HEAD), fold.over(slices.within, ALL_ROWS))
+        reach = EARLIER_ROWS if name in before else ALL_ROWS
         carries[name] = fold.aggregate(F.col(name)).over(slices.across_heads.rowsBetween(*reach))
-        results[name] = F.first(name, True).over(Window.partitionBy(*keys, SLICE))
+        results[name] = F.first(name, ignorenulls=True).over(slices.whole)
         if name in before:
-            local[f"_local_{name}"] = folded.over(slices.within.rowsBetween(*earlier))
+            local[f"_local_{name}"] = fold.over(slices.within, EARLIER_ROWS)
             results[name] = fold.combine(results[name], F.col(f"_local_{name}"))
 
     carried = slices.rows.withColumns(slice_totals | local).withColumns(carries)

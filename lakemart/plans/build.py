@@ -19,6 +19,7 @@ from lakemart.plans import line_fact
 from lakemart.quality.suite import CheckResult, checks_of, run_checks
 from lakemart.session import run_together
 from lakemart.sources.audit import current_loads
+from lakemart.sources.registry import ORDER_SOURCES
 from lakemart.storage.contracts import ContractViolation
 from lakemart.storage.tables import Snapshot, TableStore, Transaction
 from lakemart.storage.warehouse import Warehouse
@@ -62,30 +63,40 @@ class MartsReport:
 
 
 def build_staging(warehouse: Warehouse, *, full_refresh: bool = False) -> StagingReport:
-    """Type and test everything in the raw layer. Models whose raw tables have not changed are only tested."""
-    raw, change = warehouse.raw.snapshot(), warehouse.staging.begin()
-    made_from = {name: _fingerprint(raw, MODELS[name].inputs) for name in STAGING_MODELS}
-    stale = [name for name in STAGING_MODELS if full_refresh or change.notes.get(name) != made_from[name]]
-    change.notes.update(made_from)
-    catalog = Catalog.over_warehouse(warehouse)
-    write_staging(change, catalog, stale)
-    change.commit()
-    return check_staging(catalog)
+    """Type what is new in the raw layer, then test all of staging. Each raw batch is parsed only once."""
+    raw = warehouse.raw.snapshot()
+    with warehouse.staging.transaction() as change:
+        run_together(warehouse.spark, [partial(_restage, change, raw, name, full_refresh) for name in STAGING_MODELS])
+    return check_staging(Catalog.over_warehouse(warehouse))
+
+
+def _restage(change: Transaction, raw: Snapshot, name: str, full_refresh: bool) -> None:
+    """Staged partitions are named after the raw files they came from, so the names tell which are still good."""
+    model = MODELS[name]
+    batches = raw.partitions(model.inputs[0]) if model.inputs[0] in ORDER_SOURCES else {}
+    if batches:
+        wanted = {_fingerprint(part): [batch] for batch, part in batches.items()}
+    else:
+        wanted = {_fingerprint(*map(raw.partitions, model.inputs)): None}
+    good = [] if full_refresh else [key for key in change.partitions(name) if key in wanted]
+    change.keep_partitions(name, good)
+    for key in wanted.keys() - good:
+        change.replace_partition(name, key, model.build(*[raw.read(source, wanted[key]) for source in model.inputs]))
 
 
-def _fingerprint(raw: Snapshot, tables: Sequence[str]) -> str:
-    """Changes whenever one of the tables is loaded again, or the library is upgraded."""
-    return hashlib.sha256(repr([__version__, *map(raw.tables.get, tables)]).encode()).hexdigest()
+def _fingerprint(*raw_files: object) -> str:
+    """Changes whenever the rows are loaded again, or the library is upgraded."""
+    return hashlib.sha256(repr([__version__, *raw_files]).encode()).hexdigest()[:16]
 
 
-def write_staging(change: Transaction, catalog: Catalog, names: Sequence[str] = STAGING_MODELS) -> None:
-    """Store staging models and point ``catalog`` at them, so text is parsed once however often it is read."""
+def write_staging(change: Transaction, catalog: Catalog) -> None:
+    """Store all staging models and point ``catalog`` at them, so text is parsed once however often it is read."""
 
     def write(name: str) -> None:
         change.replace(name, catalog.build(name))
         catalog[name] = change.read(name)
 
-    run_together(catalog.spark, [partial(write, name) for name in names])
+    run_together(catalog.spark, [partial(write, name) for name in STAGING_MODELS])
 
 
 def check_staging(catalog: Catalog) -> StagingReport:

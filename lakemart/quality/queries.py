@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from lakemart.models.catalog import Catalog, sales_catalog
 from lakemart.models.intermediate import orders_with_buyer
 from lakemart.quality import assertions, rules
-from lakemart.session import checkpoint
 
 
 def _per_model(**findings: DataFrame) -> DataFrame:
@@ -61,8 +60,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """References from order lines and facts that no parent row holds."""
-    models = Catalog.over_exports(spark, data_dir)
-    models["dim_customer"] = checkpoint(models["dim_customer"])
+    models = Catalog.over_exports(spark, data_dir).computed_once("dim_customer")
     calendar = {"purchase_date_key": models["dim_date"].select("date_key")}
     dimensions = {
         "product_key": models["dim_product"].select("product_key"),
@@ -80,8 +78,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_row_expressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model with a row condition: how many rows fail it, and how many leave it unknown."""
-    models = sales_catalog(spark, data_dir)
-    models["mart_category_monthly"] = checkpoint(models["mart_category_monthly"])
+    models = sales_catalog(spark, data_dir).computed_once("mart_category_monthly")
     return _per_model(
         **{model: assertions.condition_summary(models[model], sql) for model, sql in rules.ROW_CONDITIONS.items()}
     )
@@ -100,8 +97,7 @@ def check_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_point_in_time_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact lines whose customer version has another address than the order itself."""
-    models = Catalog.over_exports(spark, data_dir)
-    models["dim_customer"] = checkpoint(models["dim_customer"])
+    models = Catalog.over_exports(spark, data_dir).computed_once("dim_customer")
     return rules.lines_at_wrong_address(
         models["fct_order_items"], models["stg_orders"], models["stg_customers"], models["dim_customer"]
     )

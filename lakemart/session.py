@@ -7,11 +7,11 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,9 +26,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next step its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition of one side measured below this size.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One warehouse run compiles several hundred stages, and the next run needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # An isolated session, which every streaming query is, would compile them all again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let Spark remove a checkpoint from the shared folder once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -66,6 +72,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def measuring(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """``frame``, and where to read ``aggregates`` over its rows after its first action, at no extra pass."""
+    seen = Observation()
+    return frame.observe(seen, *[value.alias(name) for name, value in aggregates.items()]), seen
+
+
+def checkpoint_measuring(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """The checkpointed ``frame`` and the values of ``aggregates`` over it."""
+    frame, seen = measuring(frame, **aggregates)
+    return checkpoint(frame), seen.get
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` cached for the length of a block."""

@@ -65,5 +65,6 @@ def current_loads(raw: Snapshot) -> list[Load]:
     """The loads whose rows are stored now: the latest per reference table, and per order table and batch."""
     if AUDIT_TABLE not in raw.tables:
         return []
-    latest = read_audit(raw).groupBy("table_name", "interval_start").agg(F.max_by(F.struct("*"), "loaded_at").alias("load"))
-    return [Load(*row.load) for row in latest.collect()]
+    # The audit grows with the number of loads and not with their size, so one task is enough.
+    batches = read_audit(raw).coalesce(1).groupBy("table_name", "interval_start")
+    return [Load(*row.load) for row in batches.agg(F.max_by(F.struct("*"), "loaded_at").alias("load")).collect()]

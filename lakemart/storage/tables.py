@@ -21,10 +21,10 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.session import small_frame
+from lakemart.session import measuring, small_frame
 from lakemart.storage.contracts import ContractViolation, TableContract, column_list, require_columns
 from lakemart.storage.files import Folder
 
@@ -68,7 +68,11 @@ class Snapshot:
 
     def row_count(self, name: str) -> int:
         """The rows counted while writing; 0 for a table that was never written."""
-        return sum(part.rows for part in self.tables[name].parts.values()) if name in self.tables else 0
+        return sum(part.rows for part in self.partitions(name).values())
+
+    def partitions(self, name: str) -> Mapping[str, Part]:
+        """The partitions that hold rows; none for a table that was never written."""
+        return self.tables[name].parts if name in self.tables else {}
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or only some of its partitions."""
@@ -124,19 +128,33 @@ class Transaction(Snapshot):
         """Make ``rows`` the whole table, in one partition per value of ``by`` (plain text, never null)."""
         self._set(name, rows, self._write_partitions(name, rows, by))
 
+    def replace_partition(self, name: str, partition: str, rows: DataFrame) -> int:
+        """Make ``rows`` the content of one partition, and return their number."""
+        others = self._stored_parts(name, rows)
+        part = self._write(name, rows)
+        self._set(name, rows, {**others, partition: part})
+        return part.rows
+
     def replace_partitions(self, name: str, rows: DataFrame, by: Column, partitions: Sequence[str]) -> dict[str, int]:
         """Make ``rows``, which must all belong there, the content of the named partitions. Returns their sizes.
 
         A named partition that gets no row ends up empty, which a dynamic overwrite would miss.
         """
-        others = {key: part for key, part in self._stored_parts(name, rows).items() if key not in partitions}
         if len(partitions) == 1:
-            written = {partitions[0]: self._write(name, rows)}
-        else:
-            written = self._write_partitions(name, rows, by)
+            return {partitions[0]: self.replace_partition(name, partitions[0], rows)}
+        others = {key: part for key, part in self._stored_parts(name, rows).items() if key not in partitions}
+        written = self._write_partitions(name, rows, by)
         self._set(name, rows, others | written)
         return {key: written[key].rows if key in written else 0 for key in partitions}
 
+    def keep_partitions(self, name: str, partitions: Collection[str]) -> None:
+        """Drop all other partitions. If none is kept, the next write starts the table afresh."""
+        if partitions:
+            columns, parts = self.tables[name]
+            self.tables[name] = Table(columns, {key: parts[key] for key in partitions})
+        else:
+            self.tables.pop(name, None)
+
     def commit(self) -> None:
         """Show all writes to readers in one step."""
         self.store.publish(self._base, self)
@@ -148,7 +166,7 @@ class Transaction(Snapshot):
 
     def _stored_parts(self, name: str, rows: DataFrame) -> Mapping[str, Part]:
         self.require_columns(name, rows)
-        return self.tables[name].parts if name in self.tables else {}
+        return self.partitions(name)
 
     def _set(self, name: str, like: DataFrame, parts: Mapping[str, Part]) -> None:
         self.tables[name] = Table(column_list(like), {key: part for key, part in parts.items() if part.rows})
@@ -159,8 +177,8 @@ class Transaction(Snapshot):
 
     def _write(self, name: str, rows: DataFrame) -> Part:
         folder = self._new_folder(name)
-        seen = Observation()
-        rows.observe(seen, F.count("*").alias("rows")).write.parquet(self.store.folder.path_of(folder))
+        rows, seen = measuring(rows, rows=F.count("*"))
+        rows.write.parquet(self.store.folder.path_of(folder))
         return Part(folder, seen.get["rows"])
 
     def _write_partitions(self, name: str, rows: DataFrame, by: Column) -> dict[str, Part]:

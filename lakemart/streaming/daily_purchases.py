@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +28,10 @@ DEFAULT_DELAY_HOURS = 72
 
 def daily_totals(parsed: DataFrame, delay_hours: int = DEFAULT_DELAY_HOURS) -> DataFrame:
     """Count and sum each purchase once per UTC day. Ids and days behind the watermark are forgotten."""
-    purchases = valid_purchases(parsed).select("event_id", utc_instant("event_time").alias("instant"), *AMOUNTS)
+    purchases = _without_nearby_copies(valid_purchases(parsed).select("event_id", "event_time", *AMOUNTS))
     return (
-        purchases.withWatermark("instant", f"{delay_hours} hours")
+        purchases.withColumn("instant", utc_instant("event_time"))
+        .withWatermark("instant", f"{delay_hours} hours")
         .dropDuplicatesWithinWatermark(["event_id"])
         .groupBy(F.window("instant", "1 day"))
         .agg(F.count("*").alias("orders"), *[or_zero(F.sum(name)).alias(name) for name in AMOUNTS])
@@ -35,6 +39,21 @@ def daily_totals(parsed: DataFrame, delay_hours: int = DEFAULT_DELAY_HOURS) -> D
     )
 
 
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop rows that repeat within one Arrow batch, before any shuffle.
+
+    Streaming deduplication has no map-side step, so a sender stuck on one message would otherwise
+    send all its copies to a single task.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def store_finished_days(store: TableStore, days: DataFrame, batch_id: int) -> None:
     """The ``foreachBatch`` function of the daily query: upsert finished days by date."""
     batch = MicroBatch.current(QUERY_NAME, days, batch_id)

@@ -101,7 +101,7 @@ class OrderStreamJob:
 
     def run(self) -> RunMetrics:
         """Run both queries side by side until they stop, and store the run's metrics."""
-        with _stopping(self.start_events()) as events, _stopping(self.start_daily()) as daily:
+        with stopping(self.start_events()) as events, stopping(self.start_daily()) as daily:
             # Waiting on each in turn lets a failure of either end the run.
             while not all([events.awaitTermination(1), daily.awaitTermination(1)]):
                 pass
@@ -140,7 +140,8 @@ class OrderStreamJob:
 
 
 @contextmanager
-def _stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
+def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Stop the query when the block ends, however it ends."""
     try:
         yield query
     finally:

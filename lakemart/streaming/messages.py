@@ -37,8 +37,15 @@ EVENT_SCHEMA = (
 )
 
 _BROKEN = "_broken_message"
+# Any JSON value fits these types, so only broken syntax marks the whole message. Variants keep amounts exact.
+_UNTYPED_SCHEMA = (
+    "event_id string, order_id string, event_type string, event_time string, item_count string, "
+    f"items_value variant, freight_value variant, {_BROKEN} string"
+)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _BROKEN}
 _UTC_TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,9})?Z?\z"
+_INTEGER_TEXT = r"\A-?\d++\z"
+_LIKE_OTHER_JSON = r'\A(?:[\[{"]|(?:true|false|-?\d++[.eE][-+.eE\d]++)\z)'
 
 
 def stage_rank() -> Column:
@@ -47,9 +54,13 @@ def stage_rank() -> Column:
 
 
 def _text(field: str) -> Column:
-    """A JSON string, or the digits of an integer (those too long for 64 bits included)."""
-    text = F.col(field).try_cast("string")
-    return F.when(F.schema_of_variant(field).isin("STRING", "BIGINT") | text.rlike(r"\A-?\d{19,}\z"), text)
+    """A JSON string, or the digits of an integer.
+
+    Spark reads any other JSON value as its text too. Only the rare text that could be such a value
+    is parsed a second time to learn its type.
+    """
+    is_string = F.schema_of_variant(F.from_json("value", f"{field} variant", _STRICT_JSON)[field]) == "STRING"
+    return F.when(~F.col(field).rlike(_LIKE_OTHER_JSON), F.col(field)).when(is_string, F.col(field))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -59,14 +70,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     stay. The reasons, first match first: ``malformed_json`` (no complete object, or one without
     either id), ``missing_required_field``, ``unknown_event_type`` and ``negative_amount``.
     """
-    # Variants keep each field's JSON type, so only broken syntax marks the whole message.
-    schema = ", ".join([*(f"{name} variant" for name in EVENT_FIELDS), f"{_BROKEN} string"])
     # Behind a generator the text is parsed once; filters would otherwise be rewritten to parse it per field.
-    fields = messages.select("*", F.inline(F.array(F.from_json("value", schema, _STRICT_JSON))))
+    fields = messages.select("*", F.inline(F.array(F.from_json("value", _UNTYPED_SCHEMA, _STRICT_JSON))))
     event = F.struct(
         *[_text(name).alias(name) for name in ("event_id", "order_id", "event_type")],
-        cast_matching(F.col("event_time").try_cast("string"), _UTC_TIME_TEXT, "timestamp_ntz").alias("event_time"),
-        F.when(F.schema_of_variant("item_count") == "BIGINT", F.col("item_count").try_cast("int")).alias("item_count"),
+        cast_matching("event_time", _UTC_TIME_TEXT, "timestamp_ntz").alias("event_time"),
+        cast_matching("item_count", _INTEGER_TEXT, "int").alias("item_count"),
         *[to_money(F.col(name).try_cast("string")).alias(name) for name in ("items_value", "freight_value")],
     )
     typed = fields.select(*messages.columns, F.inline(F.array(F.when(F.col(_BROKEN).isNull(), event))))

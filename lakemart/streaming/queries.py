@@ -9,7 +9,6 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakemart.models.catalog import Catalog
 from lakemart.models.intermediate import orders_with_buyer
@@ -41,11 +40,9 @@ def _expected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay_job(spark: SparkSession, data_dir: str) -> OrderStreamJob:
     """A job with empty tables and the whole archive waiting in its source."""
-    root, archive = work_folder(spark, "stream"), read_message_archive(spark, data_dir)
-    files_per_batch = max(archive.rdd.getNumPartitions(), 1)
+    root = work_folder(spark, "stream")
     replay = Replay(spark, f"{root}/replay")
-    for delivery in replay.stage(archive, F.lit("history"), files_per_batch * REPLAY_BATCHES):
-        replay.release(delivery)
+    files_per_batch = replay.release_in_order(read_message_archive(spark, data_dir), REPLAY_BATCHES)
     return OrderStreamJob(replay.stream(files_per_batch), StreamTables(spark, root), f"{root}/checkpoints")
 
 

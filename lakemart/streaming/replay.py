@@ -12,12 +12,15 @@ from lakemart.streaming.transport import archive_stream
 _DELIVERY = "delivery"
 
 
+def _part_number(file_name: str) -> int:
+    return int(file_name.split("-")[1])
+
+
 class Replay:
-    """A folder in which archived messages wait as files until they are released to an inbox.
+    """A folder in which archived messages wait, in deliveries, until each is released to an inbox.
 
-    Spark writes the files in parallel, each with a consecutive run of messages. A file source
-    takes files by age, so releasing dates them in sequence; any cut into micro-batches then keeps
-    the order of arrival.
+    A file source takes files by age, so releasing dates them in sequence. Like Spark's own saved
+    progress, this needs a file system that renames a folder in one step.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -27,24 +30,35 @@ class Replay:
         self._last_millis = 0
         self.inbox = self._folder.path_of("inbox")
 
-    def stage(self, archive: DataFrame, delivery: Column, files: int | None = None) -> list[str]:
-        """Write the messages once, cut by a ``delivery`` label that sorts in order of arrival. Returns the labels.
+    def stage(self, archive: DataFrame, delivery: Column) -> list[str]:
+        """Write the messages, cut by a ``delivery`` label that sorts in order of arrival. Returns the labels.
 
-        Without a number of ``files``, Spark sizes them.
+        Nothing is shuffled, so a delivery's files are in no order and must be read in one micro-batch.
         """
-        order = ["arrived_at", "message_id"]
-        labelled = archive.withColumn(_DELIVERY, delivery)
-        ranges = labelled.repartitionByRange(files, *order) if files else labelled.repartitionByRange(*order)
-        ranges.sortWithinPartitions(_DELIVERY, *order).write.partitionBy(_DELIVERY).parquet(self._folder.path_of("staged"))
+        archive.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(self._folder.path_of("staged"))
         return [name.removeprefix(f"{_DELIVERY}=") for name in self._folder.names_in("staged")]
 
     def release(self, delivery: str) -> None:
-        """Move one delivery's files, if it has any, to the inbox."""
+        """Move one delivery's files, if it has any, to the inbox, all at once."""
         staged = f"staged/{_DELIVERY}={delivery}"
-        for name in self._folder.names_in(staged) if self._folder.exists(staged) else []:
+        if not self._folder.exists(staged):
+            return
+        for name in sorted(self._folder.names_in(staged), key=_part_number):
             self._last_millis = max(time.time_ns() // 1_000_000, self._last_millis + 1)
             self._folder.set_modified(f"{staged}/{name}", self._last_millis)
-            self._folder.rename(f"{staged}/{name}", f"inbox/{delivery}-{name}")
+        self._folder.rename(staged, f"inbox/{delivery}")
+
+    def release_in_order(self, archive: DataFrame, batches: int) -> int:
+        """Put all messages in the inbox as files that each hold a consecutive run of them.
+
+        Any cut into micro-batches then keeps the order of arrival. Returns the number of files
+        to read at a time for about ``batches`` micro-batches.
+        """
+        files_per_batch = max(archive.rdd.getNumPartitions(), 1)
+        runs = archive.repartitionByRange(files_per_batch * batches, "arrived_at", "message_id")
+        runs.write.parquet(self._folder.path_of(f"staged/{_DELIVERY}=all"))
+        self.release("all")
+        return files_per_batch
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The released messages as a stream."""

@@ -14,13 +14,28 @@ from lakemart.sources.exports import MESSAGE_ARCHIVE_SCHEMA
 
 
 def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def _from_text_lines(lines: DataFrame) -> DataFrame:
+    position = [f"_metadata.{name}" for name in ("file_modification_time", "file_path", "file_block_start")]
+    return lines.select("value", F.struct(*position).alias("arrival"))
 
 
 def text_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A folder of files with one message per line, oldest file first."""
-    position = [f"_metadata.{name}" for name in ("file_modification_time", "file_path", "file_block_start")]
-    return _file_reader(spark, files_per_batch).text(folder).select("value", F.struct(*position).alias("arrival"))
+    return _from_text_lines(_file_reader(spark, files_per_batch).text(folder))
+
+
+def text_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All messages of such a folder at once."""
+    return with_line_order(_from_text_lines(spark.read.text(folder, recursiveFileLookup=True)))
+
+
+def with_line_order(messages: DataFrame) -> DataFrame:
+    """Lines of one text file share their arrival; this breaks the tie by their position. For batches only."""
+    return messages.withColumn("arrival", F.expr("struct(arrival, monotonically_increasing_id() AS line)"))
 
 
 def from_archive_rows(rows: DataFrame) -> DataFrame:
@@ -33,6 +48,11 @@ def archive_stream(spark: SparkSession, folder: str, files_per_batch: int | None
     return from_archive_rows(_file_reader(spark, files_per_batch).schema(MESSAGE_ARCHIVE_SCHEMA).parquet(folder))
 
 
+def archive_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All messages of such a folder at once."""
+    return from_archive_rows(spark.read.schema(MESSAGE_ARCHIVE_SCHEMA).parquet(folder, recursiveFileLookup=True))
+
+
 def topic_options(servers: str, topic: str, messages_per_batch: int | None = None) -> dict[str, str]:
     """Kafka source options: a job without saved progress starts at the earliest offset."""
     limit = {"maxOffsetsPerTrigger": str(messages_per_batch)} if messages_per_batch else {}
@@ -41,7 +61,8 @@ def topic_options(servers: str, topic: str, messages_per_batch: int | None = Non
 
 def from_topic_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages. Keyed by order, all that compete for first arrival share a partition."""
-    return records.select(F.col("value").cast("string"), F.struct("offset", "partition").alias("arrival"))
+    text = F.coalesce(F.col("value").cast("string"), F.lit(""))
+    return records.select(text.alias("value"), F.struct("offset", "partition").alias("arrival"))
 
 
 def topic_stream(spark: SparkSession, servers: str, topic: str, messages_per_batch: int | None = None) -> DataFrame:
@@ -50,6 +71,12 @@ def topic_stream(spark: SparkSession, servers: str, topic: str, messages_per_bat
     return from_topic_records(spark.readStream.format("kafka").options(**options).load())
 
 
+def topic_history(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """All messages that a Kafka topic still holds. Across partitions they are ordered by their broker time."""
+    records = spark.read.format("kafka").options(**topic_options(servers, topic)).load()
+    return from_topic_records(records.withColumn("offset", F.struct("timestamp", "offset")))
+
+
 def write_message_files(events: DataFrame, folder: str) -> None:
     """Write each event's ``message`` as JSON lines to a new folder, in files that follow event time."""
     events.orderBy("event_time", "event_id").select("message").write.text(folder)
