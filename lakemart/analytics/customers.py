@@ -25,7 +25,11 @@ def sales_by_state_then_and_now(models: Catalog) -> DataFrame:
         orders.where(F.col("customer_sk").isNotNull())
         .join(models["int_order_item_totals"], "order_id")
         .groupBy(PERSON, F.col("state").alias("state_then"))
-        .agg(F.count("*").alias("orders"), F.sum("item_count").alias("units_sold"), money_total("items_value").alias("gmv"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("item_count").alias("units_sold"),
+            money_total("items_value").alias("gmv"),
+        )
     )
     homes = versions.where("is_current").select(PERSON, F.col("state").alias("state_now"))
     return (

@@ -60,7 +60,7 @@ def delivery_percentiles(models: Catalog) -> DataFrame:
     """Median and tail delivery times in days per buyer state and purchase month."""
     delivered = (
         orders_with_buyer(models["stg_orders"], models["stg_customers"])
-        .select("state", month_start("purchased_at").alias("month_start"), (delivery_seconds() / SECONDS_PER_DAY).alias("days"))
+        .withColumns({"month_start": month_start("purchased_at"), "days": delivery_seconds() / SECONDS_PER_DAY})
         .where(F.col("days") >= 0)
     )
     quantiles = F.percentile_approx("days", list(DELIVERY_QUANTILES.values()), QUANTILE_ACCURACY)

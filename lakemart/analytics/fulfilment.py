@@ -12,6 +12,7 @@ from lakemart.functions.times import SECONDS_PER_HOUR, month_start, seconds_betw
 from lakemart.models.catalog import Catalog
 from lakemart.models.facts import days_past_promise, is_sale
 from lakemart.models.intermediate import orders_with_buyer
+from lakemart.operators.joins import lookup
 from lakemart.operators.ranking import with_quantile_marks
 
 # Step -> the milestones that start and complete it.
@@ -30,7 +31,11 @@ FARTHEST_BAND = "4: 1000+"
 def stage_funnel(models: Catalog) -> DataFrame:
     """Per purchase month and step: the orders that started and completed it, and exactly how long it took."""
     steps = [
-        F.struct(F.lit(step).alias("step"), F.col(start).isNotNull().alias("began"), seconds_between(start, end).alias("seconds"))
+        F.struct(
+            F.lit(step).alias("step"),
+            F.col(start).isNotNull().alias("began"),
+            seconds_between(start, end).alias("seconds"),
+        )
         for step, (start, end) in FULFILMENT_STEPS.items()
     ]
     keys, seconds, orders = ["month_start", "step"], F.col("seconds"), F.col("orders")
@@ -84,7 +89,7 @@ def daily_backlog(models: Catalog) -> DataFrame:
         orders.select(F.posexplode(F.array(*moves.values())).alias("move", "calendar_date"))
         .groupBy("calendar_date")
         .agg(*[F.count_if(F.col("move") == number).alias(name) for number, name in enumerate(moves)])
-        .selectExpr("calendar_date", "purchased", "delivered", "purchased - delivered AS open", "fell_overdue - caught_up AS overdue")
+        .selectExpr("*", "purchased - delivered AS open", "fell_overdue - caught_up AS overdue")
     )
     # Each year of the calendar is accumulated on its own, starting from all the moves before it.
     first_day, last_day = models.calendar
@@ -109,11 +114,10 @@ def shipments(models: Catalog) -> DataFrame:
         F.sum("freight_value").alias("lines_freight"),
     )
     origins = models["dim_seller"].selectExpr(
-        "seller_key", "state AS seller_state", "latitude AS seller_latitude", "longitude AS seller_longitude"
-    )
-    destinations = orders_with_buyer(models["stg_orders"], models["stg_customers"]).join(
-        models["stg_geolocation"], "zip_code_prefix", "left"
+        "seller_key", "latitude AS seller_latitude", "longitude AS seller_longitude"
     )
+    orders = orders_with_buyer(models["stg_orders"], models["stg_customers"])
+    destinations = lookup(orders, models["stg_geolocation"], "zip_code_prefix")
     distance = great_circle_km("seller_latitude", "seller_longitude", "latitude", "longitude")
     return parcels.join(origins, "seller_key", "left").join(destinations, "order_id").withColumn("km", distance)
 

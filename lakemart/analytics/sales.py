@@ -54,7 +54,9 @@ def price_band_shares(models: Catalog) -> DataFrame:
     )
     # There are five bands at most, so they fit in one row next to their totals.
     with_totals = bands.agg(
-        F.collect_list(F.struct("*")).alias("bands"), F.sum("units_sold").alias("all_units"), F.sum("gmv").alias("all_gmv")
+        F.collect_list(F.struct("*")).alias("bands"),
+        F.sum("units_sold").alias("all_units"),
+        F.sum("gmv").alias("all_gmv"),
     ).select(F.inline("bands"), "all_units", "all_gmv")
     return with_totals.select(
         *bands.columns,

@@ -33,7 +33,7 @@ PREDICTION_PLACES = 6
 
 
 def order_features(models: Catalog, cutoff: date) -> DataFrame:
-    """Each dated order with its outcomes, whether it lies in the ``past`` of ``cutoff``, and what was known at purchase.
+    """Each dated order with its outcomes, what was known at purchase, and whether it is in the ``past``.
 
     A seller's slowness comes from the handover times of past orders other than this one, so no
     order's own later milestones reach its features.
@@ -51,9 +51,8 @@ def order_features(models: Catalog, cutoff: date) -> DataFrame:
     )
     excess = or_zero(F.col("handover") - parcels.agg(F.avg("handover")).scalar())
     counted = F.col("handover").isNotNull().cast("int")
-    records = with_group_aggregates(
-        parcels.withColumn("excess", excess), "seller_key", "order_id", F.sum, all_excess=F.col("excess"), all_counted=counted
-    )
+    sums = {"all_excess": F.col("excess"), "all_counted": counted}
+    records = with_group_aggregates(parcels.withColumn("excess", excess), "seller_key", "order_id", F.sum, **sums)
     slowness = (F.col("all_excess") - F.col("excess")) / (F.col("all_counted") - counted + SELLER_PRIOR_SHIPMENTS)
     per_order = records.groupBy("order_id").agg(F.avg("km").alias("km"), F.avg(slowness).alias("seller_slowness"))
 

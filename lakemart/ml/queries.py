@@ -32,7 +32,8 @@ def delivery_days_estimate(spark: SparkSession, data_dir: str, cutoff: date = TR
 
 def low_review_from_text(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """How likely each new review is to have a low score, judging by its comment alone."""
-    return reviews.low_review_probability(reviews.commented_reviews(read_export(spark, data_dir, "order_reviews"), cutoff))
+    commented = reviews.commented_reviews(read_export(spark, data_dir, "order_reviews"), cutoff)
+    return reviews.low_review_probability(commented)
 
 
 def delivery_hub_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

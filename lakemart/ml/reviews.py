@@ -12,7 +12,7 @@ from lakemart.functions.measures import or_zero
 from lakemart.functions.times import time_literal
 from lakemart.models.marts import LOW_REVIEW_SCORE
 from lakemart.models.staging import stg_order_reviews
-from lakemart.operators.groups import lookup
+from lakemart.operators.joins import lookup
 from lakemart.session import checkpoint
 
 # Each word counts as if it had also been seen in this many average comments, so rare words say little.
@@ -20,7 +20,7 @@ WORD_PRIOR_COMMENTS = 10
 
 
 def commented_reviews(order_reviews: DataFrame, cutoff: date) -> DataFrame:
-    """Each order's kept review that has a date and a comment: ``is_low``, its distinct ``words``, and whether it is ``past``."""
+    """Each order's kept review, if dated and commented: ``is_low``, its distinct ``words``, and if it is ``past``."""
     comment = "review_comment_message"
     # Words are runs of letters or digits; each symbol, such as an emoji, is a word of its own.
     words = F.regexp_extract_all(F.lower(comment), F.lit(r"[\p{L}\p{M}\p{N}]+|\p{So}"), 0)

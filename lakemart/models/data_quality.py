@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.functions.measures import labels_where
+from lakemart.functions.measures import labels_where, rate_of
+from lakemart.functions.times import month_start
 
 
 def _findings(records: DataFrame, entity: str, **rules: Column) -> DataFrame:
@@ -14,7 +15,9 @@ def _findings(records: DataFrame, entity: str, **rules: Column) -> DataFrame:
     )
 
 
-def dq_issues(stg_orders: DataFrame, fct_orders: DataFrame, stg_products: DataFrame, dim_seller: DataFrame) -> DataFrame:
+def dq_issues(
+    stg_orders: DataFrame, fct_orders: DataFrame, stg_products: DataFrame, dim_seller: DataFrame
+) -> DataFrame:
     """One row per record and rule it breaks. Each input is scanned once for all of its rules."""
     delivered, has_items = F.col("delivered_to_customer_at"), ~F.col("dq_no_items")
     categorised = F.col("category_name_pt").isNotNull()
@@ -45,3 +48,22 @@ def dq_summary(issues: DataFrame) -> DataFrame:
     """The failing records per rule, with the time of measurement."""
     counts = issues.groupBy("entity", "rule").agg(F.count("*").alias("failing_rows"))
     return counts.withColumn("measured_at", F.current_timestamp())
+
+
+def order_issue_trend(issues: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Per purchase month and broken order rule: the failing orders and their share, to show when a defect began.
+
+    Orders without a purchase time form a month of their own, the null one.
+    """
+    broken = issues.where(F.col("entity") == "order").selectExpr("entity_id AS order_id", "rule")
+    per_order = broken.groupBy("order_id").agg(F.collect_set("rule").alias("rules"))
+    # Every order also counts under the null rule, which gives each month's size from the same pass.
+    rules = F.explode_outer(F.array_append("rules", F.lit(None).cast("string"))).alias("rule")
+    counts = (
+        stg_orders.join(per_order, "order_id", "left")
+        .select(month_start("purchased_at").alias("month_start"), rules)
+        .groupBy("month_start", "rule")
+        .agg(F.count("*").alias("failing_orders"))
+        .withColumn("orders", F.max("failing_orders").over(Window.partitionBy("month_start")))
+    )
+    return counts.dropna(subset=["rule"]).withColumn("failure_rate", rate_of(F.col("failing_orders"), F.col("orders")))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from lakemart.functions.keys import KEY_SEPARATOR, date_key, surrogate_key
 from lakemart.functions.times import month_start
 from lakemart.models.staging import ADDRESS_COLUMNS
-from lakemart.operators.groups import lookup
 from lakemart.operators.history import type2_versions
+from lakemart.operators.joins import lookup
 from lakemart.storage.contracts import TableContract
 
 # The first and last day that the warehouse reports on unless told otherwise.
@@ -35,6 +35,16 @@ def calendar_days(spark: SparkSession, first_day: date, last_day: date) -> DataF
     )
 
 
+def days_of_trading_years(stg_orders: DataFrame) -> DataFrame:
+    """One ``calendar_date`` per day of each year in which an order was purchased or delivered.
+
+    A mistyped year adds only its own days, not all those up to it.
+    """
+    years = F.explode(F.array(F.year("purchased_at"), F.year("delivered_to_customer_at"))).alias("year")
+    days = "explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS calendar_date"
+    return stg_orders.select(years).distinct().selectExpr(days)
+
+
 def dim_date(days: DataFrame) -> DataFrame:
     """Calendar days with their key and the periods they belong to."""
     day = F.col("calendar_date")

@@ -48,7 +48,9 @@ def keyed_lines(stg_order_items: DataFrame) -> DataFrame:
     )
 
 
-def orders_with_version(stg_orders: DataFrame, stg_customers: DataFrame, dim_customer: DataFrame, *columns: str) -> DataFrame:
+def orders_with_version(
+    stg_orders: DataFrame, stg_customers: DataFrame, dim_customer: DataFrame, *columns: str
+) -> DataFrame:
     """Each order with a customer row, with ``columns`` of the customer version valid at its purchase."""
     orders = orders_with_buyer(stg_orders, stg_customers).select(
         "order_id", "order_status", "purchased_at", "customer_unique_id"
@@ -110,8 +112,10 @@ def fct_orders(
 ) -> DataFrame:
     """Orders with milestones, totals, review score and delivery performance. Faulty orders are flagged, not dropped."""
     orders = orders_with_buyer(stg_orders, stg_customers)
+    # Grouping changes no score, but proves the key unique, so Spark drops the join where no score is read.
+    scores = stg_order_reviews.groupBy("order_id").agg(F.max("review_score").alias("review_score"))
     # Each of these has one row per order and is already partitioned by it, so one shuffle serves all three.
-    for per_order in (item_totals, payment_totals, stg_order_reviews):
+    for per_order in (item_totals, payment_totals, scores):
         orders = orders.join(per_order, "order_id", "left")
     unpaid = or_zero("items_value") + or_zero("freight_value") - or_zero("payment_value")
     return orders.select(

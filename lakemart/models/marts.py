@@ -58,7 +58,9 @@ def _order_outcomes(weight: Column | None = None) -> list[Column]:
     ]
 
 
-def mart_category_monthly(lines: DataFrame, fct_orders: DataFrame, dim_product: DataFrame, dim_date: DataFrame) -> DataFrame:
+def mart_category_monthly(
+    lines: DataFrame, fct_orders: DataFrame, dim_product: DataFrame, dim_date: DataFrame
+) -> DataFrame:
     """Sales, delivery, review and cancellation figures per purchase month and category.
 
     Units, merchandise value and freight cover sold lines only; the other figures cover all.
@@ -102,7 +104,8 @@ def mart_category_share_monthly(category_monthly: DataFrame) -> DataFrame:
 
 def mart_category_price_bands(lines: DataFrame, fct_orders: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Sold lines per category and price band. Review score and lateness weigh each order by its lines."""
-    subtotals = order_subtotals(with_category(lines, dim_product), fct_orders.where(is_sale()), "category_name", price_band())
+    sales = fct_orders.where(is_sale())
+    subtotals = order_subtotals(with_category(lines, dim_product), sales, "category_name", price_band())
     return subtotals.groupBy("category_name", "price_band").agg(
         F.sum("lines").alias("units_sold"),
         F.count("*").alias("orders"),
@@ -113,7 +116,9 @@ def mart_category_price_bands(lines: DataFrame, fct_orders: DataFrame, dim_produ
     )
 
 
-def seller_scorecards(lines: DataFrame, fct_orders: DataFrame, dim_product: DataFrame, dim_seller: DataFrame) -> DataFrame:
+def seller_scorecards(
+    lines: DataFrame, fct_orders: DataFrame, dim_product: DataFrame, dim_seller: DataFrame
+) -> DataFrame:
     """Volume and service figures for each known seller with a line of a known product.
 
     Units, value and categories cover known products only; order figures cover all the seller's orders.
@@ -151,7 +156,9 @@ def seller_ranking() -> list[Column]:
     return [F.desc_nulls_last("gmv"), F.asc("seller_id")]
 
 
-def mart_seller_performance(lines: DataFrame, fct_orders: DataFrame, dim_product: DataFrame, dim_seller: DataFrame) -> DataFrame:
+def mart_seller_performance(
+    lines: DataFrame, fct_orders: DataFrame, dim_product: DataFrame, dim_seller: DataFrame
+) -> DataFrame:
     """The seller scorecards, each with its quartile by merchandise value (1 is the top)."""
     return with_tile(seller_scorecards(lines, fct_orders, dim_product, dim_seller), "gmv_quartile", seller_ranking(), 4)
 

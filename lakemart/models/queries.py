@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakemart.models import data_quality, dimensions
 from lakemart.models.catalog import MODELS, Catalog, sales_catalog
 from lakemart.storage.warehouse import Warehouse
 
@@ -71,6 +72,13 @@ def int_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return Catalog.over_exports(spark, data_dir)["int_order_payments"]
 
 
+def dim_date_for_orders(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store and return a date dimension in which every date key of the facts has a row."""
+    catalog = Catalog.over_exports(spark, data_dir)
+    catalog["calendar"] = dimensions.days_of_trading_years(catalog["stg_orders"])
+    return _store(catalog, "dim_date", warehouse)
+
+
 def dim_product(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store and return the product dimension."""
     return _store(Catalog.over_exports(spark, data_dir), "dim_product", warehouse)
@@ -106,6 +114,12 @@ def dq_summary(spark: SparkSession, data_dir: str, warehouse: str | None = None)
     return _store(Catalog.over_exports(spark, data_dir), "dq_summary", warehouse).drop("measured_at")
 
 
+def dq_order_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per purchase month, the share of orders that break each data-quality rule."""
+    catalog = Catalog.over_exports(spark, data_dir)
+    return data_quality.order_issue_trend(catalog["dq_issues"], catalog["stg_orders"])
+
+
 def mart_category_monthly(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store and return monthly sales, delivery, review and cancellation figures per category."""
     return _store(sales_catalog(spark, data_dir), "mart_category_monthly", warehouse)

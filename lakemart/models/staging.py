@@ -134,7 +134,9 @@ def stg_products(products: DataFrame, category_translation: DataFrame) -> DataFr
 
 def stg_geolocation(geolocation: DataFrame) -> DataFrame:
     """One centroid per zip prefix, over the points that lie in the country."""
-    coordinates = F.struct(to_number("geolocation_lat").alias("latitude"), to_number("geolocation_lng").alias("longitude"))
+    coordinates = F.struct(
+        to_number("geolocation_lat").alias("latitude"), to_number("geolocation_lng").alias("longitude")
+    )
     # Behind a generator each coordinate is parsed once; a pushed-down filter would parse it per comparison.
     points = geolocation.select(
         clean_zip("geolocation_zip_code_prefix").alias("zip_code_prefix"), F.inline(F.array(coordinates))

@@ -53,5 +53,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _all_stars(edges: DataFrame) -> bool:
     """Done once no node that points to a smaller one has any other edge."""
-    degrees = _both_ways(edges).groupBy("node").agg(F.count("*").alias("edges"), F.expr("bool_or(neighbour < node) AS points"))
-    return degrees.where("points AND edges > 1").isEmpty()
+    unsettled = F.expr("bool_or(neighbour < node) AND count(*) > 1").alias("unsettled")
+    return _both_ways(edges).groupBy("node").agg(unsettled).where("unsettled").isEmpty()

@@ -41,16 +41,6 @@ def by_key_size(rows: DataFrame, keys: Sequence[str], ordinary: Transform, hot:
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
-    """Left-join rows to a table that was just aggregated by ``key``, safely for very frequent keys.
-
-    Spark would reuse the aggregation's partitioning for the join, and adaptive execution can only
-    split a skewed join whose two sides are both freshly shuffled. Rebalancing asks for that, and
-    also shows Spark the table's true size, so it is broadcast if it turns out small.
-    """
-    return rows.join(per_key.hint("rebalance"), key, "left")
-
-
 def with_group_aggregates(
     rows: DataFrame, key: str, spread_by: str, aggregate: Callable[[Column], Column], **values: Column
 ) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.operators.joins import lookup, with_key_not_in
+
 
 def unseen(arriving: DataFrame, stored: DataFrame, key: str, *, few_arrivals: bool = True) -> DataFrame:
-    """The arriving rows whose key is not stored yet.
+    """The arriving rows whose key is not stored yet. Each side must hold a key once at most.
 
     An anti join can only broadcast its stored side, so it would shuffle the whole history even for
     ``few_arrivals``. Their keys are looked up first instead: when Spark finds ``arriving`` small
@@ -21,17 +23,17 @@ def unseen(arriving: DataFrame, stored: DataFrame, key: str, *, few_arrivals: bo
 
 def replace_by_key(stored: DataFrame, arriving: DataFrame, key: str) -> DataFrame:
     """All arriving rows, and the stored rows whose key did not arrive."""
-    return stored.join(arriving.select(key), key, "left_anti").select(*stored.columns).unionByName(arriving)
+    return with_key_not_in(stored, arriving, key).unionByName(arriving)
 
 
 def latest_rows(rows: DataFrame, key: str, at: str) -> DataFrame:
     """All rows that carry their key's greatest ``at``, repeats included."""
-    latest = rows.groupBy(key).agg(F.max(at).alias(at))
-    return rows.join(latest, [key, at], "left_semi").select(*rows.columns)
+    latest = rows.groupBy(key).agg(F.max(at).alias("_latest"))
+    return lookup(rows, latest, key, "inner").where(F.col(at) == F.col("_latest")).select(*rows.columns)
 
 
 def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """One row per key whose ``change`` is inserted, deleted or updated, with its rows as structs ``old`` and ``new``."""
+    """Each key whose ``change`` is inserted, deleted or updated, with its rows as structs ``old`` and ``new``."""
     whole_row = F.struct(*old.columns)
     paired = old.select(key, whole_row.alias("old")).join(new.select(key, whole_row.alias("new")), key, "full")
     change = (

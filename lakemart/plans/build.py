@@ -93,7 +93,7 @@ def write_staging(change: Transaction, catalog: Catalog) -> None:
     """Store all staging models and point ``catalog`` at them, so text is parsed once however often it is read."""
 
     def write(name: str) -> None:
-        change.replace(name, catalog.build(name))
+        change.replace(name, catalog[name])
         catalog[name] = change.read(name)
 
     run_together(catalog.spark, [partial(write, name) for name in STAGING_MODELS])
@@ -112,7 +112,8 @@ def build_marts(
     def extend_line_fact(change: Transaction, catalog: Catalog) -> None:
         line_fact.refresh(change, catalog, current_loads(warehouse.raw.snapshot()), full=full_refresh)
 
-    return build_models(Catalog.over_warehouse(warehouse, calendar), warehouse.marts, {line_fact.TABLE: extend_line_fact})
+    stored = Catalog.over_warehouse(warehouse, calendar)
+    return build_models(stored, warehouse.marts, {line_fact.TABLE: extend_line_fact})
 
 
 def build_models(catalog: Catalog, store: TableStore, writers: Mapping[str, Writer] | None = None) -> MartsReport:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.models.dimensions import DIM_CUSTOMER_CONTRACT, dim_customer
+from lakemart.operators.joins import with_key_in
 from lakemart.operators.merge import differences
 from lakemart.storage.tables import TableStore
 
@@ -20,10 +21,9 @@ def merge_late_observations(store: TableStore, observations: DataFrame, late_obs
     do: a late B between two stays at A revives a version that they never recorded. Only the
     persons with a late observation are recomputed. Merging the same rows again changes nothing.
     """
-    persons = late_observations.select("customer_unique_id").distinct()
 
     def affected(rows: DataFrame) -> DataFrame:
-        return rows.join(persons, "customer_unique_id", "left_semi").select(*rows.columns)
+        return with_key_in(rows, late_observations, "customer_unique_id")
 
     with store.transaction() as change:
         stored = change.read(TABLE)

@@ -16,6 +16,7 @@ from lakemart.functions.times import month_start, time_literal
 from lakemart.models.catalog import Catalog
 from lakemart.models.facts import LOADED_LINE_FACT_CONTRACT, orders_with_version
 from lakemart.models.intermediate import orders_with_buyer
+from lakemart.operators.joins import keys_of, with_key_in, with_key_not_in
 from lakemart.operators.merge import latest_rows, replace_by_key
 from lakemart.session import checkpoint
 from lakemart.sources.audit import Load
@@ -56,27 +57,31 @@ def merge_new_lines(change: Transaction, catalog: Catalog) -> None:
 
 
 def _merge_loaded_after(change: Transaction, catalog: Catalog, newest_load: datetime | None) -> None:
-    lines, narrowed = catalog["stg_order_items"], {}
+    lines = catalog["stg_order_items"]
     if newest_load:
         lines = lines.where(F.col("loaded_at") > time_literal(newest_load))
-        if lines.isEmpty():
-            return
+    [(first_load, last_load)] = lines.agg(F.min("loaded_at"), F.max("loaded_at")).collect()
+    latest = lines if first_load == last_load else latest_rows(lines, KEY, "loaded_at")
+    if not newest_load:
+        store_whole(change, _fact_rows(catalog, stg_order_items=latest))
+    elif last_load:
         # Only the new lines' orders and buyers need to go through the point-in-time lookup.
-        orders = catalog["stg_orders"].join(lines, "order_id", "left_semi")
+        orders = catalog["stg_orders"].join(keys_of(lines, "order_id"), "order_id", "left_semi")
         buyers = orders_with_buyer(orders, catalog["stg_customers"])
-        versions = catalog["dim_customer"].join(buyers, "customer_unique_id", "left_semi")
-        narrowed = {"stg_orders": orders, "dim_customer": versions}
-    arriving = catalog.build(TABLE, stg_order_items=latest_rows(lines, KEY, "loaded_at"), **narrowed)
-    LOADED_LINE_FACT_CONTRACT.check_columns(TABLE, arriving)
-    if newest_load:
+        versions = with_key_in(catalog["dim_customer"], buyers, "customer_unique_id")
+        arriving = _fact_rows(catalog, stg_order_items=latest, stg_orders=orders, dim_customer=versions)
         _upsert(change, checkpoint(arriving))
-    else:
-        store_whole(change, arriving)
+
+
+def _fact_rows(catalog: Catalog, **inputs: DataFrame) -> DataFrame:
+    rows = catalog.build(TABLE, **inputs)
+    LOADED_LINE_FACT_CONTRACT.check_columns(TABLE, rows)
+    return rows
 
 
 def _upsert(change: Transaction, arriving: DataFrame) -> None:
     # A corrected purchase time moves a line, so the month it leaves is rewritten too.
-    replaced = change.read(TABLE).join(arriving, KEY, "left_semi")
+    replaced = with_key_in(change.read(TABLE), arriving, KEY)
     if months := _months_of(replaced.select("purchased_at").union(arriving.select("purchased_at"))):
         change.require_columns(TABLE, arriving)
         change.replace_partitions(TABLE, replace_by_key(change.read(TABLE, months), arriving, KEY), _month(), months)
@@ -84,9 +89,9 @@ def _upsert(change: Transaction, arriving: DataFrame) -> None:
 
 def drop_withdrawn_lines(change: Transaction, catalog: Catalog) -> None:
     """Remove the stored lines that a reload has taken out of the raw layer."""
-    staged = catalog["stg_order_items"].select(KEY)
-    if months := _months_of(change.read(TABLE).join(staged, KEY, "left_anti")):
-        change.replace_partitions(TABLE, change.read(TABLE, months).join(staged, KEY, "left_semi"), _month(), months)
+    staged = catalog["stg_order_items"]
+    if months := _months_of(with_key_not_in(change.read(TABLE), staged, KEY)):
+        change.replace_partitions(TABLE, with_key_in(change.read(TABLE, months), staged, KEY), _month(), months)
 
 
 def repair_customer_keys(change: Transaction, catalog: Catalog) -> DataFrame:
@@ -103,7 +108,7 @@ def repair_customer_keys(change: Transaction, catalog: Catalog) -> DataFrame:
         .where(~F.col("old_customer_sk").eqNullSafe(F.col("customer_sk")))
     )
     _upsert(change, stale.select(*stored.columns))
-    return stale.select(KEY, "order_id", "purchased_at", "old_customer_sk", F.col("customer_sk").alias("new_customer_sk"))
+    return stale.selectExpr(KEY, "order_id", "purchased_at", "old_customer_sk", "customer_sk AS new_customer_sk")
 
 
 def refresh(change: Transaction, catalog: Catalog, raw_loads: Sequence[Load], *, full: bool = False) -> None:

@@ -44,6 +44,8 @@ def build_marts_gated(
     """
     catalog, target = Catalog.over_exports(spark, data_dir), Warehouse(spark, warehouse)
     catalog["orders"] = orders_in(catalog["orders"], [purchases])
+    # Reviews are cut down after staging, which thins out a much-reviewed order before any shuffle.
+    catalog["stg_order_reviews"] = catalog["stg_order_reviews"].join(catalog["orders"], "order_id", "left_semi")
     for source in DEPENDENT_SOURCES:
         catalog[source] = rows_of_orders(catalog[source], source, catalog["orders"])
     with target.staging.transaction() as change:

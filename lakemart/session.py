@@ -33,6 +33,11 @@ RECOMMENDED_SETTINGS = {
     # An isolated session, which every streaming query is, would compile them all again.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Days of purchase ids do not fit the heap; only their changes are uploaded after each micro-batch.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Let Spark remove a checkpoint from the shared folder once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -50,7 +50,7 @@ def register_files(store: TableStore, files: DataFrame) -> DataFrame:
 
 
 def load_decisions(verdicts: DataFrame) -> DataFrame:
-    """Whether each inspected file is ``rejected``, ``skipped`` as equal to its source's last good one, or ``loaded``."""
+    """Whether each file is ``rejected``, ``skipped`` as equal to its source's last good one, or ``loaded``."""
     history = with_running(
         verdicts.select("file_id", "source_name", "landed_at", "header_ok", "sha256"),
         keys=["source_name"],

@@ -50,7 +50,7 @@ def reference_inventory(raw: Snapshot, refresh: Sequence[Load]) -> DataFrame:
 def batch_inventory(raw: Snapshot) -> DataFrame:
     """Per order batch and table, empty ones included: its stored rows and how often it was loaded."""
     rows = [raw.read(name).selectExpr(f"{BATCH_ID} AS batch_id", f"'{name}' AS table_name") for name in ORDER_SOURCES]
-    stored = reduce(DataFrame.unionByName, rows).groupBy("batch_id", "table_name").agg(F.count("*").alias("rows_stored"))
+    stored = reduce(DataFrame.union, rows).groupBy("batch_id", "table_name").agg(F.count("*").alias("rows_stored"))
     audited = (
         read_audit(raw)
         .where(F.col("table_name").isin(ORDER_SOURCES))

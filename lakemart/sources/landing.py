@@ -107,8 +107,8 @@ def inspect_landing(
     if any(faults):
         raise LandingError("; ".join(filter(None, faults)))
     return {
-        name: LandedSource(name, path, found[name].checksum, found[name].crlf, whole_file_bytes if found[name].splittable else None)
-        for name, path in paths.items()
+        name: LandedSource(name, paths[name], row.checksum, row.crlf, whole_file_bytes if row.splittable else None)
+        for name, row in sorted(found.items())
     }
 
 

@@ -22,9 +22,11 @@ from lakemart.storage.tables import TableStore
 
 logger = logging.getLogger(__name__)
 
-# The column that ties a dependent source to the orders.
-ORDER_LINK = {LoadClass.ORDER_CHILD: "order_id", LoadClass.ORDER_CUSTOMER: "customer_id"}
-DEPENDENT_SOURCES = [name for name in ORDER_SOURCES if SOURCES[name].load_class in ORDER_LINK]
+DEPENDENT_SOURCES = [name for name in ORDER_SOURCES if SOURCES[name].load_class is not LoadClass.ORDERS]
+
+
+class IntervalError(ValueError):
+    """An interval holds no day, or overlaps a batch that starts on another day."""
 
 
 class Interval(NamedTuple):
@@ -39,6 +41,8 @@ class Interval(NamedTuple):
 
     def months(self) -> list[Interval]:
         """The calendar months it touches. The first reaches back to its first day; the last is cut at ``end``."""
+        if self.start >= self.end:
+            raise IntervalError(f"the interval starting {self.start} must end after that day")
         edges = [self.start.replace(day=1)]
         while edges[-1] < self.end:
             edges.append(min((edges[-1] + timedelta(days=31)).replace(day=1), self.end))
@@ -56,9 +60,14 @@ def orders_in(orders: DataFrame, intervals: Sequence[Interval]) -> DataFrame:
     return dated.select(*orders.columns, F.explode(F.expr(f"CASE {cases} END")).alias(BATCH_ID))
 
 
+def order_link(source: str) -> str:
+    """The column that ties a source's rows to their orders."""
+    return "customer_id" if SOURCES[source].load_class is LoadClass.ORDER_CUSTOMER else "order_id"
+
+
 def rows_of_orders(rows: DataFrame, source: str, batch_orders: DataFrame) -> DataFrame:
     """The rows of a dependent source that belong to the given orders, once for each batch that needs them."""
-    link = ORDER_LINK[SOURCES[source].load_class]
+    link = order_link(source)
     return rows.join(batch_orders.select(link, BATCH_ID).distinct(), link).select(*rows.columns, BATCH_ID)
 
 
@@ -97,7 +106,7 @@ def backfill(
 def _refuse_overlaps(intervals: Sequence[Interval], stored: Sequence[Load]) -> None:
     """Batches are named by their start, so overlapping ones with different starts would hold orders twice."""
     if backwards := [interval for interval in intervals if interval.start >= interval.end]:
-        raise ValueError(f"the interval starting {backwards[0].start} must end after that day")
+        raise IntervalError(f"the interval starting {backwards[0].start} must end after that day")
     replaced = {interval.start for interval in intervals}
     kept = {
         Interval(load.interval_start, load.interval_end)
@@ -106,7 +115,7 @@ def _refuse_overlaps(intervals: Sequence[Interval], stored: Sequence[Load]) -> N
     }
     for earlier, later in pairwise(sorted([*kept, *intervals])):
         if later.start < earlier.end:
-            raise ValueError(f"batch {later.batch_id} overlaps batch {earlier.batch_id}, which ends {earlier.end}")
+            raise IntervalError(f"batch {later.batch_id} overlaps batch {earlier.batch_id}, which ends {earlier.end}")
 
 
 def _replace_batches(raw: TableStore, manifest: Manifest, intervals: Sequence[Interval]) -> list[Load]:
@@ -118,7 +127,9 @@ def _replace_batches(raw: TableStore, manifest: Manifest, intervals: Sequence[In
             batch = F.col(BATCH_ID)
             counts = change.replace_partitions(source, tagged(rows, batch, loaded_at), batch, batch_ids)
             checksum = manifest[source].checksum
-            return [Load(each.batch_id, source, counts[each.batch_id], checksum, loaded_at, *each) for each in intervals]
+            return [
+                Load(each.batch_id, source, counts[each.batch_id], checksum, loaded_at, *each) for each in intervals
+            ]
 
         def store_dependent(source: str) -> list[Load]:
             return store(source, rows_of_orders(manifest[source].read(spark), source, change.read("orders", batch_ids)))

@@ -6,9 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemart.session import checkpoint
 from lakemart.sources import deliveries
 from lakemart.sources.exports import read_export, read_file_archive
+from lakemart.sources.unloadable import unloadable_rows
 from lakemart.sources.unreadable import quarantine_unreadable
 from lakemart.storage.warehouse import Warehouse
 
@@ -21,8 +21,7 @@ def extract_and_validate(spark: SparkSession, data_dir: str, warehouse: str | No
 
 def detect_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file, whether it changes its source, can be skipped or must be rejected."""
-    # Sorting samples its input first; without the checkpoint every file would be hashed twice.
-    return deliveries.load_decisions(checkpoint(deliveries.inspect_files(read_file_archive(spark, data_dir))))
+    return deliveries.load_decisions(deliveries.inspect_files(read_file_archive(spark, data_dir)))
 
 
 def read_landed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +32,8 @@ def read_landed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_unreadable_values(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each raw value that cannot be typed, with its frequency. The rows holding one go to a quarantine table."""
     return quarantine_unreadable(Warehouse(spark, warehouse).intake, partial(read_export, spark, data_dir))
+
+
+def unloadable_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order, line, payment, review and customer rows that belong to no purchase interval, with the reason."""
+    return unloadable_rows(partial(read_export, spark, data_dir))

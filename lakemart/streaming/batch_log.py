@@ -18,7 +18,7 @@ SCHEMA = (
 
 
 class MicroBatch(NamedTuple):
-    """Batch ids start again at 0 when saved progress is lost; the query id, kept with that progress, does not repeat."""
+    """Batch ids start again at 0 when saved progress is lost, but then under a new query id."""
 
     query: str
     query_id: str
@@ -38,7 +38,7 @@ def log_batch(
     rows_quarantined: int | None = None,
     rows_new_events: int | None = None,
 ) -> None:
-    """Log a batch in the transaction that holds its rows. A replay, always of the latest batch, keeps the first entry."""
+    """Log a batch in the transaction that holds its rows. A replay, always of the latest batch, logs nothing."""
     token = f"{batch.query_id}/{batch.batch_id}"
     if change.notes.get("last_batch") == token:
         return

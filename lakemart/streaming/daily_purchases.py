@@ -13,7 +13,7 @@ from lakemart.functions.times import utc_date, utc_instant
 from lakemart.operators.ranking import keep_first
 from lakemart.storage.tables import Snapshot, TableStore
 from lakemart.streaming.batch_log import MicroBatch, log_batch
-from lakemart.streaming.messages import valid_purchases
+from lakemart.streaming.messages import parse_purchases
 
 QUERY_NAME = TABLE = "daily_purchases"
 SCHEMA = (
@@ -26,9 +26,9 @@ AMOUNTS = ("items_value", "freight_value")
 DEFAULT_DELAY_HOURS = 72
 
 
-def daily_totals(parsed: DataFrame, delay_hours: int = DEFAULT_DELAY_HOURS) -> DataFrame:
+def daily_totals(messages: DataFrame, delay_hours: int = DEFAULT_DELAY_HOURS) -> DataFrame:
     """Count and sum each purchase once per UTC day. Ids and days behind the watermark are forgotten."""
-    purchases = _without_nearby_copies(valid_purchases(parsed).select("event_id", "event_time", *AMOUNTS))
+    purchases = _without_nearby_copies(parse_purchases(messages).select("event_id", "event_time", *AMOUNTS))
     return (
         purchases.withColumn("instant", utc_instant("event_time"))
         .withWatermark("instant", f"{delay_hours} hours")

@@ -95,7 +95,7 @@ class OrderStreamJob:
 
     def start_daily(self) -> StreamingQuery:
         """Start the query that stores each day's purchase totals once the day is final."""
-        totals = daily_purchases.daily_totals(parse_messages(self.messages), self.delay_hours)
+        totals = daily_purchases.daily_totals(self.messages, self.delay_hours)
         sink = partial(daily_purchases.store_finished_days, self.tables.daily_store)
         return self._start(daily_purchases.QUERY_NAME, totals, sink)
 
@@ -118,7 +118,7 @@ class OrderStreamJob:
             [batch for batch in query.recentProgress if "addBatch" in batch.durationMs] for query in (events, daily)
         )
         # Before the first purchase Spark reports the epoch; an idle run reports nothing.
-        reported = [datetime.fromisoformat(batch.eventTime["watermark"]).replace(tzinfo=None) for batch in daily_batches]
+        reported = [datetime.fromisoformat(batch.eventTime["watermark"].removesuffix("Z")) for batch in daily_batches]
         watermark = max((mark for mark in reported if mark > EPOCH), default=self.tables.last_watermark())
         with self.tables.daily_store.transaction() as change:
             metrics = RunMetrics(

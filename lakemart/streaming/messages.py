@@ -93,8 +93,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def valid_purchases(parsed: DataFrame) -> DataFrame:
-    """The valid purchase messages, copies included."""
+def parse_purchases(messages: DataFrame) -> DataFrame:
+    """The valid purchase messages, parsed, copies included."""
+    # JSON can only spell the type out or escape its letters, so most other messages are never parsed.
+    parsed = parse_messages(messages.where(F.col("value").contains(PURCHASE) | F.col("value").contains("\\u")))
     return parsed.where(F.col("reject_reason").isNull() & (F.col("event_type") == PURCHASE))
 
 

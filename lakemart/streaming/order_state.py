@@ -10,21 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.operators.joins import keys_of
 from lakemart.storage.tables import Snapshot, Transaction
 from lakemart.streaming.messages import EVENT_TYPES, STAGES, stage_rank
 
 TABLE = "order_state"
 MILESTONES = [stage.state_column for stage in STAGES]
-SCHEMA = ", ".join(
-    ["order_id string", "stage_rank int", *(f"{name} timestamp_ntz" for name in MILESTONES), "batch_id bigint, commit bigint"]
+SCHEMA = (
+    "order_id string, stage_rank int, purchased_at timestamp_ntz, approved_at timestamp_ntz, "
+    "shipped_at timestamp_ntz, delivered_at timestamp_ntz, batch_id bigint, commit bigint"
 )
 
 
 def track_order_state(change: Transaction, new_events: DataFrame) -> None:
     """Follower of the event sink: upsert the orders that a micro-batch brings news of."""
     first_times = [
-        F.min_by("event_time", F.when(F.col("event_type") == stage.event_type, F.col("arrival"))).alias(stage.state_column)
-        for stage in STAGES
+        F.min_by("event_time", F.when(F.col("event_type") == event_type, F.col("arrival"))).alias(milestone)
+        for event_type, milestone in zip(EVENT_TYPES, MILESTONES, strict=True)
     ]
     updates = new_events.groupBy("order_id").agg(
         F.max(stage_rank()).alias("stage_rank"), *first_times, F.max("batch_id").alias("batch_id")
@@ -37,7 +39,7 @@ def read_order_state(tables: Snapshot, orders: DataFrame | None = None) -> DataF
     """One row per order, or per order named in ``orders``. A milestone never changes, and a stage never goes back."""
     updates = tables.read_or_empty(TABLE, SCHEMA)
     if orders is not None:
-        updates = updates.join(orders.select("order_id"), "order_id", "left_semi")
+        updates = updates.join(keys_of(orders, "order_id"), "order_id", "left_semi")
     rank = F.max("stage_rank")
     return updates.groupBy("order_id").agg(
         F.element_at(F.lit(EVENT_TYPES), rank).alias("current_stage"),

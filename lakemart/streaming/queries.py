@@ -30,7 +30,7 @@ REPLAY_BATCHES = 3
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_messages(from_archive_rows(read_message_archive(spark, data_dir)))
+    return from_archive_rows(read_message_archive(spark, data_dir))
 
 
 def _expected_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,20 +12,20 @@ from lakemart.functions.measures import money_total, or_zero
 from lakemart.operators.ordered import max_of, with_running
 from lakemart.streaming.daily_purchases import AMOUNTS, DEFAULT_DELAY_HOURS
 from lakemart.streaming.event_sink import first_arrivals
-from lakemart.streaming.messages import milestones, valid_purchases
+from lakemart.streaming.messages import milestones, parse_messages, parse_purchases
 
 # An hour, six hours, a day, three days, a week and three weeks.
 CANDIDATE_DELAY_HOURS = (1, 6, 24, 72, 168, 504)
 
 
-def purchase_arrivals(parsed: DataFrame) -> DataFrame:
+def purchase_arrivals(messages: DataFrame) -> DataFrame:
     """The first arrival of each purchase event, with its number of ``copies``.
 
     ``newest_before`` is the newest event time among purchase messages that arrived earlier, and
     ``newest`` among all. Identical copies can raise neither, so they are merged before the sweep.
     """
     versions = (
-        valid_purchases(parsed)
+        parse_purchases(messages)
         .groupBy("event_id", "event_time")
         .agg(F.min(F.struct("arrival", *AMOUNTS)).alias("first"), F.count("*").alias("copies"))
         .select("event_id", "event_time", "first.*", "copies")
@@ -42,11 +42,11 @@ def _is_late(delay_hours: int) -> Column:
     return F.coalesce(behind, F.lit(False))
 
 
-def recount_daily_purchases(parsed: DataFrame, delay_hours: int = DEFAULT_DELAY_HOURS) -> DataFrame:
+def recount_daily_purchases(messages: DataFrame, delay_hours: int = DEFAULT_DELAY_HOURS) -> DataFrame:
     """Exact totals per day, with how many purchases came in time for the watermark and whether it closed the day."""
     day_end = F.date_add("purchase_date", 1).cast("timestamp_ntz")
     return (
-        purchase_arrivals(parsed)
+        purchase_arrivals(messages)
         .groupBy("purchase_date")
         .agg(
             F.count("*").alias("orders"),
@@ -58,7 +58,7 @@ def recount_daily_purchases(parsed: DataFrame, delay_hours: int = DEFAULT_DELAY_
     )
 
 
-def purchases_at_risk(parsed: DataFrame, delays_hours: Sequence[int] = CANDIDATE_DELAY_HOURS) -> DataFrame:
+def purchases_at_risk(messages: DataFrame, delays_hours: Sequence[int] = CANDIDATE_DELAY_HOURS) -> DataFrame:
     """For each watermark delay: how many purchases, how much value and how many days it could lose."""
     per_day, per_delay = [F.count("*").alias("purchases")], []
     for hours in delays_hours:
@@ -73,13 +73,13 @@ def purchases_at_risk(parsed: DataFrame, delays_hours: Sequence[int] = CANDIDATE
                 F.count_if(F.col(late_count) > 0).alias("days_affected"),
             )
         )
-    days = purchase_arrivals(parsed).groupBy("purchase_date").agg(*per_day)
+    days = purchase_arrivals(messages).groupBy("purchase_date").agg(*per_day)
     return days.agg(F.array(*per_delay).alias("delays")).select(F.inline("delays"))
 
 
-def milestone_differences(parsed: DataFrame, stg_orders: DataFrame) -> DataFrame:
+def milestone_differences(messages: DataFrame, stg_orders: DataFrame) -> DataFrame:
     """The milestones on which the message history and the exported orders disagree."""
-    streamed = first_arrivals(parsed.where(F.col("reject_reason").isNull())).select(
+    streamed = first_arrivals(parse_messages(messages).where(F.col("reject_reason").isNull())).select(
         "order_id", "event_type", "event_time", "arrival"
     )
     exported = milestones(stg_orders).withColumnRenamed("event_time", "source_time")

@@ -2,25 +2,18 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from lakemart.storage.files import Folder
-from lakemart.streaming.transport import archive_stream
+from lakemart.streaming.transport import archive_stream, date_in_sequence
 
 _DELIVERY = "delivery"
 
 
-def _part_number(file_name: str) -> int:
-    return int(file_name.split("-")[1])
-
-
 class Replay:
     """A folder in which archived messages wait, in deliveries, until each is released to an inbox.
 
-    A file source takes files by age, so releasing dates them in sequence. Like Spark's own saved
-    progress, this needs a file system that renames a folder in one step.
+    Like Spark's own saved progress, this needs a file system that renames a folder in one step.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -41,12 +34,9 @@ class Replay:
     def release(self, delivery: str) -> None:
         """Move one delivery's files, if it has any, to the inbox, all at once."""
         staged = f"staged/{_DELIVERY}={delivery}"
-        if not self._folder.exists(staged):
-            return
-        for name in sorted(self._folder.names_in(staged), key=_part_number):
-            self._last_millis = max(time.time_ns() // 1_000_000, self._last_millis + 1)
-            self._folder.set_modified(f"{staged}/{name}", self._last_millis)
-        self._folder.rename(staged, f"inbox/{delivery}")
+        if self._folder.exists(staged):
+            self._last_millis = date_in_sequence(self._spark, self._folder.path_of(staged), self._last_millis)
+            self._folder.rename(staged, f"inbox/{delivery}")
 
     def release_in_order(self, archive: DataFrame, batches: int) -> int:
         """Put all messages in the inbox as files that each hold a consecutive run of them.

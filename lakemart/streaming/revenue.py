@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakemart.functions.measures import money_total, or_zero
 from lakemart.functions.times import month_start
 from lakemart.operators.history import point_in_time_join
+from lakemart.operators.joins import keys_of, lookup, with_key_in
 from lakemart.session import cached
 from lakemart.storage.tables import Snapshot, Transaction
 from lakemart.streaming.daily_purchases import AMOUNTS
@@ -31,13 +32,15 @@ class RevenueByState:
     dim_customer: DataFrame
 
     def __call__(self, change: Transaction, new_events: DataFrame) -> None:
-        purchases = new_events.where(F.col("event_type") == PURCHASE).select("order_id", "event_time", *AMOUNTS)
+        # The event id keeps a hot order's purchases apart, so that they can be spread over tasks.
+        columns = ["event_id", "order_id", "event_time", *AMOUNTS]
+        purchases = new_events.where(F.col("event_type") == PURCHASE).select(*columns)
         # Cutting the warehouse tables down to the batch first keeps them out of the shuffles.
-        buyers = self.fct_orders.select("order_id", PERSON).join(purchases, "order_id", "left_semi")
-        with cached(purchases.join(buyers, "order_id", "left")) as bought:
+        buyers = self.fct_orders.select("order_id", PERSON).join(keys_of(purchases, "order_id"), "order_id", "left_semi")
+        with cached(lookup(purchases, buyers, "order_id")) as bought:
             if not bought.count():
                 return
-            versions = self.dim_customer.join(bought, PERSON, "left_semi")
+            versions = with_key_in(self.dim_customer, bought, PERSON)
             added = point_in_time_join(bought, versions, PERSON, "event_time", ["state"]).select(
                 month_start("event_time").alias("month_start"), "state", F.lit(1).alias("purchases"), *AMOUNTS
             )
@@ -45,7 +48,10 @@ class RevenueByState:
                 read_revenue_by_state(change)
                 .unionByName(added)
                 .groupBy("month_start", "state")
-                .agg(F.sum("purchases").alias("purchases"), *[or_zero(money_total(name)).alias(name) for name in AMOUNTS])
+                .agg(
+                    F.sum("purchases").alias("purchases"),
+                    *[or_zero(money_total(name)).alias(name) for name in AMOUNTS],
+                )
             )
             change.replace(TABLE, totals)
 

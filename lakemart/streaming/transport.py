@@ -6,11 +6,18 @@ messages in the order they came. That order decides which of an event's copies i
 
 from __future__ import annotations
 
+import re
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lakemart.sources.exports import MESSAGE_ARCHIVE_SCHEMA
+from lakemart.storage.files import Folder
+
+# Spark names each file by the task that wrote it and by that task's count of files.
+_PART_FILE = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
 
 
 def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -77,9 +84,23 @@ def topic_history(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     return from_topic_records(records.withColumn("offset", F.struct("timestamp", "offset")))
 
 
-def write_message_files(events: DataFrame, folder: str) -> None:
-    """Write each event's ``message`` as JSON lines to a new folder, in files that follow event time."""
-    events.orderBy("event_time", "event_id").select("message").write.text(folder)
+def date_in_sequence(spark: SparkSession, folder: str, after_millis: int = 0) -> int:
+    """Give the files of one Spark write rising modification times in row order, and return the last time.
+
+    A file source takes files by age, and tasks finish in any order.
+    """
+    files = Folder(spark, folder)
+    for name in sorted(files.names_in(), key=lambda name: tuple(map(int, _PART_FILE.match(name).groups()))):
+        after_millis = max(time.time_ns() // 1_000_000, after_millis + 1)
+        files.set_modified(name, after_millis)
+    return after_millis
+
+
+def write_message_files(events: DataFrame, folder: str, messages_per_file: int | None = None) -> None:
+    """Write each event's ``message`` as JSON lines to a new folder that streams in order of event time."""
+    in_order = events.orderBy("event_time", "event_id").select("message")
+    in_order.write.option("maxRecordsPerFile", messages_per_file or 0).text(folder)
+    date_in_sequence(events.sparkSession, folder)
 
 
 def publish_to_topic(events: DataFrame, servers: str, topic: str) -> None:

@@ -16,7 +16,7 @@ from lakemart.functions.measures import or_zero
 from lakemart.session import run_together, small_frame
 from lakemart.streaming.daily_purchases import DEFAULT_DELAY_HOURS
 from lakemart.streaming.job import StreamTables
-from lakemart.streaming.messages import stage_rank
+from lakemart.streaming.messages import parse_messages, stage_rank
 from lakemart.streaming.order_state import MILESTONES
 from lakemart.streaming.recount import recount_daily_purchases
 
@@ -50,21 +50,21 @@ class Verification:
 
 
 def verify_tables(
-    tables: StreamTables, parsed: DataFrame, expected_events: DataFrame, delay_hours: int = DEFAULT_DELAY_HOURS
+    tables: StreamTables, messages: DataFrame, expected_events: DataFrame, delay_hours: int = DEFAULT_DELAY_HOURS
 ) -> Verification:
-    """Compare the tables with the whole ``parsed`` message history and the events the orders should have sent.
+    """Compare the tables with the whole history of ``messages`` and the events the orders should have sent.
 
     Events and stages must match exactly. A finished day may lack late purchases, but must hold
     every one that came on time and none twice.
     """
-    rejected_texts = parsed.where(F.col("reject_reason").isNotNull()).select("value").distinct()
+    rejected_texts = parse_messages(messages).where(F.col("reject_reason").isNotNull()).select("value").distinct()
     stored_events = tables.events().agg(F.count("*").alias("rows"), F.count_distinct("event_id").alias("ids"))
     [events], stages, days, reasons, rejected = run_together(
         tables.spark,
         [
             stored_events.collect,
             lambda: _compare_stages(tables.order_state(), expected_events),
-            lambda: _compare_days(tables, recount_daily_purchases(parsed, delay_hours)),
+            lambda: _compare_days(tables, recount_daily_purchases(messages, delay_hours)),
             lambda: dict(sorted(tables.quarantine().groupBy("reason").count().collect())),
             rejected_texts.count,
         ],
@@ -83,7 +83,9 @@ def verify_tables(
 
 
 def _compare_stages(order_state: DataFrame, expected_events: DataFrame) -> Row:
-    truth = expected_events.groupBy("order_id").agg(F.count("*").alias("events"), F.max(stage_rank()).alias("true_rank"))
+    truth = expected_events.groupBy("order_id").agg(
+        F.count("*").alias("events"), F.max(stage_rank()).alias("true_rank")
+    )
     true_rank = F.col("true_rank")
     [counts] = (
         truth.join(order_state, "order_id", "full")
