@@ -57,11 +57,13 @@ class LandedSource:
             records = records.where(~large).unionByName(scan(multi_line=False).where(large))
         if self.crlf:
             # Left to detect CRLF itself, the parser would also rewrite line breaks inside quotes.
-            last = source.columns[-1]
-            records = records.where(~F.coalesce(_MALFORMED, F.lit("")).isin("\r", "\r\n")).withColumn(
-                last, F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))
-            )
-        complaint = F.concat(F.lit(f"{self.name}: record without exactly {len(source.columns)} fields: "), _MALFORMED)
+            first, *middle, last = source.columns
+            empty_line = F.col(first).eqNullSafe("\r") & F.coalesce(*middle, last).isNull()
+            without_return = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))
+            records = records.where(~empty_line).withColumn(last, without_return)
+        # Naming every column keeps them all parsed; Spark does not count the fields of a pruned record.
+        record = F.coalesce(_MALFORMED, *source.columns)
+        complaint = F.concat(F.lit(f"{self.name}: record without exactly {len(source.columns)} fields: "), record)
         return records.where(F.assert_true(F.col(_MALFORMED).isNull(), complaint).isNull()).select(*source.columns)
 
 

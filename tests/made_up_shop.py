@@ -211,7 +211,7 @@ def _awkward_messages(shop: Shop) -> None:
 def _awkward_files(shop: Shop) -> None:
     names = SOURCES["sellers"].columns
     good = csv_text([names, ("north", *HOME)])
-    contents = [good, good, "", good, "﻿" + good, good, "\n" + good, good.replace(",", ";")]
+    contents = [good, good, "", good, "\ufeff" + good, good, "\n" + good, good.replace(",", ";")]
     contents += [csv_text([names[::-1]], "\r\n"), csv_text([[*names, "x", "x"]]), good.replace(names[0], " seller_id ")]
     for number, content in enumerate(contents):
         shop.add("landed_files", number, "sellers", datetime(2018, 1, 1 + number // 2), content)
