@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import band, exact_rate, great_circle_km, mean_of, money_total, or_zero
@@ -13,6 +13,7 @@ from lakemart.models.catalog import Catalog
 from lakemart.models.facts import days_past_promise, is_sale
 from lakemart.models.intermediate import orders_with_buyer
 from lakemart.operators.joins import lookup
+from lakemart.operators.ordered import sum_of, with_running
 from lakemart.operators.ranking import with_quantile_marks
 
 # Step -> the milestones that start and complete it.
@@ -89,21 +90,17 @@ def daily_backlog(models: Catalog) -> DataFrame:
         orders.select(F.posexplode(F.array(*moves.values())).alias("move", "calendar_date"))
         .groupBy("calendar_date")
         .agg(*[F.count_if(F.col("move") == number).alias(name) for number, name in enumerate(moves)])
-        .selectExpr("*", "purchased - delivered AS open", "fell_overdue - caught_up AS overdue")
+        .dropna()
     )
-    # Each year of the calendar is accumulated on its own, starting from all the moves before it.
-    first_day, last_day = models.calendar
-    years = F.explode(F.lit(list(range(first_day.year, last_day.year + 1))))
-    ledger = per_day.withColumn("year", years).where(F.year("calendar_date") <= F.col("year"))
-    calendar = models["dim_date"].select("year", "calendar_date", F.lit(True).alias("reported"))
-    so_far = Window.partitionBy("year").orderBy("calendar_date")
-    days = calendar.join(ledger, ["year", "calendar_date"], "full").select(
+    # Days before the calendar are accumulated too, since their orders may still be open.
+    days = per_day.join(models["dim_date"].select("calendar_date", "date_key"), "calendar_date", "full")
+    net_moves = {"open_orders": F.expr("purchased - delivered"), "overdue_orders": F.expr("fell_overdue - caught_up")}
+    ledger = with_running(days, [], ["calendar_date"], before={name: sum_of(move) for name, move in net_moves.items()})
+    return ledger.dropna(subset=["date_key"]).select(
         "calendar_date",
         *[or_zero(name).alias(f"{name}_orders") for name in ("purchased", "delivered")],
-        *[or_zero(F.sum(name).over(so_far)).alias(f"{name}_orders") for name in ("open", "overdue")],
-        "reported",
+        *[(F.col(name) + or_zero(move)).alias(name) for name, move in net_moves.items()],
     )
-    return days.where("reported").drop("reported")
 
 
 def shipments(models: Catalog) -> DataFrame:

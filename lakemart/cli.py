@@ -18,17 +18,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.models.catalog import Catalog
 from lakemart.models.dimensions import DEFAULT_CALENDAR
-from lakemart.plans import build, monthly_run
+from lakemart.plans import build, monthly_run, reports
 from lakemart.session import get_session
 from lakemart.sources.landing import LandingError, inspect_landing
 from lakemart.sources.order_load import Interval, IntervalError, backfill
 from lakemart.sources.reference_load import refresh_reference_tables
 from lakemart.sources.registry import ORDER_SOURCES, REFERENCE_SOURCES
+from lakemart.sources.unloadable import unloadable_rows
+from lakemart.sources.unreadable import quarantine_unreadable
 from lakemart.storage.warehouse import Warehouse
 from lakemart.streaming import transport
 from lakemart.streaming.daily_purchases import DEFAULT_DELAY_HOURS
 from lakemart.streaming.job import OrderStreamJob, StreamTables
 from lakemart.streaming.messages import lifecycle_events
+from lakemart.streaming.order_state import track_order_state
+from lakemart.streaming.overdue import track_overdue_shipments
+from lakemart.streaming.revenue import RevenueByState
 from lakemart.streaming.verification import verify_tables
 
 
@@ -42,6 +47,16 @@ def check_files(spark: SparkSession, options: Namespace) -> Result:
     return Result({name: source.checksum for name, source in inspect_landing(spark, options.landing).items()})
 
 
+def audit_files(spark: SparkSession, options: Namespace) -> Result:
+    """Store the landed rows that hold an unreadable value, and list those that no interval will load."""
+    manifest, intake = inspect_landing(spark, options.landing), Warehouse(spark, options.warehouse).intake
+    sources = {name: source.read(spark) for name, source in manifest.items()}
+    quarantine_unreadable(intake, sources.get)
+    intake.replace("unloadable_rows", unloadable_rows(sources.get))
+    stored = intake.snapshot()
+    return Result({name: stored.row_count(name) for name in stored.tables})
+
+
 def load_reference(spark: SparkSession, options: Namespace) -> Result:
     """Refresh the raw products, sellers, category names and address points whose files changed."""
     manifest = inspect_landing(spark, options.landing, REFERENCE_SOURCES)
@@ -86,6 +101,16 @@ def quality_report(spark: SparkSession, options: Namespace) -> Result:
     return Result(monthly_run.quality_report(Warehouse(spark, options.warehouse)))
 
 
+def build_reports(spark: SparkSession, options: Namespace) -> Result:
+    """Store sales, customer and fulfilment reports made from the marts."""
+    return Result(reports.store_reports(Warehouse(spark, options.warehouse), options.only))
+
+
+def forecast(spark: SparkSession, options: Namespace) -> Result:
+    """Store each recent order's expected delivery time and risk of lateness, and each recent comment's tone."""
+    return Result(reports.store_forecasts(Warehouse(spark, options.warehouse), options.since))
+
+
 def _order_events(spark: SparkSession, warehouse: str) -> DataFrame:
     models = Catalog.over_warehouse(Warehouse(spark, warehouse))
     return lifecycle_events(models["stg_orders"], models["int_order_item_totals"])
@@ -107,8 +132,14 @@ def stream(spark: SparkSession, options: Namespace) -> Result:
         messages = transport.topic_stream(spark, options.servers, options.topic, options.batch_limit)
     else:
         messages = transport.text_stream(spark, options.folder, options.batch_limit)
+    followers = [track_order_state]
+    if options.shipment_alerts:
+        followers.append(track_overdue_shipments)
+    if options.revenue_by_state:
+        marts = Warehouse(spark, options.revenue_by_state).marts
+        followers.append(RevenueByState(marts.read("fct_orders"), marts.read("dim_customer")))
     tables = StreamTables(spark, options.tables)
-    job = OrderStreamJob(messages, tables, options.checkpoints, options.delay_hours, trigger_interval=options.every)
+    job = OrderStreamJob(messages, tables, options.checkpoints, options.delay_hours, followers, options.every)
     return Result(job.run()._asdict())
 
 
@@ -132,25 +163,31 @@ _OPTIONS = {
     "monthly": {"action": "store_true", "help": "one batch per calendar month, from the first of the start's month"},
     "calendar": {"nargs": 2, "default": DEFAULT_CALENDAR, "help": "first and last day of the date dimension", **_DAY},
     "full-refresh": {"action": "store_true", "help": "rebuild instead of extending what is stored"},
+    "only": {"nargs": "+", "choices": reports.REPORTS, "default": list(reports.REPORTS), "help": "reports to build"},
+    "since": {"required": True, "help": "score from this day on, and learn from what came before", **_DAY},
     "tables": {"required": True, "help": "root folder of the stream's tables"},
     "checkpoints": {"required": True, "help": "folder for the stream's saved progress"},
     "batch-limit": {"type": int, "help": "most files, or most topic messages, in one micro-batch"},
     "delay-hours": {"type": int, "default": DEFAULT_DELAY_HOURS, "help": "how long a day waits for late purchases"},
     "every": {"help": "keep running with this trigger interval, such as '5 minutes'"},
+    "shipment-alerts": {"action": "store_true", "help": "also keep the list of overdue shipments"},
+    "revenue-by-state": {"metavar": "WAREHOUSE", "help": "also total purchases by buyer state, from this warehouse"},
     "messages-per-file": {"type": int, "help": "most messages in one written file"},
-    "servers": {"default": "localhost:9092", "help": "Kafka bootstrap servers for --topic"},
 }
 _COMMANDS = {
     check_files: ["landing"],
+    audit_files: ["landing", "warehouse"],
     load_reference: ["landing", "warehouse"],
     load_orders: ["landing", "warehouse", "start", "end", "monthly"],
     build_staging: ["warehouse", "full-refresh"],
     build_marts: ["warehouse", "calendar", "full-refresh"],
     run: ["landing", "warehouse", "start", "end", "monthly", "calendar"],
     quality_report: ["warehouse"],
-    emit_events: ["warehouse", "messages-per-file", "servers"],
-    stream: ["tables", "checkpoints", "batch-limit", "delay-hours", "every", "servers"],
-    verify_stream: ["warehouse", "tables", "delay-hours", "servers"],
+    build_reports: ["warehouse", "only"],
+    forecast: ["warehouse", "since"],
+    emit_events: ["warehouse", "messages-per-file"],
+    stream: ["tables", "checkpoints", "batch-limit", "delay-hours", "every", "shipment-alerts", "revenue-by-state"],
+    verify_stream: ["warehouse", "tables", "delay-hours"],
 }
 
 
@@ -163,10 +200,11 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         for name in names:
             command.add_argument(f"--{name}", **_OPTIONS[name])
-        if "servers" in names:
+        if action in (emit_events, stream, verify_stream):
             channel = command.add_mutually_exclusive_group(required=True)
             channel.add_argument("--folder", help="folder of text files with one message per line")
             channel.add_argument("--topic", help="Kafka topic")
+            command.add_argument("--servers", default="localhost:9092", help="Kafka bootstrap servers for --topic")
     return parser
 
 

@@ -18,7 +18,7 @@ from lakemart.functions.measures import or_zero
 from lakemart.functions.times import SECONDS_PER_DAY, seconds_between, time_literal
 from lakemart.models.catalog import Catalog
 from lakemart.operators.groups import with_group_aggregates
-from lakemart.session import checkpoint
+from lakemart.session import checkpoint, measuring
 
 FEATURES = ["promised_days", "km", "seller_slowness"]
 
@@ -41,19 +41,16 @@ def order_features(models: Catalog, cutoff: date) -> DataFrame:
     past = F.col("purchased_at") < time_literal(cutoff)
     handover_days = seconds_between("purchased_at", "delivered_to_carrier_at") / SECONDS_PER_DAY
     observed = past & (handover_days >= 0) & F.col("seller_key").isNotNull()
-    parcels = checkpoint(
+    own = F.col("handover")
+    parcels, overall = measuring(
         shipments(models).select(
-            "order_id",
-            F.coalesce("seller_key", F.lit("")).alias("seller_key"),
-            "km",
-            F.when(observed, F.log1p(handover_days)).alias("handover"),
-        )
+            "order_id", "seller_key", "km", F.when(observed, F.log1p(handover_days)).alias("handover")
+        ),
+        usual=or_zero(F.avg(own)),
     )
-    excess = or_zero(F.col("handover") - parcels.agg(F.avg("handover")).scalar())
-    counted = F.col("handover").isNotNull().cast("int")
-    sums = {"all_excess": F.col("excess"), "all_counted": counted}
-    records = with_group_aggregates(parcels.withColumn("excess", excess), "seller_key", "order_id", F.sum, **sums)
-    slowness = (F.col("all_excess") - F.col("excess")) / (F.col("all_counted") - counted + SELLER_PRIOR_SHIPMENTS)
+    records = with_group_aggregates(parcels, "seller_key", total=F.sum(own), handovers=F.count(own))
+    others = F.col("handovers") - own.isNotNull().cast("int")
+    slowness = (or_zero("total") - or_zero(own) - others * overall.get["usual"]) / (others + SELLER_PRIOR_SHIPMENTS)
     per_order = records.groupBy("order_id").agg(F.avg("km").alias("km"), F.avg(slowness).alias("seller_slowness"))
 
     promised_days = seconds_between("purchased_at", "estimated_delivery_at") / SECONDS_PER_DAY

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.session import cached, small_frame
+from lakemart.models.catalog import Catalog
+from lakemart.session import checkpoint, small_frame
 
 HUBS = 8
 ITERATIONS = 10
 
 
-def demand_points(stg_customers: DataFrame, stg_geolocation: DataFrame) -> DataFrame:
+def demand_points(models: Catalog) -> DataFrame:
     """Each zip centroid that orders are sent to, weighted by its customer rows."""
-    demand = stg_customers.groupBy("zip_code_prefix").agg(F.count("*").alias("weight"))
-    return stg_geolocation.join(demand, "zip_code_prefix").selectExpr(
+    demand = models["stg_customers"].groupBy("zip_code_prefix").agg(F.count("*").alias("weight"))
+    return models["stg_geolocation"].join(demand, "zip_code_prefix").selectExpr(
         "zip_code_prefix", "double(latitude) AS latitude", "double(longitude) AS longitude", "weight"
     )
 
@@ -26,14 +27,14 @@ def place_hubs(points: DataFrame, hubs: int = HUBS, iterations: int = ITERATIONS
     which MLlib's k-means with its random start is not. Each iteration is one aggregation that
     returns a row per hub.
     """
-    with cached(points):
-        heaviest = points.orderBy(F.desc("weight"), "zip_code_prefix").limit(hubs).collect()
-        places = {hub: (point.latitude, point.longitude) for hub, point in enumerate(heaviest, 1)}
-        served = {}
-        for _ in range(iterations if places else 0):
-            moved = _assign_and_move(points, places).collect()
-            served = {row.hub: (row.zips, row.customer_rows) for row in moved}
-            places |= {row.hub: (row.latitude, row.longitude) for row in moved}
+    points = checkpoint(points)
+    heaviest = points.orderBy(F.desc("weight"), "zip_code_prefix").limit(hubs).collect()
+    places = {hub: (point.latitude, point.longitude) for hub, point in enumerate(heaviest, 1)}
+    served = {}
+    for _ in range(iterations if places else 0):
+        moved = _assign_and_move(points, places).collect()
+        served = {row.hub: (row.zips, row.customer_rows) for row in moved}
+        places |= {row.hub: (row.latitude, row.longitude) for row in moved}
     rows = [(hub, *place, *served.get(hub, (0, 0))) for hub, place in places.items()]
     schema = "hub int, latitude double, longitude double, zips bigint, customer_rows bigint"
     return small_frame(points.sparkSession, rows, schema)

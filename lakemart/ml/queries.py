@@ -38,8 +38,7 @@ def low_review_from_text(spark: SparkSession, data_dir: str, cutoff: date = TRAI
 
 def delivery_hub_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight suggested hub locations, from where orders are sent."""
-    models = Catalog.over_exports(spark, data_dir)
-    return hubs.place_hubs(hubs.demand_points(models["stg_customers"], models["stg_geolocation"]))
+    return hubs.place_hubs(hubs.demand_points(Catalog.over_exports(spark, data_dir)))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

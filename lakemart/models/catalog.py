@@ -86,7 +86,6 @@ class Catalog:
         calendar: tuple[date, date] = dimensions.DEFAULT_CALENDAR,
     ):
         self.spark = spark
-        self.calendar = calendar
         self._readers = {"calendar": partial(dimensions.calendar_days, spark, *calendar), **readers}
         self._frames: dict[str, DataFrame] = {}
 

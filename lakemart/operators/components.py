@@ -23,11 +23,11 @@ def linked_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
     while not _all_stars(edges):
         edges = checkpoint(_small_star(_large_star(edges)).distinct())
     members = edges.select(F.explode(F.array("node", "neighbour")).alias(member), F.col("neighbour").alias("group_id"))
-    return with_group_aggregates(members.distinct(), "group_id", member, F.sum, group_size=F.lit(1))
+    return with_group_aggregates(members.distinct(), "group_id", group_size=F.count("*"))
 
 
 def _with_smallest(edges: DataFrame) -> DataFrame:
-    return with_group_aggregates(edges, "node", "neighbour", F.min, smallest=F.col("neighbour"))
+    return with_group_aggregates(edges, "node", smallest=F.min("neighbour"))
 
 
 def _as_edges(rows: DataFrame, larger: Column, smaller: Column) -> DataFrame:

@@ -11,8 +11,6 @@ from lakemart.session import checkpoint_measuring
 
 Transform = Callable[[DataFrame], DataFrame]
 
-SALTS = 4096
-
 # A key with fewer rows than this setting is never treated as hot: one task is done with it at once.
 HOT_KEY_ROWS_SETTING = "spark.lakemart.hotKeyMinRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
@@ -41,16 +39,15 @@ def by_key_size(rows: DataFrame, keys: Sequence[str], ordinary: Transform, hot:
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
-def with_group_aggregates(
-    rows: DataFrame, key: str, spread_by: str, aggregate: Callable[[Column], Column], **values: Column
-) -> DataFrame:
-    """Add ``aggregate`` of each of ``values`` over the row's ``key``. It must merge with itself, as sum and min do.
+def with_group_aggregates(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """Add ``aggregates`` over all rows that share the row's ``key``. Each must have a result of fixed size."""
 
-    A window or a join on the key would put a whole group in one task. Groups are salted by
-    ``spread_by`` instead, and only their partial aggregates, at most ``SALTS``, come together.
-    Rows without a key are dropped.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS))
-    partial = salted.groupBy(key, "_salt").agg(*[aggregate(value).alias(name) for name, value in values.items()])
-    merged = partial.withColumns({name: aggregate(F.col(name)).over(Window.partitionBy(key)) for name in values})
-    return salted.join(merged, [key, "_salt"]).select(*rows.columns, *values)
+    def by_window(part: DataFrame) -> DataFrame:
+        return part.withColumns({name: value.over(Window.partitionBy(key)) for name, value in aggregates.items()})
+
+    def by_broadcast(part: DataFrame) -> DataFrame:
+        # One row per hot key, so no more than there are tasks. The hot rows themselves are never shuffled.
+        results = part.groupBy(F.col(key).alias("_key")).agg(*[value.alias(name) for name, value in aggregates.items()])
+        return part.join(F.broadcast(results), F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
+
+    return by_key_size(rows, [key], by_window, by_broadcast)

@@ -7,10 +7,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from lakemart.functions.measures import labels_where
 from lakemart.models.catalog import Catalog
 from lakemart.models.marts import PRICE_BANDS, TOP_PRICE_BAND
 from lakemart.operators.history import overlapping_versions
@@ -21,14 +19,14 @@ from lakemart.quality import assertions, rules
 class Check:
     """One test of one model.
 
-    Either a row ``offends`` by itself, or ``find`` returns the violations given the model and the
-    other models that the test ``needs``. A ``warn_only`` test is reported but stops nothing.
+    Either no row may fail the SQL ``condition``, or ``find`` returns the violations given the model
+    and the other models that the test ``needs``. A ``warn_only`` test is reported but stops nothing.
     """
 
     model: str
     column: str
     test: str
-    offends: Callable[[], Column] | None = None
+    condition: str | None = None
     find: Callable[..., DataFrame] | None = None
     needs: tuple[str, ...] = ()
     warn_only: bool = False
@@ -52,11 +50,14 @@ class CheckResult:
 
 
 def not_null(model: str, column: str) -> Check:
-    return Check(model, column, "not_null", offends=lambda: F.col(column).isNull())
+    return Check(model, column, "not_null", f"{column} IS NOT NULL")
 
 
 def unique(model: str, column: str) -> Check:
-    return Check(model, column, "unique", find=lambda rows: assertions.repeated_values(rows, column))
+    def repeated(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(column).count().where(f"count > 1 AND {column} IS NOT NULL")
+
+    return Check(model, column, "unique", find=repeated)
 
 
 def primary_key(model: str, column: str) -> list[Check]:
@@ -64,16 +65,16 @@ def primary_key(model: str, column: str) -> list[Check]:
 
 
 def accepted_values(model: str, column: str, values: Sequence) -> Check:
-    return Check(model, column, "accepted_values", offends=lambda: ~F.col(column).isin(*values))
+    return Check(model, column, "accepted_values", f"{column} IN ({', '.join(map(repr, values))})")
 
 
 def row_condition(model: str, column: str) -> Check:
-    return Check(model, column, "expression_is_true", offends=lambda: ~F.expr(rules.ROW_CONDITIONS[model]))
+    return Check(model, column, "expression_is_true", rules.ROW_CONDITIONS[model])
 
 
 def refers_to(model: str, column: str, parent: str, parent_key: str) -> Check:
     def orphans(rows: DataFrame, parents: DataFrame) -> DataFrame:
-        return rows.select(column).dropna().join(parents.select(F.col(parent_key).alias(column)), column, "left_anti")
+        return rows.select(column).dropna().join(parents.selectExpr(f"{parent_key} AS {column}"), column, "left_anti")
 
     return Check(model, column, "relationships", find=orphans, needs=(parent,))
 
@@ -165,17 +166,22 @@ def checks_of(*models: str) -> list[Check]:
 
 
 def run_checks(catalog: Catalog, checks: Sequence[Check]) -> list[CheckResult]:
-    """Count every check's violations in one query. A model's row-level checks share one scan."""
+    """Count every check's violations in one query.
+
+    A model's conditions share one filtered scan, which skips the files whose statistics already prove them.
+    """
     if not checks:
         return []
-    row_level: dict[str, dict[int, Column]] = defaultdict(dict)
+    row_level: dict[str, dict[int, str]] = defaultdict(dict)
     violations = []
     for number, check in enumerate(checks):
-        if check.offends:
-            row_level[check.model][number] = check.offends()
+        if check.condition:
+            row_level[check.model][number] = f"NOT ({check.condition})"
         else:
             found = check.find(*[catalog[name] for name in (check.model, *check.needs)])
-            violations.append(found.select(F.lit(number)))
-    violations += [catalog[model].select(labels_where(conditions)) for model, conditions in row_level.items()]
+            violations.append(found.selectExpr(str(number)))
+    for model, faults in row_level.items():
+        numbers = ", ".join(f"if({fault}, {number}, NULL)" for number, fault in faults.items())
+        violations.append(catalog[model].where(" OR ".join(faults.values())).selectExpr(f"explode(array({numbers}))"))
     failures = dict(reduce(DataFrame.union, violations).toDF("number").groupBy("number").count().collect())
     return [CheckResult(check, failures.get(number, 0)) for number, check in enumerate(checks)]

@@ -19,34 +19,48 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Results never depend on these; they only make the jobs faster.
-RECOMMENDED_SETTINGS = {
+# No result depends on any of the following settings. These ones only take effect when Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a skewed join even where that costs the next step its own shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing instead of sorting where every partition of one side measured below this size.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One warehouse run compiles several hundred stages, and the next run needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # An isolated session, which every streaming query is, would compile them all again.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let Spark remove a checkpoint from the shared folder once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+# These apply only where neither the cluster nor the caller has chosen a value.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a skewed join even where that costs the next step its own shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by compressed size, and the rows of one key compress unusually well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Join by hashing instead of sorting where every partition of one side measured below this size.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Days of purchase ids do not fit the heap; only their changes are uploaded after each micro-batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Let Spark remove a checkpoint from the shared folder once nothing refers to it.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; ``master`` is left to spark-submit unless given."""
-    builder = SparkSession.builder.appName("lakemart").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session set up for the warehouse's jobs; ``master`` is left to spark-submit unless given."""
+    builder = SparkSession.builder.appName("lakemart").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_where_unset(spark, DEFAULT_SETTINGS)
+    return spark
+
+
+def set_where_unset(spark: SparkSession, defaults: Mapping[str, str | int | bool]) -> list[str]:
+    """Apply the settings that nobody has chosen a value for, and return their names."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -22,6 +22,8 @@ RECORDS_PER_FILE = 500_000
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -44,7 +46,10 @@ class LandedSource:
     split_above_bytes: int | None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All records as text, empty fields as null. A record with too few or too many fields fails the read."""
+        """All records as text, empty fields as null. A record with too few or too many fields fails the read.
+
+        In CRLF files, a carriage return that ends the last field counts as part of the line end, even in quotes.
+        """
         source = SOURCES[self.name]
 
         def scan(multi_line: bool) -> DataFrame:

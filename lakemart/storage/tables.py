@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -30,8 +32,9 @@ from lakemart.storage.files import Folder
 
 logger = logging.getLogger(__name__)
 
-# Up to this many folders Spark lists without starting a job.
-MAX_APPENDED_PARTS = 32
+# Appended folders are packed this many at a time, until they hold enough rows to be left alone.
+PARTS_PER_PACK = 8
+FULL_PART_ROWS = 10_000_000
 _PARTITION = "partition"
 
 
@@ -56,6 +59,15 @@ class Verdict(NamedTuple):
     reason: str | None = None
 
 
+def _due_for_packing(parts: Mapping[str, Part]) -> list[str]:
+    """Only parts of similar size are packed, so a row is rewritten a few times at most, however long a stream runs."""
+    by_magnitude = defaultdict(list)
+    for key, part in parts.items():
+        if part.rows < FULL_PART_ROWS:
+            by_magnitude[int(math.log(part.rows, PARTS_PER_PACK))].append(key)
+    return next((keys for keys in by_magnitude.values() if len(keys) >= PARTS_PER_PACK), [])
+
+
 class Snapshot:
     """The tables as of one commit, with the short notes that jobs committed along with them."""
 
@@ -111,15 +123,11 @@ class Transaction(Snapshot):
         return part.rows
 
     def append(self, name: str, rows: DataFrame) -> int:
-        """Add ``rows`` to the table, and return their number.
-
-        Once appends have left too many folders, the smaller half of them is rewritten as one.
-        """
+        """Add ``rows`` to the table, and return their number. Small earlier appends are packed on the way."""
         parts = dict(self._stored_parts(name, rows))
-        if len(parts) >= MAX_APPENDED_PARTS:
-            smaller_half = sorted(parts, key=lambda key: parts[key].rows)[: len(parts) // 2]
-            packed = self._write(name, self.read(name, smaller_half).hint("rebalance"))
-            parts = {key: parts[key] for key in parts if key not in smaller_half} | {packed.folder: packed}
+        if small := _due_for_packing(parts):
+            packed = self._write(name, self.read(name, small).hint("rebalance"))
+            parts = {key: parts[key] for key in parts if key not in small} | {packed.folder: packed}
         part = self._write(name, rows)
         self._set(name, rows, parts | {part.folder: part})
         return part.rows

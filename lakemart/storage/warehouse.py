@@ -37,11 +37,16 @@ class Warehouse:
         """Dimensions, facts, marts and data-quality findings."""
         return TableStore(self.spark, f"{self.root}/marts")
 
+    @cached_property
+    def reports(self) -> TableStore:
+        """Reports and forecasts made from the marts."""
+        return TableStore(self.spark, f"{self.root}/reports")
+
     def create_views(self) -> list[str]:
         """Make every stored table readable by name in Spark SQL, raw ones as ``raw_<name>``. Returns the names."""
         names = []
-        for prefix, store in (("raw_", self.raw), ("", self.intake), ("", self.staging), ("", self.marts)):
-            snapshot = store.snapshot()
+        for store in (self.intake, self.raw, self.staging, self.marts, self.reports):
+            snapshot, prefix = store.snapshot(), "raw_" if store is self.raw else ""
             for table in snapshot.tables:
                 snapshot.read(table).createOrReplaceTempView(prefix + table)
                 names.append(prefix + table)

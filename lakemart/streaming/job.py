@@ -11,16 +11,19 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakemart.functions.times import EPOCH, utc_now
-from lakemart.session import small_frame
+from lakemart.session import set_where_unset, small_frame
 from lakemart.storage.tables import TableStore
 from lakemart.streaming import daily_purchases, event_sink
 from lakemart.streaming.batch_log import read_batch_log
 from lakemart.streaming.event_sink import EventSink, Follower
 from lakemart.streaming.messages import parse_messages
 from lakemart.streaming.order_state import read_order_state, track_order_state
+from lakemart.streaming.overdue import read_shipment_alerts
+from lakemart.streaming.revenue import read_revenue_by_state
 
 logger = logging.getLogger(__name__)
 
@@ -58,6 +61,12 @@ class StreamTables:
     def order_state(self) -> DataFrame:
         return read_order_state(self.event_store.snapshot())
 
+    def shipment_alerts(self) -> DataFrame:
+        return read_shipment_alerts(self.event_store.snapshot())
+
+    def revenue_by_state(self) -> DataFrame:
+        return read_revenue_by_state(self.event_store.snapshot())
+
     def daily_purchases(self) -> DataFrame:
         return daily_purchases.read_daily_purchases(self.daily_store.snapshot())
 
@@ -69,8 +78,8 @@ class StreamTables:
 
     def last_watermark(self) -> datetime | None:
         """The watermark in the latest run's metrics."""
-        noted = self.daily_store.snapshot().notes.get("last_watermark")
-        return datetime.fromisoformat(noted) if noted else None
+        [(watermark,)] = self.run_metrics().agg(F.max_by("last_watermark", "run_number")).collect()
+        return watermark
 
 
 @dataclass(frozen=True)
@@ -119,7 +128,7 @@ class OrderStreamJob:
         )
         # Before the first purchase Spark reports the epoch; an idle run reports nothing.
         reported = [datetime.fromisoformat(batch.eventTime["watermark"].removesuffix("Z")) for batch in daily_batches]
-        watermark = max((mark for mark in reported if mark > EPOCH), default=self.tables.last_watermark())
+        watermark = max((mark for mark in reported if mark > EPOCH), default=None) or self.tables.last_watermark()
         with self.tables.daily_store.transaction() as change:
             metrics = RunMetrics(
                 run_number=change.row_count(METRICS_TABLE) + 1,
@@ -133,8 +142,6 @@ class OrderStreamJob:
                 finished_at=utc_now(),
             )
             change.append(METRICS_TABLE, small_frame(change.spark, [metrics], METRICS_SCHEMA))
-            if watermark:
-                change.notes["last_watermark"] = watermark.isoformat()
         logger.info("stream run finished: %s", metrics)
         return metrics
 
@@ -159,9 +166,7 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
         # Run metrics add up the progress reports of all micro-batches.
         "spark.sql.streaming.numRecentProgressUpdates": 100_000,
     }
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
+    unset = set_where_unset(spark, defaults)
     try:
         yield
     finally:

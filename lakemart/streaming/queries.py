@@ -19,9 +19,9 @@ from lakemart.streaming.event_sink import Follower
 from lakemart.streaming.job import OrderStreamJob, StreamTables
 from lakemart.streaming.messages import EVENT_FIELDS, lifecycle_events, parse_messages
 from lakemart.streaming.order_state import track_order_state
-from lakemart.streaming.overdue import read_shipment_alerts, track_overdue_shipments
+from lakemart.streaming.overdue import track_overdue_shipments
 from lakemart.streaming.replay import Replay
-from lakemart.streaming.revenue import RevenueByState, read_revenue_by_state
+from lakemart.streaming.revenue import RevenueByState
 from lakemart.streaming.transport import from_archive_rows, write_message_files
 from lakemart.streaming.verification import verify_tables
 
@@ -112,13 +112,12 @@ def stream_revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: checkpoint(models["dim_customer"].select("customer_unique_id", "valid_from", "valid_to", "state")),
         ],
     )
-    return read_revenue_by_state(_run_events(job, RevenueByState(buyers, versions)).event_store.snapshot())
+    return _run_events(job, RevenueByState(buyers, versions)).revenue_by_state()
 
 
 def stream_overdue_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that were not with the carrier within seven days of approval."""
-    tables = _run_events(_replay_job(spark, data_dir), track_order_state, track_overdue_shipments)
-    return read_shipment_alerts(tables.event_store.snapshot())
+    return _run_events(_replay_job(spark, data_dir), track_order_state, track_overdue_shipments).shipment_alerts()
 
 
 def stream_verify_outputs(spark: SparkSession, data_dir: str) -> DataFrame:

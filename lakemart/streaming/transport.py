@@ -55,11 +55,6 @@ def archive_stream(spark: SparkSession, folder: str, files_per_batch: int | None
     return from_archive_rows(_file_reader(spark, files_per_batch).schema(MESSAGE_ARCHIVE_SCHEMA).parquet(folder))
 
 
-def archive_history(spark: SparkSession, folder: str) -> DataFrame:
-    """All messages of such a folder at once."""
-    return from_archive_rows(spark.read.schema(MESSAGE_ARCHIVE_SCHEMA).parquet(folder, recursiveFileLookup=True))
-
-
 def topic_options(servers: str, topic: str, messages_per_batch: int | None = None) -> dict[str, str]:
     """Kafka source options: a job without saved progress starts at the earliest offset."""
     limit = {"maxOffsetsPerTrigger": str(messages_per_batch)} if messages_per_batch else {}

@@ -101,7 +101,7 @@ def _compare_stages(order_state: DataFrame, expected_events: DataFrame) -> Row:
 
 
 def _compare_days(tables: StreamTables, recount: DataFrame) -> Row:
-    [(watermark,)] = tables.run_metrics().agg(F.max_by("last_watermark", "run_number")).collect()
+    watermark = tables.last_watermark()
     settled = F.col("purchase_date") < F.lit((watermark - timedelta(days=1)).date()) if watermark else F.lit(False)
     stored = tables.daily_purchases().select("purchase_date", F.col("orders").alias("stored"))
     counted, orders, on_time = or_zero("stored"), F.col("orders"), F.col("on_time_orders")

@@ -7,7 +7,11 @@ import json
 import pytest
 
 from lakemart import cli
+from lakemart.sql_definitions import SqlDefinitions
+from lakemart.storage.warehouse import Warehouse
+from lakemart.streaming.job import StreamTables
 from tests.made_up_shop import stocked_shop
+from tests.support import assert_same_rows, column, defined_rows
 
 
 @pytest.fixture
@@ -20,9 +24,9 @@ def command(spark, capsys):
     return run
 
 
-def test_from_landed_files_to_a_verified_stream(command, tmp_path):
+def test_from_landed_files_to_a_verified_stream(spark, command, tmp_path):
     shop = stocked_shop().order("a", "2018-01-10 10:00:00", later_times=["2018-01-10 11:00:00"])
-    shop.order("b", "2018-02-10 10:00:00", prices=[])
+    shop.order("b", "2018-02-10 10:00:00", prices=[]).order("undated", "soon")
     landing, warehouse = ["--landing", shop.land(tmp_path / "landing")], ["--warehouse", tmp_path / "warehouse"]
     messages, tables = ["--folder", tmp_path / "messages"], ["--tables", tmp_path / "tables"]
 
@@ -32,16 +36,28 @@ def test_from_landed_files_to_a_verified_stream(command, tmp_path):
         return printed
 
     assert len(succeeds("check-files", *landing)) == 9
+    assert succeeds("audit-files", *landing, *warehouse) == {"unreadable_rows": 2, "unloadable_rows": 4}
     assert len(succeeds("load-reference", *landing, *warehouse)) == 4
     span = ["--start", "2018-01-15", "--end", "2018-03-01", "--monthly"]
     assert len(succeeds("load-orders", *landing, *warehouse, *span)) == 10
     assert set(succeeds("build-staging", *warehouse).values()) == {0}
-    assert set(succeeds("build-marts", *warehouse, "--calendar", "2018-01-01", "2018-12-31").values()) == {"passed"}
+    assert set(succeeds("build-marts", *warehouse, "--calendar", "2016-01-01", "2018-12-31").values()) == {"passed"}
     assert succeeds("quality-report", *warehouse) == {"fct_order_items_rows": 1, "order_without_items": 1}
 
+    shop.withdraw("undated").rows["order_items"].pop()
+    loaded, reports = shop.export(tmp_path / "loaded"), Warehouse(spark, tmp_path / "warehouse").reports
+    for name in succeeds("build-reports", *warehouse):
+        if name in SqlDefinitions():
+            assert_same_rows(reports.read(name), defined_rows(loaded, name))
+    assert succeeds("forecast", *warehouse, "--since", "2018-02-01")["late_delivery_risk"] == 1
+
     succeeds("emit-events", *warehouse, *messages, "--messages-per-file", 2)
-    metrics = succeeds("stream", *messages, *tables, "--checkpoints", tmp_path / "checkpoints", "--batch-limit", 1)
+    extras = ["--batch-limit", 1, "--shipment-alerts", "--revenue-by-state", tmp_path / "warehouse"]
+    metrics = succeeds("stream", *messages, *tables, "--checkpoints", tmp_path / "checkpoints", *extras)
     assert (metrics["messages_read"], metrics["event_batches"]) == (3, 2)
+    streamed = StreamTables(spark, tmp_path / "tables")
+    assert column(streamed.shipment_alerts(), "order_id") == ["a"]
+    assert column(streamed.revenue_by_state(), "state") == ["SP", "SP"]
     succeeds("verify-stream", *warehouse, *messages, *tables)
 
     (tmp_path / "messages" / "unread.txt").write_text("junk\n")

@@ -29,7 +29,8 @@ def _files(spark, contents, source="category_translation"):
 
 def _troublesome_reviews() -> list[tuple]:
     """Fields made at random of everything that CSV readers trip over."""
-    chance, pieces = random.Random(3), ["a", " ", ",", '"', '""', "\n", "\r\n", "\\", "🙂", "#", "\t", "\n\n"]
+    chance = random.Random(3)
+    pieces = ["a", " ", ",", '"', '""', "\n", "\n\n", "\r\n", "\r", "\\", "🙂", "#", "\t", "\0", "\ufeff", "\u2028"]
 
     def field() -> str | None:
         return "".join(chance.choices(pieces, k=chance.randrange(4))) or None
@@ -77,6 +78,9 @@ def test_archived_files_are_read_back_exactly(spark, tmp_path, line_end):
 def test_landed_files_are_read_back_exactly(spark, tmp_path, line_end, whole_file_bytes):
     rows = _troublesome_reviews()
     (tmp_path / "order_reviews.csv").write_bytes(csv_text([REVIEWS.columns, *rows, []], line_end).encode("utf-8-sig"))
+    if line_end == "\r\n":
+        # The one documented loss: a carriage return at the very end of a record.
+        rows = [(*others, (last or "").removesuffix("\r") or None) for *others, last in rows]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
         landed = inspect_landing(spark, tmp_path, ["order_reviews"], whole_file_bytes)["order_reviews"]
         assert_same_rows(landed.read(spark), rows)

@@ -128,10 +128,11 @@ def test_exact_quantiles(spark, chance):
     assert_same_rows(marked.groupBy("key").agg(F.max("p90")), expected)
 
 
-def test_salted_group_aggregates_equal_a_window(spark, chance):
+@pytest.mark.usefixtures("either_key_path")
+def test_group_aggregates_equal_a_window(spark, chance):
     rows = small_frame(spark, [(chance.choice(KEYS), value) for value in range(200)], "key string, value int")
-    expected = rows.dropna().withColumn("total", F.sum("value").over(Window.partitionBy("key")))
-    assert_same_rows(with_group_aggregates(rows, "key", "value", F.sum, total=F.col("value")), expected)
+    expected = rows.withColumn("total", F.sum("value").over(Window.partitionBy("key")))
+    assert_same_rows(with_group_aggregates(rows, "key", total=F.sum("value")), expected)
 
 
 def test_linked_groups_follow_long_chains(spark, chance):

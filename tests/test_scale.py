@@ -66,7 +66,7 @@ OPERATORS = {
     "type 2 versions": _versions,
     "point-in-time join": lambda rows: history.point_in_time_join(rows, _versions(rows), "key", "at", ["is_current"]),
     "table-wide tiles": lambda rows: with_tile(rows, "tile", ["key", "at"], 4),
-    "group aggregates": lambda rows: with_group_aggregates(rows, "key", "at", F.sum, total=F.col("at")),
+    "group aggregates": lambda rows: with_group_aggregates(rows, "key", total=F.sum("at")),
     "semi join": lambda rows: joins.with_key_in(rows, rows, "key"),
     "latest rows": lambda rows: merge.latest_rows(rows.withColumn("load", F.col("key") % 2), "key", "load"),
 }

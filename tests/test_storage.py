@@ -53,12 +53,12 @@ def test_a_replaced_partition_without_rows_ends_empty(spark, store):
 
 
 def test_appends_are_packed_without_losing_rows(spark, store, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_APPENDED_PARTS", 4)
+    monkeypatch.setattr(tables, "PARTS_PER_PACK", 4)
     for number in range(9):
         with store.transaction() as change:
             change.append("a", spark.range(number, number + 1, numPartitions=1))
     stored = _reopened(store).snapshot()
-    assert (stored.version, stored.row_count("a"), len(stored.partitions("a"))) == (9, 9, 4)
+    assert (stored.version, stored.row_count("a"), len(stored.partitions("a"))) == (9, 9, 3)
     assert_same_rows(stored.read("a"), zip(range(9)))
 
 

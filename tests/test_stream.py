@@ -18,7 +18,7 @@ from lakemart.streaming.event_sink import EVENTS_TABLE, EventSink
 from lakemart.streaming.job import OrderStreamJob, StreamTables
 from lakemart.streaming.messages import EVENT_FIELDS, parse_messages
 from lakemart.streaming.order_state import track_order_state
-from lakemart.streaming.overdue import read_shipment_alerts, track_overdue_shipments
+from lakemart.streaming.overdue import track_overdue_shipments
 from lakemart.streaming.transport import text_history, text_stream
 from lakemart.streaming.verification import control_totals, verify_tables
 from tests.made_up_shop import awkward_shop, event
@@ -133,7 +133,7 @@ def test_shipment_alerts_follow_the_event_clock_and_are_withdrawn(job, deliver):
     def alerts_after(*messages: str) -> dict[str, str]:
         deliver(*messages)
         replace(job, followers=[track_order_state, track_overdue_shipments]).start_events().awaitTermination()
-        return dict(read_shipment_alerts(job.tables.event_store.snapshot()).select("order_id", "alert").collect())
+        return dict(job.tables.shipment_alerts().select("order_id", "alert").collect())
 
     approvals = [event(order, order, "approved", "2017-01-01T00:00:00") for order in "abcd"]
     assert alerts_after(*approvals, _purchase("on-the-deadline", "08T00")) == {}
