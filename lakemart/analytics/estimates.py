@@ -25,7 +25,7 @@ QUANTILE_ACCURACY = 1_000
 NOTABLE_SHARE = Decimal("0.0045")
 MOST_NOTABLE_PRODUCTS = 250
 TRACKED_PRODUCTS = 10_000
-PRODUCT_GROUPS = 16
+SKETCH_GROUPS = 512
 
 
 def monthly_buyer_sketches(models: Catalog) -> DataFrame:
@@ -72,14 +72,20 @@ def delivery_percentiles(models: Catalog) -> DataFrame:
 def notable_products(models: Catalog) -> DataFrame:
     """The products behind a notable share of all order lines, from frequent-items sketches.
 
-    Products are hashed into groups with a sketch each. A product notable overall is all the
-    more so within its group, and the groups' sketches are merged by different tasks.
+    Each task fills one sketch. They are merged in two steps, so no task has to take them all.
     """
     lines = models["order_items"].where(F.col("product_id").isNotNull())
-    groups = lines.groupBy(F.pmod(F.hash("product_id"), PRODUCT_GROUPS)).agg(
-        F.expr(f"approx_top_k(product_id, {MOST_NOTABLE_PRODUCTS}, {TRACKED_PRODUCTS})").alias("leaders"),
-        F.count("*").alias("lines"),
+    groups = (
+        lines.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
+        .groupBy("group")
+        .agg(F.expr(f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS}) AS sketch"), F.count("*").alias("lines"))
+    )
+    # Without the constant group, a task that got no sketch would merge none, which Spark cannot do.
+    overall = groups.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_PRODUCTS}) AS sketch"), F.sum("lines").alias("lines")
+    )
+    leaders = overall.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {MOST_NOTABLE_PRODUCTS})) AS (product_id, estimated_lines)",
+        "lines AS total_lines",
     )
-    overall = groups.agg(F.flatten(F.collect_list("leaders")).alias("leaders"), F.sum("lines").alias("total_lines"))
-    leaders = overall.select(F.inline("leaders").alias("product_id", "estimated_lines"), "total_lines")
     return leaders.where(F.col("estimated_lines") >= F.col("total_lines") * F.lit(NOTABLE_SHARE))

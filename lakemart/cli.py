@@ -111,6 +111,12 @@ def forecast(spark: SparkSession, options: Namespace) -> Result:
     return Result(reports.store_forecasts(Warehouse(spark, options.warehouse), options.since))
 
 
+def list_unused(spark: SparkSession, options: Namespace) -> Result:
+    """Print the folders of replaced table versions, which may be removed while no job uses the warehouse."""
+    stores = Warehouse(spark, options.warehouse).stores
+    return Result([folder for store in stores for folder in store.unused_folders()])
+
+
 def _order_events(spark: SparkSession, warehouse: str) -> DataFrame:
     models = Catalog.over_warehouse(Warehouse(spark, warehouse))
     return lifecycle_events(models["stg_orders"], models["int_order_item_totals"])
@@ -185,6 +191,7 @@ _COMMANDS = {
     quality_report: ["warehouse"],
     build_reports: ["warehouse", "only"],
     forecast: ["warehouse", "since"],
+    list_unused: ["warehouse"],
     emit_events: ["warehouse", "messages-per-file"],
     stream: ["tables", "checkpoints", "batch-limit", "delay-hours", "every", "shipment-alerts", "revenue-by-state"],
     verify_stream: ["warehouse", "tables", "delay-hours"],

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.models import data_quality, dimensions, facts, intermediate, marts, staging
-from lakemart.session import checkpoint
+from lakemart.session import work_folder
 from lakemart.sources.exports import read_export
 from lakemart.sources.registry import SOURCES
 from lakemart.storage.contracts import TableContract
@@ -111,8 +111,13 @@ class Catalog:
         self._frames[name] = rows
 
     def computed_once(self, name: str) -> Catalog:
-        """Checkpoint a costly model that is about to be read several times. Returns the catalog."""
-        self[name] = checkpoint(self[name])
+        """Write a costly model that is about to be read several times to the shared folder. Returns the catalog.
+
+        Unlike a checkpoint, files show Spark the model's true size and let each reader skip columns.
+        """
+        path = work_folder(self.spark, name)
+        self[name].write.parquet(path)
+        self[name] = self.spark.read.schema(self[name].schema).parquet(path)
         return self
 
     def build(self, name: str, **instead: DataFrame) -> DataFrame:

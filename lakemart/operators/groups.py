@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.session import checkpoint_measuring
+from lakemart.session import checkpoint_counting
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -15,30 +15,41 @@ Transform = Callable[[DataFrame], DataFrame]
 HOT_KEY_ROWS_SETTING = "spark.lakemart.hotKeyMinRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 # The fewest and most parallel tasks to plan for, whatever the cluster has at the moment.
-_TASK_RANGE = (16, 8192)
+FEWEST_TASKS, MOST_TASKS = 16, 8192
+# Key sizes are estimated from this many rows for each task's share.
+PROBES_PER_SHARE = 500
 
 
 def by_key_size(rows: DataFrame, keys: Sequence[str], ordinary: Transform, hot: Transform) -> DataFrame:
     """Apply ``hot`` to the keys that hold more than one task's share of the rows, and ``ordinary`` to the rest.
 
-    Both must compute the same thing, so the split only decides what it costs. ``rows`` is computed
-    once, into a checkpoint, and a frequent-items sketch finds the hot keys on the way. There are
-    never more of those than tasks. With no keys, the whole table is one hot key.
+    Every row goes through one of the two, and both must compute the same thing, so the split only
+    decides what it costs. ``rows`` is computed once, into a checkpoint. With no keys, the whole
+    table is one hot key.
     """
     if not keys:
         return hot(rows)
-    spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
-    tasks = min(max(spark.sparkContext.defaultParallelism, _TASK_RANGE[0]), _TASK_RANGE[1])
-    leaders = F.call_function("approx_top_k", key_hash, F.lit(tasks), F.lit(8 * tasks))
-    rows, seen = checkpoint_measuring(rows, total=F.count("*"), leaders=leaders)
-    limit = max(seen["total"] / tasks, int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))))
-    hot_hashes = [item for item, count in seen["leaders"] if count >= limit]
+    rows, total = checkpoint_counting(rows)
+    key_hash = F.xxhash64(*keys)
+    hot_hashes = _frequent_values(rows, key_hash, total)
     if not hot_hashes:
         return ordinary(rows)
     is_hot = key_hash.isin(hot_hashes)
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
+def _frequent_values(rows: DataFrame, value: Column, total: int) -> list[int]:
+    """The values with about one task's share of all rows or more, so at most about one per task."""
+    spark = rows.sparkSession
+    tasks = min(max(spark.sparkContext.defaultParallelism, FEWEST_TASKS), MOST_TASKS)
+    share = max(total / tasks, int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))))
+    if total <= share:
+        return []
+    fraction = min(PROBES_PER_SHARE / share, 1.0)
+    counts = rows.sample(fraction, seed=0).groupBy(value).count()
+    return [found for found, _ in counts.where(F.col("count") >= share * fraction).collect()]
+
+
 def with_group_aggregates(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
     """Add ``aggregates`` over all rows that share the row's ``key``. Each must have a result of fixed size."""
 
@@ -46,7 +57,7 @@ def with_group_aggregates(rows: DataFrame, key: str, **aggregates: Column) -> Da
         return part.withColumns({name: value.over(Window.partitionBy(key)) for name, value in aggregates.items()})
 
     def by_broadcast(part: DataFrame) -> DataFrame:
-        # One row per hot key, so no more than there are tasks. The hot rows themselves are never shuffled.
+        # One row per hot key, so about ``MOST_TASKS`` at worst. The hot rows themselves are never shuffled.
         results = part.groupBy(F.col(key).alias("_key")).agg(*[value.alias(name) for name, value in aggregates.items()])
         return part.join(F.broadcast(results), F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
 

@@ -7,11 +7,10 @@ side of a semi or anti join. A plain join between two scanned tables needs nothi
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-
-def keys_of(rows: DataFrame, key: str) -> DataFrame:
-    """Each key once, so that a frequent one is merged before the shuffle."""
-    return rows.select(key).distinct()
+# The most key hashes, of eight bytes each, that are ever broadcast.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -25,9 +24,21 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") ->
 
 def with_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in ``others``. It may be frequent on both sides."""
-    return lookup(rows, keys_of(others, key), key, "left_semi").select(*rows.columns)
+    return lookup(rows, others.select(key).distinct(), key, "left_semi").select(*rows.columns)
 
 
 def with_key_not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key is null or does not occur in ``others``. It may be frequent on both sides."""
-    return lookup(rows, keys_of(others, key), key, "left_anti").select(*rows.columns)
+    return lookup(rows, others.select(key).distinct(), key, "left_anti").select(*rows.columns)
+
+
+def narrowed_to(history: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
+    """All rows of ``history`` whose key occurs in a ``batch`` of at most ``batch_rows`` rows.
+
+    A small batch is broadcast as hashes, so the history is scanned but not shuffled. Once in a
+    long while that also lets through all the rows of some other key.
+    """
+    if batch_rows > MAX_BROADCAST_KEYS:
+        return with_key_in(history, batch, key)
+    hashes = batch.select(F.xxhash64(key).alias("_key_hash"))
+    return history.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_key_hash"), "left_semi")

@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.operators.joins import lookup, with_key_not_in
+from lakemart.operators.joins import lookup, narrowed_to, with_key_not_in
 
+# Narrowing the stored keys pays off once they outnumber the arriving ones by this factor.
+LONG_HISTORY_FACTOR = 10
 
-def unseen(arriving: DataFrame, stored: DataFrame, key: str, *, few_arrivals: bool = True) -> DataFrame:
-    """The arriving rows whose key is not stored yet. Each side must hold a key once at most.
 
-    An anti join can only broadcast its stored side, so it would shuffle the whole history even for
-    ``few_arrivals``. Their keys are looked up first instead: when Spark finds ``arriving`` small
-    enough to broadcast (cache it, so its size is known), the history is merely scanned.
+def unseen(arriving: DataFrame, stored: DataFrame, key: str, *, arriving_rows: int, stored_rows: int) -> DataFrame:
+    """The arriving rows, at most ``arriving_rows``, whose key is not stored yet. No key may repeat on either side.
+
+    An anti join can only broadcast its stored side, so by itself it would shuffle a long history for a few arrivals.
     """
+    if not stored_rows:
+        return arriving
     known = stored.select(key)
-    if few_arrivals:
-        known = known.join(arriving.select(key), key, "left_semi")
+    if stored_rows > arriving_rows * LONG_HISTORY_FACTOR:
+        known = narrowed_to(known, arriving, key, arriving_rows)
     return arriving.join(known, key, "left_anti").select(*arriving.columns)
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.models.dimensions import DIM_CUSTOMER_CONTRACT, dim_customer
-from lakemart.operators.joins import with_key_in
+from lakemart.operators.joins import narrowed_to
 from lakemart.operators.merge import differences
+from lakemart.session import checkpoint_counting
 from lakemart.storage.tables import TableStore
 
 TABLE = "dim_customer"
@@ -21,9 +22,10 @@ def merge_late_observations(store: TableStore, observations: DataFrame, late_obs
     do: a late B between two stays at A revives a version that they never recorded. Only the
     persons with a late observation are recomputed. Merging the same rows again changes nothing.
     """
+    persons, late_rows = checkpoint_counting(late_observations.select("customer_unique_id").dropna())
 
     def affected(rows: DataFrame) -> DataFrame:
-        return with_key_in(rows, late_observations, "customer_unique_id")
+        return narrowed_to(rows, persons, "customer_unique_id", late_rows)
 
     with store.transaction() as change:
         stored = change.read(TABLE)

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from lakemart.functions.times import month_start, time_literal
 from lakemart.models.catalog import Catalog
 from lakemart.models.facts import LOADED_LINE_FACT_CONTRACT, orders_with_version
-from lakemart.models.intermediate import orders_with_buyer
-from lakemart.operators.joins import keys_of, with_key_in, with_key_not_in
+from lakemart.operators.joins import narrowed_to, with_key_in, with_key_not_in
 from lakemart.operators.merge import latest_rows, replace_by_key
-from lakemart.session import checkpoint
+from lakemart.session import checkpoint_counting
 from lakemart.sources.audit import Load
 from lakemart.storage.tables import Transaction
 
@@ -60,17 +59,19 @@ def _merge_loaded_after(change: Transaction, catalog: Catalog, newest_load: date
     lines = catalog["stg_order_items"]
     if newest_load:
         lines = lines.where(F.col("loaded_at") > time_literal(newest_load))
-    [(first_load, last_load)] = lines.agg(F.min("loaded_at"), F.max("loaded_at")).collect()
-    latest = lines if first_load == last_load else latest_rows(lines, KEY, "loaded_at")
+    [(new_lines, several_loads)] = lines.agg(F.count("*"), F.min("loaded_at") < F.max("loaded_at")).collect()
+    latest = latest_rows(lines, KEY, "loaded_at") if several_loads else lines
     if not newest_load:
         store_whole(change, _fact_rows(catalog, stg_order_items=latest))
-    elif last_load:
+    elif new_lines:
         # Only the new lines' orders and buyers need to go through the point-in-time lookup.
-        orders = catalog["stg_orders"].join(keys_of(lines, "order_id"), "order_id", "left_semi")
-        buyers = orders_with_buyer(orders, catalog["stg_customers"])
-        versions = with_key_in(catalog["dim_customer"], buyers, "customer_unique_id")
-        arriving = _fact_rows(catalog, stg_order_items=latest, stg_orders=orders, dim_customer=versions)
-        _upsert(change, checkpoint(arriving))
+        orders = narrowed_to(catalog["stg_orders"], lines, "order_id", new_lines)
+        customers = narrowed_to(catalog["stg_customers"], orders, "customer_id", new_lines)
+        versions = narrowed_to(catalog["dim_customer"], customers, "customer_unique_id", new_lines)
+        arriving = _fact_rows(
+            catalog, stg_order_items=latest, stg_orders=orders, stg_customers=customers, dim_customer=versions
+        )
+        _upsert(change, *checkpoint_counting(arriving))
 
 
 def _fact_rows(catalog: Catalog, **inputs: DataFrame) -> DataFrame:
@@ -79,9 +80,9 @@ def _fact_rows(catalog: Catalog, **inputs: DataFrame) -> DataFrame:
     return rows
 
 
-def _upsert(change: Transaction, arriving: DataFrame) -> None:
+def _upsert(change: Transaction, arriving: DataFrame, arriving_rows: int) -> None:
     # A corrected purchase time moves a line, so the month it leaves is rewritten too.
-    replaced = with_key_in(change.read(TABLE), arriving, KEY)
+    replaced = narrowed_to(change.read(TABLE), arriving, KEY, arriving_rows)
     if months := _months_of(replaced.select("purchased_at").union(arriving.select("purchased_at"))):
         change.require_columns(TABLE, arriving)
         change.replace_partitions(TABLE, replace_by_key(change.read(TABLE, months), arriving, KEY), _month(), months)
@@ -102,12 +103,12 @@ def repair_customer_keys(change: Transaction, catalog: Catalog) -> DataFrame:
     """
     stored = change.read(TABLE)
     valid = orders_with_version(catalog["stg_orders"], catalog["stg_customers"], catalog["dim_customer"], "customer_sk")
-    stale = checkpoint(
+    stale, stale_rows = checkpoint_counting(
         stored.withColumnRenamed("customer_sk", "old_customer_sk")
         .join(valid.select("order_id", "customer_sk"), "order_id", "left")
         .where(~F.col("old_customer_sk").eqNullSafe(F.col("customer_sk")))
     )
-    _upsert(change, stale.select(*stored.columns))
+    _upsert(change, stale.select(*stored.columns), stale_rows)
     return stale.selectExpr(KEY, "order_id", "purchased_at", "old_customer_sk", "customer_sk AS new_customer_sk")
 
 

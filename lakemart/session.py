@@ -7,11 +7,12 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any, TypeVar
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -97,10 +98,10 @@ def measuring(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observ
     return frame.observe(seen, *[value.alias(name) for name, value in aggregates.items()]), seen
 
 
-def checkpoint_measuring(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """The checkpointed ``frame`` and the values of ``aggregates`` over it."""
-    frame, seen = measuring(frame, **aggregates)
-    return checkpoint(frame), seen.get
+def checkpoint_counting(frame: DataFrame) -> tuple[DataFrame, int]:
+    """The checkpointed ``frame`` and its number of rows."""
+    frame, seen = measuring(frame, rows=F.count("*"))
+    return checkpoint(frame), seen.get["rows"]
 
 
 @contextmanager

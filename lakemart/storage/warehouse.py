@@ -42,10 +42,14 @@ class Warehouse:
         """Reports and forecasts made from the marts."""
         return TableStore(self.spark, f"{self.root}/reports")
 
+    @property
+    def stores(self) -> list[TableStore]:
+        return [self.intake, self.raw, self.staging, self.marts, self.reports]
+
     def create_views(self) -> list[str]:
         """Make every stored table readable by name in Spark SQL, raw ones as ``raw_<name>``. Returns the names."""
         names = []
-        for store in (self.intake, self.raw, self.staging, self.marts, self.reports):
+        for store in self.stores:
             snapshot, prefix = store.snapshot(), "raw_" if store is self.raw else ""
             for table in snapshot.tables:
                 snapshot.read(table).createOrReplaceTempView(prefix + table)

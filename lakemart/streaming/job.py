@@ -21,7 +21,7 @@ from lakemart.streaming import daily_purchases, event_sink
 from lakemart.streaming.batch_log import read_batch_log
 from lakemart.streaming.event_sink import EventSink, Follower
 from lakemart.streaming.messages import parse_messages
-from lakemart.streaming.order_state import read_order_state, track_order_state
+from lakemart.streaming.order_state import current_state, read_state_updates, track_order_state
 from lakemart.streaming.overdue import read_shipment_alerts
 from lakemart.streaming.revenue import read_revenue_by_state
 
@@ -59,7 +59,7 @@ class StreamTables:
         return event_sink.read_quarantine(self.event_store.snapshot())
 
     def order_state(self) -> DataFrame:
-        return read_order_state(self.event_store.snapshot())
+        return current_state(read_state_updates(self.event_store.snapshot()))
 
     def shipment_alerts(self) -> DataFrame:
         return read_shipment_alerts(self.event_store.snapshot())

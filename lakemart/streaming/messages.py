@@ -70,15 +70,17 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     stay. The reasons, first match first: ``malformed_json`` (no complete object, or one without
     either id), ``missing_required_field``, ``unknown_event_type`` and ``negative_amount``.
     """
-    # Behind a generator the text is parsed once; filters would otherwise be rewritten to parse it per field.
-    fields = messages.select("*", F.inline(F.array(F.from_json("value", _UNTYPED_SCHEMA, _STRICT_JSON))))
+    fields = messages.withColumn("_json", F.from_json("value", _UNTYPED_SCHEMA, _STRICT_JSON)).select("*", "_json.*")
     event = F.struct(
         *[_text(name).alias(name) for name in ("event_id", "order_id", "event_type")],
         cast_matching("event_time", _UTC_TIME_TEXT, "timestamp_ntz").alias("event_time"),
         cast_matching("item_count", _INTEGER_TEXT, "int").alias("item_count"),
         *[to_money(F.col(name).try_cast("string")).alias(name) for name in ("items_value", "freight_value")],
     )
-    typed = fields.select(*messages.columns, F.inline(F.array(F.when(F.col(_BROKEN).isNull(), event))))
+    # Behind a generator the text is parsed once; filters would otherwise be rewritten to parse it per field.
+    typed = fields.withColumn("_event", F.when(F.col(_BROKEN).isNull(), event)).select(
+        *messages.columns, F.inline(F.array("_event"))
+    )
     identified = F.coalesce("event_id", "order_id").isNotNull()
     reason = (
         F.when(~identified, "malformed_json")

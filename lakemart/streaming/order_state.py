@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.operators.joins import keys_of
 from lakemart.storage.tables import Snapshot, Transaction
 from lakemart.streaming.messages import EVENT_TYPES, STAGES, stage_rank
 
@@ -35,11 +34,12 @@ def track_order_state(change: Transaction, new_events: DataFrame) -> None:
     change.append(TABLE, updates.withColumn("commit", F.lit(change.version).cast("long")))
 
 
-def read_order_state(tables: Snapshot, orders: DataFrame | None = None) -> DataFrame:
-    """One row per order, or per order named in ``orders``. A milestone never changes, and a stage never goes back."""
-    updates = tables.read_or_empty(TABLE, SCHEMA)
-    if orders is not None:
-        updates = updates.join(keys_of(orders, "order_id"), "order_id", "left_semi")
+def read_state_updates(tables: Snapshot) -> DataFrame:
+    return tables.read_or_empty(TABLE, SCHEMA)
+
+
+def current_state(updates: DataFrame) -> DataFrame:
+    """One row per order. A milestone never changes, and a stage never goes back."""
     rank = F.max("stage_rank")
     return updates.groupBy("order_id").agg(
         F.element_at(F.lit(EVENT_TYPES), rank).alias("current_stage"),

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from lakemart.functions.measures import money_total, or_zero
 from lakemart.functions.times import month_start
 from lakemart.operators.history import point_in_time_join
-from lakemart.operators.joins import keys_of, lookup, with_key_in
-from lakemart.session import cached
+from lakemart.operators.joins import lookup, narrowed_to
+from lakemart.session import checkpoint
 from lakemart.storage.tables import Snapshot, Transaction
 from lakemart.streaming.daily_purchases import AMOUNTS
 from lakemart.streaming.messages import PURCHASE
@@ -35,25 +35,16 @@ class RevenueByState:
         # The event id keeps a hot order's purchases apart, so that they can be spread over tasks.
         columns = ["event_id", "order_id", "event_time", *AMOUNTS]
         purchases = new_events.where(F.col("event_type") == PURCHASE).select(*columns)
-        # Cutting the warehouse tables down to the batch first keeps them out of the shuffles.
-        buyers = self.fct_orders.select("order_id", PERSON).join(keys_of(purchases, "order_id"), "order_id", "left_semi")
-        with cached(lookup(purchases, buyers, "order_id")) as bought:
-            if not bought.count():
-                return
-            versions = with_key_in(self.dim_customer, bought, PERSON)
-            added = point_in_time_join(bought, versions, PERSON, "event_time", ["state"]).select(
-                month_start("event_time").alias("month_start"), "state", F.lit(1).alias("purchases"), *AMOUNTS
-            )
-            totals = (
-                read_revenue_by_state(change)
-                .unionByName(added)
-                .groupBy("month_start", "state")
-                .agg(
-                    F.sum("purchases").alias("purchases"),
-                    *[or_zero(money_total(name)).alias(name) for name in AMOUNTS],
-                )
-            )
-            change.replace(TABLE, totals)
+        if not (size := purchases.count()):
+            return
+        buyers = narrowed_to(self.fct_orders.select("order_id", PERSON), purchases, "order_id", size)
+        bought = checkpoint(lookup(purchases, buyers, "order_id"))
+        versions = narrowed_to(self.dim_customer, bought, PERSON, size)
+        added = point_in_time_join(bought, versions, PERSON, "event_time", ["state"]).select(
+            month_start("event_time").alias("month_start"), "state", F.lit(1).alias("purchases"), *AMOUNTS
+        )
+        sums = [F.sum("purchases").alias("purchases"), *[or_zero(money_total(name)).alias(name) for name in AMOUNTS]]
+        change.replace(TABLE, read_revenue_by_state(change).union(added).groupBy("month_start", "state").agg(*sums))
 
 
 def read_revenue_by_state(tables: Snapshot) -> DataFrame:

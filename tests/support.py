@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from lakemart.sql_definitions import SqlDefinitions
 
+Rows = DataFrame | Iterable[Sequence]
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
@@ -29,15 +31,16 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
-def _bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
+def _bag(rows: Rows) -> Counter:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return Counter(tuple(f"{value:.9g}" if isinstance(value, float) else value for value in row) for row in rows)
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows, where: str = "") -> None:
     """Equal rows in any order, repeats counted. Doubles must agree to nine digits, all else exactly."""
     actual, expected = _bag(actual), _bag(expected)
-    assert actual == expected, f"unexpected: {list(actual - expected)[:5]}\nmissing: {list(expected - actual)[:5]}"
+    unexpected, missing = list(actual - expected), list(expected - actual)
+    assert not unexpected and not missing, f"rows differ {where}\nunexpected: {unexpected[:5]}\nmissing: {missing[:5]}"
 
 
 def run_sql(data_dir: str, statement: str) -> list[Row]:

@@ -72,3 +72,11 @@ def test_a_failed_test_or_header_gives_a_failing_exit_status(command, tmp_path):
     (tmp_path / "landing" / "sellers.csv").write_text("seller\n")
     status, printed = command(*run)
     assert status == 1 and "unexpected [seller]" in printed["refused"]
+
+
+def test_replaced_versions_are_listed_but_not_removed(spark, command, warehouse):
+    replaced = warehouse.marts.replace("numbers", spark.range(1))
+    warehouse.marts.replace("numbers", spark.range(2))
+    _, [folder] = command("list-unused", "--warehouse", warehouse.root)
+    assert folder in replaced.inputFiles()[0]
+    assert replaced.count() == 1

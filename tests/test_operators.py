@@ -153,9 +153,9 @@ class TestMerging:
     def new(self, spark):
         return small_frame(spark, [(None, "b"), (None, "c"), (4, "d")], "value int, key string")
 
-    @pytest.mark.parametrize("few_arrivals", [True, False])
-    def test_unseen(self, old, new, few_arrivals):
-        assert_same_rows(merge.unseen(new, old, "key", few_arrivals=few_arrivals), [(4, "d")])
+    @pytest.mark.parametrize(("arriving", "stored"), [(3, 3), (3, 10**6), (10**9, 10**12)])
+    def test_unseen_rows_are_the_same_whatever_the_sizes(self, old, new, arriving, stored):
+        assert_same_rows(merge.unseen(new, old, "key", arriving_rows=arriving, stored_rows=stored), [(4, "d")])
 
     def test_replacing_keeps_repeats_and_lets_nulls_overwrite(self, old, new):
         merged = merge.replace_by_key(old.union(old), new.union(new), "key")

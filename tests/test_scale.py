@@ -13,6 +13,7 @@ from lakemart.models.catalog import MODELS, Catalog
 from lakemart.operators import history, joins, merge
 from lakemart.operators.groups import with_group_aggregates
 from lakemart.operators.ranking import with_tile
+from lakemart.streaming.queries import parse_order_messages
 from tests.support import settings
 
 ROWS = 120_000
@@ -58,6 +59,18 @@ def test_a_report_scans_only_the_tables_and_columns_it_needs(spark, awkward_data
     }
 
 
+def test_filtering_parsed_messages_does_not_parse_them_again(spark, awkward_data, plan_of):
+    plan = plan_of(parse_order_messages(spark, awkward_data).where("reject_reason IS NULL AND items_value > 0"))
+    assert plan.count("StructField(event_time,") == 1
+
+
+@pytest.mark.parametrize(("batch_rows", "broadcast"), [(10, True), (joins.MAX_BROADCAST_KEYS + 1, False)])
+def test_only_a_small_batch_is_broadcast_and_spares_the_history_a_shuffle(spark, plan_of, batch_rows, broadcast):
+    with settings(spark, LIKE_A_CLUSTER):
+        plan = plan_of(joins.narrowed_to(spark.range(10**12), spark.range(batch_rows), "id", batch_rows))
+    assert ("BroadcastExchange" in plan, "hashpartitioning" in plan) == (broadcast, not broadcast)
+
+
 def _versions(rows: DataFrame) -> DataFrame:
     return history.type2_versions(rows, ["key"], "at", "value")
 

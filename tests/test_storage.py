@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lakemart.session import SHARED_FOLDER_SETTING, run_together, shared_folder, small_frame, work_folder
@@ -43,6 +44,17 @@ def test_readers_keep_their_version_while_a_table_is_rewritten_from_itself(spark
     assert [Path(folder).name for folder in store.unused_folders()] == [Path(before.inputFiles()[0]).parent.name]
 
 
+def test_tasks_that_die_midway_neither_double_rows_nor_miscount_them(spark, store):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    stored = store.replace("a", spark.range(100, numPartitions=2).mapInArrow(die_once, "id bigint"))
+    assert_same_rows(stored, zip(range(100)))
+    assert store.snapshot().row_count("a") == 100
+
+
 def test_a_replaced_partition_without_rows_ends_empty(spark, store):
     part = F.col("id").cast("string")
     with store.transaction() as change:

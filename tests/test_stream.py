@@ -107,6 +107,18 @@ def test_a_crash_while_writing_leaves_no_part_of_the_batch(job, deliver):
     assert_same_rows(job.tables.order_state().select("order_id", "last_batch_id"), [("order-a", 0)])
 
 
+def test_losing_the_cached_batch_midway_loses_no_event(spark, job, deliver):
+    def lose_cache(change, new_events):
+        spark.catalog.clearCache()
+
+    deliver(_purchase("a", "01T10"))
+    deliver(_purchase("a", "01T11"), _purchase("b", "01T12"), _purchase("b", "01T09"))
+    replace(job, followers=[lose_cache, track_order_state]).start_events().awaitTermination()
+    expected = [("order-a", datetime(2017, 1, 1, 10)), ("order-b", datetime(2017, 1, 1, 12))]
+    assert_same_rows(job.tables.events().select("order_id", "event_time"), expected)
+    assert_same_rows(job.tables.order_state().select("order_id", "purchased_at"), expected)
+
+
 def test_days_are_written_once_the_watermark_passes_them_across_runs(job, deliver):
     def days():
         return job.tables.daily_purchases().drop("batch_id")
