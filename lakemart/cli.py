@@ -20,12 +20,14 @@ from lakemart.models.catalog import Catalog
 from lakemart.models.dimensions import DEFAULT_CALENDAR
 from lakemart.plans import build, monthly_run, reports
 from lakemart.session import get_session
+from lakemart.sources.inventory import batch_sizes
 from lakemart.sources.landing import LandingError, inspect_landing
 from lakemart.sources.order_load import Interval, IntervalError, backfill
 from lakemart.sources.reference_load import refresh_reference_tables
 from lakemart.sources.registry import ORDER_SOURCES, REFERENCE_SOURCES
 from lakemart.sources.unloadable import unloadable_rows
 from lakemart.sources.unreadable import quarantine_unreadable
+from lakemart.storage.tables import MissingTable
 from lakemart.storage.warehouse import Warehouse
 from lakemart.streaming import transport
 from lakemart.streaming.daily_purchases import DEFAULT_DELAY_HOURS
@@ -72,6 +74,12 @@ def load_orders(spark: SparkSession, options: Namespace) -> Result:
     return Result([load._asdict() for load in loads])
 
 
+def list_batches(spark: SparkSession, options: Namespace) -> Result:
+    """Print each loaded batch with the rows it holds in the five order tables."""
+    sizes = batch_sizes(Warehouse(spark, options.warehouse).raw.snapshot())
+    return Result([batch.asDict() for batch in sorted(sizes.collect())])
+
+
 def build_staging(spark: SparkSession, options: Namespace) -> Result:
     """Type what is new in the raw layer, and run the staging tests."""
     report = build.build_staging(Warehouse(spark, options.warehouse), full_refresh=options.full_refresh)
@@ -185,6 +193,7 @@ _COMMANDS = {
     audit_files: ["landing", "warehouse"],
     load_reference: ["landing", "warehouse"],
     load_orders: ["landing", "warehouse", "start", "end", "monthly"],
+    list_batches: ["warehouse"],
     build_staging: ["warehouse", "full-refresh"],
     build_marts: ["warehouse", "calendar", "full-refresh"],
     run: ["landing", "warehouse", "start", "end", "monthly", "calendar"],
@@ -222,7 +231,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("lakemart").setLevel(logging.INFO)
     try:
         result = options.action(spark or get_session(), options)
-    except (LandingError, IntervalError) as refusal:
+    except (LandingError, IntervalError, MissingTable) as refusal:
         result = Result({"refused": str(refusal)}, passed=False)
     print(json.dumps(result.details, indent=2, default=str))
     return 0 if result.passed else 1

@@ -14,6 +14,7 @@ from lakemart.session import work_folder
 from lakemart.sources.exports import read_export
 from lakemart.sources.registry import SOURCES
 from lakemart.storage.contracts import TableContract
+from lakemart.storage.tables import MissingTable
 from lakemart.storage.warehouse import Warehouse
 
 
@@ -123,7 +124,7 @@ class Catalog:
     def build(self, name: str, **instead: DataFrame) -> DataFrame:
         """A model made afresh from its inputs, some of which may be given ``instead`` of the catalog's."""
         if name not in MODELS:
-            raise LookupError(f"{name} is neither a model nor a loaded source")
+            raise MissingTable(f"{name} is neither a model nor a loaded source")
         model = MODELS[name]
         return model.build(*[instead[each] if each in instead else self[each] for each in model.inputs])
 

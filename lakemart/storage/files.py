@@ -27,9 +27,6 @@ class Folder:
     def total_bytes(self) -> int:
         return self._fs.getContentSummary(self._path_class(self.path)).getLength()
 
-    def make(self, name: str) -> None:
-        self._fs.mkdirs(self._at(name))
-
     def names_in(self, name: str = "") -> list[str]:
         """The sorted entries of the folder or of a subfolder, without Spark's hidden and marker files."""
         names = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))

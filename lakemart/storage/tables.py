@@ -38,6 +38,10 @@ FULL_PART_ROWS = 10_000_000
 _PARTITION = "partition"
 
 
+class MissingTable(LookupError):
+    """A job needs a table that no earlier step has written."""
+
+
 class ConcurrentChange(RuntimeError):
     """Another job changed the same table first."""
 
@@ -89,7 +93,7 @@ class Snapshot:
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or only some of its partitions."""
         if name not in self.tables:
-            raise LookupError(f"no table {name} has been written to {self.store.folder.path}")
+            raise MissingTable(f"no table {name} has been written to {self.store.folder.path}")
         columns, parts = self.tables[name]
         return self._scan(columns, [part for key, part in parts.items() if partitions is None or key in partitions])
 

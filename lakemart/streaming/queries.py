@@ -20,9 +20,8 @@ from lakemart.streaming.job import OrderStreamJob, StreamTables
 from lakemart.streaming.messages import EVENT_FIELDS, lifecycle_events, parse_messages
 from lakemart.streaming.order_state import track_order_state
 from lakemart.streaming.overdue import track_overdue_shipments
-from lakemart.streaming.replay import Replay
 from lakemart.streaming.revenue import RevenueByState
-from lakemart.streaming.transport import from_archive_rows, write_message_files
+from lakemart.streaming.transport import from_archive_rows, replay_archive, write_message_files
 from lakemart.streaming.verification import verify_tables
 
 # Every micro-batch looks through the stored ids, so history is best replayed in a few large ones.
@@ -41,9 +40,8 @@ def _expected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay_job(spark: SparkSession, data_dir: str) -> OrderStreamJob:
     """A job with empty tables and the whole archive waiting in its source."""
     root = work_folder(spark, "stream")
-    replay = Replay(spark, f"{root}/replay")
-    files_per_batch = replay.release_in_order(read_message_archive(spark, data_dir), REPLAY_BATCHES)
-    return OrderStreamJob(replay.stream(files_per_batch), StreamTables(spark, root), f"{root}/checkpoints")
+    messages = replay_archive(read_message_archive(spark, data_dir), f"{root}/replay", REPLAY_BATCHES)
+    return OrderStreamJob(messages, StreamTables(spark, root), f"{root}/checkpoints")
 
 
 def _run_events(job: OrderStreamJob, *followers: Follower) -> StreamTables:

@@ -79,23 +79,29 @@ def topic_history(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     return from_topic_records(records.withColumn("offset", F.struct("timestamp", "offset")))
 
 
-def date_in_sequence(spark: SparkSession, folder: str, after_millis: int = 0) -> int:
-    """Give the files of one Spark write rising modification times in row order, and return the last time.
+def replay_archive(archive: DataFrame, folder: str, batches: int) -> DataFrame:
+    """Archived messages as a stream of about ``batches`` micro-batches, by way of a new ``folder``.
 
-    A file source takes files by age, and tasks finish in any order.
+    Each file there holds a consecutive run of messages, so the batches keep the order of arrival.
     """
-    files = Folder(spark, folder)
-    for name in sorted(files.names_in(), key=lambda name: tuple(map(int, _PART_FILE.match(name).groups()))):
-        after_millis = max(time.time_ns() // 1_000_000, after_millis + 1)
-        files.set_modified(name, after_millis)
-    return after_millis
+    files_per_batch = max(archive.rdd.getNumPartitions(), 1)
+    archive.repartitionByRange(files_per_batch * batches, "arrived_at", "message_id").write.parquet(folder)
+    _date_in_sequence(Folder(archive.sparkSession, folder))
+    return archive_stream(archive.sparkSession, folder, files_per_batch)
+
+
+def _date_in_sequence(files: Folder) -> None:
+    """Date the files of one write in row order. A file source takes files by age, and tasks finish in any order."""
+    names = sorted(files.names_in(), key=lambda name: tuple(map(int, _PART_FILE.match(name).groups())))
+    for millis, name in enumerate(names, start=time.time_ns() // 1_000_000):
+        files.set_modified(name, millis)
 
 
 def write_message_files(events: DataFrame, folder: str, messages_per_file: int | None = None) -> None:
     """Write each event's ``message`` as JSON lines to a new folder that streams in order of event time."""
     in_order = events.orderBy("event_time", "event_id").select("message")
     in_order.write.option("maxRecordsPerFile", messages_per_file or 0).text(folder)
-    date_in_sequence(events.sparkSession, folder)
+    _date_in_sequence(Folder(events.sparkSession, folder))
 
 
 def publish_to_topic(events: DataFrame, servers: str, topic: str) -> None:

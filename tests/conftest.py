@@ -21,8 +21,6 @@ def spark() -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "6g",
-            # The tests run thousands of tiny queries, which never repay the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.ui.showConsoleProgress": "false",
             # Clocks there jumped over midnight on 2017-10-15. No result may depend on the session's zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",

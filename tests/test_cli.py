@@ -40,6 +40,7 @@ def test_from_landed_files_to_a_verified_stream(spark, command, tmp_path):
     assert len(succeeds("load-reference", *landing, *warehouse)) == 4
     span = ["--start", "2018-01-15", "--end", "2018-03-01", "--monthly"]
     assert len(succeeds("load-orders", *landing, *warehouse, *span)) == 10
+    assert [batch["item_rows"] for batch in succeeds("list-batches", *warehouse)] == [1, 0]
     assert set(succeeds("build-staging", *warehouse).values()) == {0}
     assert set(succeeds("build-marts", *warehouse, "--calendar", "2016-01-01", "2018-12-31").values()) == {"passed"}
     assert succeeds("quality-report", *warehouse) == {"fct_order_items_rows": 1, "order_without_items": 1}
@@ -68,6 +69,7 @@ def test_a_failed_test_or_header_gives_a_failing_exit_status(command, tmp_path):
     landing = stocked_shop().order("a", "2018-01-10 10:00:00", status="lost").land(tmp_path / "landing")
     run = ["run", "--landing", landing, "--warehouse", tmp_path, "--start", "2018-01-01", "--end", "2018-02-01"]
     assert command(*run) == (1, {"2018-01-01": {"outcome": "staging_failed", "orders_loaded": 1}})
+    assert "no table dq_summary" in command("quality-report", "--warehouse", tmp_path)[1]["refused"]
 
     (tmp_path / "landing" / "sellers.csv").write_text("seller\n")
     status, printed = command(*run)
