@@ -123,29 +123,29 @@ def seller_scorecards(
 
     Units, value and categories cover known products only; order figures cover all the seller's orders.
     """
-    per_order = (
-        lines.where(F.col("seller_key").isNotNull())
-        .join(dim_product.select("product_key", "category_name"), "product_key", "left")
-        .groupBy("order_id", "seller_key")
+    categorised = lines.dropna(subset=["seller_key"]).join(
+        dim_product.select("product_key", "category_name"), "product_key", "left"
+    )
+    # One pass serves both grains: a row per order carries the measures, and its category rows weigh nothing.
+    per_order, per_category = ["order_id", "seller_key"], ["order_id", "seller_key", "category_name"]
+    subtotals = categorised.groupingSets([per_order, per_category], *per_category).agg(
+        F.grouping("category_name").alias("weight"),
+        F.count("category_name").alias("lines"),
+        F.sum(F.when(F.col("category_name").isNotNull(), F.col("item_price"))).alias("lines_price"),
+    )
+    weight = F.col("weight")
+    carries_sale, seconds = is_sale() & (weight == 1), F.when(weight == 1, delivery_seconds())
+    scorecards = (
+        subtotals.join(fct_orders, "order_id")
+        .groupBy("seller_key")
         .agg(
-            F.count("category_name").alias("lines"),
-            F.sum(F.when(F.col("category_name").isNotNull(), F.col("item_price"))).alias("lines_price"),
-            F.collect_set("category_name").alias("categories"),
+            F.sum(weight).alias("orders"),
+            or_zero(F.sum(F.when(carries_sale, F.col("lines")))).alias("units_sold"),
+            money_total(F.when(carries_sale, F.col("lines_price"))).alias("gmv"),
+            F.count_distinct("category_name").alias("categories_sold"),
+            mean_of(F.sum(seconds), F.count(seconds) * SECONDS_PER_DAY).alias("avg_delivery_days"),
+            *_order_outcomes(weight),
         )
-        .join(fct_orders, "order_id")
-    )
-    # One pass serves both grains: an order's first category row carries its measures, the others weigh nothing.
-    per_category = per_order.select("*", F.posexplode_outer("categories").alias("place", "category_name"))
-    weight = (or_zero("place") == 0).cast("int")
-    carries_sale = is_sale() & (weight == 1)
-    seconds = F.when(weight == 1, delivery_seconds())
-    scorecards = per_category.groupBy("seller_key").agg(
-        F.sum(weight).alias("orders"),
-        or_zero(F.sum(F.when(carries_sale, F.col("lines")))).alias("units_sold"),
-        money_total(F.when(carries_sale, F.col("lines_price"))).alias("gmv"),
-        F.size(F.collect_set("category_name")).cast("long").alias("categories_sold"),
-        mean_of(F.sum(seconds), F.count(seconds) * SECONDS_PER_DAY).alias("avg_delivery_days"),
-        *_order_outcomes(weight),
     )
     sellers = dim_seller.select("seller_key", "seller_id", F.col("state").alias("seller_state"))
     return sellers.join(scorecards.where(F.col("categories_sold") > 0), "seller_key").drop("seller_key")

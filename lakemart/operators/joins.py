@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, per_key: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
     """Join rows to a table that was just aggregated by ``key``.
 
     Spark would reuse the aggregation's partitioning for the join, which rules out a split.

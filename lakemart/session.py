@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SETTINGS_LOCK = threading.RLock()
 
 # No result depends on any of the following settings. These ones only take effect when Spark starts.
 STARTUP_SETTINGS = {
@@ -52,16 +54,31 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """A session set up for the warehouse's jobs; ``master`` is left to spark-submit unless given."""
     builder = SparkSession.builder.appName("lakemart").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    set_where_unset(spark, DEFAULT_SETTINGS)
+    for key, value in DEFAULT_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 
-def set_where_unset(spark: SparkSession, defaults: Mapping[str, str | int | bool]) -> list[str]:
-    """Apply the settings that nobody has chosen a value for, and return their names."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    return unset
+@contextmanager
+def temporary_settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Change session settings for the length of a block. Threads take turns, so each restores the true values."""
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in values}
+        try:
+            for key, value in values.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -73,7 +90,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="lakemart-"))
     return context.getCheckpointDir()

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import or_zero
+from lakemart.operators.joins import lookup
 from lakemart.sources.audit import BATCH_ID, Load, read_audit
 from lakemart.sources.registry import ORDER_SOURCES, REFERENCE_SOURCES, SOURCES
 from lakemart.storage.tables import Snapshot
@@ -72,14 +73,13 @@ def batch_sizes(raw: Snapshot) -> DataFrame:
 def order_inventory(raw: Snapshot) -> DataFrame:
     """Per stored order: the rows its batch holds for it in each other table, and the length of its comments."""
 
-    def counted(table: str, link: str, *more) -> DataFrame:
+    def counted(table: str, link: str, *more: Column) -> DataFrame:
         return raw.read(table).groupBy(link, BATCH_ID).agg(F.count("*").alias(ROW_COUNT_COLUMNS[table]), *more)
 
     comment_chars = F.sum(F.length("review_comment_message")).alias("comment_chars")
     by_order = ["order_id", BATCH_ID]
     joined = (
-        raw.read("orders")
-        .join(counted("customers", "customer_id"), ["customer_id", BATCH_ID], "left")
+        lookup(raw.read("orders"), counted("customers", "customer_id"), ["customer_id", BATCH_ID])
         .join(counted("order_items", "order_id"), by_order, "left")
         .join(counted("order_payments", "order_id"), by_order, "left")
         .join(counted("order_reviews", "order_id", comment_chars), by_order, "left")

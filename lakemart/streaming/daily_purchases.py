@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,16 +41,16 @@ def daily_totals(messages: DataFrame, delay_hours: int = DEFAULT_DELAY_HOURS) ->
 
 
 def _without_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Drop rows that repeat within one Arrow batch, before any shuffle.
+    """Keep only the first row of each event id within one Arrow batch, before any shuffle.
 
-    Streaming deduplication has no map-side step, so a sender stuck on one message would otherwise
-    send all its copies to a single task.
+    Streaming deduplication has no map-side step, so a sender stuck on one id would otherwise send
+    all its copies to a single task. The newest row stays too, since even a copy moves the watermark.
     """
 
     def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
+        for batch in filter(len, batches):
+            _, firsts = np.unique(batch["event_id"].dictionary_encode().indices, return_index=True)
+            yield batch.take(np.union1d(firsts, batch["event_time"].to_numpy().argmax()))
 
     return rows.mapInArrow(thin, rows.schema)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakemart.functions.times import EPOCH, utc_now
-from lakemart.session import set_where_unset, small_frame
+from lakemart.session import is_local, small_frame, temporary_settings
 from lakemart.storage.tables import TableStore
 from lakemart.streaming import daily_purchases, event_sink
 from lakemart.streaming.batch_log import read_batch_log
@@ -119,7 +119,7 @@ class OrderStreamJob:
     def _start(self, name: str, rows: DataFrame, sink: Callable[[DataFrame, int], None]) -> StreamingQuery:
         trigger = {"processingTime": self.trigger_interval} if self.trigger_interval else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", f"{self.checkpoints}/{name}")
-        with _stream_settings(rows.sparkSession):
+        with temporary_settings(rows.sparkSession, _stream_settings(rows.sparkSession)):
             return writer.outputMode("append").trigger(**trigger).start()
 
     def _record_run(self, events: StreamingQuery, daily: StreamingQuery) -> RunMetrics:
@@ -155,20 +155,16 @@ def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Defaults for a query about to start, which copies the session's settings. The user's own choices win."""
-    defaults = {
-        # State is never coalesced at run time, so it follows the cluster's size rather than Spark's fixed 200.
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+def _stream_settings(spark: SparkSession) -> dict[str, int | bool]:
+    """Settings for a query about to start, which keeps its own copy of them."""
+    settings = {
         # Lets a small cached micro-batch become one file instead of one per shuffle partition.
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
         # Run metrics add up the progress reports of all micro-batches.
         "spark.sql.streaming.numRecentProgressUpdates": 100_000,
     }
-    unset = set_where_unset(spark, defaults)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    if is_local(spark):
+        # State partitions are never coalesced, and one machine gains nothing from more than it has cores.
+        partitions = "spark.sql.shuffle.partitions"
+        settings[partitions] = min(int(spark.conf.get(partitions)), spark.sparkContext.defaultParallelism)
+    return settings

@@ -7,10 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lakemart.operators.groups import HOT_KEY_ROWS_SETTING
-from lakemart.session import get_session
+from lakemart.session import get_session, temporary_settings
 from lakemart.storage.warehouse import Warehouse
 from tests.made_up_shop import Shop, awkward_shop
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -63,5 +62,5 @@ def either_key_path(request, spark) -> Iterator[None]:
         "spark.sql.shuffle.partitions": 13,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }
-    with settings(spark, sliced if request.param == "sliced hot keys" else {}):
+    with temporary_settings(spark, sliced if request.param == "sliced hot keys" else {}):
         yield

@@ -9,14 +9,14 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from lakemart.session import small_frame
+from lakemart.session import small_frame, temporary_settings
 from lakemart.sources import deliveries, queries
 from lakemart.sources.exports import FILE_ARCHIVE_SCHEMA
 from lakemart.sources.landing import LandingError, inspect_landing, land
 from lakemart.sources.registry import SOURCES
 from lakemart.sources.unreadable import QUARANTINE_TABLE
 from tests.made_up_shop import Shop, csv_text, stocked_shop
-from tests.support import assert_same_rows, column, settings
+from tests.support import assert_same_rows, column
 
 LOCAL, ENGLISH = SOURCES["category_translation"].columns
 REVIEWS = SOURCES["order_reviews"]
@@ -81,7 +81,7 @@ def test_landed_files_are_read_back_exactly(spark, tmp_path, line_end, whole_fil
     if line_end == "\r\n":
         # The one documented loss: a carriage return at the very end of a record.
         rows = [(*others, (last or "").removesuffix("\r") or None) for *others, last in rows]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
         landed = inspect_landing(spark, tmp_path, ["order_reviews"], whole_file_bytes)["order_reviews"]
         assert_same_rows(landed.read(spark), rows)
 
@@ -99,7 +99,7 @@ def test_a_large_file_is_hashed_and_read_by_several_tasks(spark, tmp_path):
         (tmp_path / "category_translation.csv").write_text(csv_text([(LOCAL, ENGLISH), *records]))
         return inspect_landing(spark, tmp_path, ["category_translation"], whole_file_bytes=100)["category_translation"]
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
         assert landed(rows[1:]).checksum != landed(rows).checksum
         source = landed(rows)
         assert source.read(spark).select(F.spark_partition_id()).distinct().count() > 3

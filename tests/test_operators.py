@@ -16,8 +16,8 @@ from lakemart.operators import history, joins, merge, ranking
 from lakemart.operators.components import linked_groups
 from lakemart.operators.groups import HOT_KEY_ROWS_SETTING, by_key_size, with_group_aggregates
 from lakemart.operators.ordered import last_of, max_of, sum_of, with_running
-from lakemart.session import small_frame
-from tests.support import assert_same_rows, settings
+from lakemart.session import small_frame, temporary_settings
+from tests.support import assert_same_rows
 
 KEYS = ["hot"] * 20 + [None] * 5 + list("abcdefghijklmno")
 VERSION_SCHEMA = "key string, value string, valid_from int, valid_to int, is_current boolean, version_number bigint"
@@ -50,7 +50,7 @@ def _versions(observations: list[tuple]) -> list[tuple]:
 
 def test_only_keys_beyond_one_tasks_share_are_hot(spark):
     rows = spark.range(3000).selectExpr("if(id < 1000, NULL, if(id < 1500, 0, id)) AS key")
-    with settings(spark, {HOT_KEY_ROWS_SETTING: 1}):
+    with temporary_settings(spark, {HOT_KEY_ROWS_SETTING: 1}):
         routed = by_key_size(rows, ["key"], lambda part: part.limit(0), lambda part: part)
     assert_same_rows(routed.groupBy("key").count(), [(None, 1000), (0, 500)])
 

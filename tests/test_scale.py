@@ -13,8 +13,8 @@ from lakemart.models.catalog import MODELS, Catalog
 from lakemart.operators import history, joins, merge
 from lakemart.operators.groups import with_group_aggregates
 from lakemart.operators.ranking import with_tile
+from lakemart.session import temporary_settings
 from lakemart.streaming.queries import parse_order_messages
-from tests.support import settings
 
 ROWS = 120_000
 # Adaptive execution with its sizes scaled down to the test's rows, and nothing small enough to broadcast.
@@ -48,7 +48,7 @@ def test_no_model_pairs_all_rows_leaves_the_jvm_or_gathers_in_one_task(models, p
 
 
 def test_a_report_scans_only_the_tables_and_columns_it_needs(spark, awkward_data, plan_of):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = plan_of(analytics.price_band_mix(spark, awkward_data))
     scans = dict(re.findall(r"src_(\w+)\.parquet.*ReadSchema: struct<(.*)>", plan.replace(":string", "")))
     assert scans == {
@@ -66,7 +66,7 @@ def test_filtering_parsed_messages_does_not_parse_them_again(spark, awkward_data
 
 @pytest.mark.parametrize(("batch_rows", "broadcast"), [(10, True), (joins.MAX_BROADCAST_KEYS + 1, False)])
 def test_only_a_small_batch_is_broadcast_and_spares_the_history_a_shuffle(spark, plan_of, batch_rows, broadcast):
-    with settings(spark, LIKE_A_CLUSTER):
+    with temporary_settings(spark, LIKE_A_CLUSTER):
         plan = plan_of(joins.narrowed_to(spark.range(10**12), spark.range(batch_rows), "id", batch_rows))
     assert ("BroadcastExchange" in plan, "hashpartitioning" in plan) == (broadcast, not broadcast)
 
@@ -90,7 +90,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, name):
     rows = spark.range(ROWS, numPartitions=16).selectExpr(
         "if(id % 3 = 0, 0, id) AS key", "id AS at", "md5(string(id)) AS value"
     )
-    with settings(spark, LIKE_A_CLUSTER):
+    with temporary_settings(spark, LIKE_A_CLUSTER):
         tasks = OPERATORS[name](rows).withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
     assert len(tasks) == ROWS
     assert tasks.value_counts().max() < ROWS / 8

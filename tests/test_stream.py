@@ -141,6 +141,12 @@ def test_days_are_written_once_the_watermark_passes_them_across_runs(job, delive
     assert (idle.run_number, idle.messages_read, idle.last_watermark) == (4, 0, second.last_watermark)
 
 
+def test_differing_copies_count_once_and_still_move_the_watermark(job, deliver):
+    deliver(*[_purchase("a", f"{day:02}T10") for day in (2, 9, 1, 5)])
+    assert job.run().last_watermark == datetime(2017, 1, 6, 10)
+    assert_same_rows(job.tables.daily_purchases().select("purchase_date", "orders"), [(date(2017, 1, 2), 1)])
+
+
 def test_shipment_alerts_follow_the_event_clock_and_are_withdrawn(job, deliver):
     def alerts_after(*messages: str) -> dict[str, str]:
         deliver(*messages)
