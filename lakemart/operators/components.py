@@ -5,29 +5,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.operators.groups import with_group_aggregates
+from lakemart.operators.joins import lookup
 from lakemart.session import checkpoint
 
 
+def connected_components(pairs: DataFrame) -> DataFrame:
+    """For a table of two id columns: every ``node`` that is paired with another, and its component's ``smallest``.
+
+    This is the alternating large-star and small-star method of Kiveris et al., "Connected Components
+    in MapReduce and Beyond" (2014): the number of edges never grows, and the number of passes is
+    polylogarithmic in a component's size.
+    """
+    pairs = pairs.toDF("one", "other")
+    edges = checkpoint(_as_edges(pairs, F.greatest("one", "other"), F.least("one", "other")).distinct())
+    while not _all_stars(edges):
+        edges = checkpoint(_small_star(checkpoint(_large_star(edges))).distinct())
+    return edges.select(F.explode(F.array("node", "neighbour")), "neighbour").toDF("node", "smallest").distinct()
+
+
 def linked_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
     """Group the members that share a ``link``, directly or over chains of any length.
 
     Returns ``member``, ``group_id`` (the group's smallest member) and ``group_size`` for every
-    member that is linked to another. This is the alternating large-star and small-star method of
-    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): the number of edges
-    never grows, and the number of passes is polylogarithmic in a group's size.
+    member that is linked to another.
     """
     # A link ties each of its members to its smallest one, which takes one edge per member, not per pair.
     ties = _with_smallest(memberships.select(link, member).dropna().toDF("node", "neighbour"))
-    edges = checkpoint(_as_edges(ties, F.col("neighbour"), F.col("smallest")).distinct())
-    while not _all_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)).distinct())
-    members = edges.select(F.explode(F.array("node", "neighbour")).alias(member), F.col("neighbour").alias("group_id"))
-    return with_group_aggregates(members.distinct(), "group_id", group_size=F.count("*"))
+    members = connected_components(ties.select("neighbour", "smallest")).toDF(member, "group_id")
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return lookup(members, sizes, "group_id", "inner").select(member, "group_id", "group_size")
 
 
 def _with_smallest(edges: DataFrame) -> DataFrame:
-    return with_group_aggregates(edges, "node", smallest=F.min("neighbour"))
+    return lookup(edges, edges.groupBy("node").agg(F.min("neighbour").alias("smallest")), "node", "inner")
 
 
 def _as_edges(rows: DataFrame, larger: Column, smaller: Column) -> DataFrame:
@@ -41,8 +51,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours to the smallest node it knows."""
-    larger = _with_smallest(_both_ways(edges)).where(F.col("neighbour") > F.col("node"))
-    return _as_edges(larger, F.col("neighbour"), F.least("node", "smallest"))
+    known = edges.groupBy("node").agg(F.min("neighbour")).toDF("neighbour", "smallest")
+    return _as_edges(lookup(edges, known, "neighbour"), F.col("node"), F.coalesce("smallest", "neighbour"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
