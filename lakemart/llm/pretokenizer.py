@@ -10,7 +10,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
-import regex
+from tokenizers import Regex, normalizers
 
 from lakemart.llm.arrays import byte_strings
 
@@ -26,11 +26,12 @@ def vocabulary_path(file: str) -> str:
 
 
 def _character_classes() -> np.ndarray:
-    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    table = np.full(len(characters), _OTHER, np.uint8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\p{White_Space}+")):
-        for match in regex.finditer(pattern, characters):
-            table[match.start() : match.end()] = kind
+    """Which code points are letters and numbers depends on the Unicode version. This takes the tokenizers' own."""
+    characters = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes().decode("utf-32-le")
+    table = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    for kind, others in ((_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+"), (_SPACE, r"\S+")):
+        members = normalizers.Replace(Regex(others), "").normalize_str(characters)
+        table[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
     return table[: np.flatnonzero(table)[-1] + 2]
 
 
