@@ -7,6 +7,8 @@ Blank, unreadable and oversized text reads as null, so one bad value never stops
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ ZIP_LENGTH = 5
 MONEY_TYPE = "decimal(12,2)"
 
 _TIME_TEXT = r"\A *(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d *\z"
-# Exponents stop at four digits: rescaling 1e-999999999 would fail the task.
-_NUMBER_TEXT = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d{1,4})? *+\z"
+_NUMBER_TEXT = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+# No decimal type has more places than this, before or after the point.
+_DECIMAL_PLACES = 38
 
 
 def as_column(value: Column | str) -> Column:
@@ -34,19 +37,46 @@ def to_time(text: Column | str) -> Column:
     return cast_matching(text, _TIME_TEXT, "timestamp_ntz")
 
 
+def _to_decimal(text: Column | str, data_type: str) -> Column:
+    """Zeros and values far beyond any type are settled by their looks: rescaling 1e-999999999 would fail the task."""
+    text = as_column(text)
+    exponent = F.substring_index(F.upper(text), "E", -1).try_cast("double")
+    value, reach = text.try_cast(data_type), F.length(text) + _DECIMAL_PLACES
+    return F.when(
+        text.rlike(_NUMBER_TEXT),
+        F.when(~text.contains("e") & ~text.contains("E"), value)
+        .when((exponent < -reach) | ~text.rlike("[1-9].*[eE]"), F.lit(0).cast(data_type))
+        .when(exponent <= reach, value),
+    )
+
+
 def to_number(text: Column | str) -> Column:
-    """Decimal text, exact to 20 places."""
-    return cast_matching(text, _NUMBER_TEXT, "decimal(38,20)")
+    """Decimal text, rounded to 20 places."""
+    return _to_decimal(text, "decimal(38,20)")
+
+
+def is_within(text: Column | str, number: Column, low: Decimal, high: Decimal) -> Column:
+    """Whether decimal ``text``, read as ``number``, lies between two bounds other than 0, by its unrounded value.
+
+    Only a number that was rounded onto a bound needs its text: its significant digits tell from which side.
+    """
+    digits = F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0"))
+
+    def holds_at(bound: Decimal, inside_is_further_from_zero: bool) -> Column:
+        own = "".join(map(str, bound.normalize().as_tuple().digits))
+        return (number != bound) | (digits == own) | (digits.startswith(own) == inside_is_further_from_zero)
+
+    return number.between(low, high) & holds_at(low, low > 0) & holds_at(high, high < 0)
 
 
 def to_money(text: Column | str) -> Column:
     """Decimal text rounded half away from zero to cents."""
-    return cast_matching(text, _NUMBER_TEXT, MONEY_TYPE)
+    return _to_decimal(text, MONEY_TYPE)
 
 
 def to_int(text: Column | str) -> Column:
     """Decimal text rounded half away from zero to a 32-bit integer, so '2.5' gives 3."""
-    return cast_matching(text, _NUMBER_TEXT, "decimal(10,0)").try_cast("int")
+    return _to_decimal(text, "decimal(10,0)").try_cast("int")
 
 
 def clean_lower(text: Column | str) -> Column:

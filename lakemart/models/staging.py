@@ -14,6 +14,7 @@ from lakemart.functions.values import (
     clean_lower,
     clean_upper,
     clean_zip,
+    is_within,
     to_int,
     to_money,
     to_number,
@@ -138,9 +139,11 @@ def stg_geolocation(geolocation: DataFrame) -> DataFrame:
         to_number("geolocation_lat").alias("latitude"), to_number("geolocation_lng").alias("longitude")
     )
     # Behind a generator each coordinate is parsed once; a pushed-down filter would parse it per comparison.
-    points = geolocation.select(
-        clean_zip("geolocation_zip_code_prefix").alias("zip_code_prefix"), F.inline(F.array(coordinates))
-    ).where(F.col("latitude").between(*COUNTRY_LATITUDES) & F.col("longitude").between(*COUNTRY_LONGITUDES))
+    zip_code_prefix = clean_zip("geolocation_zip_code_prefix").alias("zip_code_prefix")
+    points = geolocation.select("*", zip_code_prefix, F.inline(F.array(coordinates))).where(
+        is_within("geolocation_lat", F.col("latitude"), *COUNTRY_LATITUDES)
+        & is_within("geolocation_lng", F.col("longitude"), *COUNTRY_LONGITUDES)
+    )
     return points.groupBy("zip_code_prefix").agg(
         *[exact_ratio(F.sum(axis), F.count("*"), 9, 6).alias(axis) for axis in ("latitude", "longitude")],
         F.count("*").alias("source_points"),

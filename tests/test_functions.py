@@ -34,6 +34,13 @@ READINGS = {
         "1.00499999999999999999999": Decimal("1.00"),
         " +.5 ": Decimal("0.50"),
         "1E3": Decimal("1000.00"),
+        "1e00002 ": Decimal("100.00"),
+        "5e-000000000003": Decimal("0.01"),
+        "1e-10000": Decimal("0.00"),
+        "-1e-99999999999": Decimal("0.00"),
+        "0e50": Decimal("0.00"),
+        "1e99999999999": None,
+        f"0.{'0' * 20_000}7e20001": Decimal("7.00"),
         "9999999999.994": Decimal("9999999999.99"),
         "9999999999.995": None,
         "49,90": None,
@@ -62,6 +69,15 @@ def test_unreadable_and_blank_text_reads_as_null(spark, reader):
     assert _applied(spark, reader, expected) == expected
 
 
+def test_bounds_are_tested_on_the_unrounded_value(spark):
+    def within(text: str):
+        return values.is_within(text, values.to_number(text), Decimal("-70.5"), Decimal("-30"))
+
+    inside = ["-70.5", "-3e1", "-030.000", f"-30.{'0' * 25}1", f"-70.4{'9' * 25}", "-50"]
+    outside = [f"-70.5{'0' * 25}1", f"-29.{'9' * 25}", "30"]
+    assert _applied(spark, within, inside + outside) == dict.fromkeys(inside, True) | dict.fromkeys(outside, False)
+
+
 @pytest.mark.parametrize("cleaner", CLEANINGS)
 def test_cleaning_strips_only_spaces_and_keeps_null(spark, cleaner):
     expected = CLEANINGS[cleaner] | {None: None}
