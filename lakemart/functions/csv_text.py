@@ -7,6 +7,8 @@ however long a quoted comment is.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def fields(record: Column | str) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1), _unquote)
 
 
+def named(fields: Column | str, columns: Sequence[str]) -> list[Column]:
+    """An array of fields as columns, empty ones as null."""
+    return [F.nullif(F.get(fields, index), F.lit("")).alias(name) for index, name in enumerate(columns)]
+
+
 def header_names(content: Column | str) -> Column:
     """The names in the first record, without byte-order mark, quotes or padding; none if that line is empty."""
     header = F.regexp_extract(content, _FIRST_RECORD, 1)

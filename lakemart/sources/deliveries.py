@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions import csv_text
@@ -13,6 +13,7 @@ from lakemart.sources.registry import SOURCES
 from lakemart.storage.tables import TableStore
 
 VERDICT_COLUMNS = ["header_ok", "missing", "unexpected", "same_names"]
+LANDING_ORDER = ["landed_at", "file_id"]
 
 
 def with_header_verdict(files: DataFrame) -> DataFrame:
@@ -49,20 +50,31 @@ def register_files(store: TableStore, files: DataFrame) -> DataFrame:
     return verdicts
 
 
-def load_decisions(verdicts: DataFrame) -> DataFrame:
-    """Whether each file is ``rejected``, ``skipped`` as equal to its source's last good one, or ``loaded``."""
+def load_decisions(verdicts: DataFrame, earlier: Column | None = None) -> DataFrame:
+    """Whether each file is ``rejected``, ``skipped`` as equal to its source's last good one, or ``loaded``.
+
+    ``earlier`` maps sources to the checksum of their last good file before these.
+    """
     history = with_running(
         verdicts.select("file_id", "source_name", "landed_at", "header_ok", "sha256"),
         keys=["source_name"],
-        order=["landed_at", "file_id"],
+        order=LANDING_ORDER,
         before={"previous_sha256": last_of(F.when(F.col("header_ok"), F.col("sha256")))},
     )
+    if earlier is not None:
+        history = history.withColumn("previous_sha256", F.coalesce("previous_sha256", earlier[F.col("source_name")]))
     action = (
         F.when(~F.col("header_ok"), "rejected")
         .when(F.col("sha256") == F.col("previous_sha256"), "skipped")
         .otherwise("loaded")
     )
-    return history.select("file_id", "source_name", "sha256", "previous_sha256", action.alias("action"))
+    return history.select("file_id", "source_name", "landed_at", "sha256", "previous_sha256", action.alias("action"))
+
+
+def split_records(files: DataFrame, *kept: str) -> DataFrame:
+    """Each data ``record`` in the files' ``content`` with its ``fields``, next to the ``kept`` columns."""
+    records = files.select(*kept, F.posexplode(csv_text.records("content")).alias("line", "record"))
+    return records.where(F.col("line") > 0).select(*kept, "record", csv_text.fields("record").alias("fields"))
 
 
 def read_records(files: DataFrame, source: str) -> DataFrame:
@@ -74,11 +86,6 @@ def read_records(files: DataFrame, source: str) -> DataFrame:
     accepted = files.where(
         (F.col("source_name") == source) & (csv_text.header_names("content") == F.lit(columns))
     )
-    records = accepted.select("file_id", F.posexplode(csv_text.records("content")).alias("line", "record"))
-    split = records.where(F.col("line") > 0).select("file_id", csv_text.fields("record").alias("fields"))
     well_formed = F.size("fields") == len(columns)
-    values = [
-        F.when(well_formed, F.nullif(F.get("fields", index), F.lit(""))).alias(name)
-        for index, name in enumerate(columns)
-    ]
-    return split.select("file_id", well_formed.alias("well_formed"), *values)
+    values = csv_text.named(F.when(well_formed, F.col("fields")), columns)
+    return split_records(accepted, "file_id").select("file_id", well_formed.alias("well_formed"), *values)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemart.functions import csv_text
 from lakemart.functions.csv_text import BYTE_ORDER_MARK
 from lakemart.sources.deliveries import with_header_verdict
 from lakemart.sources.registry import SOURCES
@@ -37,39 +38,49 @@ class LandingError(ValueError):
 
 @dataclass(frozen=True)
 class LandedSource:
-    """A source whose files all passed the header check."""
+    """A source whose files all passed the header check.
+
+    ``split_files`` are large and have one record per line, so several tasks can read each. In ``ambiguous_files``
+    a quoted last field ends in a carriage return, which Spark's parser cannot tell from that of a line end.
+    """
 
     name: str
     path: str
     checksum: str
-    crlf: bool
-    split_above_bytes: int | None
+    split_files: Sequence[str] = ()
+    ambiguous_files: Sequence[str] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All records as text, empty fields as null. A record with too few or too many fields fails the read.
+        """All records as unchanged text, empty fields as null. Each record may end in LF or in CRLF.
 
-        In CRLF files, a carriage return that ends the last field counts as part of the line end, even in quotes.
+        A record with too few or too many fields fails the read.
         """
-        source = SOURCES[self.name]
-
-        def scan(multi_line: bool) -> DataFrame:
-            reader = spark.read.schema(f"{source.schema}, {_MALFORMED} string")
-            return reader.options(**_DIALECT, multiLine=multi_line, columnNameOfCorruptRecord=_MALFORMED).csv(self.path)
-
-        records = scan(multi_line=True)
-        if self.split_above_bytes is not None:
-            large = F.col("_metadata.file_size") > self.split_above_bytes
-            records = records.where(~large).unionByName(scan(multi_line=False).where(large))
-        if self.crlf:
-            # Left to detect CRLF itself, the parser would also rewrite line breaks inside quotes.
-            first, *middle, last = source.columns
-            empty_line = F.col(first).eqNullSafe("\r") & F.coalesce(*middle, last).isNull()
-            without_return = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))
-            records = records.where(~empty_line).withColumn(last, without_return)
+        columns, file = SOURCES[self.name].columns, F.col("_metadata.file_path")
+        records = self._parsed(spark, ~file.isin([*self.split_files, *self.ambiguous_files]), multi_line=True)
+        if self.split_files:
+            records = records.union(self._parsed(spark, file.isin(self.split_files), multi_line=False))
+        if self.ambiguous_files:
+            records = records.union(self._cut_by_pattern(spark, file.isin(self.ambiguous_files)))
         # Naming every column keeps them all parsed; Spark does not count the fields of a pruned record.
-        record = F.coalesce(_MALFORMED, *source.columns)
-        complaint = F.concat(F.lit(f"{self.name}: record without exactly {len(source.columns)} fields: "), record)
-        return records.where(F.assert_true(F.col(_MALFORMED).isNull(), complaint).isNull()).select(*source.columns)
+        record = F.coalesce(_MALFORMED, *columns)
+        complaint = F.concat(F.lit(f"{self.name}: record without exactly {len(columns)} fields: "), record)
+        return records.where(F.assert_true(F.col(_MALFORMED).isNull(), complaint).isNull()).select(*columns)
+
+    def _parsed(self, spark: SparkSession, files: Column, multi_line: bool) -> DataFrame:
+        reader = spark.read.schema(f"{SOURCES[self.name].schema}, {_MALFORMED} string")
+        records = reader.options(**_DIALECT, multiLine=multi_line, columnNameOfCorruptRecord=_MALFORMED).csv(self.path)
+        # Left to detect CRLF itself, the parser would also rewrite line breaks inside quotes.
+        first, *middle, last = SOURCES[self.name].columns
+        empty_line = F.col(first).eqNullSafe("\r") & F.coalesce(*middle, last).isNull() & F.isnotnull(_MALFORMED)
+        without_return = F.expr(rf"if(endswith({last}, '\r'), nullif(left({last}, length({last}) - 1), ''), {last})")
+        return records.where(files & ~empty_line).withColumn(last, without_return)
+
+    def _cut_by_pattern(self, spark: SparkSession, files: Column) -> DataFrame:
+        contents = spark.read.text(self.path, wholetext=True).where(files)
+        records = contents.select(F.posexplode(csv_text.records("value")).alias("line", "record")).where("line > 0")
+        columns = SOURCES[self.name].columns
+        malformed = F.when(F.size("fields") != len(columns), F.col("record")).alias(_MALFORMED)
+        return records.withColumn("fields", csv_text.fields("record")).select(*csv_text.named("fields", columns), malformed)
 
 
 Manifest = dict[str, LandedSource]
@@ -87,34 +98,32 @@ def inspect_landing(
 ) -> Manifest:
     """Check the header of every file and take each source's checksum, in one job over all sources.
 
-    The checksum of a source delivered as one file of ordinary size is that file's SHA-256. Several
-    files, and the lines of an oversized one, are hashed separately and combined regardless of
-    order. Raises ``LandingError`` naming every source at fault, so nothing gets loaded.
+    A file's checksum covers its size and each line together with its line number, and does not depend on
+    how many tasks read it. A source's checksum combines those of its files, whatever their names. Raises
+    ``LandingError`` naming every source at fault, so nothing gets loaded.
     """
     folder = Folder(spark, landing)
     paths = {name: _locate(folder, name) for name in sources}
-    scans = [_whole_files(spark, name, path, whole_file_bytes) for name, path in paths.items()]
-    scans += [
-        _split_files(spark, name, path, whole_file_bytes)
+    lines = [
+        _numbered_lines(spark, path, whole_file_bytes).withColumn("source_name", F.lit(name))
         for name, path in paths.items()
-        if Folder(spark, path).total_bytes() > whole_file_bytes
     ]
-    files = with_header_verdict(reduce(DataFrame.unionByName, scans))
+    files = with_header_verdict(_file_summaries(reduce(DataFrame.unionByName, lines), whole_file_bytes))
     drift = F.format_string(
         "%s: missing [%s], unexpected [%s], same names: %s", "path", "missing", "unexpected", "same_names"
     )
     summaries = files.groupBy("source_name").agg(
-        F.when(F.count("*") == 1, F.max("sha256")).otherwise(_combined_digest(F.col("sha256"))).alias("checksum"),
+        _combined_digest(F.col("sha256")).alias("checksum"),
         F.min(F.when(~F.col("header_ok"), drift)).alias("drift"),
-        F.bool_or(F.col("content").endswith("\r")).alias("crlf"),
-        F.bool_and("splittable").alias("splittable"),
+        F.collect_list(F.when(F.col("splits") & ~F.col("ambiguous"), F.col("path"))).alias("split_files"),
+        F.collect_list(F.when(F.col("ambiguous"), F.col("path"))).alias("ambiguous_files"),
     )
     found = {row.source_name: row for row in summaries.collect()}
     faults = [found[name].drift if name in found else f"{path}: no header" for name, path in paths.items()]
     if any(faults):
         raise LandingError("; ".join(filter(None, faults)))
     return {
-        name: LandedSource(name, paths[name], row.checksum, row.crlf, whole_file_bytes if row.splittable else None)
+        name: LandedSource(name, paths[name], row.checksum, row.split_files, row.ambiguous_files)
         for name, row in sorted(found.items())
     }
 
@@ -126,37 +135,35 @@ def _locate(landing: Folder, source: str) -> str:
     return landing.path_of(present[0])
 
 
-def _whole_files(spark: SparkSession, source: str, path: str, limit: int) -> DataFrame:
-    """Header line and SHA-256 of each file within the size limit."""
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .where(f"length <= {limit}")
-        .selectExpr(
-            f"'{source}' AS source_name",
-            "path",
-            r"substring_index(CAST(content AS string), '\n', 1) AS content",
-            "sha2(content, 256) AS sha256",
-            "CAST(NULL AS boolean) AS splittable",
-        )
-    )
-
-
-def _split_files(spark: SparkSession, source: str, path: str, limit: int) -> DataFrame:
-    """The same for larger files, line by line. They can be parsed in splits too if no record spans lines."""
-    lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_size") > limit)
-    in_first_split = F.col("_metadata.file_block_start") == 0
-    lines = lines.select(
-        F.col("_metadata.file_path").alias("path"),
-        "value",
-        F.when(in_first_split, F.monotonically_increasing_id()).alias("position"),
-        F.sha2("value", 256).alias("sha256"),
-    )
-    return lines.groupBy(F.lit(source).alias("source_name"), "path").agg(
-        F.min_by("value", "position").alias("content"),
-        _combined_digest(F.col("sha256")).alias("sha256"),
-        F.bool_and(F.regexp_count("value", F.lit('"')) % 2 == 0).alias("splittable"),
-    )
+def _numbered_lines(spark: SparkSession, path: str, whole_file_bytes: int) -> DataFrame:
+    """The ``path`` and ``size`` of each file with every ``line`` of it and that line's ``number``."""
+    file = ["_metadata.file_path AS path", "_metadata.file_size AS size"]
+    text = "make_valid_utf8(string(if(substring(content, 1, 3) = X'EFBBBF', substring(content, 4), content)))"
+    small = spark.read.format("binaryFile").load(path).where(f"length <= {whole_file_bytes}")
+    small = small.selectExpr(*file, rf"posexplode_outer(split({text}, '\n')) AS (number, line)")
+    if Folder(spark, path).total_bytes() <= whole_file_bytes:
+        return small
+
+    # A line's number is its place in its block, plus the lines that a first pass counts in the blocks before.
+    large = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_size") > whole_file_bytes)
+    large = large.selectExpr(*file, "_metadata.file_block_start AS block", "monotonically_increasing_id() AS id", "value")
+    blocks = large.groupBy("path", "block").agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
+    blocks = blocks.selectExpr("path", "block", "sum(lines) OVER (PARTITION BY path ORDER BY block) - 1 - last_id AS shift")
+    # One row per file block, so no more than Spark's own plan for the scan holds.
+    large = large.join(F.broadcast(blocks), ["path", "block"])
+    return small.union(large.selectExpr("path", "size", "id + shift", "make_valid_utf8(value)"))
+
+
+def _file_summaries(lines: DataFrame, whole_file_bytes: int) -> DataFrame:
+    """Each file's header line as ``content``, its checksum, and how it can be parsed."""
+    halves = [f"bit_xor(xxhash64({seed}, bigint(number), line)) FILTER (WHERE line != '')" for seed in (1, 2)]
+    summary = {
+        "content": "array_join(collect_list(if(number = 0, line, NULL)), '')",
+        "sha256": f"sha2(concat_ws(':', size, {', '.join(halves)}), 256)",
+        "splits": f"""bool_and(size > {whole_file_bytes} AND regexp_count(line, '"') % 2 = 0)""",
+        "ambiguous": r"""bool_or(endswith(line, '\r"') OR endswith(line, '\r"\r'))""",
+    }
+    return lines.groupBy("source_name", "path", "size").agg(*[F.expr(sql).alias(name) for name, sql in summary.items()])
 
 
 def _combined_digest(sha256: Column) -> Column:

@@ -21,7 +21,7 @@ def extract_and_validate(spark: SparkSession, data_dir: str, warehouse: str | No
 
 def detect_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file, whether it changes its source, can be skipped or must be rejected."""
-    return deliveries.load_decisions(deliveries.inspect_files(read_file_archive(spark, data_dir)))
+    return deliveries.load_decisions(deliveries.inspect_files(read_file_archive(spark, data_dir))).drop("landed_at")
 
 
 def read_landed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,9 +78,6 @@ def test_archived_files_are_read_back_exactly(spark, tmp_path, line_end):
 def test_landed_files_are_read_back_exactly(spark, tmp_path, line_end, whole_file_bytes):
     rows = _troublesome_reviews()
     (tmp_path / "order_reviews.csv").write_bytes(csv_text([REVIEWS.columns, *rows, []], line_end).encode("utf-8-sig"))
-    if line_end == "\r\n":
-        # The one documented loss: a carriage return at the very end of a record.
-        rows = [(*others, (last or "").removesuffix("\r") or None) for *others, last in rows]
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
         landed = inspect_landing(spark, tmp_path, ["order_reviews"], whole_file_bytes)["order_reviews"]
         assert_same_rows(landed.read(spark), rows)
@@ -107,10 +104,27 @@ def test_a_large_file_is_hashed_and_read_by_several_tasks(spark, tmp_path):
     assert landed(rows).checksum == source.checksum
 
 
-def test_the_checksum_of_a_single_file_is_its_sha256(spark, tmp_path):
-    manifest = inspect_landing(spark, stocked_shop().land(tmp_path))
-    expected = {name: hashlib.sha256((tmp_path / f"{name}.csv").read_bytes()).hexdigest() for name in SOURCES}
-    assert {name: source.checksum for name, source in manifest.items()} == expected
+def test_a_checksum_follows_line_order_and_not_the_size_limit(spark, tmp_path):
+    def checksum(*comments: str) -> str:
+        rows = [(number, "o", 5, None, comment, None, None) for number, comment in enumerate(["ok"] * 200 + [*comments])]
+        (tmp_path / "order_reviews.csv").write_bytes(csv_text([REVIEWS.columns, *rows]).encode("utf-8-sig"))
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+            whole, split = (inspect_landing(spark, tmp_path, ["order_reviews"], limit) for limit in (10**6, 100))
+        assert whole["order_reviews"].checksum == split["order_reviews"].checksum
+        return whole["order_reviews"].checksum
+
+    assert checksum("a\ngood\n\nz", "b\nbad\n\nz") != checksum("a\nbad\n\nz", "b\ngood\n\nz")
+
+
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 10])
+def test_each_record_has_its_own_line_end_and_each_file_its_own_splitting(spark, tmp_path, whole_file_bytes):
+    contents = ['\na,b\r\nc,\r\n\r\nd,"e"\r\nf,g\n', "\r\nh,i\r\nj,k\n", '\n"l\r\nm",n\r\n', '\r\no,"p\r"\r\nq,r\r\n']
+    (folder := tmp_path / "category_translation").mkdir()
+    for number, content in enumerate(contents):
+        (folder / f"file {number}.csv").write_bytes(f"{LOCAL},{ENGLISH}{content}".encode())
+    landed = inspect_landing(spark, tmp_path, ["category_translation"], whole_file_bytes)["category_translation"]
+    assert_same_rows(landed.read(spark), ["ab", ("c", None), "de", "fg", "hi", "jk", ("l\r\nm", "n"), ("o", "p\r"), "qr"])
+    assert len(landed.split_files) == (2 if whole_file_bytes == 10 else 0)
 
 
 def test_every_source_at_fault_is_named(spark, tmp_path):
