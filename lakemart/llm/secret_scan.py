@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,7 @@ _NOT_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 _CHARACTER_SETS = (string.ascii_lowercase, string.ascii_uppercase, string.digits)
 _KINDS = np.array([next((n for n, kind in enumerate(_CHARACTER_SETS) if chr(byte) in kind), 3) for byte in range(256)])
 _CANDIDATES = "array<struct<start: long, end: long, value: string, before: string, after: string>>"
+_SHAPE_FEATURES = 19
 _HASHED_FEATURES = {"path_words": 64, "neighbours": 256}
 
 
@@ -192,7 +193,8 @@ def _described(findings: DataFrame, dictionary: frozenset[str]) -> DataFrame:
         F.struct("*").alias("finding"), words_of("path").alias("path_words"), neighbours.alias("neighbours")
     )
     rows = with_batch_columns(rows, F.coalesce("finding.value", F.lit("")), shapes, "shape array<double>")
-    return rows.withColumn("shape", array_to_vector(F.col("shape")))
+    sized = VectorSizeHint(inputCol="shape", size=_SHAPE_FEATURES, handleInvalid="optimistic")
+    return sized.transform(rows.withColumn("shape", array_to_vector(F.col("shape"))))
 
 
 def _redacted(mask: str) -> Column:
