@@ -18,6 +18,8 @@ from lakemart.session import work_folder
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 3
+# The share of a stratum that its estimate rests on. All the rest may be junk without distorting it.
+SUPPORT = 0.6
 # The bytes behind each count of characters. Every byte but a UTF-8 continuation byte begins a code point.
 _COUNTED_BYTES = {
     "word_chars": bytes(byte for byte in range(256) if byte not in WHITESPACE and byte & 0xC0 != 0x80),
@@ -101,7 +103,7 @@ def _estimates_by_origin(rows: DataFrame, min_rows: int) -> DataFrame:
     strata = F.array(*[F.xxhash64(F.lit(number), F.to_json(level)) for number, level in enumerate(levels)])
     vectors = rows.select(F.explode(strata).alias("stratum"), "vector").distinct()
     choices = rows.select("origin").distinct().select("origin", F.posexplode(strata).alias("level", "stratum"))
-    choices = choices.join(robust_estimates(vectors, _DIMENSIONS, min_rows=min_rows), "stratum")
+    choices = choices.join(robust_estimates(vectors, _DIMENSIONS, SUPPORT, min_rows), "stratum")
     narrowest = F.min_by(F.struct("center", "whitening"), "level").alias("estimate")
     return choices.groupBy("origin").agg(narrowest).select("origin", "estimate.*")
 
