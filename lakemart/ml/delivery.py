@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Callable
 from datetime import date
 
@@ -20,13 +21,10 @@ from lakemart.models.catalog import Catalog
 from lakemart.operators.groups import with_group_aggregates
 from lakemart.session import checkpoint, measuring
 
-FEATURES = ["promised_days", "km", "seller_slowness"]
+FEATURES = ["promise", "km", "seller_slowness"]
 
 # A seller's record counts as if it also held this many average shipments, so newcomers start neutral.
 SELLER_PRIOR_SHIPMENTS = 3
-# Promises outside this range are typing errors that would dominate a linear model.
-PLAUSIBLE_PROMISE_DAYS = (0, 120)
-LONGEST_FORECAST_DAYS = 3_650
 RIDGE_PENALTY = 0.001
 # Sums of doubles depend on task order in their last digits; predictions should not.
 PREDICTION_PLACES = 6
@@ -48,17 +46,19 @@ def order_features(models: Catalog, cutoff: date) -> DataFrame:
         ),
         usual=or_zero(F.avg(own)),
     )
-    records = with_group_aggregates(parcels, "seller_key", total=F.sum(own), handovers=F.count(own))
+    records = with_group_aggregates(checkpoint(parcels), "seller_key", total=F.sum(own), handovers=F.count(own))
     others = F.col("handovers") - own.isNotNull().cast("int")
     slowness = (or_zero("total") - or_zero(own) - others * overall.get["usual"]) / (others + SELLER_PRIOR_SHIPMENTS)
     per_order = records.groupBy("order_id").agg(F.avg("km").alias("km"), F.avg(slowness).alias("seller_slowness"))
 
     promised_days = seconds_between("purchased_at", "estimated_delivery_at") / SECONDS_PER_DAY
+    # The signed logarithm keeps every promise in order, yet lets no mistyped one dominate a linear model.
+    promise = F.signum(promised_days) * F.log1p(F.abs(promised_days))
     return checkpoint(
         models["fct_orders"]
         .where(F.col("purchased_at").isNotNull())
         .join(per_order, "order_id", "left")
-        .withColumn("promised_days", F.when(promised_days.between(*PLAUSIBLE_PROMISE_DAYS), promised_days))
+        .withColumn("promise", promise)
         .select("order_id", "is_late", "delivery_days", past.alias("past"), *FEATURES)
     )
 
@@ -82,7 +82,7 @@ def delivery_days(features: DataFrame) -> DataFrame:
     """
     training = features.where("past AND delivery_days >= 0").withColumn("label", F.log1p("delivery_days"))
     log_days = _fit_linear(LinearRegression(regParam=RIDGE_PENALTY, solver="normal"), training, lambda rows, mean: mean)
-    days = F.round(F.least(F.greatest(F.expm1(log_days), F.lit(0)), F.lit(LONGEST_FORECAST_DAYS)), PREDICTION_PLACES)
+    days = F.round(F.least(F.greatest(F.expm1(log_days), F.lit(0)), F.lit(sys.float_info.max)), PREDICTION_PLACES)
     return features.where("NOT past").select("order_id", "delivery_days", days.alias("predicted_days"))
 
 

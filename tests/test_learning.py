@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from lakemart.ml.queries import TRAINING_CUTOFF
 from lakemart.models.catalog import Catalog, sales_catalog
 from lakemart.session import small_frame
 from lakemart.sources.registry import SOURCES
+from tests.made_up_shop import stocked_shop
 from tests.support import assert_same_rows, column, defined_rows
 
 CUTOFF = datetime.combine(TRAINING_CUTOFF, datetime.min.time())
@@ -139,3 +141,19 @@ def test_recommendations_foresee_later_purchases_at_least_as_well_as_the_best_se
     )
     suggested = recommendations.recommend(purchases.where(F.col("purchased_at") < time_literal(CUTOFF))).collect()
     assert sum(row.product_id in later[row.customer_unique_id] for row in suggested) >= plain_hits > 0
+
+
+def test_a_very_long_promise_is_not_scored_like_an_average_one(spark):
+    rows = [(str(days), days < 20, float(days), True, math.log1p(days), 0.0, 0.0) for days in range(5, 45)]
+    rows += [(f"new {days}", None, None, False, days and math.log1p(days), 0.0, 0.0) for days in (None, 121, 200)]
+    schema = "order_id string, is_late boolean, delivery_days double, past boolean, "
+    features = small_frame(spark, rows, schema + ", ".join(f"{name} double" for name in delivery.FEATURES))
+    days = dict(delivery.delivery_days(features).select("order_id", "predicted_days").collect())
+    assert days["new None"] < days["new 121"] < days["new 200"]
+
+
+def test_every_promise_reaches_the_features(spark, tmp_path):
+    shop = stocked_shop().order("far", "2018-01-01 00:00:00", later_times=[None, None, None, "2018-07-20 00:00:00"])
+    shop.order("past", "2018-01-03 00:00:00", later_times=[None, None, None, "2018-01-01 00:00:00"])
+    features = delivery.order_features(Catalog.over_exports(spark, shop.export(tmp_path)), date(2018, 1, 1))
+    assert_same_rows(features.select("order_id", "promise"), [("far", math.log1p(200)), ("past", -math.log1p(2))])
