@@ -7,47 +7,47 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.session import checkpoint_counting
+from lakemart.session import checkpoint
 
 Transform = Callable[[DataFrame], DataFrame]
 
 # A key with fewer rows than this setting is never treated as hot: one task is done with it at once.
 HOT_KEY_ROWS_SETTING = "spark.lakemart.hotKeyMinRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
-# The fewest and most parallel tasks to plan for, whatever the cluster has at the moment.
-FEWEST_TASKS, MOST_TASKS = 16, 8192
-# Key sizes are estimated from this many rows for each task's share.
-PROBES_PER_SHARE = 500
+# A key with this many rows is hot even if that is less than a shuffle partition's share.
+ROWS_PER_TASK = 500_000
+# The fewest partitions to plan for, whatever the session has at the moment, and the most keys to single out.
+FEWEST_PARTITIONS, MOST_HOT_KEYS = 128, 20_000
 
 
 def by_key_size(rows: DataFrame, keys: Sequence[str], ordinary: Transform, hot: Transform) -> DataFrame:
     """Apply ``hot`` to the keys that hold more than one task's share of the rows, and ``ordinary`` to the rest.
 
     Every row goes through one of the two, and both must compute the same thing, so the split only
-    decides what it costs. ``rows`` is computed once, into a checkpoint. With no keys, the whole
-    table is one hot key.
+    decides what it costs. Keys are counted in a pass that reads no other column, and only the hot
+    rows are stored. With no keys, the whole table is one hot key.
     """
     if not keys:
         return hot(rows)
-    rows, total = checkpoint_counting(rows)
     key_hash = F.xxhash64(*keys)
-    hot_hashes = _frequent_values(rows, key_hash, total)
+    hot_hashes = _frequent_values(rows, key_hash)
     if not hot_hashes:
         return ordinary(rows)
     is_hot = key_hash.isin(hot_hashes)
-    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+    return ordinary(rows.where(~is_hot)).unionByName(hot(checkpoint(rows.where(is_hot))))
 
 
-def _frequent_values(rows: DataFrame, value: Column, total: int) -> list[int]:
-    """The values with about one task's share of all rows or more, so at most about one per task."""
-    spark = rows.sparkSession
-    tasks = min(max(spark.sparkContext.defaultParallelism, FEWEST_TASKS), MOST_TASKS)
-    share = max(total / tasks, int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))))
-    if total <= share:
-        return []
-    fraction = min(PROBES_PER_SHARE / share, 1.0)
-    counts = rows.sample(fraction, seed=0).groupBy(value).count()
-    return [found for found, _ in counts.where(F.col("count") >= share * fraction).collect()]
+def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
+    """The values with a shuffle partition's share of all rows, or with more than a task should sort."""
+    settings = rows.sparkSession.conf
+    fewest_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    partitions = max(int(settings.get("spark.sql.shuffle.partitions")), FEWEST_PARTITIONS)
+    # All small values are summed under null, so the same job also gives the total.
+    candidate = F.when(F.col("count") >= fewest_rows, F.col("value"))
+    sizes = rows.groupBy(value.alias("value")).count().groupBy(candidate).agg(F.sum("count").alias("size"))
+    largest = sizes.orderBy(F.desc("size")).limit(MOST_HOT_KEYS).collect()
+    share = min(sum(size for _, size in largest) / partitions, ROWS_PER_TASK)
+    return [found for found, size in largest if found is not None and size >= share]
 
 
 def with_group_aggregates(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
@@ -57,7 +57,7 @@ def with_group_aggregates(rows: DataFrame, key: str, **aggregates: Column) -> Da
         return part.withColumns({name: value.over(Window.partitionBy(key)) for name, value in aggregates.items()})
 
     def by_broadcast(part: DataFrame) -> DataFrame:
-        # One row per hot key, so about ``MOST_TASKS`` at worst. The hot rows themselves are never shuffled.
+        # One row per hot key, so ``MOST_HOT_KEYS`` at worst. The hot rows themselves are never shuffled.
         results = part.groupBy(F.col(key).alias("_key")).agg(*[value.alias(name) for name, value in aggregates.items()])
         return part.join(F.broadcast(results), F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
 

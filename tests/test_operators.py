@@ -55,6 +55,12 @@ def test_only_keys_beyond_one_tasks_share_are_hot(spark):
     assert_same_rows(routed.groupBy("key").count(), [(None, 1000), (0, 500)])
 
 
+def test_a_large_key_with_one_percent_of_the_rows_is_hot_on_few_cores(spark):
+    rows = spark.range(3_000_000).selectExpr("if(id % 100 = 0, -1, id div 50) AS key")
+    routed = by_key_size(rows, ["key"], lambda part: part.limit(0), lambda part: part)
+    assert_same_rows(routed.groupBy("key").count(), [(-1, 30_000)])
+
+
 @pytest.mark.usefixtures("either_key_path")
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_values(spark, chance, keys):
