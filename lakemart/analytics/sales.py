@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import TOTAL_TYPE, money_total, or_zero, rate_of, share_of
@@ -66,26 +66,42 @@ def price_band_shares(models: Catalog) -> DataFrame:
 
 
 def sales_rollup(models: Catalog) -> DataFrame:
-    """Sales per year, quarter and category, with subtotals and exact counts of orders, buyers and sellers."""
+    """Sales per year, quarter and category, with subtotals and exact counts of orders, buyers and sellers.
+
+    Each id is shuffled once, with the set of cells that it sold in, and then counts for every group above them.
+    """
     known_sellers = models["dim_seller"].select("seller_key", F.col("seller_key").alias("known_seller"))
     lines = with_category(models["fct_order_items"], models["dim_product"]).join(known_sellers, "seller_key", "left")
     days = models["dim_date"].withColumnRenamed("date_key", "purchase_date_key")
     subtotals = order_subtotals(lines, models["fct_orders"].where(is_sale()), "category_name", "known_seller")
     levels = ["year", "quarter", "category_name"]
-    level = F.element_at(F.lit(["category", "quarter", "year", "total"]), F.bit_count(F.grouping_id()) + 1)
-    measures = {
-        "units_sold": F.sum("lines"),
-        "gmv": money_total("lines_price"),
-        "weekend_gmv": money_total(F.when(F.col("is_weekend"), F.col("lines_price"))),
-        "orders": F.count_distinct("order_id"),
-        "buyers": F.count_distinct("customer_unique_id"),
-        "sellers": F.count_distinct("known_seller"),
+    ids = {"orders": "order_id", "buyers": "customer_unique_id", "sellers": "known_seller"}
+    members = [F.struct(F.lit(kind).alias("kind"), F.col(name).alias("id")) for kind, name in ids.items()]
+    rows = subtotals.join(days, "purchase_date_key").select("*", F.struct(*levels).alias("cell"))
+    rows = rows.select("*", F.inline(F.array(*members, F.lit(None))))
+
+    # The rows without a kind carry the amounts, and are summed per cell.
+    amounts = {
+        "units_sold": F.col("lines"),
+        "gmv": F.col("lines_price"),
+        "weekend_gmv": F.when(F.col("is_weekend"), F.col("lines_price")),
     }
-    return (
-        subtotals.join(days, "purchase_date_key")
-        .rollup(*levels)
-        .agg(level.alias("level"), *[measure.alias(name) for name, measure in measures.items()])
-        .select("level", *levels, *measures)
+    sums = [F.sum(F.when(F.isnull("kind"), amount)).alias(name) for name, amount in amounts.items()]
+    rows = rows.groupBy("kind", "id", F.when(F.isnull("kind"), F.col("cell")))
+    rows = rows.agg(F.collect_set("cell").alias("cells"), *sums)
+
+    def groups_of(cell: Column) -> Column:
+        def group(depth: int, level: str) -> Column:
+            kept = [F.when(F.lit(name in levels[:depth]), cell[name]).alias(name) for name in levels]
+            return F.struct(F.lit(level).alias("level"), *kept)
+
+        return F.array(*[group(depth, level) for depth, level in enumerate(["total", "year", "quarter", "category"])])
+
+    rows = rows.select("*", F.inline(F.array_distinct(F.flatten(F.transform("cells", groups_of)))))
+    return rows.groupBy("level", *levels).agg(
+        F.sum("units_sold").alias("units_sold"),
+        *[money_total(name).alias(name) for name in ("gmv", "weekend_gmv")],
+        *[F.count(F.when(F.col("kind") == kind, F.col("id"))).alias(kind) for kind in ids],
     )
 
 
