@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.models.catalog import Catalog, sales_catalog
-from lakemart.models.intermediate import orders_with_buyer
 from lakemart.quality import assertions, rules
 
 
@@ -16,12 +15,6 @@ def _per_model(**findings: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, [rows.select(F.lit(model).alias("model"), "*") for model, rows in findings.items()])
 
 
-def _fact_rows(models: Catalog) -> DataFrame:
-    """The line fact without its dimension keys, whose lookups neither add nor drop a row."""
-    orders = orders_with_buyer(models["stg_orders"], models["stg_customers"])
-    return models["stg_order_items"].join(orders, "order_id")
-
-
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values that occur more than once in the raw reviews, the staging models and the line fact."""
     models = Catalog.over_exports(spark, data_dir)
@@ -31,7 +24,7 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         stg_customers=assertions.repeated_values(models["stg_customers"], "customer_id"),
         stg_order_items=assertions.repeated_values(models["stg_order_items"], "order_item_key"),
         stg_order_reviews=assertions.repeated_values(models["stg_order_reviews"], "order_id"),
-        fct_order_items=assertions.repeated_values(_fact_rows(models), "order_item_key"),
+        fct_order_items=assertions.repeated_values(models["fct_order_items"], "order_item_key"),
     )
 
 
@@ -87,7 +80,7 @@ def check_row_expressions(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_fact_reconciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line fact's row count and price total next to those of the raw lines."""
     models = Catalog.over_exports(spark, data_dir)
-    return rules.fact_reconciliation(models["order_items"], _fact_rows(models))
+    return rules.fact_reconciliation(models["order_items"], models["fct_order_items"])
 
 
 def check_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +90,7 @@ def check_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_point_in_time_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact lines whose customer version has another address than the order itself."""
-    models = Catalog.over_exports(spark, data_dir).computed_once("dim_customer")
+    models = Catalog.over_exports(spark, data_dir).computed_once("dim_customer").computed_once("fct_order_items")
     return rules.lines_at_wrong_address(
         models["fct_order_items"], models["stg_orders"], models["stg_customers"], models["dim_customer"]
     )

@@ -48,10 +48,10 @@ def monthly_share_totals(category_shares: DataFrame) -> DataFrame:
     return totals.withColumn("passed", F.coalesce(F.abs(F.col("total_share") - 1) <= SHARE_TOLERANCE, F.lit(True)))
 
 
-def lines_at_wrong_address(
+def orders_at_wrong_address(
     line_fact: DataFrame, stg_orders: DataFrame, stg_customers: DataFrame, dim_customer: DataFrame
 ) -> DataFrame:
-    """The fact lines whose customer version has another address than their order's own customer row."""
+    """Each order and version in the line fact where the version has another address than the order's customer row."""
 
     def address_of(rows: DataFrame, key: str, side: str) -> DataFrame:
         return rows.select(key, *ADDRESS_COLUMNS).toDF(key, f"{side}_zip", f"{side}_city", f"{side}_state")
@@ -59,13 +59,21 @@ def lines_at_wrong_address(
     ordered_to = address_of(orders_with_buyer(stg_orders, stg_customers), "order_id", "order")
     versions = address_of(dim_customer, "customer_sk", "version")
     return (
-        line_fact.join(ordered_to, "order_id")
+        line_fact.select("order_id", "customer_sk")
+        .distinct()
+        .join(ordered_to, "order_id")
         .join(versions, "customer_sk")
         .where("NOT (order_zip <=> version_zip AND order_city <=> version_city AND order_state <=> version_state)")
-        .select("order_item_key", "customer_sk", *ordered_to.columns[1:], *versions.columns[1:])
+        .select("order_id", "customer_sk", *ordered_to.columns[1:], *versions.columns[1:])
     )
 
 
+def lines_at_wrong_address(line_fact: DataFrame, *orders_customers_and_versions: DataFrame) -> DataFrame:
+    """The fact lines of the ``orders_at_wrong_address``."""
+    orders = orders_at_wrong_address(line_fact, *orders_customers_and_versions)
+    return line_fact.join(orders, ["order_id", "customer_sk"]).select("order_item_key", *orders.columns[1:])
+
+
 def payment_mismatch_rate(fct_orders: DataFrame) -> DataFrame:
     """One row: how many orders with lines were paid another amount than they cost, and whether that is too many."""
     counts = fct_orders.where(~F.col("dq_no_items")).agg(

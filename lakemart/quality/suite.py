@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,8 +19,9 @@ from lakemart.quality import assertions, rules
 class Check:
     """One test of one model.
 
-    Either no row may fail the SQL ``condition``, or ``find`` returns the violations given the model
-    and the other models that the test ``needs``. A ``warn_only`` test is reported but stops nothing.
+    Either no row may fail the SQL ``condition``, or the column must hold a ``parent_key`` of the model that the
+    test ``needs``, or ``find`` returns the violations given the model and the others that it needs. A
+    ``warn_only`` test is reported but stops nothing.
     """
 
     model: str
@@ -29,6 +30,7 @@ class Check:
     condition: str | None = None
     find: Callable[..., DataFrame] | None = None
     needs: tuple[str, ...] = ()
+    parent_key: str | None = None
     warn_only: bool = False
 
     def __str__(self) -> str:
@@ -54,10 +56,7 @@ def not_null(model: str, column: str) -> Check:
 
 
 def unique(model: str, column: str) -> Check:
-    def repeated(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(column).count().where(f"count > 1 AND {column} IS NOT NULL")
-
-    return Check(model, column, "unique", find=repeated)
+    return Check(model, column, "unique", find=lambda rows: assertions.repeated_values(rows, column))
 
 
 def primary_key(model: str, column: str) -> list[Check]:
@@ -73,10 +72,7 @@ def row_condition(model: str, column: str) -> Check:
 
 
 def refers_to(model: str, column: str, parent: str, parent_key: str) -> Check:
-    def orphans(rows: DataFrame, parents: DataFrame) -> DataFrame:
-        return rows.select(column).dropna().join(parents.selectExpr(f"{parent_key} AS {column}"), column, "left_anti")
-
-    return Check(model, column, "relationships", find=orphans, needs=(parent,))
+    return Check(model, column, "relationships", needs=(parent,), parent_key=parent_key)
 
 
 def foreign_key(model: str, column: str, parent: str, parent_key: str) -> list[Check]:
@@ -126,7 +122,7 @@ CHECKS = [
         "fct_order_items",
         "customer_sk",
         "version_has_order_address",
-        find=rules.lines_at_wrong_address,
+        find=rules.orders_at_wrong_address,
         needs=("stg_orders", "stg_customers", "dim_customer"),
     ),
     Check(
@@ -169,19 +165,33 @@ def run_checks(catalog: Catalog, checks: Sequence[Check]) -> list[CheckResult]:
     """Count every check's violations in one query.
 
     A model's conditions share one filtered scan, which skips the files whose statistics already prove them.
+    Its references share another, and each distinct value is looked up once.
     """
     if not checks:
         return []
-    row_level: dict[str, dict[int, str]] = defaultdict(dict)
+    row_level: dict[str, dict[int, Check]] = defaultdict(dict)
+    references: dict[str, dict[int, Check]] = defaultdict(dict)
     violations = []
     for number, check in enumerate(checks):
-        if check.condition:
-            row_level[check.model][number] = f"NOT ({check.condition})"
-        else:
+        if check.find:
             found = check.find(*[catalog[name] for name in (check.model, *check.needs)])
-            violations.append(found.selectExpr(str(number)))
-    for model, faults in row_level.items():
-        numbers = ", ".join(f"if({fault}, {number}, NULL)" for number, fault in faults.items())
-        violations.append(catalog[model].where(" OR ".join(faults.values())).selectExpr(f"explode(array({numbers}))"))
-    failures = dict(reduce(DataFrame.union, violations).toDF("number").groupBy("number").count().collect())
+            violations.append(found.selectExpr(str(number), "1"))
+        else:
+            (row_level if check.condition else references)[check.model][number] = check
+    violations += [_failing_rows(catalog[model], numbered) for model, numbered in row_level.items()]
+    violations += [_orphans(catalog, model, numbered) for model, numbered in references.items()]
+    failures = dict(reduce(DataFrame.union, violations).toDF("number", "rows").groupBy("number").sum("rows").collect())
     return [CheckResult(check, failures.get(number, 0)) for number, check in enumerate(checks)]
+
+
+def _failing_rows(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
+    faults = {number: f"NOT ({check.condition})" for number, check in checks.items()}
+    numbers = ", ".join(f"if({fault}, {number}, NULL)" for number, fault in faults.items())
+    return rows.where(" OR ".join(faults.values())).selectExpr(f"explode(array({numbers}))", "1")
+
+
+def _orphans(catalog: Catalog, model: str, checks: Mapping[int, Check]) -> DataFrame:
+    parent_keys = {check.column: catalog[check.needs[0]].select(check.parent_key) for check in checks.values()}
+    numbers = " ".join(f"WHEN '{check.column}' THEN {number}" for number, check in checks.items())
+    orphans = assertions.orphan_values(catalog[model], parent_keys)
+    return orphans.selectExpr(f"CASE column_name {numbers} END", "occurrences")
