@@ -14,6 +14,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path_class(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.own_names: set[str] = set()
 
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -59,3 +60,17 @@ class Folder:
 
     def set_modified(self, name: str, epoch_millis: int) -> None:
         self._fs.setTimes(self._at(name), epoch_millis, -1)
+
+    def modified(self, name: str) -> int:
+        return self._fs.getFileStatus(self._at(name)).getModificationTime()
+
+    def new_name(self, parent: str) -> str:
+        """A name below ``parent`` that nothing has yet, for a folder that the caller is about to write."""
+        name = f"{parent}/{uuid.uuid4().hex[:16]}"
+        self.own_names.add(name)
+        return name
+
+    def remove_own(self, name: str) -> None:
+        """Remove a folder that this very object named. Any other name raises ``KeyError``."""
+        self.own_names.remove(name)
+        self._fs.delete(self._at(name), True)

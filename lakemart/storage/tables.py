@@ -8,7 +8,8 @@ folders make up which table::
     <root>/_commits/0000000007.json
 
 A job that stops before its commit leaves nothing visible, and running readers keep their files.
-Nothing is ever deleted; ``unused_folders`` tells a retention job what may go.
+A store removes only superseded folders that it wrote itself, and only when asked to; ``unused_folders``
+tells a retention job what else may go.
 """
 
 from __future__ import annotations
@@ -17,15 +18,16 @@ import json
 import logging
 import math
 import threading
-import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemart.functions.times import utc_now
 from lakemart.session import measuring, small_frame
 from lakemart.storage.contracts import ContractViolation, TableContract, column_list, require_columns
 from lakemart.storage.files import Folder
@@ -37,6 +39,9 @@ PARTS_PER_PACK = 8
 FULL_PART_ROWS = 10_000_000
 _PARTITION = "partition"
 
+# Merges some of a table's rows into fewer that mean the same.
+Fold = Callable[[DataFrame], DataFrame]
+
 
 class MissingTable(LookupError):
     """A job needs a table that no earlier step has written."""
@@ -126,16 +131,21 @@ class Transaction(Snapshot):
         self._set(name, rows, {part.folder: part})
         return part.rows
 
-    def append(self, name: str, rows: DataFrame) -> int:
+    def append(self, name: str, rows: DataFrame, fold: Fold = lambda rows: rows) -> int:
         """Add ``rows`` to the table, and return their number. Small earlier appends are packed on the way."""
         parts = dict(self._stored_parts(name, rows))
         if small := _due_for_packing(parts):
-            packed = self._write(name, self.read(name, small).hint("rebalance"))
+            packed = self._write(name, fold(self.read(name, small)).hint("rebalance"))
             parts = {key: parts[key] for key in parts if key not in small} | {packed.folder: packed}
         part = self._write(name, rows)
         self._set(name, rows, parts | {part.folder: part})
         return part.rows
 
+    def compact(self, name: str, fold: Fold = lambda rows: rows) -> None:
+        """Rewrite an appended table, if it has rows, in as few files as they call for."""
+        if rows := self.row_count(name):
+            self.replace(name, fold(self.read(name)).coalesce(math.ceil(rows / FULL_PART_ROWS)))
+
     def replace_partitioned(self, name: str, rows: DataFrame, by: Column) -> None:
         """Make ``rows`` the whole table, in one partition per value of ``by`` (plain text, never null)."""
         self._set(name, rows, self._write_partitions(name, rows, by))
@@ -183,18 +193,14 @@ class Transaction(Snapshot):
     def _set(self, name: str, like: DataFrame, parts: Mapping[str, Part]) -> None:
         self.tables[name] = Table(column_list(like), {key: part for key, part in parts.items() if part.rows})
 
-    @staticmethod
-    def _new_folder(name: str) -> str:
-        return f"{name}/{uuid.uuid4().hex[:16]}"
-
     def _write(self, name: str, rows: DataFrame) -> Part:
-        folder = self._new_folder(name)
+        folder = self.store.folder.new_name(name)
         rows, seen = measuring(rows, rows=F.count("*"))
         rows.write.parquet(self.store.folder.path_of(folder))
         return Part(folder, seen.get["rows"])
 
     def _write_partitions(self, name: str, rows: DataFrame, by: Column) -> dict[str, Part]:
-        folder = self._new_folder(name)
+        folder = self.store.folder.new_name(name)
         path = self.store.folder.path_of(folder)
         # Rebalancing gives few files per partition, yet spreads a large partition over many tasks.
         rows.withColumn(_PARTITION, by).hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
@@ -210,6 +216,7 @@ class TableStore:
         self.folder = Folder(spark, root)
         self._latest = Snapshot(self, 0, {}, {})
         self._lock = threading.RLock()
+        self._unused_since: dict[str, datetime] = {}
 
     def snapshot(self) -> Snapshot:
         """The tables as of the newest commit."""
@@ -268,14 +275,33 @@ class TableStore:
             self.folder.create_text(self._commit_file(merged.version), saved)
             self._latest = merged
 
+    def disk_usage(self, name: str) -> tuple[int, int]:
+        """The rows and the data files that a table keeps, superseded ones included."""
+        if not self.folder.exists(name):
+            return 0, 0
+        files = self.spark.read.schema("unread int").parquet(self.folder.path_of(name), recursiveFileLookup=True)
+        return files.count(), len(files.inputFiles())
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes; safe to remove while no job is using the store."""
-        unused = []
-        for name, table in self.snapshot().tables.items():
-            used = {part.folder.split("/")[1] for part in table.parts.values()}
-            written = self.folder.names_in(name) if self.folder.exists(name) else []
-            unused += [self.folder.path_of(f"{name}/{write}") for write in written if write not in used]
-        return unused
+        tables, used = filter(self.folder.exists, self.snapshot().tables), self._used_folders()
+        written = [f"{name}/{write}" for name in tables for write in self.folder.names_in(name)]
+        return [self.folder.path_of(folder) for folder in written if folder not in used]
+
+    def remove_own_unused(self, grace: timedelta = timedelta(0)) -> None:
+        """Remove the folders that this object wrote and has seen unused for ``grace``, which readers get to finish in.
+
+        No transaction may be open.
+        """
+        now, unused = utc_now(), self.folder.own_names - self._used_folders()
+        self._unused_since = {folder: self._unused_since.get(folder, now) for folder in unused}
+        for folder, since in self._unused_since.items():
+            if now - since >= grace:
+                self.folder.remove_own(folder)
+
+    def _used_folders(self) -> set[str]:
+        parts = (part for table in self.snapshot().tables.values() for part in table.parts.values())
+        return {part.folder.partition(f"/{_PARTITION}=")[0] for part in parts}
 
     @staticmethod
     def _commit_file(version: int) -> str:
