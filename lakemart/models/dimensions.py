@@ -18,6 +18,14 @@ from lakemart.storage.contracts import TableContract
 # The first and last day that the warehouse reports on unless told otherwise.
 DEFAULT_CALENDAR = (date(2016, 1, 1), date(2018, 12, 31))
 
+DIM_DATE_CONTRACT = TableContract(
+    columns=(
+        "date_key int, calendar_date date, year int, quarter int, month int, month_name string, month_start date, "
+        "iso_day_of_week int, is_weekend boolean"
+    ),
+    required=("date_key",),
+    key=("date_key",),
+)
 DIM_CUSTOMER_CONTRACT = TableContract(
     columns=(
         "customer_sk string, customer_unique_id string, zip_code_prefix string, city string, state string, "

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.keys import date_key, surrogate_key
 from lakemart.functions.measures import or_zero
-from lakemart.functions.times import SECONDS_PER_DAY, seconds_between
+from lakemart.functions.times import SECONDS_PER_DAY, month_start, seconds_between
 from lakemart.functions.values import MONEY_TYPE
 from lakemart.models.intermediate import orders_with_buyer
 from lakemart.models.staging import ORDER_TIMES
@@ -103,6 +103,24 @@ def days_past_promise() -> Column:
     return F.datediff("delivered_to_customer_at", "estimated_delivery_at")
 
 
+def delivery_figures() -> dict[str, Column]:
+    """The columns of the order fact that follow from its times."""
+    return {
+        "delivered_date_key": date_key("delivered_to_customer_at"),
+        "delivery_days": delivery_seconds() / SECONDS_PER_DAY,
+        "is_late": days_past_promise() > 0,
+    }
+
+
+def purchase_month() -> Column:
+    """The partition of a stored fact that a row belongs to."""
+    return F.coalesce(month_start("purchased_at").cast("string"), F.lit("undated"))
+
+
+def purchase_months(rows: DataFrame) -> list[str]:
+    return [month for (month,) in rows.select(purchase_month()).distinct().collect()]
+
+
 def fct_orders(
     stg_orders: DataFrame,
     stg_customers: DataFrame,
@@ -118,10 +136,10 @@ def fct_orders(
     for per_order in (item_totals, payment_totals, scores):
         orders = orders.join(per_order, "order_id", "left")
     unpaid = or_zero("items_value") + or_zero("freight_value") - or_zero("payment_value")
-    return orders.select(
+    return orders.withColumns(delivery_figures()).select(
         "order_id",
         date_key("purchased_at").alias("purchase_date_key"),
-        date_key("delivered_to_customer_at").alias("delivered_date_key"),
+        "delivered_date_key",
         "customer_unique_id",
         "order_status",
         *ORDER_TIMES,
@@ -129,8 +147,8 @@ def fct_orders(
         "payment_value",
         "payment_types",
         "review_score",
-        (delivery_seconds() / SECONDS_PER_DAY).alias("delivery_days"),
-        (days_past_promise() > 0).alias("is_late"),
+        "delivery_days",
+        "is_late",
         F.col("item_count").isNull().alias("dq_no_items"),
         (F.abs(unpaid) > PAYMENT_TOLERANCE).alias("dq_payment_mismatch"),
     )

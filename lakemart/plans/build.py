@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -12,13 +11,12 @@ from functools import partial
 
 from pyspark import inheritable_thread_target
 
-from lakemart import __version__
 from lakemart.models.catalog import MART_MODELS, MODELS, STAGING_MODELS, Catalog
 from lakemart.models.dimensions import DEFAULT_CALENDAR
 from lakemart.plans import line_fact
+from lakemart.plans.staged_batches import StagedBatches, fingerprint
 from lakemart.quality.suite import CheckResult, checks_of, run_checks
 from lakemart.session import run_together
-from lakemart.sources.audit import current_loads
 from lakemart.sources.registry import ORDER_SOURCES
 from lakemart.storage.contracts import ContractViolation
 from lakemart.storage.tables import Snapshot, TableStore, Transaction
@@ -47,6 +45,7 @@ class ModelOutcome:
     status: str
     rows_written: int | None = None
     results: Sequence[CheckResult] = ()
+    published: bool = False
 
     @property
     def warned(self) -> bool:
@@ -75,20 +74,15 @@ def _restage(change: Transaction, raw: Snapshot, name: str, full_refresh: bool)
     model = MODELS[name]
     batches = raw.partitions(model.inputs[0]) if model.inputs[0] in ORDER_SOURCES else {}
     if batches:
-        wanted = {_fingerprint(part): [batch] for batch, part in batches.items()}
+        wanted = {fingerprint(part): [batch] for batch, part in batches.items()}
     else:
-        wanted = {_fingerprint(*map(raw.partitions, model.inputs)): None}
+        wanted = {fingerprint(*map(raw.partitions, model.inputs)): None}
     good = [] if full_refresh else [key for key in change.partitions(name) if key in wanted]
     change.keep_partitions(name, good)
     for key in wanted.keys() - good:
         change.replace_partition(name, key, model.build(*[raw.read(source, wanted[key]) for source in model.inputs]))
 
 
-def _fingerprint(*raw_files: object) -> str:
-    """Changes whenever the rows are loaded again, or the library is upgraded."""
-    return hashlib.sha256(repr([__version__, *raw_files]).encode()).hexdigest()[:16]
-
-
 def write_staging(change: Transaction, catalog: Catalog) -> None:
     """Store all staging models and point ``catalog`` at them, so text is parsed once however often it is read."""
 
@@ -105,38 +99,47 @@ def check_staging(catalog: Catalog) -> StagingReport:
 
 
 def build_marts(
-    warehouse: Warehouse, calendar: tuple[date, date] = DEFAULT_CALENDAR, *, full_refresh: bool = False
+    warehouse: Warehouse,
+    calendar: tuple[date, date] = DEFAULT_CALENDAR,
+    *,
+    full_refresh: bool = False,
+    gated: bool = True,
 ) -> MartsReport:
     """Build and test everything after staging. The line fact is extended; all other tables are rewritten."""
 
     def extend_line_fact(change: Transaction, catalog: Catalog) -> None:
-        line_fact.refresh(change, catalog, current_loads(warehouse.raw.snapshot()), full=full_refresh)
+        line_fact.refresh(change, catalog, StagedBatches(warehouse), full=full_refresh)
 
     stored = Catalog.over_warehouse(warehouse, calendar)
-    return build_models(stored, warehouse.marts, {line_fact.TABLE: extend_line_fact})
+    if not gated:
+        # A customer row is in every batch that has an order of it. Staging tests would have stopped that.
+        stored["stg_customers"] = stored["stg_customers"].distinct()
+    return build_models(stored, warehouse.marts, {line_fact.TABLE: extend_line_fact}, gated=gated)
 
 
-def build_models(catalog: Catalog, store: TableStore, writers: Mapping[str, Writer] | None = None) -> MartsReport:
+def build_models(
+    catalog: Catalog, store: TableStore, writers: Mapping[str, Writer] | None = None, *, gated: bool = True
+) -> MartsReport:
     """Build the models after staging, each as soon as those it reads have passed their tests.
 
     A table is written, tested and only then published, so readers keep the last good version of
-    a model that fails. Whatever depends on it is skipped; everything else goes on. ``writers``
-    take over storing particular models.
+    a model that fails. Whatever depends on it is skipped; everything else goes on. Unless ``gated``,
+    failed tests are only reported. ``writers`` take over storing particular models.
     """
     outcomes: dict[str, Future[ModelOutcome]] = {}
 
-    def passed(names: Sequence[str]) -> bool:
-        return all(outcomes[name].result().status == PASSED for name in names if name in MART_MODELS)
+    def published(names: Sequence[str]) -> bool:
+        return all(outcomes[name].result().published for name in names if name in MART_MODELS)
 
     def build(name: str) -> ModelOutcome:
         checks = checks_of(name)
-        if not passed([*MODELS[name].inputs, *(needed for check in checks for needed in check.needs)]):
+        if not published([*MODELS[name].inputs, *(needed for check in checks for needed in check.needs)]):
             logger.warning("%s is skipped: a model it reads did not pass", name)
             return ModelOutcome(name, SKIPPED)
         if not MODELS[name].stored:
             catalog[name] = catalog.build(name)
-            return ModelOutcome(name, PASSED)
-        return _write_test_publish(name, catalog, store, (writers or {}).get(name))
+            return ModelOutcome(name, PASSED, published=True)
+        return _write_test_publish(name, catalog, store, (writers or {}).get(name), gated)
 
     with ThreadPoolExecutor(len(MART_MODELS)) as pool:
         for model in MART_MODELS:
@@ -144,7 +147,9 @@ def build_models(catalog: Catalog, store: TableStore, writers: Mapping[str, Writ
     return MartsReport([outcome.result() for outcome in outcomes.values()])
 
 
-def _write_test_publish(name: str, catalog: Catalog, store: TableStore, writer: Writer | None) -> ModelOutcome:
+def _write_test_publish(
+    name: str, catalog: Catalog, store: TableStore, writer: Writer | None, gated: bool
+) -> ModelOutcome:
     change = store.begin()
     try:
         if writer:
@@ -156,10 +161,10 @@ def _write_test_publish(name: str, catalog: Catalog, store: TableStore, writer:
         return ModelOutcome(name, FAILED)
     catalog[name] = change.read(name)
     results = _logged(run_checks(catalog, checks_of(name)))
-    if any(result.blocks for result in results):
-        return ModelOutcome(name, FAILED, change.row_count(name), results)
-    change.commit()
-    return ModelOutcome(name, PASSED, change.row_count(name), results)
+    status = FAILED if any(result.blocks for result in results) else PASSED
+    if published := status == PASSED or not gated:
+        change.commit()
+    return ModelOutcome(name, status, change.row_count(name), results, published)
 
 
 def _logged(results: Sequence[CheckResult]) -> Sequence[CheckResult]:

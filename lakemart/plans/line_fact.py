@@ -6,44 +6,32 @@ All changes happen inside the caller's transaction, so a run that stops leaves t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date, datetime
+import json
+from collections.abc import Mapping
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.functions.times import month_start, time_literal
+from lakemart.functions.times import time_literal
 from lakemart.models.catalog import Catalog
-from lakemart.models.facts import LOADED_LINE_FACT_CONTRACT, orders_with_version
-from lakemart.operators.joins import narrowed_to, with_key_in, with_key_not_in
+from lakemart.models.facts import LOADED_LINE_FACT_CONTRACT, orders_with_version, purchase_month, purchase_months
+from lakemart.operators.joins import narrowed_to
 from lakemart.operators.merge import latest_rows, replace_by_key
-from lakemart.session import checkpoint_counting
-from lakemart.sources.audit import Load
+from lakemart.plans.staged_batches import StagedBatches
+from lakemart.session import checkpoint, checkpoint_counting
 from lakemart.storage.tables import Transaction
 
 TABLE = "fct_order_items"
 KEY = "order_item_key"
-
-
-def _month() -> Column:
-    return F.coalesce(month_start("purchased_at").cast("string"), F.lit("undated"))
-
-
-def _months_of(lines: DataFrame) -> list[str]:
-    return [month for (month,) in lines.select(_month()).distinct().collect()]
-
-
-def _reach(change: Transaction) -> tuple[datetime | None, date | None]:
-    """The newest load time and the last purchase day in the stored fact."""
-    if not change.row_count(TABLE):
-        return None, None
-    [reach] = change.read(TABLE).agg(F.max("loaded_at"), F.to_date(F.max("purchased_at"))).collect()
-    return tuple(reach)
+# Committed with the fact, so that no scan has to find out what it holds.
+_NEWEST_LOAD, _MONTH_SOURCES = "line_fact_newest_load", "line_fact_month_sources"
 
 
 def store_whole(change: Transaction, fact: DataFrame) -> None:
     """Replace the stored fact."""
-    change.replace_partitioned(TABLE, fact, _month())
+    change.replace_partitioned(TABLE, fact, purchase_month())
+    change.notes |= {_NEWEST_LOAD: "", _MONTH_SOURCES: ""}
 
 
 def merge_new_lines(change: Transaction, catalog: Catalog) -> None:
@@ -51,12 +39,7 @@ def merge_new_lines(change: Transaction, catalog: Catalog) -> None:
 
     Of each key only its latest load counts. Its rows replace all stored rows of that key.
     """
-    newest_load, _ = _reach(change)
-    _merge_loaded_after(change, catalog, newest_load)
-
-
-def _merge_loaded_after(change: Transaction, catalog: Catalog, newest_load: datetime | None) -> None:
-    lines = catalog["stg_order_items"]
+    lines, newest_load = catalog["stg_order_items"], _newest_load(change)
     if newest_load:
         lines = lines.where(F.col("loaded_at") > time_literal(newest_load))
     [(new_lines, several_loads)] = lines.agg(F.count("*"), F.min("loaded_at") < F.max("loaded_at")).collect()
@@ -64,14 +47,28 @@ def _merge_loaded_after(change: Transaction, catalog: Catalog, newest_load: date
     if not newest_load:
         store_whole(change, _fact_rows(catalog, stg_order_items=latest))
     elif new_lines:
-        # Only the new lines' orders and buyers need to go through the point-in-time lookup.
-        orders = narrowed_to(catalog["stg_orders"], lines, "order_id", new_lines)
-        customers = narrowed_to(catalog["stg_customers"], orders, "customer_id", new_lines)
-        versions = narrowed_to(catalog["dim_customer"], customers, "customer_unique_id", new_lines)
-        arriving = _fact_rows(
-            catalog, stg_order_items=latest, stg_orders=orders, stg_customers=customers, dim_customer=versions
-        )
-        _upsert(change, *checkpoint_counting(arriving))
+        rows = _fact_rows(catalog, stg_order_items=latest, **_buyers_of(catalog, lines, new_lines))
+        arriving, arriving_rows = checkpoint_counting(rows)
+        _upsert(change, arriving, arriving_rows)
+        change.notes[_NEWEST_LOAD] = (_latest_load_in(arriving) or newest_load).isoformat()
+
+
+def _newest_load(change: Transaction) -> datetime | None:
+    if noted := change.notes.get(_NEWEST_LOAD):
+        return datetime.fromisoformat(noted)
+    return _latest_load_in(change.read(TABLE)) if change.row_count(TABLE) else None
+
+
+def _latest_load_in(lines: DataFrame) -> datetime | None:
+    return lines.agg(F.max("loaded_at")).first()[0]
+
+
+def _buyers_of(catalog: Catalog, lines: DataFrame, at_most: int) -> dict[str, DataFrame]:
+    """Only the orders, customer rows and versions that these lines' point-in-time lookup needs."""
+    orders = narrowed_to(catalog["stg_orders"], lines, "order_id", at_most)
+    customers = narrowed_to(catalog["stg_customers"], orders, "customer_id", at_most)
+    versions = narrowed_to(catalog["dim_customer"], customers, "customer_unique_id", at_most)
+    return {"stg_orders": orders, "stg_customers": customers, "dim_customer": versions}
 
 
 def _fact_rows(catalog: Catalog, **inputs: DataFrame) -> DataFrame:
@@ -83,46 +80,53 @@ def _fact_rows(catalog: Catalog, **inputs: DataFrame) -> DataFrame:
 def _upsert(change: Transaction, arriving: DataFrame, arriving_rows: int) -> None:
     # A corrected purchase time moves a line, so the month it leaves is rewritten too.
     replaced = narrowed_to(change.read(TABLE), arriving, KEY, arriving_rows)
-    if months := _months_of(replaced.select("purchased_at").union(arriving.select("purchased_at"))):
-        change.require_columns(TABLE, arriving)
-        change.replace_partitions(TABLE, replace_by_key(change.read(TABLE, months), arriving, KEY), _month(), months)
+    months = purchase_months(replaced.select("purchased_at").union(arriving.select("purchased_at")))
+    _replace_in(change, months, arriving)
 
 
-def drop_withdrawn_lines(change: Transaction, catalog: Catalog) -> None:
-    """Remove the stored lines that a reload has taken out of the raw layer."""
-    staged = catalog["stg_order_items"]
-    if months := _months_of(with_key_not_in(change.read(TABLE), staged, KEY)):
-        change.replace_partitions(TABLE, with_key_in(change.read(TABLE, months), staged, KEY), _month(), months)
+def _replace_in(change: Transaction, months: list[str], arriving: DataFrame) -> None:
+    if months:
+        change.require_columns(TABLE, arriving)
+        merged = replace_by_key(change.read(TABLE, months), arriving, KEY)
+        change.replace_partitions(TABLE, merged, purchase_month(), months)
 
 
-def repair_customer_keys(change: Transaction, catalog: Catalog) -> DataFrame:
-    """Point each stored line at the customer version now valid at its purchase. Returns the lines that moved.
+def repair_customer_keys(change: Transaction, catalog: Catalog, months: list[str] | None = None) -> DataFrame:
+    """Point each stored line of some or all months at the version now valid at its purchase. Returns those that moved.
 
-    A version's key depends on when it began, so orders that arrive out of sequence can change the
-    keys of versions that later lines already refer to.
+    A version's key depends on when it began, so orders that arrive out of sequence can change the keys of
+    versions that later lines already refer to. Only lines whose version is gone or has ended are looked up.
     """
-    stored = change.read(TABLE)
-    valid = orders_with_version(catalog["stg_orders"], catalog["stg_customers"], catalog["dim_customer"], "customer_sk")
-    stale, stale_rows = checkpoint_counting(
-        stored.withColumnRenamed("customer_sk", "old_customer_sk")
+    stored = change.read(TABLE, months)
+    ranges = catalog["dim_customer"].select("customer_sk", "valid_from", "valid_to")
+    with_range = stored.join(ranges, "customer_sk", "left")
+    doubtful, doubtful_rows = checkpoint_counting(with_range.where("valid_from IS NULL OR valid_to <= purchased_at"))
+    valid = orders_with_version(*_buyers_of(catalog, doubtful, doubtful_rows).values(), "customer_sk")
+    stale = checkpoint(
+        doubtful.withColumnRenamed("customer_sk", "old_customer_sk")
         .join(valid.select("order_id", "customer_sk"), "order_id", "left")
         .where(~F.col("old_customer_sk").eqNullSafe(F.col("customer_sk")))
     )
-    _upsert(change, stale.select(*stored.columns), stale_rows)
+    _replace_in(change, purchase_months(stale), stale.select(*stored.columns))
     return stale.selectExpr(KEY, "order_id", "purchased_at", "old_customer_sk", "customer_sk AS new_customer_sk")
 
 
-def refresh(change: Transaction, catalog: Catalog, raw_loads: Sequence[Load], *, full: bool = False) -> None:
-    """Bring the stored fact to what a full rebuild would give, by the cheapest way that is safe.
+def refresh(change: Transaction, catalog: Catalog, batches: StagedBatches, *, full: bool = False) -> None:
+    """Bring the stored fact to what a full rebuild would give, by building only the months whose batches changed.
 
-    Batches that follow the stored purchases are only merged in. One that goes back in time (a
-    reload, or a late month) may also have withdrawn lines and shifted customer versions.
+    Those months are built from their own staged partitions, so withdrawn lines vanish and nothing else of the
+    fact is read. Only if later months are stored (after a reload, or a late month) are their customer keys repaired.
     """
-    newest_load, last_purchase_day = (None, None) if full else _reach(change)
-    _merge_loaded_after(change, catalog, newest_load)
-    if last_purchase_day and any(
-        load.interval_start and load.interval_start <= last_purchase_day and load.loaded_at > newest_load
-        for load in raw_loads
-    ):
-        drop_withdrawn_lines(change, catalog)
-        repair_customer_keys(change, catalog)
+    sources = batches.sources_by_month()
+    before: Mapping[str, str] = {} if full else json.loads(change.notes.get(_MONTH_SOURCES) or "{}")
+    months = sorted({month for month, _ in sources.items() ^ before.items()})
+    if not before or not sources:
+        store_whole(change, _fact_rows(catalog))
+    elif months:
+        staged, buyers = batches.read(months)
+        versions = narrowed_to(catalog["dim_customer"], staged["stg_customers"], "customer_unique_id", buyers)
+        rows = _fact_rows(catalog, **staged, dim_customer=versions).where(purchase_month().isin(months))
+        change.replace_partitions(TABLE, rows, purchase_month(), months)
+        if later := [month for month in change.partitions(TABLE) if month > months[0] and month not in months]:
+            repair_customer_keys(change, catalog, later)
+    change.notes |= {_NEWEST_LOAD: "", _MONTH_SOURCES: json.dumps(sources)}

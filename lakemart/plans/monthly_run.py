@@ -6,8 +6,10 @@ import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakemart.models.dimensions import DEFAULT_CALENDAR
 from lakemart.plans.build import build_marts, build_staging
@@ -15,6 +17,7 @@ from lakemart.session import small_frame
 from lakemart.sources.landing import inspect_landing
 from lakemart.sources.order_load import Interval, load_order_batches
 from lakemart.sources.reference_load import refresh_reference_tables
+from lakemart.storage.tables import Snapshot
 from lakemart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -32,24 +35,48 @@ class RunReport:
 
 
 def run_interval(
-    warehouse: Warehouse, landing: str, interval: Interval, calendar: tuple[date, date] = DEFAULT_CALENDAR
+    warehouse: Warehouse,
+    landing: str,
+    interval: Interval,
+    calendar: tuple[date, date] = DEFAULT_CALENDAR,
+    *,
+    gated: bool = True,
 ) -> RunReport:
-    """Load one purchase interval, then build and test the warehouse over everything loaded so far.
+    """Load or reload one purchase interval, then build and test the warehouse over everything loaded so far.
 
     A drifted header raises before anything is loaded. Failed tests do not raise: the batch stays
-    loaded, the layers behind the failure stay as they were, and the outcome says so.
+    loaded, the layers behind the failure stay as they were, and the outcome says so. Unless
+    ``gated``, every layer is built all the same.
     """
     manifest = inspect_landing(warehouse.spark, landing)
     refresh_reference_tables(warehouse.raw, manifest)
     loads = load_order_batches(warehouse.raw, manifest, [interval])
     measures = {"orders_loaded": sum(load.rows_loaded for load in loads if load.table_name == "orders")}
-    if not build_staging(warehouse).passed:
-        return RunReport(interval, STAGING_FAILED, measures)
-    if not build_marts(warehouse, calendar).passed:
-        return RunReport(interval, MARTS_FAILED, measures)
+    staging_passed = build_staging(warehouse).passed
+    marts_passed = (staging_passed or not gated) and build_marts(warehouse, calendar, gated=gated).passed
+    if not (staging_passed and marts_passed):
+        return RunReport(interval, MARTS_FAILED if staging_passed else STAGING_FAILED, measures)
     return RunReport(interval, SUCCEEDED, measures | quality_report(warehouse))
 
 
+def model_changes(before: Snapshot, after: Snapshot) -> DataFrame:
+    """Per model of two snapshots: its sizes, and the rows only in the one or the other. Time stamps are ignored."""
+
+    def changes(name: str) -> DataFrame:
+        old, new = (tables.read(name).drop("loaded_at", "measured_at") for tables in (before, after))
+        signed = old.selectExpr("struct(*) AS row", "-1 AS sign").union(new.selectExpr("struct(*)", "1"))
+        gains = signed.groupBy("row").agg(F.sum("sign").alias("gain"))
+        return gains.selectExpr(
+            f"'{name}' AS model",
+            f"{before.row_count(name)}L AS rows_before",
+            f"{after.row_count(name)}L AS rows_after",
+            "ifnull(sum(greatest(-gain, 0)), 0) AS rows_removed",
+            "ifnull(sum(greatest(gain, 0)), 0) AS rows_added",
+        )
+
+    return reduce(DataFrame.union, map(changes, sorted(before.tables)))
+
+
 def quality_report(warehouse: Warehouse) -> dict[str, int]:
     """The stored line fact's size, and the failing records of each data-quality rule."""
     marts = warehouse.marts.snapshot()

@@ -2,21 +2,38 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakemart.functions.keys import date_key
 from lakemart.models.catalog import MODELS, Catalog
+from lakemart.models.dimensions import DIM_DATE_CONTRACT
 from lakemart.plans.build import SKIPPED, ModelOutcome, build_models, check_staging, write_staging
+from lakemart.quality.assertions import orphan_values
 from lakemart.session import run_together, small_frame
 from lakemart.sources.order_load import DEPENDENT_SOURCES, Interval, orders_in, rows_of_orders
 from lakemart.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # From the shop's first month of trading to the end of its exported history.
 ORDER_HISTORY = Interval(date(2016, 9, 1), date(2018, 11, 1))
 
 
+def dim_date(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Test, store and return the fixed calendar. Purchases outside it are logged, and change nothing."""
+    catalog = Catalog.over_exports(spark, data_dir)
+    days = Warehouse(spark, warehouse).marts.replace("dim_date", catalog["dim_date"], DIM_DATE_CONTRACT)
+    purchases = catalog["stg_orders"].select(date_key("purchased_at").alias("date_key"))
+    outside = orphan_values(purchases, {"date_key": days.select("date_key")}).agg(F.sum("occurrences")).first()[0] or 0
+    logger.log(logging.WARNING if outside else logging.INFO, "%d orders were purchased outside the calendar", outside)
+    return days
+
+
 def build_staging_gated(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the staging layer, make it readable by name in Spark SQL, and report each of its tests.
 

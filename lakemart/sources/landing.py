@@ -80,7 +80,8 @@ class LandedSource:
         records = contents.select(F.posexplode(csv_text.records("value")).alias("line", "record")).where("line > 0")
         columns = SOURCES[self.name].columns
         malformed = F.when(F.size("fields") != len(columns), F.col("record")).alias(_MALFORMED)
-        return records.withColumn("fields", csv_text.fields("record")).select(*csv_text.named("fields", columns), malformed)
+        split = records.withColumn("fields", csv_text.fields("record"))
+        return split.select(*csv_text.named("fields", columns), malformed)
 
 
 Manifest = dict[str, LandedSource]
@@ -146,9 +147,11 @@ def _numbered_lines(spark: SparkSession, path: str, whole_file_bytes: int) -> Da
 
     # A line's number is its place in its block, plus the lines that a first pass counts in the blocks before.
     large = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_size") > whole_file_bytes)
-    large = large.selectExpr(*file, "_metadata.file_block_start AS block", "monotonically_increasing_id() AS id", "value")
+    place = ["_metadata.file_block_start AS block", "monotonically_increasing_id() AS id"]
+    large = large.selectExpr(*file, *place, "value")
     blocks = large.groupBy("path", "block").agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
-    blocks = blocks.selectExpr("path", "block", "sum(lines) OVER (PARTITION BY path ORDER BY block) - 1 - last_id AS shift")
+    last_number = "sum(lines) OVER (PARTITION BY path ORDER BY block) - 1"
+    blocks = blocks.selectExpr("path", "block", f"{last_number} - last_id AS shift")
     # One row per file block, so no more than Spark's own plan for the scan holds.
     large = large.join(F.broadcast(blocks), ["path", "block"])
     return small.union(large.selectExpr("path", "size", "id + shift", "make_valid_utf8(value)"))

@@ -49,15 +49,19 @@ class Interval(NamedTuple):
         return [Interval(*pair) for pair in pairwise(edges)]
 
 
-def orders_in(orders: DataFrame, intervals: Sequence[Interval]) -> DataFrame:
-    """The orders purchased in one of the intervals, with its batch id. An unreadable time is in none."""
+def orders_in(orders: DataFrame, intervals: Sequence[Interval], *, keep_others: bool = False) -> DataFrame:
+    """The orders purchased in one of the intervals, with its batch id. An unreadable time is in none.
+
+    With ``keep_others``, the remaining orders come along under a null batch id.
+    """
     cases = " ".join(
         f"WHEN _day >= DATE '{interval.start}' AND _day < DATE '{interval.end}' THEN array('{interval.batch_id}')"
         for interval in intervals
     )
     # Unlike a filter, the generator is not rewritten to parse the time once per comparison.
     dated = orders.withColumn("_day", F.to_date(to_time("order_purchase_timestamp")))
-    return dated.select(*orders.columns, F.explode(F.expr(f"CASE {cases} END")).alias(BATCH_ID))
+    batch = F.expr(f"CASE {cases} END" if cases else "CAST(NULL AS array<string>)")
+    return dated.select(*orders.columns, (F.explode_outer if keep_others else F.explode)(batch).alias(BATCH_ID))
 
 
 def order_link(source: str) -> str:
@@ -82,12 +86,19 @@ def load_order_batches(raw: TableStore, manifest: Manifest, intervals: Sequence[
 
 
 def backfill(
-    raw: TableStore, manifest: Manifest, span: Interval, *, monthly: bool = True, months_per_commit: int = 24
+    raw: TableStore,
+    manifest: Manifest,
+    span: Interval,
+    *,
+    monthly: bool = True,
+    force: bool = False,
+    months_per_commit: int = 24,
 ) -> list[Load]:
     """Load a span of history, as one batch per month or as a single one. Returns the loads made.
 
     Batches that were already loaded from these very files are left alone, so a backfill that
-    stopped is simply started again and loses at most the months of one commit.
+    stopped is simply started again and loses at most the months of one commit. With ``force``,
+    they are loaded again too.
     """
     stored = current_loads(raw.snapshot())
     intervals = span.months() if monthly else [span]
@@ -97,7 +108,7 @@ def backfill(
         for load in stored
         if load.interval_start and load.source_sha256 == manifest[load.table_name].checksum
     )
-    pending = [interval for interval in intervals if tables_done[interval] < len(ORDER_SOURCES)]
+    pending = [interval for interval in intervals if force or tables_done[interval] < len(ORDER_SOURCES)]
     logger.info("backfill: %d of %d batches to load", len(pending), len(intervals))
     groups = [pending[first : first + months_per_commit] for first in range(0, len(pending), months_per_commit)]
     return [load for group in groups for load in _replace_batches(raw, manifest, group)]

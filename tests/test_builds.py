@@ -11,6 +11,7 @@ from lakemart.models.catalog import MART_MODELS, MODELS, Catalog
 from lakemart.plans import queries
 from lakemart.plans.build import build_marts, build_staging
 from lakemart.plans.monthly_run import run_interval
+from lakemart.quality.queries import check_fact_reconciles, check_unique_keys
 from lakemart.quality.suite import CHECKS, checks_of, run_checks
 from lakemart.sources.landing import LandingError
 from lakemart.sources.order_load import Interval
@@ -148,3 +149,16 @@ def test_checks_find_a_corrupted_dimension_and_fact(spark, shop, tmp_path):
         "version_has_order_address": 2,
         "reconciles_to_raw": 1,
     }
+
+
+def test_a_doubled_product_shows_in_the_reports_on_the_line_fact(spark, shop, tmp_path):
+    data_dir = shop.add("products", *shop.rows["products"][0]).export(tmp_path)
+    assert_same_rows(check_fact_reconciles(spark, data_dir).select("raw_rows", "fact_rows", "passed"), [(4, 8, False)])
+    assert_same_rows(check_unique_keys(spark, data_dir).select("model", "occurrences"), [("fct_order_items", 2)] * 4)
+
+
+def test_an_ungated_run_reports_failures_but_publishes_every_model(shop, warehouse, tmp_path):
+    shop.add("order_items", "january", "2", "drum", "north", None, "-5.00")
+    everything = Interval(JANUARY.start, MARCH.end)
+    assert run_interval(warehouse, shop.land(tmp_path / "landing"), everything, gated=False).outcome == "staging_failed"
+    _assert_equals_rebuild(warehouse, shop.export(tmp_path / "all"))
