@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,7 +15,7 @@ from lakemart.storage.tables import Snapshot, Transaction
 TABLE = "batch_log"
 SCHEMA = (
     "query string, query_id string, batch_id bigint, rows_in bigint, rows_valid bigint, "
-    "rows_quarantined bigint, rows_new_events bigint, processed_at timestamp_ntz"
+    "rows_quarantined bigint, rows_new_events bigint, watermark timestamp_ntz, processed_at timestamp_ntz"
 )
 
 
@@ -30,6 +32,32 @@ class MicroBatch(NamedTuple):
         return cls(query, rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "", batch_id)
 
 
+class Progress(NamedTuple):
+    """The sums over a query's whole log. They are committed with every micro-batch, so no stop can lose them.
+
+    ``unbroken`` says that one query has handled every batch in turn, so that its state knows all stored rows.
+    """
+
+    query_id: str | None = None
+    batch_id: int = -1
+    unbroken: bool = True
+    batches: int = 0
+    rows_in: int = 0
+    watermark: datetime | None = None
+
+    @classmethod
+    def of(cls, tables: Snapshot) -> Progress:
+        saved = cls(*json.loads(tables.notes.get("progress", "[]")))
+        return saved._replace(watermark=saved.watermark and datetime.fromisoformat(saved.watermark))
+
+    def ends_with(self, batch: MicroBatch) -> bool:
+        """Whether this batch is a replay, which is always of the latest one."""
+        return (self.query_id, self.batch_id) == (batch.query_id, batch.batch_id)
+
+    def leads_to(self, batch: MicroBatch) -> bool:
+        return self.unbroken and self.query_id in (None, batch.query_id) and self.batch_id + 1 == batch.batch_id
+
+
 def log_batch(
     change: Transaction,
     batch: MicroBatch,
@@ -37,14 +65,18 @@ def log_batch(
     rows_valid: int | None = None,
     rows_quarantined: int | None = None,
     rows_new_events: int | None = None,
+    watermark: datetime | None = None,
 ) -> None:
-    """Log a batch in the transaction that holds its rows. A replay, always of the latest batch, logs nothing."""
-    token = f"{batch.query_id}/{batch.batch_id}"
-    if change.notes.get("last_batch") == token:
+    """Log a batch in the transaction that holds its rows. A replay logs nothing, and the watermark never falls."""
+    before = Progress.of(change)
+    if before.ends_with(batch):
         return
-    entry = (*batch, rows_in, rows_valid, rows_quarantined, rows_new_events, utc_now())
+    watermark = max(filter(None, [watermark, before.watermark]), default=None)
+    entry = (*batch, rows_in, rows_valid, rows_quarantined, rows_new_events, watermark, utc_now())
     change.append(TABLE, small_frame(change.spark, [entry], SCHEMA))
-    change.notes["last_batch"] = token
+    sums = (before.batches + 1, before.rows_in + rows_in)
+    after = Progress(batch.query_id, batch.batch_id, before.leads_to(batch), *sums, watermark)
+    change.notes["progress"] = json.dumps(after, default=datetime.isoformat)
 
 
 def read_batch_log(tables: Snapshot) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
+from datetime import datetime, timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import or_zero
-from lakemart.functions.times import utc_date, utc_instant
+from lakemart.functions.times import EPOCH, utc_date, utc_instant
 from lakemart.operators.ranking import keep_first
+from lakemart.storage.files import Folder
 from lakemart.storage.tables import Snapshot, TableStore
 from lakemart.streaming.batch_log import MicroBatch, log_batch
 from lakemart.streaming.messages import parse_purchases
@@ -24,15 +27,15 @@ SCHEMA = (
 AMOUNTS = ("items_value", "freight_value")
 
 # How long a day waits for late purchases.
-DEFAULT_DELAY_HOURS = 72
+DEFAULT_DELAY = timedelta(days=3)
 
 
-def daily_totals(messages: DataFrame, delay_hours: int = DEFAULT_DELAY_HOURS) -> DataFrame:
+def daily_totals(messages: DataFrame, delay: timedelta = DEFAULT_DELAY) -> DataFrame:
     """Count and sum each purchase once per UTC day. Ids and days behind the watermark are forgotten."""
-    purchases = _without_nearby_copies(parse_purchases(messages).select("event_id", "event_time", *AMOUNTS))
+    purchases = _without_identical_copies(parse_purchases(messages).select("event_id", "event_time", *AMOUNTS))
     return (
         purchases.withColumn("instant", utc_instant("event_time"))
-        .withWatermark("instant", f"{delay_hours} hours")
+        .withWatermark("instant", f"{delay.total_seconds()} seconds")
         .dropDuplicatesWithinWatermark(["event_id"])
         .groupBy(F.window("instant", "1 day"))
         .agg(F.count("*").alias("orders"), *[or_zero(F.sum(name)).alias(name) for name in AMOUNTS])
@@ -40,28 +43,36 @@ def daily_totals(messages: DataFrame, delay_hours: int = DEFAULT_DELAY_HOURS) ->
     )
 
 
-def _without_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Keep only the first row of each event id within one Arrow batch, before any shuffle.
+def _without_identical_copies(rows: DataFrame) -> DataFrame:
+    """Within one Arrow batch, keep only the first of the rows that agree in both event id and time.
 
-    Streaming deduplication has no map-side step, so a sender stuck on one id would otherwise send
-    all its copies to a single task. The newest row stays too, since even a copy moves the watermark.
+    Streaming deduplication has no map-side step, so a sender stuck on one message would otherwise send
+    all its copies to a single task. The watermark treats such copies alike, so no count can change.
     """
 
     def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            _, firsts = np.unique(batch["event_id"].dictionary_encode().indices, return_index=True)
-            yield batch.take(np.union1d(firsts, batch["event_time"].to_numpy().argmax()))
+        for batch in batches:
+            copies = pa.table(batch).append_column("row", [np.arange(len(batch))]).group_by(["event_id", "event_time"])
+            yield batch.take(np.sort(copies.aggregate([("row", "min")])["row_min"].to_numpy()))
 
     return rows.mapInArrow(thin, rows.schema)
 
 
-def store_finished_days(store: TableStore, days: DataFrame, batch_id: int) -> None:
-    """The ``foreachBatch`` function of the daily query: upsert finished days by date."""
+def store_finished_days(store: TableStore, checkpoint: Folder, days: DataFrame, batch_id: int) -> None:
+    """The ``foreachBatch`` function of the daily query: upsert finished days by date, along with their watermark."""
     batch = MicroBatch.current(QUERY_NAME, days, batch_id)
     with store.transaction() as change:
         tags = {"batch_id": F.lit(batch_id).cast("long"), "commit": F.lit(change.version).cast("long")}
         # At one row per day, a single file is plenty.
-        log_batch(change, batch, rows_in=change.append(TABLE, days.repartition(1).withColumns(tags)))
+        finished = change.append(TABLE, days.repartition(1).withColumns(tags))
+        log_batch(change, batch, rows_in=finished, watermark=_watermark_of(checkpoint, batch_id))
+
+
+def _watermark_of(checkpoint: Folder, batch_id: int) -> datetime | None:
+    """Spark saves a micro-batch's watermark before it runs the batch. It is 0 until the first event."""
+    _version, metadata, *_ = checkpoint.read_text(f"offsets/{batch_id}").splitlines()
+    millis = json.loads(metadata)["batchWatermarkMs"]
+    return EPOCH + timedelta(milliseconds=millis) if millis else None
 
 
 def read_daily_purchases(tables: Snapshot) -> DataFrame:

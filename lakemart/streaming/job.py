@@ -6,20 +6,22 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakemart.functions.times import EPOCH, utc_now
-from lakemart.session import is_local, small_frame, temporary_settings
+from lakemart.functions.measures import or_zero
+from lakemart.functions.times import utc_now
+from lakemart.session import is_local, run_together, small_frame, temporary_settings
+from lakemart.storage.files import Folder
 from lakemart.storage.tables import TableStore
-from lakemart.streaming import daily_purchases, event_sink
-from lakemart.streaming.batch_log import read_batch_log
-from lakemart.streaming.event_sink import EventSink, Follower
+from lakemart.streaming import daily_purchases, event_sink, order_state
+from lakemart.streaming.batch_log import Progress, read_batch_log
+from lakemart.streaming.event_sink import EventSink, Follower, sightings
 from lakemart.streaming.messages import parse_messages
 from lakemart.streaming.order_state import current_state, read_state_updates, track_order_state
 from lakemart.streaming.overdue import read_shipment_alerts
@@ -27,6 +29,8 @@ from lakemart.streaming.revenue import read_revenue_by_state
 
 logger = logging.getLogger(__name__)
 
+Sink = Callable[[DataFrame, int], None]
+
 METRICS_TABLE = "run_metrics"
 METRICS_SCHEMA = (
     "run_number int, messages_read bigint, event_batches bigint, daily_batches bigint, "
@@ -77,9 +81,39 @@ class StreamTables:
         return self.daily_store.snapshot().read_or_empty(METRICS_TABLE, METRICS_SCHEMA)
 
     def last_watermark(self) -> datetime | None:
-        """The watermark in the latest run's metrics."""
-        [(watermark,)] = self.run_metrics().agg(F.max_by("last_watermark", "run_number")).collect()
-        return watermark
+        """The watermark up to which the daily table is complete, committed along with it."""
+        return Progress.of(self.daily_store.snapshot()).watermark
+
+    def growth(self) -> DataFrame:
+        """Per event micro-batch with messages: the tables' sizes and the watermark after it.
+
+        Batches are told apart by their ids, so this is for a stream that never lost its saved progress.
+        """
+        first_batches = {
+            "events_stored": self.events(),
+            "payloads_quarantined": self.quarantine(),
+            "orders_tracked": self.events().groupBy("order_id").agg(F.min("batch_id").alias("batch_id")),
+        }
+        log = read_batch_log(self.event_store.snapshot()).where("rows_in > 0")
+        for name, rows in first_batches.items():
+            log = log.join(rows.groupBy("batch_id").agg(F.count("*").alias(name)), "batch_id", "left")
+        so_far = Window.partitionBy("query_id").orderBy("batch_id")
+        sizes = [or_zero(F.sum(name).over(so_far)).alias(name) for name in first_batches]
+        read, watermark = F.col("rows_in").alias("messages_read"), F.col("watermark").alias("last_watermark")
+        return log.select("batch_id", read, *sizes, watermark)
+
+    def compact(self) -> list[str]:
+        """Between runs, rewrite the event, quarantine and state tables in few files, changing no row that readers see.
+
+        The new files replace the old in one commit. Superseded files that this object's own runs wrote are then
+        removed; the folders that earlier runs left behind are returned, for a retention job to remove.
+        """
+        with self.event_store.transaction() as change:
+            appended = (event_sink.EVENTS_TABLE, event_sink.QUARANTINE_TABLE)
+            rewrites = [partial(change.compact, name) for name in appended]
+            run_together(self.spark, [*rewrites, partial(change.compact, order_state.TABLE, order_state.fold_updates)])
+        self.event_store.remove_own_unused()
+        return self.event_store.unused_folders()
 
 
 @dataclass(frozen=True)
@@ -88,63 +122,84 @@ class OrderStreamJob:
 
     Each query saves its own progress below ``checkpoints`` and resumes from there. With a
     ``trigger_interval`` the queries keep running; without, they handle what is available and stop.
+    They are named ``order_events`` and ``daily_purchases``; a second job in one session needs a ``name_prefix``.
     """
 
     messages: DataFrame
     tables: StreamTables
     checkpoints: str
-    delay_hours: int = daily_purchases.DEFAULT_DELAY_HOURS
+    delay: timedelta = daily_purchases.DEFAULT_DELAY
     followers: Sequence[Follower] = (track_order_state,)
     trigger_interval: str | None = None
+    retention: timedelta | None = None
+    name_prefix: str = ""
 
-    def start_events(self, sink: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    def start_events(self, sink: Sink | None = None) -> StreamingQuery:
         """Start the query that stores events and rejected texts and keeps the followers' tables current."""
-        sink = sink or EventSink(self.tables.event_store, self.followers)
-        return self._start(event_sink.QUERY_NAME, parse_messages(self.messages), sink)
+        sink = sink or EventSink(self.tables.event_store, self.followers, self.delay, self.retention)
+        return self._start(event_sink.QUERY_NAME, sightings(parse_messages(self.messages)), "update", sink)
 
     def start_daily(self) -> StreamingQuery:
         """Start the query that stores each day's purchase totals once the day is final."""
-        totals = daily_purchases.daily_totals(self.messages, self.delay_hours)
-        sink = partial(daily_purchases.store_finished_days, self.tables.daily_store)
-        return self._start(daily_purchases.QUERY_NAME, totals, sink)
+        checkpoint = Folder(self.tables.spark, f"{self.checkpoints}/{daily_purchases.QUERY_NAME}")
+        sink = partial(daily_purchases.store_finished_days, self.tables.daily_store, checkpoint)
+        totals = daily_purchases.daily_totals(self.messages, self.delay)
+        return self._start(daily_purchases.QUERY_NAME, totals, "append", sink)
 
     def run(self) -> RunMetrics:
         """Run both queries side by side until they stop, and store the run's metrics."""
-        with stopping(self.start_events()) as events, stopping(self.start_daily()) as daily:
-            # Waiting on each in turn lets a failure of either end the run.
-            while not all([events.awaitTermination(1), daily.awaitTermination(1)]):
-                pass
-        return self._record_run(events, daily)
-
-    def _start(self, name: str, rows: DataFrame, sink: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        trigger = {"processingTime": self.trigger_interval} if self.trigger_interval else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", f"{self.checkpoints}/{name}")
-        with temporary_settings(rows.sparkSession, _stream_settings(rows.sparkSession)):
-            return writer.outputMode("append").trigger(**trigger).start()
-
-    def _record_run(self, events: StreamingQuery, daily: StreamingQuery) -> RunMetrics:
-        event_batches, daily_batches = (
-            [batch for batch in query.recentProgress if "addBatch" in batch.durationMs] for query in (events, daily)
-        )
-        # Before the first purchase Spark reports the epoch; an idle run reports nothing.
-        reported = [datetime.fromisoformat(batch.eventTime["watermark"].removesuffix("Z")) for batch in daily_batches]
-        watermark = max((mark for mark in reported if mark > EPOCH), default=None) or self.tables.last_watermark()
+        stores = (self.tables.event_store, self.tables.daily_store)
+        events_before, daily_before = (Progress.of(store.snapshot()) for store in stores)
+        with stopping(self.start_events()) as event_query, stopping(self.start_daily()) as daily_query:
+            late_rows = _await_counting_late_rows(event_query, daily_query)
+        events, daily = (Progress.of(store.snapshot()) for store in stores)
         with self.tables.daily_store.transaction() as change:
             metrics = RunMetrics(
                 run_number=change.row_count(METRICS_TABLE) + 1,
-                messages_read=sum(batch.numInputRows for batch in event_batches),
-                event_batches=len(event_batches),
-                daily_batches=len(daily_batches),
-                late_rows_dropped=sum(
-                    step.numRowsDroppedByWatermark for batch in daily_batches for step in batch.stateOperators
-                ),
-                last_watermark=watermark,
+                messages_read=events.rows_in - events_before.rows_in,
+                event_batches=events.batches - events_before.batches,
+                daily_batches=daily.batches - daily_before.batches,
+                late_rows_dropped=late_rows,
+                last_watermark=daily.watermark,
                 finished_at=utc_now(),
             )
             change.append(METRICS_TABLE, small_frame(change.spark, [metrics], METRICS_SCHEMA))
         logger.info("stream run finished: %s", metrics)
         return metrics
 
+    def _start(self, name: str, rows: DataFrame, mode: str, sink: Sink) -> StreamingQuery:
+        checkpoint = f"{self.checkpoints}/{name}"
+        return start_query(rows, sink, checkpoint, mode, self.name_prefix + name, self.trigger_interval)
+
+
+def start_query(
+    rows: DataFrame,
+    sink: Sink,
+    checkpoint: str,
+    mode: str = "append",
+    name: str | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Hand each micro-batch to ``sink``: at ``every`` interval, or else until nothing more is available."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = rows.writeStream.foreachBatch(sink).trigger(**trigger)
+    with temporary_settings(rows.sparkSession, _stream_settings(rows.sparkSession)):
+        return writer.start(outputMode=mode, queryName=name, checkpointLocation=checkpoint)
+
+
+def _await_counting_late_rows(events: StreamingQuery, daily: StreamingQuery) -> int:
+    """Wait for both queries, adding up the rows that the watermark drops as Spark reports each micro-batch."""
+    late_rows, counted_batch, ended = 0, -1, False
+    while not ended:
+        # Waiting on each in turn lets a failure of either end the run.
+        ended = all([events.awaitTermination(1), daily.awaitTermination(1)])
+        if (latest := daily.lastProgress) and latest.batchId > counted_batch:
+            for batch in daily.recentProgress:
+                if batch.batchId > counted_batch and "addBatch" in batch.durationMs:
+                    late_rows += sum(step.numRowsDroppedByWatermark for step in batch.stateOperators)
+                    counted_batch = batch.batchId
+    return late_rows
+
 
 @contextmanager
 def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
@@ -160,8 +215,6 @@ def _stream_settings(spark: SparkSession) -> dict[str, int | bool]:
     settings = {
         # Lets a small cached micro-batch become one file instead of one per shuffle partition.
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
-        # Run metrics add up the progress reports of all micro-batches.
-        "spark.sql.streaming.numRecentProgressUpdates": 100_000,
     }
     if is_local(spark):
         # State partitions are never coalesced, and one machine gains nothing from more than it has cores.

@@ -2,7 +2,7 @@
 
 The upsert is merged on read: a micro-batch stores one row for each order it advances, and reading
 folds an order's rows into one. A batch therefore costs what it brings, however many orders are
-tracked, and an order rarely has more rows than it has stages.
+tracked. Rows are folded on disk too, whenever small files are packed and when the table is compacted.
 """
 
 from __future__ import annotations
@@ -15,35 +15,54 @@ from lakemart.streaming.messages import EVENT_TYPES, STAGES, stage_rank
 
 TABLE = "order_state"
 MILESTONES = [stage.state_column for stage in STAGES]
-SCHEMA = (
-    "order_id string, stage_rank int, purchased_at timestamp_ntz, approved_at timestamp_ntz, "
-    "shipped_at timestamp_ntz, delivered_at timestamp_ntz, batch_id bigint, commit bigint"
+# Each value carries the commit that brought it, so rows can be folded in any grouping and order.
+SCHEMA = ", ".join(
+    [
+        "order_id string, stage_rank int",
+        *[f"{name} struct<commit: bigint, time: timestamp_ntz>" for name in MILESTONES],
+        "latest struct<commit: bigint, batch_id: bigint>",
+    ]
 )
 
 
-def track_order_state(change: Transaction, new_events: DataFrame) -> None:
-    """Follower of the event sink: upsert the orders that a micro-batch brings news of."""
+def order_news(new_events: DataFrame) -> DataFrame:
+    """Per order in a micro-batch: its highest ``stage_rank``, and the first time to arrive for each milestone."""
     first_times = [
         F.min_by("event_time", F.when(F.col("event_type") == event_type, F.col("arrival"))).alias(milestone)
         for event_type, milestone in zip(EVENT_TYPES, MILESTONES, strict=True)
     ]
-    updates = new_events.groupBy("order_id").agg(
+    return new_events.groupBy("order_id").agg(
         F.max(stage_rank()).alias("stage_rank"), *first_times, F.max("batch_id").alias("batch_id")
     )
+
+
+def track_order_state(change: Transaction, new_events: DataFrame) -> None:
+    """Follower of the event sink: upsert the orders that a micro-batch brings news of."""
     # Unlike batch ids, commit numbers keep rising when the stream starts over.
-    change.append(TABLE, updates.withColumn("commit", F.lit(change.version).cast("long")))
+    commit = F.lit(change.version).cast("long").alias("commit")
+    times = [F.when(F.isnotnull(name), F.struct(commit, F.col(name).alias("time"))).alias(name) for name in MILESTONES]
+    latest = F.struct(commit, "batch_id").alias("latest")
+    updates = order_news(new_events).select("order_id", "stage_rank", *times, latest)
+    change.append(TABLE, updates, fold_updates)
 
 
 def read_state_updates(tables: Snapshot) -> DataFrame:
     return tables.read_or_empty(TABLE, SCHEMA)
 
 
+def fold_updates(updates: DataFrame) -> DataFrame:
+    """One stored row per order. A milestone never changes, and a stage never goes back."""
+    firsts = [F.min(name).alias(name) for name in MILESTONES]
+    rank, latest = (F.max(name).alias(name) for name in ("stage_rank", "latest"))
+    return updates.groupBy("order_id").agg(rank, *firsts, latest)
+
+
 def current_state(updates: DataFrame) -> DataFrame:
-    """One row per order. A milestone never changes, and a stage never goes back."""
-    rank = F.max("stage_rank")
-    return updates.groupBy("order_id").agg(
-        F.element_at(F.lit(EVENT_TYPES), rank).alias("current_stage"),
-        rank.alias("stage_rank"),
-        *[F.min_by(name, F.when(F.col(name).isNotNull(), F.col("commit"))).alias(name) for name in MILESTONES],
-        F.max_by("batch_id", "commit").alias("last_batch_id"),
+    """Each order's stage, milestone times and last micro-batch."""
+    return fold_updates(updates).select(
+        "order_id",
+        F.element_at(F.lit(EVENT_TYPES), F.col("stage_rank")).alias("current_stage"),
+        "stage_rank",
+        *[F.col(name)["time"].alias(name) for name in MILESTONES],
+        F.col("latest.batch_id").alias("last_batch_id"),
     )

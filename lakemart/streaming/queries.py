@@ -13,18 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from lakemart.models.catalog import Catalog
 from lakemart.models.intermediate import orders_with_buyer
 from lakemart.session import checkpoint, run_together, work_folder
-from lakemart.sources.exports import read_message_archive
-from lakemart.streaming import recount
+from lakemart.sources.deliveries import LANDING_ORDER
+from lakemart.sources.exports import read_file_archive, read_message_archive
+from lakemart.storage.warehouse import Warehouse
+from lakemart.streaming import file_ingest, recount
 from lakemart.streaming.event_sink import Follower
 from lakemart.streaming.job import OrderStreamJob, StreamTables
 from lakemart.streaming.messages import EVENT_FIELDS, lifecycle_events, parse_messages
 from lakemart.streaming.order_state import track_order_state
 from lakemart.streaming.overdue import track_overdue_shipments
 from lakemart.streaming.revenue import RevenueByState
-from lakemart.streaming.transport import from_archive_rows, replay_archive, write_message_files
+from lakemart.streaming.transport import from_archive_rows, replay, replay_archive, write_message_files
 from lakemart.streaming.verification import verify_tables
 
-# Every micro-batch looks through the stored ids, so history is best replayed in a few large ones.
+# Every micro-batch has a fixed cost, so history is best replayed in a few large ones.
 REPLAY_BATCHES = 3
 
 
@@ -37,11 +39,12 @@ def _expected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle_events(models["stg_orders"], models["int_order_item_totals"])
 
 
-def _replay_job(spark: SparkSession, data_dir: str) -> OrderStreamJob:
+def replay_job(spark: SparkSession, data_dir: str) -> OrderStreamJob:
     """A job with empty tables and the whole archive waiting in its source."""
-    root = work_folder(spark, "stream")
-    messages = replay_archive(read_message_archive(spark, data_dir), f"{root}/replay", REPLAY_BATCHES)
-    return OrderStreamJob(messages, StreamTables(spark, root), f"{root}/checkpoints")
+    root, archive = work_folder(spark, "stream"), read_message_archive(spark, data_dir)
+    messages = replay_archive(archive, f"{root}/replay", archive.count() // REPLAY_BATCHES + 1)
+    prefix = f"{root.rpartition('/')[2]}-"
+    return OrderStreamJob(messages, StreamTables(spark, root), f"{root}/checkpoints", name_prefix=prefix)
 
 
 def _run_events(job: OrderStreamJob, *followers: Follower) -> StreamTables:
@@ -78,22 +81,22 @@ def stream_source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table: the first valid arrival of each event id."""
-    return _run_events(_replay_job(spark, data_dir)).events().select(*EVENT_FIELDS)
+    return _run_events(replay_job(spark, data_dir)).events().select(*EVENT_FIELDS)
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: each distinct rejected text with its reason."""
-    return _run_events(_replay_job(spark, data_dir)).quarantine().select("payload_md5", "reason", "payload")
+    return _run_events(replay_job(spark, data_dir)).quarantine().select("payload_md5", "reason", "payload")
 
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state table: each order's current stage and milestone times."""
-    return _run_events(_replay_job(spark, data_dir), track_order_state).order_state().drop("last_batch_id")
+    return _run_events(replay_job(spark, data_dir), track_order_state).order_state().drop("last_batch_id")
 
 
 def stream_daily_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table: purchase totals of every day that the watermark has closed."""
-    job = _replay_job(spark, data_dir)
+    job = replay_job(spark, data_dir)
     job.start_daily().awaitTermination()
     return job.tables.daily_purchases().drop("batch_id")
 
@@ -105,7 +108,7 @@ def stream_revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     job, buyers, versions = run_together(
         spark,
         [
-            lambda: _replay_job(spark, data_dir),
+            lambda: replay_job(spark, data_dir),
             lambda: checkpoint(orders.select("order_id", "customer_unique_id")),
             lambda: checkpoint(models["dim_customer"].select("customer_unique_id", "valid_from", "valid_to", "state")),
         ],
@@ -115,11 +118,20 @@ def stream_revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_overdue_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that were not with the carrier within seven days of approval."""
-    return _run_events(_replay_job(spark, data_dir), track_order_state, track_overdue_shipments).shipment_alerts()
+    return _run_events(replay_job(spark, data_dir), track_order_state, track_overdue_shipments).shipment_alerts()
 
 
 def stream_verify_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job, then compare its tables with the orders and the message history, one row per check."""
-    job = _replay_job(spark, data_dir)
+    job = replay_job(spark, data_dir)
     job.run()
     return verify_tables(job.tables, _history(spark, data_dir), _expected_events(spark, data_dir)).to_frame(spark)
+
+
+def ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the archive of delivered files into a fresh raw layer, and tell for each file what became of it."""
+    root, archive = work_folder(spark, "ingest"), read_file_archive(spark, data_dir)
+    files = replay(archive, LANDING_ORDER, f"{root}/replay", archive.count() // REPLAY_BATCHES + 1)
+    raw = Warehouse(spark, root).raw
+    file_ingest.start_ingest(files, raw, f"{root}/checkpoint").awaitTermination()
+    return file_ingest.file_report(raw.snapshot())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.measures import money_total, or_zero
 from lakemart.operators.ordered import max_of, with_running
-from lakemart.streaming.daily_purchases import AMOUNTS, DEFAULT_DELAY_HOURS
+from lakemart.streaming.daily_purchases import AMOUNTS, DEFAULT_DELAY
 from lakemart.streaming.event_sink import first_arrivals
 from lakemart.streaming.messages import milestones, parse_messages, parse_purchases
 
@@ -37,12 +37,12 @@ def purchase_arrivals(messages: DataFrame) -> DataFrame:
     return events.select("event_id", "first.*", "copies", F.to_date("first.event_time").alias("purchase_date"))
 
 
-def _is_late(delay_hours: int) -> Column:
-    behind = F.col("newest_before") >= F.col("event_time") + F.lit(timedelta(hours=delay_hours))
+def _is_late(delay: timedelta) -> Column:
+    behind = F.col("newest_before") >= F.col("event_time") + F.lit(delay)
     return F.coalesce(behind, F.lit(False))
 
 
-def recount_daily_purchases(messages: DataFrame, delay_hours: int = DEFAULT_DELAY_HOURS) -> DataFrame:
+def recount_daily_purchases(messages: DataFrame, delay: timedelta = DEFAULT_DELAY) -> DataFrame:
     """Exact totals per day, with how many purchases came in time for the watermark and whether it closed the day."""
     day_end = F.date_add("purchase_date", 1).cast("timestamp_ntz")
     return (
@@ -50,10 +50,10 @@ def recount_daily_purchases(messages: DataFrame, delay_hours: int = DEFAULT_DELA
         .groupBy("purchase_date")
         .agg(
             F.count("*").alias("orders"),
-            F.count_if(~_is_late(delay_hours)).alias("on_time_orders"),
+            F.count_if(~_is_late(delay)).alias("on_time_orders"),
             F.sum(F.col("copies") - 1).alias("duplicate_messages"),
             *[or_zero(F.sum(name)).alias(name) for name in AMOUNTS],
-            (day_end <= F.max("newest") - F.lit(timedelta(hours=delay_hours))).alias("is_final"),
+            (day_end <= F.max("newest") - F.lit(delay)).alias("is_final"),
         )
     )
 
@@ -62,7 +62,7 @@ def purchases_at_risk(messages: DataFrame, delays_hours: Sequence[int] = CANDIDA
     """For each watermark delay: how many purchases, how much value and how many days it could lose."""
     per_day, per_delay = [F.count("*").alias("purchases")], []
     for hours in delays_hours:
-        late, late_count, late_value = _is_late(hours), f"late_{hours}", f"value_{hours}"
+        late, late_count, late_value = _is_late(timedelta(hours=hours)), f"late_{hours}", f"value_{hours}"
         per_day += [F.count_if(late).alias(late_count), F.sum(F.when(late, F.col("items_value"))).alias(late_value)]
         per_delay.append(
             F.struct(

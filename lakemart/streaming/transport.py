@@ -6,16 +6,24 @@ messages in the order they came. That order decides which of an event's copies i
 
 from __future__ import annotations
 
+import math
 import re
 import time
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from lakemart.operators.ordered import sum_of, with_running
 from lakemart.sources.exports import MESSAGE_ARCHIVE_SCHEMA
 from lakemart.storage.files import Folder
 
+# The most that a micro-batch takes unless told otherwise.
+FILES_PER_BATCH, MESSAGES_PER_BATCH = 1, 5_000
+_REPLAYED_ROWS_PER_FILE = 200_000
 # Spark names each file by the task that wrote it and by that task's count of files.
 _PART_FILE = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
 
@@ -26,23 +34,25 @@ def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStream
 
 
 def _from_text_lines(lines: DataFrame) -> DataFrame:
-    position = [f"_metadata.{name}" for name in ("file_modification_time", "file_path", "file_block_start")]
-    return lines.select("value", F.struct(*position).alias("arrival"))
+    # Spark has no row counter for streams. A task reads each of its file blocks in order.
+    def numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = 0
+        for batch in batches:
+            yield batch.set_column(0, "line", pa.array(np.arange(read, read := read + len(batch))))
 
+    block = ["file_modification_time", "file_path", "file_block_start"]
+    placed = lines.select(F.lit(0).cast("long").alias("line"), "value", *[f"_metadata.{name}" for name in block])
+    return placed.mapInArrow(numbered, placed.schema).select("value", F.struct(*block, "line").alias("arrival"))
 
-def text_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+
+def text_stream(spark: SparkSession, folder: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """A folder of files with one message per line, oldest file first."""
     return _from_text_lines(_file_reader(spark, files_per_batch).text(folder))
 
 
 def text_history(spark: SparkSession, folder: str) -> DataFrame:
     """All messages of such a folder at once."""
-    return with_line_order(_from_text_lines(spark.read.text(folder, recursiveFileLookup=True)))
-
-
-def with_line_order(messages: DataFrame) -> DataFrame:
-    """Lines of one text file share their arrival; this breaks the tie by their position. For batches only."""
-    return messages.withColumn("arrival", F.expr("struct(arrival, monotonically_increasing_id() AS line)"))
+    return _from_text_lines(spark.read.text(folder, recursiveFileLookup=True))
 
 
 def from_archive_rows(rows: DataFrame) -> DataFrame:
@@ -55,7 +65,7 @@ def archive_stream(spark: SparkSession, folder: str, files_per_batch: int | None
     return from_archive_rows(_file_reader(spark, files_per_batch).schema(MESSAGE_ARCHIVE_SCHEMA).parquet(folder))
 
 
-def topic_options(servers: str, topic: str, messages_per_batch: int | None = None) -> dict[str, str]:
+def topic_options(servers: str, topic: str, messages_per_batch: int | None = MESSAGES_PER_BATCH) -> dict[str, str]:
     """Kafka source options: a job without saved progress starts at the earliest offset."""
     limit = {"maxOffsetsPerTrigger": str(messages_per_batch)} if messages_per_batch else {}
     return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest", **limit}
@@ -67,7 +77,9 @@ def from_topic_records(records: DataFrame) -> DataFrame:
     return records.select(text.alias("value"), F.struct("offset", "partition").alias("arrival"))
 
 
-def topic_stream(spark: SparkSession, servers: str, topic: str, messages_per_batch: int | None = None) -> DataFrame:
+def topic_stream(
+    spark: SparkSession, servers: str, topic: str, messages_per_batch: int | None = MESSAGES_PER_BATCH
+) -> DataFrame:
     """A Kafka topic. Needs the ``spark-sql-kafka-0-10`` package on the class path."""
     options = topic_options(servers, topic, messages_per_batch)
     return from_topic_records(spark.readStream.format("kafka").options(**options).load())
@@ -75,19 +87,33 @@ def topic_stream(spark: SparkSession, servers: str, topic: str, messages_per_bat
 
 def topic_history(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """All messages that a Kafka topic still holds. Across partitions they are ordered by their broker time."""
-    records = spark.read.format("kafka").options(**topic_options(servers, topic)).load()
+    records = spark.read.format("kafka").options(**topic_options(servers, topic, None)).load()
     return from_topic_records(records.withColumn("offset", F.struct("timestamp", "offset")))
 
 
-def replay_archive(archive: DataFrame, folder: str, batches: int) -> DataFrame:
-    """Archived messages as a stream of about ``batches`` micro-batches, by way of a new ``folder``.
+def replay(rows: DataFrame, order: Sequence[str], folder: str, rows_per_batch: int) -> DataFrame:
+    """A table as a stream whose every micro-batch takes the next ``rows_per_batch`` in ``order``.
 
-    Each file there holds a consecutive run of messages, so the batches keep the order of arrival.
+    A file source takes files by age, so the batches are written to the new ``folder`` one after another,
+    each in the same number of files. That dates them in order on any file system.
     """
-    files_per_batch = max(archive.rdd.getNumPartitions(), 1)
-    archive.repartitionByRange(files_per_batch * batches, "arrived_at", "message_id").write.parquet(folder)
-    _date_in_sequence(Folder(archive.sparkSession, folder))
-    return archive_stream(archive.sparkSession, folder, files_per_batch)
+    spark, files = rows.sparkSession, Folder(rows.sparkSession, folder)
+    files_per_batch, cut = math.ceil(rows_per_batch / _REPLAYED_ROWS_PER_FILE), files.new_name("cut")
+    numbered = with_running(rows, [], order, before={"batch": sum_of(F.lit(1))})
+    batches = numbered.withColumn("batch", F.expr(f"format_string('%012d', batch div {rows_per_batch})"))
+    batches.write.partitionBy("batch").parquet(files.path_of(cut))
+    # A file source needs its folder to exist.
+    files.create_text("batches/_ready", "")
+    for number, batch in enumerate(files.names_in(cut)):
+        part = spark.read.schema(rows.schema).parquet(files.path_of(f"{cut}/{batch}")).repartition(files_per_batch)
+        part.write.option("maxRecordsPerFile", 0).parquet(files.path_of(f"batches/{number:012d}"))
+    files.remove_own(cut)
+    return _file_reader(spark, files_per_batch).schema(rows.schema).parquet(files.path_of("batches"))
+
+
+def replay_archive(archive: DataFrame, folder: str, messages_per_batch: int = MESSAGES_PER_BATCH) -> DataFrame:
+    """Archived messages as a stream in order of arrival, by way of a new ``folder``."""
+    return from_archive_rows(replay(archive, ["arrived_at", "message_id"], folder, messages_per_batch))
 
 
 def _date_in_sequence(files: Folder) -> None:
@@ -95,6 +121,9 @@ def _date_in_sequence(files: Folder) -> None:
     names = sorted(files.names_in(), key=lambda name: tuple(map(int, _PART_FILE.match(name).groups())))
     for millis, name in enumerate(names, start=time.time_ns() // 1_000_000):
         files.set_modified(name, millis)
+        if files.modified(name) != millis:
+            # An object store ignores a new time, but renames by copying, which dates the file anew.
+            files.rename(name, f"{millis}-{name}")
 
 
 def write_message_files(events: DataFrame, folder: str, messages_per_file: int | None = None) -> None:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -13,8 +14,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import or_zero
-from lakemart.session import run_together, small_frame
-from lakemart.streaming.daily_purchases import DEFAULT_DELAY_HOURS
+from lakemart.session import checkpoint, run_together, small_frame
+from lakemart.streaming.daily_purchases import DEFAULT_DELAY
 from lakemart.streaming.job import StreamTables
 from lakemart.streaming.messages import parse_messages, stage_rank
 from lakemart.streaming.order_state import MILESTONES
@@ -33,16 +34,33 @@ class Comparison(NamedTuple):
         return self.actual == self.expected
 
 
+@dataclass(frozen=True)
+class DayCheck:
+    """The ``verdict`` on each settled day, and how many days got each."""
+
+    days: DataFrame
+    verdicts: Counter[str]
+    late_purchases: int
+    late_purchases_left_out: int
+    watermark_missing: bool
+
+    @property
+    def passed(self) -> bool:
+        return not self.watermark_missing and self.verdicts.keys() <= {"ok"}
+
+
 @dataclass(frozen=True)
 class Verification:
     comparisons: Sequence[Comparison]
     quarantined_by_reason: Mapping[str, int]
     late_purchases: int
     late_purchases_left_out: int
+    surplus_days: int
+    watermark_missing: bool
 
     @property
     def passed(self) -> bool:
-        return all(comparison.passed for comparison in self.comparisons)
+        return all(each.passed for each in self.comparisons) and not self.surplus_days and not self.watermark_missing
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(*comparison, comparison.passed) for comparison in self.comparisons]
@@ -50,12 +68,12 @@ class Verification:
 
 
 def verify_tables(
-    tables: StreamTables, messages: DataFrame, expected_events: DataFrame, delay_hours: int = DEFAULT_DELAY_HOURS
+    tables: StreamTables, messages: DataFrame, expected_events: DataFrame, delay: timedelta = DEFAULT_DELAY
 ) -> Verification:
     """Compare the tables with the whole history of ``messages`` and the events the orders should have sent.
 
     Events and stages must match exactly. A finished day may lack late purchases, but must hold
-    every one that came on time and none twice.
+    every one that came on time and none twice (see ``check_days``).
     """
     rejected_texts = parse_messages(messages).where(F.col("reject_reason").isNotNull()).select("value").distinct()
     stored_events = tables.events().agg(F.count("*").alias("rows"), F.count_distinct("event_id").alias("ids"))
@@ -64,7 +82,7 @@ def verify_tables(
         [
             stored_events.collect,
             lambda: _compare_stages(tables.order_state(), expected_events),
-            lambda: _compare_days(tables, recount_daily_purchases(messages, delay_hours)),
+            lambda: check_days(tables.last_watermark(), tables.daily_purchases(), messages, delay),
             lambda: dict(sorted(tables.quarantine().groupBy("reason").count().collect())),
             rejected_texts.count,
         ],
@@ -75,11 +93,12 @@ def verify_tables(
         Comparison("quarantined", sum(reasons.values()), rejected),
         Comparison("orders_tracked", stages.tracked_orders, stages.expected_orders),
         Comparison("wrong_stages", stages.wrong_stages, 0),
-        Comparison("days_undercounted", days.undercounted, 0),
-        Comparison("days_overcounted", days.overcounted, 0),
+        Comparison("days_undercounted", days.verdicts["undercounted"] + days.verdicts["missing"], 0),
+        Comparison("days_overcounted", days.verdicts["overcounted"], 0),
     ]
-    logger.info("quarantined: %s; %d of %d late purchases were left out", reasons, days.left_out, days.late)
-    return Verification(comparisons, reasons, days.late, days.left_out)
+    late, left_out = days.late_purchases, days.late_purchases_left_out
+    logger.info("quarantined: %s; %d of %d late purchases were left out", reasons, left_out, late)
+    return Verification(comparisons, reasons, late, left_out, days.verdicts["surplus"], days.watermark_missing)
 
 
 def _compare_stages(order_state: DataFrame, expected_events: DataFrame) -> Row:
@@ -100,23 +119,41 @@ def _compare_stages(order_state: DataFrame, expected_events: DataFrame) -> Row:
     return counts
 
 
-def _compare_days(tables: StreamTables, recount: DataFrame) -> Row:
-    watermark = tables.last_watermark()
-    settled = F.col("purchase_date") < F.lit((watermark - timedelta(days=1)).date()) if watermark else F.lit(False)
-    stored = tables.daily_purchases().select("purchase_date", F.col("orders").alias("stored"))
-    counted, orders, on_time = or_zero("stored"), F.col("orders"), F.col("on_time_orders")
-    [counts] = (
-        recount.where(settled)
-        .join(stored, "purchase_date", "left")
-        .agg(
-            F.count_if(counted < on_time).alias("undercounted"),
-            F.count_if(counted > orders).alias("overcounted"),
-            or_zero(F.sum(orders - on_time)).alias("late"),
-            or_zero(F.sum(orders - counted)).alias("left_out"),
-        )
-        .collect()
+def check_days(
+    watermark: datetime | None, daily_table: DataFrame, messages: DataFrame, delay: timedelta = DEFAULT_DELAY
+) -> DayCheck:
+    """Hold any daily table against a recount of its ``messages``, over the days that its ``watermark`` has settled.
+
+    A day is settled if it lies before the day before the watermark. It is ``surplus`` if it had no purchase,
+    ``missing`` or ``undercounted`` if purchases that came on time are absent, ``overcounted`` if it holds more
+    than there were, and else ``ok``. With purchases but no watermark nothing can be checked, which fails.
+    """
+    stored, orders, on_time = F.col("stored_orders"), F.col("orders"), F.col("on_time_orders")
+    recount = recount_daily_purchases(messages, delay).select("purchase_date", on_time, orders)
+    counted = daily_table.select("purchase_date", orders.alias("stored_orders"))
+    both = checkpoint(counted.join(recount, "purchase_date", "full"))
+    verdict = (
+        F.when(orders.isNull(), "surplus")
+        .when(stored.isNull() & (on_time > 0), "missing")
+        .when(stored < on_time, "undercounted")
+        .when(stored > orders, "overcounted")
+        .otherwise("ok")
     )
-    return counts
+    settled = F.col("purchase_date") < F.lit(watermark and (watermark - timedelta(days=1)).date())
+    days = both.where(settled).withColumn("verdict", verdict)
+    late, left_out = or_zero(F.sum(orders - on_time)), or_zero(F.sum(orders - or_zero(stored)))
+    totals = [F.count("*").alias("days"), late.alias("late"), left_out.alias("left_out")]
+    sums = days.groupBy("verdict").agg(*totals).collect()
+    found = DayCheck(
+        days,
+        verdicts=Counter({row.verdict: row.days for row in sums}),
+        late_purchases=sum(row.late for row in sums),
+        late_purchases_left_out=sum(row.left_out for row in sums),
+        watermark_missing=watermark is None and not both.isEmpty(),
+    )
+    if not found.passed:
+        logger.error("the daily table fails its check at watermark %s: %s", watermark, dict(found.verdicts))
+    return found
 
 
 def control_totals(tables: StreamTables) -> DataFrame:

@@ -7,21 +7,26 @@ from __future__ import annotations
 
 import os
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lakemart.models.catalog import Catalog
+from lakemart.session import temporary_settings
+from lakemart.storage.files import Folder
+from lakemart.storage.tables import Snapshot
 from lakemart.streaming import queries
 from lakemart.streaming.event_sink import EVENTS_TABLE, EventSink
-from lakemart.streaming.job import OrderStreamJob, StreamTables
+from lakemart.streaming.job import OrderStreamJob, StreamTables, stopping
 from lakemart.streaming.messages import EVENT_FIELDS, parse_messages
+from lakemart.streaming.order_fact import OrderFactUpdates
 from lakemart.streaming.order_state import track_order_state
 from lakemart.streaming.overdue import track_overdue_shipments
-from lakemart.streaming.transport import text_history, text_stream
-from lakemart.streaming.verification import control_totals, verify_tables
-from tests.made_up_shop import awkward_shop, event
+from lakemart.streaming.transport import replay, text_history, text_stream, topic_options
+from lakemart.streaming.verification import check_days, control_totals, verify_tables
+from tests.made_up_shop import awkward_shop, event, stocked_shop
 from tests.support import assert_same_rows, defined_rows
 
 
@@ -46,7 +51,7 @@ def deliver(inbox):
 
 @pytest.fixture
 def job(spark, inbox, tmp_path) -> OrderStreamJob:
-    messages = text_stream(spark, str(inbox), files_per_batch=1)
+    messages = text_stream(spark, str(inbox))
     return OrderStreamJob(messages, StreamTables(spark, str(tmp_path / "tables")), str(tmp_path / "checkpoints"))
 
 
@@ -147,6 +152,92 @@ def test_differing_copies_count_once_and_still_move_the_watermark(job, deliver):
     assert_same_rows(job.tables.daily_purchases().select("purchase_date", "orders"), [(date(2017, 1, 2), 1)])
 
 
+@pytest.mark.parametrize("arrow_rows", [1, 10_000])
+def test_a_stale_copy_never_costs_the_purchase_that_came_on_time(spark, job, deliver, arrow_rows):
+    deliver(_purchase("a", "15T10"))
+    deliver(_purchase("b", "16T10"))
+    deliver(_purchase("x", "02T10"), _purchase("x", "17T10"), _purchase("y", "17T10"), _purchase("y", "02T10"))
+    deliver(_purchase("c", "30T10"))
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": arrow_rows}):
+        running = job.start_daily()
+    running.awaitTermination()
+    days = job.tables.daily_purchases().selectExpr("day(purchase_date)", "orders")
+    assert_same_rows(days, [(15, 1), (16, 1), (17, 2)])
+
+
+def test_a_micro_batch_reads_no_stored_row_however_long_the_history(job, deliver, monkeypatch):
+    monkeypatch.setattr(Snapshot, "read", lambda *_: pytest.fail("a stored table was read"))
+    for history in (10, 100, 1000):
+        deliver(*[_purchase(str(number), "01T10") for number in range(history)], "junk")
+    job.start_events().awaitTermination()
+    monkeypatch.undo()
+    assert_same_rows(_logged(job), [(0, 11, 10, 1, 10), (1, 101, 100, 1, 90), (2, 1001, 1000, 1, 900)])
+    assert job.tables.quarantine().count() == 1
+
+
+def test_the_watermark_survives_a_stop_and_days_cannot_pass_unchecked(spark, job, inbox, deliver):
+    deliver(_purchase("a", "01T10"), _purchase("b", "20T10"))
+    history = text_history(spark, str(inbox))
+    job = replace(job, delay=timedelta(minutes=10), trigger_interval="0 seconds")
+    assert check_days(job.tables.last_watermark(), job.tables.daily_purchases(), history).watermark_missing
+    with stopping(job.start_daily()) as running:
+        running.processAllAvailable()
+    watermark, days = job.tables.last_watermark(), job.tables.daily_purchases()
+    assert (running.name, watermark) == ("daily_purchases", datetime(2017, 1, 20, 9, 50))
+    assert job.tables.run_metrics().isEmpty() and check_days(watermark, days, history).passed
+
+    moved = check_days(watermark, days.selectExpr("purchase_date + 1 AS purchase_date", "orders"), history)
+    assert not moved.passed and moved.verdicts == {"missing": 1, "surplus": 1}
+
+
+def test_compaction_changes_no_row_and_removes_only_files_of_its_own_run(spark, job, deliver, tmp_path):
+    deliver(_purchase("a", "01T10"), "junk")
+    deliver(event("a2", "order-a", "shipped", "2017-01-02T00:00:00"), _purchase("b", "01T11"))
+    job.start_events().awaitTermination()
+    readers = [job.tables.events, job.tables.quarantine, job.tables.order_state]
+    before = [read().collect() for read in readers]
+    assert job.tables.event_store.disk_usage("order_state")[0] == 3
+    assert job.tables.compact() == [] and job.tables.event_store.disk_usage("order_state") == (2, 1)
+
+    left_behind = StreamTables(spark, str(tmp_path / "tables")).compact()
+    assert len(left_behind) == 3 and all(map(os.path.isdir, left_behind))
+    deliver(_purchase("a", "01T12"), "junk")
+    job.start_events().awaitTermination()
+    for read, rows in zip(readers, before, strict=True):
+        assert_same_rows(read(), rows)
+
+
+@pytest.mark.parametrize(("retention", "copies"), [(timedelta(0), 2), (timedelta(hours=1), 3)])
+def test_a_running_stream_frees_its_superseded_files_after_their_retention(spark, job, deliver, retention, copies):
+    for name in "abc":
+        deliver(_purchase(name, "01T10"))
+    followers = [lambda change, _: change.replace("rewritten", spark.range(1))]
+    replace(job, followers=followers, retention=retention).start_events().awaitTermination()
+    assert (job.tables.event_store.disk_usage("rewritten")[0], job.tables.events().count()) == (copies, 3)
+
+
+def test_events_fill_only_the_open_milestones_of_the_order_fact(spark, job, deliver, warehouse, tmp_path):
+    shop = stocked_shop().order("b", "2016-12-01 00:00:00")
+    shop.order("a", "2017-01-01 00:00:00", later_times=["2017-01-01 01:00:00", None, None, "2017-01-02 00:00:00"])
+    warehouse.marts.replace("fct_orders", Catalog.over_exports(spark, shop.export(tmp_path / "data"))["fct_orders"])
+    deliver(event(1, "a", "approved", "2017-01-09T00:00:00"), event(2, "b", "approved", "2017-01-09T00:00:00"))
+    deliver(event(3, "a", "delivered", "2017-01-04T00:00:00"), event(4, "unknown", "shipped", "2017-01-04T00:00:00"))
+    deliver(event(5, "a", "delivered", "2017-01-02T00:00:00"))
+    replace(job, followers=[OrderFactUpdates(warehouse.marts)]).start_events().awaitTermination()
+    filled = warehouse.marts.read("fct_orders").selectExpr("order_id", "day(approved_at)", "delivery_days", "is_late")
+    assert_same_rows(filled, [("a", 1, 3.0, True), ("b", 9, None, None)])
+    assert warehouse.marts.snapshot().version == 3
+
+
+def test_a_replay_keeps_order_and_batch_size_without_setting_file_times(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "set_modified")
+    batches, stream = [], replay(spark.range(10).selectExpr("id * 7 % 10 AS n"), ["n"], str(tmp_path / "replay"), 4)
+    writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append(sorted(n for (n,) in rows.collect())))
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert batches == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
+    assert topic_options("broker", "orders")["maxOffsetsPerTrigger"] == "5000"
+
+
 def test_shipment_alerts_follow_the_event_clock_and_are_withdrawn(job, deliver):
     def alerts_after(*messages: str) -> dict[str, str]:
         deliver(*messages)
