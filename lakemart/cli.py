@@ -11,7 +11,7 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,20 +23,22 @@ from lakemart.session import get_session
 from lakemart.sources.inventory import batch_sizes
 from lakemart.sources.landing import LandingError, inspect_landing
 from lakemart.sources.order_load import Interval, IntervalError, backfill
+from lakemart.sources.reconciliation import batches_to_reload, reconcile
 from lakemart.sources.reference_load import refresh_reference_tables
 from lakemart.sources.registry import ORDER_SOURCES, REFERENCE_SOURCES
 from lakemart.sources.unloadable import unloadable_rows
 from lakemart.sources.unreadable import quarantine_unreadable
-from lakemart.storage.tables import MissingTable
+from lakemart.storage.tables import MissingTable, TableStore
 from lakemart.storage.warehouse import Warehouse
-from lakemart.streaming import transport
-from lakemart.streaming.daily_purchases import DEFAULT_DELAY_HOURS
+from lakemart.streaming import file_ingest, transport
+from lakemart.streaming.daily_purchases import DEFAULT_DELAY
 from lakemart.streaming.job import OrderStreamJob, StreamTables
 from lakemart.streaming.messages import lifecycle_events
+from lakemart.streaming.order_fact import OrderFactUpdates
 from lakemart.streaming.order_state import track_order_state
 from lakemart.streaming.overdue import track_overdue_shipments
 from lakemart.streaming.revenue import RevenueByState
-from lakemart.streaming.verification import verify_tables
+from lakemart.streaming.verification import check_days, verify_tables
 
 
 class Result(NamedTuple):
@@ -70,10 +72,27 @@ def load_orders(spark: SparkSession, options: Namespace) -> Result:
     """Load a span of purchases into the raw layer, except batches already loaded from the same files."""
     manifest = inspect_landing(spark, options.landing, ORDER_SOURCES)
     span = Interval(options.start, options.end)
-    loads = backfill(Warehouse(spark, options.warehouse).raw, manifest, span, monthly=options.monthly)
+    raw = Warehouse(spark, options.warehouse).raw
+    loads = backfill(raw, manifest, span, monthly=options.monthly, force=options.force)
     return Result([load._asdict() for load in loads])
 
 
+def reconcile_raw(spark: SparkSession, options: Namespace) -> Result:
+    """Store how the raw order tables differ from the landed files, and print the batches that need reloading."""
+    warehouse, manifest = Warehouse(spark, options.warehouse), inspect_landing(spark, options.landing, ORDER_SOURCES)
+    findings = warehouse.intake.replace("raw_differences", reconcile(warehouse.raw.snapshot(), manifest))
+    stale = batches_to_reload(findings)
+    return Result({"batches_to_reload": stale}, passed=not stale)
+
+
+def ingest_files(spark: SparkSession, options: Namespace) -> Result:
+    """Load each newly archived delivery into raw tables of its own, setting aside drifted files and broken records."""
+    raw, files = TableStore(spark, options.tables), file_ingest.delivery_stream(spark, options.deliveries)
+    file_ingest.start_ingest(files, raw, options.checkpoints).awaitTermination()
+    stored = raw.snapshot()
+    return Result({name: stored.row_count(name) for name in stored.tables})
+
+
 def list_batches(spark: SparkSession, options: Namespace) -> Result:
     """Print each loaded batch with the rows it holds in the five order tables."""
     sizes = batch_sizes(Warehouse(spark, options.warehouse).raw.snapshot())
@@ -89,15 +108,17 @@ def build_staging(spark: SparkSession, options: Namespace) -> Result:
 def build_marts(spark: SparkSession, options: Namespace) -> Result:
     """Build and test the dimensions, facts, marts and data-quality tables."""
     warehouse = Warehouse(spark, options.warehouse)
-    report = build.build_marts(warehouse, tuple(options.calendar), full_refresh=options.full_refresh)
+    calendar, gated = tuple(options.calendar), not options.ungated
+    report = build.build_marts(warehouse, calendar, full_refresh=options.full_refresh, gated=gated)
     return Result({outcome.model: outcome.status for outcome in report.outcomes}, report.passed)
 
 
 def run(spark: SparkSession, options: Namespace) -> Result:
     """Check, load, build, test and report, for one purchase interval or for each of its months."""
     warehouse, span = Warehouse(spark, options.warehouse), Interval(options.start, options.end)
+    calendar = tuple(options.calendar)
     runs = [
-        monthly_run.run_interval(warehouse, options.landing, interval, tuple(options.calendar))
+        monthly_run.run_interval(warehouse, options.landing, interval, calendar, gated=not options.ungated)
         for interval in (span.months() if options.monthly else [span])
     ]
     details = {each.interval.batch_id: {"outcome": each.outcome, **each.measures} for each in runs}
@@ -143,31 +164,62 @@ def emit_events(spark: SparkSession, options: Namespace) -> Result:
 def stream(spark: SparkSession, options: Namespace) -> Result:
     """Keep the event, quarantine, order state and daily purchase tables current."""
     if options.topic:
-        messages = transport.topic_stream(spark, options.servers, options.topic, options.batch_limit)
+        limit = options.batch_limit or transport.MESSAGES_PER_BATCH
+        messages = transport.topic_stream(spark, options.servers, options.topic, limit)
     else:
-        messages = transport.text_stream(spark, options.folder, options.batch_limit)
+        messages = transport.text_stream(spark, options.folder, options.batch_limit or transport.FILES_PER_BATCH)
     followers = [track_order_state]
     if options.shipment_alerts:
         followers.append(track_overdue_shipments)
     if options.revenue_by_state:
         marts = Warehouse(spark, options.revenue_by_state).marts
         followers.append(RevenueByState(marts.read("fct_orders"), marts.read("dim_customer")))
+    if options.order_fact:
+        followers.append(OrderFactUpdates(Warehouse(spark, options.order_fact).marts))
     tables = StreamTables(spark, options.tables)
-    job = OrderStreamJob(messages, tables, options.checkpoints, options.delay_hours, followers, options.every)
-    return Result(job.run()._asdict())
+    settings = (options.delay, followers, options.every, options.retention)
+    metrics = OrderStreamJob(messages, tables, options.checkpoints, *settings).run()
+    if options.compact:
+        tables.compact()
+    return Result(metrics._asdict())
+
+
+def compact_stream(spark: SparkSession, options: Namespace) -> Result:
+    """Between runs, rewrite the stream's tables in few files, and print the folders that may now be removed."""
+    return Result(StreamTables(spark, options.tables).compact())
+
+
+def _message_history(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.topic:
+        return transport.topic_history(spark, options.servers, options.topic)
+    return transport.text_history(spark, options.folder)
+
+
+def verify_days(spark: SparkSession, options: Namespace) -> Result:
+    """Check the daily table against the message history, and print each settled day that is not right."""
+    tables = StreamTables(spark, options.tables)
+    messages = _message_history(spark, options)
+    found = check_days(tables.last_watermark(), tables.daily_purchases(), messages, options.delay)
+    faults = [day.asDict() for day in sorted(found.days.where("verdict != 'ok'").collect())]
+    details = {"watermark_missing": found.watermark_missing, "days": found.verdicts, "faults": faults}
+    return Result(details, found.passed)
 
 
 def verify_stream(spark: SparkSession, options: Namespace) -> Result:
     """Compare the stream's tables with the staged orders and the whole message history."""
-    if options.topic:
-        messages = transport.topic_history(spark, options.servers, options.topic)
-    else:
-        messages = transport.text_history(spark, options.folder)
-    expected = _order_events(spark, options.warehouse)
-    found = verify_tables(StreamTables(spark, options.tables), messages, expected, options.delay_hours)
+    messages, expected = _message_history(spark, options), _order_events(spark, options.warehouse)
+    found = verify_tables(StreamTables(spark, options.tables), messages, expected, options.delay)
     return Result(vars(found) | {"comparisons": [each._asdict() for each in found.comparisons]}, found.passed)
 
 
+def duration(text: str) -> timedelta:
+    """Read a length of time such as '90 seconds' or '1 day'."""
+    amount, unit = text.split()
+    if (unit := unit.removesuffix("s")) not in ("second", "minute", "hour", "day"):
+        raise ValueError(text)
+    return timedelta(**{f"{unit}s": float(amount)})
+
+
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "landing": {"required": True, "help": "folder holding <source>.csv or <source>/ for each source"},
@@ -181,29 +233,40 @@ _OPTIONS = {
     "since": {"required": True, "help": "score from this day on, and learn from what came before", **_DAY},
     "tables": {"required": True, "help": "root folder of the stream's tables"},
     "checkpoints": {"required": True, "help": "folder for the stream's saved progress"},
-    "batch-limit": {"type": int, "help": "most files, or most topic messages, in one micro-batch"},
-    "delay-hours": {"type": int, "default": DEFAULT_DELAY_HOURS, "help": "how long a day waits for late purchases"},
+    "batch-limit": {"type": int, "help": "most files (default 1) or topic messages (default 5000) in a micro-batch"},
+    "delay": {"type": duration, "default": DEFAULT_DELAY, "help": "how long to wait for late purchases: '3 days'"},
+    "force": {"action": "store_true", "help": "reload batches even if their files have not changed"},
+    "ungated": {"action": "store_true", "help": "report failed tests, but build and publish all the same"},
+    "deliveries": {"required": True, "help": "folder of Parquet files with one delivered CSV file per row"},
+    "order-fact": {"metavar": "WAREHOUSE", "help": "also fill in the milestones of this warehouse's order fact"},
+    "retention": {"type": duration, "help": "remove this run's files so long after they were superseded: '1 hour'"},
+    "compact": {"action": "store_true", "help": "compact the tables afterwards, removing this run's superseded files"},
     "every": {"help": "keep running with this trigger interval, such as '5 minutes'"},
     "shipment-alerts": {"action": "store_true", "help": "also keep the list of overdue shipments"},
     "revenue-by-state": {"metavar": "WAREHOUSE", "help": "also total purchases by buyer state, from this warehouse"},
     "messages-per-file": {"type": int, "help": "most messages in one written file"},
 }
+_STREAM_EXTRAS = ["shipment-alerts", "revenue-by-state", "order-fact"]
 _COMMANDS = {
     check_files: ["landing"],
     audit_files: ["landing", "warehouse"],
     load_reference: ["landing", "warehouse"],
-    load_orders: ["landing", "warehouse", "start", "end", "monthly"],
+    load_orders: ["landing", "warehouse", "start", "end", "monthly", "force"],
+    reconcile_raw: ["landing", "warehouse"],
+    ingest_files: ["deliveries", "tables", "checkpoints"],
     list_batches: ["warehouse"],
     build_staging: ["warehouse", "full-refresh"],
-    build_marts: ["warehouse", "calendar", "full-refresh"],
-    run: ["landing", "warehouse", "start", "end", "monthly", "calendar"],
+    build_marts: ["warehouse", "calendar", "full-refresh", "ungated"],
+    run: ["landing", "warehouse", "start", "end", "monthly", "calendar", "ungated"],
     quality_report: ["warehouse"],
     build_reports: ["warehouse", "only"],
     forecast: ["warehouse", "since"],
     list_unused: ["warehouse"],
     emit_events: ["warehouse", "messages-per-file"],
-    stream: ["tables", "checkpoints", "batch-limit", "delay-hours", "every", "shipment-alerts", "revenue-by-state"],
-    verify_stream: ["warehouse", "tables", "delay-hours"],
+    stream: ["tables", "checkpoints", "batch-limit", "delay", "every", "retention", "compact", *_STREAM_EXTRAS],
+    compact_stream: ["tables"],
+    verify_days: ["tables", "delay"],
+    verify_stream: ["warehouse", "tables", "delay"],
 }
 
 
@@ -216,7 +279,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         for name in names:
             command.add_argument(f"--{name}", **_OPTIONS[name])
-        if action in (emit_events, stream, verify_stream):
+        if action in (emit_events, stream, verify_days, verify_stream):
             channel = command.add_mutually_exclusive_group(required=True)
             channel.add_argument("--folder", help="folder of text files with one message per line")
             channel.add_argument("--topic", help="Kafka topic")

@@ -40,12 +40,16 @@ def test_from_landed_files_to_a_verified_stream(spark, command, tmp_path):
     assert len(succeeds("load-reference", *landing, *warehouse)) == 4
     span = ["--start", "2018-01-15", "--end", "2018-03-01", "--monthly"]
     assert len(succeeds("load-orders", *landing, *warehouse, *span)) == 10
+    assert succeeds("load-orders", *landing, *warehouse, *span) == []
+    assert len(succeeds("load-orders", *landing, *warehouse, *span, "--force")) == 10
+    assert succeeds("reconcile-raw", *landing, *warehouse) == {"batches_to_reload": []}
     assert [batch["item_rows"] for batch in succeeds("list-batches", *warehouse)] == [1, 0]
     assert set(succeeds("build-staging", *warehouse).values()) == {0}
     assert set(succeeds("build-marts", *warehouse, "--calendar", "2016-01-01", "2018-12-31").values()) == {"passed"}
     assert succeeds("quality-report", *warehouse) == {"fct_order_items_rows": 1, "order_without_items": 1}
 
     shop.withdraw("undated").rows["order_items"].pop()
+    shop.land(tmp_path / "landing")
     loaded, reports = shop.export(tmp_path / "loaded"), Warehouse(spark, tmp_path / "warehouse").reports
     for name in succeeds("build-reports", *warehouse):
         if name in SqlDefinitions():
@@ -53,13 +57,14 @@ def test_from_landed_files_to_a_verified_stream(spark, command, tmp_path):
     assert succeeds("forecast", *warehouse, "--since", "2018-02-01")["late_delivery_risk"] == 1
 
     succeeds("emit-events", *warehouse, *messages, "--messages-per-file", 2)
-    extras = ["--batch-limit", 1, "--shipment-alerts", "--revenue-by-state", tmp_path / "warehouse"]
+    extras = ["--compact", "--shipment-alerts", "--revenue-by-state", warehouse[1], "--order-fact", warehouse[1]]
     metrics = succeeds("stream", *messages, *tables, "--checkpoints", tmp_path / "checkpoints", *extras)
     assert (metrics["messages_read"], metrics["event_batches"]) == (3, 2)
     streamed = StreamTables(spark, tmp_path / "tables")
     assert column(streamed.shipment_alerts(), "order_id") == ["a"]
     assert column(streamed.revenue_by_state(), "state") == ["SP", "SP"]
     succeeds("verify-stream", *warehouse, *messages, *tables)
+    assert succeeds("verify-days", *messages, *tables, "--delay", "72 hours")["days"] == {"ok": 1}
 
     (tmp_path / "messages" / "unread.txt").write_text("junk\n")
     assert command("verify-stream", *warehouse, *messages, *tables)[0] == 1
