@@ -7,6 +7,8 @@ an id stay. Texts of any length pass whole, and an empty table gives an empty re
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from lakemart.llm.decontamination import find_contamination
 from lakemart.llm.jaccard_join import drop_near_duplicates
 from lakemart.llm.line_dedup import drop_common_lines
 from lakemart.llm.quality_rules import drop_low_quality
-from lakemart.session import work_folder
+from lakemart.session import get_session, work_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -27,7 +29,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def strip_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that ten or more documents have. Every row stays; one that loses nothing is unchanged, even null."""
+    """Cut the lines that ten or more documents have. Every row stays, and a null text stays null."""
     stripped, changed = drop_common_lines(docs.select(DOCUMENT_COLUMNS)), F.col("n_dropped") > 0
     text = F.when(changed, F.col("kept_text")).otherwise(F.col("text"))
     n_chars = F.when(changed, F.length("kept_text")).otherwise(F.col("n_chars"))
@@ -69,3 +71,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder holding documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token table")
+    options = parser.parse_args()
+    run(get_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
