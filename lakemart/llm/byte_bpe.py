@@ -137,7 +137,7 @@ class Vocabulary:
         return ids[used], np.searchsorted(used, offsets)
 
     def _merge_rows(self, matrix: np.ndarray) -> np.ndarray:
-        """In each round, every row merges its leftmost pair of lowest rank. Finished rows leave, and so does a column."""
+        """Each round, every row merges its leftmost pair of lowest rank. Finished rows and one column leave."""
         merged = np.full_like(matrix, _NONE)
         rows = np.arange(len(matrix))
         # With a pad at either end, every token has two neighbours. ``ranks[:, n]`` is for columns n and n + 1.

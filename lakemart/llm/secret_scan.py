@@ -174,7 +174,8 @@ def _shapes(values: pa.Array, dictionary: frozenset[str]) -> pa.Array:
     transitions = np.bincount(16 * rows + 4 * _KINDS[data[at]] + _KINDS[data[at + 1]], minlength=16 * len(values))
     repeats = np.bincount(rows, data[at] == data[at + 1], len(values))
     shares = np.column_stack([repeats, transitions.reshape(-1, 16)]) / np.maximum(steps, 1)[:, None]
-    matrix = np.column_stack([lengths, [dictionary_coverage(value, dictionary) for value in values.to_pylist()], shares])
+    coverage = [dictionary_coverage(value, dictionary) for value in values.to_pylist()]
+    matrix = np.column_stack([lengths, coverage, shares])
     return arrays.lists(matrix.ravel(), np.arange(len(values) + 1) * matrix.shape[1])
 
 
@@ -200,4 +201,5 @@ def _described(findings: DataFrame, dictionary: frozenset[str]) -> DataFrame:
 def _redacted(mask: str) -> Column:
     starts = F.array_prepend(F.col("secrets.end").cast("array<int>"), 0)
     ends = F.array_append(F.col("secrets.start").cast("array<int>"), F.length(whole_text()))
-    return F.array_join(F.zip_with(starts, ends, lambda start, end: F.substring(whole_text(), start + 1, end - start)), mask)
+    between = F.zip_with(starts, ends, lambda start, end: F.substring(whole_text(), start + 1, end - start))
+    return F.array_join(between, mask)

@@ -19,9 +19,11 @@ WORDS = ["".join(parts) for length in (1, 2, 3) for parts in product(_SYLLABLES,
 _ZIPF = list(accumulate(1 / rank for rank in range(5, len(WORDS) + 5)))
 ODD_TEXTS = [None, "", " ", "\n\n", " \t\r\n\v\f", "one", "One two", "\0", "🙂    É é", "a\r\nb\r\n", "x" * 3000]
 # Names that the operators give to results and to helper columns.
-CLASHING_NAMES = """key row bucket sender batch line lines content spans items vector origin stratum label features score
-    component component_id party cell digest shared start end value before after path probability finding kept kept_text
-    n_words N_LINES n_tokens n_hit n_dropped n_bytes token_ids decoded secrets contaminated distance count""".split()
+CLASHING_NAMES = """
+    key row bucket sender batch line lines content spans items vector origin stratum label features score component
+    component_id party cell digest shared start end value before after path probability finding kept kept_text
+    n_words N_LINES n_tokens n_hit n_dropped n_bytes token_ids decoded secrets contaminated distance count
+""".split()
 
 
 def prose(chance: random.Random, words: int) -> str:

@@ -75,7 +75,8 @@ def test_common_prefixes_match_direct_comparison(pieces, limit):
     data, sizes = np.frombuffer(text, np.uint8), np.array([len(piece) + 1 for piece in pieces * 2])
     order = suffix_array(data)
     heads = [text[start : start + limit] for start in order]
-    expected = [-1 if 255 in head else len(os.path.commonprefix([head, before])) for head, before in zip(heads, [b"", *heads])]
+    neighbours = zip(heads, [b"", *heads])
+    expected = [-1 if 255 in head else len(os.path.commonprefix([head, before])) for head, before in neighbours]
     assert common_prefixes(data, order, arrays.offsets_of(sizes)[:-1], sizes - limit, limit).tolist() == expected
 
 

@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, column
 
 @pytest.mark.parametrize(("batches", "fanout"), [(1, 2), (5, 2)])
 def test_kept_lines_equal_brute_force_however_the_corpus_is_batched(spark, batches, fanout):
-    texts = [f"{'Ten Times' if number % 2 else ' ten TIMES\r'}\n\n{'É' if number % 2 else 'é'} A" for number in range(10)]
+    texts = ["Ten Times\n\nÉ A", " ten TIMES\r\n\né A"] * 5
     texts += ["nine times\nnine times"] * 9 + ["CAFÉ", "cafÉ\t"] * 5
     texts += [prose(random.Random(8), 100_000) + "\nten times\n"]
     docs = tangled_corpus() + list(enumerate(texts, 6000))

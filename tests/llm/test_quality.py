@@ -64,8 +64,9 @@ def test_a_corpus_too_small_to_estimate_is_judged_by_the_base_rules(spark):
 
 def test_estimates_ignore_a_fifth_of_outliers_in_a_stratum_of_many_blocks(spark):
     chance, scatter = np.random.default_rng(0), np.array([[400, 240, 0], [240, 225, 0], [0, 0, 100]])
-    points = np.vstack([chance.multivariate_normal([5, -5, 0], scatter, 8000), chance.normal([90, -90, 0], 9, (2000, 3))])
-    rows = small_frame(spark, [(1, point) for point in points.tolist()] + [(2, [0, 0, 0])], "stratum long, vector array<double>")
+    inliers, outliers = chance.multivariate_normal([5, -5, 0], scatter, 8000), chance.normal([90, -90, 0], 9, (2000, 3))
+    points = [(1, point) for point in np.vstack([inliers, outliers]).tolist()]
+    rows = small_frame(spark, [*points, (2, [0, 0, 0])], "stratum long, vector array<double>")
     [estimate] = robust_estimates(rows, 3, block_rows=500).collect()
     whitening = np.reshape(estimate.whitening, (3, 3))
     assert np.allclose(estimate.center, [5, -5, 0], atol=1)
@@ -85,7 +86,8 @@ def test_dual_coordinate_descent_minimizes_the_hinge_objective():
     chance = np.random.default_rng(2)
     points = chance.normal(size=(80, 3))
     labels = (points @ [1, -2, 0] + chance.normal(size=80) > 0.5).astype(int)
-    fitted = dual_coordinate_descent([(np.arange(3), point) for point in points], labels, 1.0, 1e-4, 2000)[[0, 1, 2, -1]]
+    rows = [(np.arange(3), point) for point in points]
+    fitted = dual_coordinate_descent(rows, labels, cost=1.0, tolerance=1e-4, passes=2000)[[0, 1, 2, -1]]
 
     def objective(weights: np.ndarray) -> float:
         return weights @ weights / 2 + np.maximum(1 - (2 * labels - 1) * (points @ weights[:3] + weights[3]), 0).sum()
@@ -97,7 +99,7 @@ def test_dual_coordinate_descent_minimizes_the_hinge_objective():
 def test_the_classifier_tells_unseen_junk_from_prose(spark, bounds):
     chance = random.Random(13)
     labels = [int(chance.random() < 0.7) for _ in range(500)]
-    rows = [(number, (prose if good else _junk)(chance, chance.randrange(30, 200))) for number, good in enumerate(labels)]
+    rows = list(enumerate((prose if good else _junk)(chance, chance.randrange(30, 200)) for good in labels))
     odd = [*enumerate([*ODD_TEXTS, prose(chance, 200_000)], 1000), rows[0], (None, "no id")]
     known = [*enumerate(labels[:300]), (0, labels[0]), (1, 1 - labels[1]), (2, None), (None, 1), (3, 7), (9999, 0)]
     docs = with_clashing_columns(documents(spark, rows + odd))

@@ -59,7 +59,8 @@ def test_a_tokenizer_of_another_kind_is_refused():
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, awkward_docs, ranks_file):
     library, vocabulary = tiktoken_encoding(ranks_file), Vocabulary(ranks_file)
     rows = decode(encode(with_clashing_columns(documents(spark, awkward_docs)), vocabulary), vocabulary).collect()
-    expected = [(doc_id, tuple(library.encode_ordinary(text or "")), (text or "").encode()) for doc_id, text in awkward_docs]
+    texts = [(doc_id, text or "") for doc_id, text in awkward_docs]
+    expected = [(doc_id, tuple(library.encode_ordinary(text)), text.encode()) for doc_id, text in texts]
     assert_same_rows([(row.doc_id, tuple(row.token_ids), row.decoded) for row in rows], expected)
 
 
