@@ -97,6 +97,15 @@ def with_results(docs: DataFrame, key: Column, results: DataFrame, how: str = "l
     return joined.withColumns(added).drop(*names.values())
 
 
+def lowest_draws(rows: DataFrame, draw: Column, max_rows: int) -> DataFrame:
+    """A repeatable sample: up to ``max_rows`` rows with the lowest ``draw``, a 64-bit hash that differs by row.
+
+    A threshold goes first, as a plain top-k would gather ``max_rows`` from every task in one place.
+    """
+    share = min((2 * max_rows + 100) / max(rows.count(), 1), 1)
+    return rows.where(draw <= int(share * 2**64) - 2**63 - 1).orderBy(draw).limit(max_rows)
+
+
 def stored(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` to a new Parquet table and read them back.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.llm import arrays
-from lakemart.llm.corpus import Columns, scratch_folder, stored, whole_text, with_text_columns
+from lakemart.llm.corpus import Columns, lowest_draws, scratch_folder, stored, whole_text, with_text_columns
 from lakemart.llm.text import WHITESPACE, Texts, Words
 from lakemart.operators.joins import MAX_BROADCAST_KEYS
 
@@ -135,7 +135,7 @@ def _class_counts(examples: DataFrame) -> np.ndarray:
 
 
 def _bounded_sample(examples: DataFrame, max_rows: int, max_features: int) -> pa.RecordBatch:
-    drawn = examples.select("draw", "size").orderBy("draw").limit(max_rows).collect()
+    drawn = lowest_draws(examples.select("draw", "size"), F.col("draw"), max_rows).collect()
     fitting = sum(total <= max_features for total in accumulate(row["size"] for row in drawn))
     sample = examples.where(F.col("draw") <= drawn[fitting - 1]["draw"] if fitting else F.lit(False))
     table = sample.toArrow().sort_by("draw")
