@@ -106,7 +106,7 @@ def test_a_large_file_is_hashed_and_read_by_several_tasks(spark, tmp_path):
 
 def test_a_checksum_follows_line_order_and_not_the_size_limit(spark, tmp_path):
     def checksum(*comments: str) -> str:
-        rows = [(number, "o", 5, None, comment, None, None) for number, comment in enumerate(["ok"] * 200 + [*comments])]
+        rows = [(number, "o", 5, None, text, None, None) for number, text in enumerate(["ok"] * 200 + [*comments])]
         (tmp_path / "order_reviews.csv").write_bytes(csv_text([REVIEWS.columns, *rows]).encode("utf-8-sig"))
         with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
             whole, split = (inspect_landing(spark, tmp_path, ["order_reviews"], limit) for limit in (10**6, 100))
@@ -123,7 +123,8 @@ def test_each_record_has_its_own_line_end_and_each_file_its_own_splitting(spark,
     for number, content in enumerate(contents):
         (folder / f"file {number}.csv").write_bytes(f"{LOCAL},{ENGLISH}{content}".encode())
     landed = inspect_landing(spark, tmp_path, ["category_translation"], whole_file_bytes)["category_translation"]
-    assert_same_rows(landed.read(spark), ["ab", ("c", None), "de", "fg", "hi", "jk", ("l\r\nm", "n"), ("o", "p\r"), "qr"])
+    expected = ["ab", ("c", None), "de", "fg", "hi", "jk", ("l\r\nm", "n"), ("o", "p\r"), "qr"]
+    assert_same_rows(landed.read(spark), expected)
     assert len(landed.split_files) == (2 if whole_file_bytes == 10 else 0)
 
 
