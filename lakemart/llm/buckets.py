@@ -88,8 +88,9 @@ class Buckets:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], size: Column, bucket_bytes: int = BUCKET_BYTES):
         limit_arrow_batches(rows.sparkSession)
-        needed = math.ceil((rows.agg(F.sum(size + _ROW_BYTES)).first()[0] or 1) / bucket_bytes)
-        self._tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(needed / BUCKETS_PER_TASK))
+        total_bytes = rows.agg(F.sum(size + _ROW_BYTES)).first()[0] or 1
+        needed = math.ceil(total_bytes / bucket_bytes)
+        self._tasks = max(shuffle_partitions(rows.sparkSession, total_bytes), math.ceil(needed / BUCKETS_PER_TASK))
         self.count = self._tasks * math.ceil(needed / self._tasks)
         self._order = [(key, "ascending") for key in keys]
         self._rows = self._grouped(rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), self.count).cast("int")))

@@ -20,6 +20,7 @@ Columns = Mapping[str, np.ndarray | pa.Array]
 
 # How much text a task works on at a time. Its arrays take some tens of bytes for each byte of text.
 BLOCK_BYTES = 1 << 20
+_SMALLEST_PARTITION_BYTES = 1 << 18
 _ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
@@ -38,8 +39,12 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_partitions(spark: SparkSession, total_bytes: int | None = None) -> int:
+    """The session's number of shuffle partitions; fewer for a small table, if the session lets Spark merge them."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if total_bytes is None or spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") != "true":
+        return partitions
+    return min(partitions, total_bytes // _SMALLEST_PARTITION_BYTES + 1)
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:

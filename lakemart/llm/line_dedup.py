@@ -19,6 +19,7 @@ from lakemart.storage.files import Folder
 
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BLANKS = " \t\n\v\f\r"
+_ENTRY_BYTES = 24
 _RUN_NAME = re.compile(r"run_(\d+)_(\d+)_level(\d+)_buckets(\d+)_[0-9a-f]+")
 
 
@@ -37,12 +38,14 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, batches: int = 3, fan
     An empty table gives an empty table. Input columns with the results' names are replaced.
     """
     spark = docs.sparkSession
-    with scratch_folder(spark, "line-runs") as scratch, LineIndex(spark, f"{scratch}/runs", min_docs, fanout) as index:
+    with scratch_folder(spark, "line-runs") as scratch:
         batch = F.pmod(F.xxhash64("key"), batches)
         lines = stored(_lines(docs).withColumn("batch", batch), f"{scratch}/lines", "batch")
-        for number in range(batches):
-            index.add_lines(lines.where(F.col("batch") == number), number)
-        kept = stored(index.kept_lines(lines), work_folder(spark, "kept-lines"))
+        buckets = shuffle_partitions(spark, lines.count() * _ENTRY_BYTES)
+        with LineIndex(spark, f"{scratch}/runs", min_docs, fanout, buckets) as index:
+            for number in range(batches):
+                index.add_lines(lines.where(F.col("batch") == number), number)
+            kept = stored(index.kept_lines(lines), work_folder(spark, "kept-lines"))
     return _with_kept_text(docs, kept)
 
 
@@ -64,15 +67,17 @@ class LineIndex:
     merge it without a shuffle. Every batch adds a run of level 0 with the new totals of its lines, and
     ``fanout`` runs of one level are compacted into one of the next. A line that has reached ``min_docs`` is
     never written again, so an index must always be opened with the same ``min_docs``.
+    The first run fixes the number of ``buckets``, by default that of the session's shuffle partitions.
 
     A run counts once it is completely written, and until a wider one covers its batches. Runs that no longer
     count stay on disk. An index takes one writer at a time; closing it unregisters its tables from the catalog.
     """
 
-    def __init__(self, spark: SparkSession, path: str, min_docs: int = 10, fanout: int = 4):
+    def __init__(self, spark: SparkSession, path: str, min_docs: int = 10, fanout: int = 4, buckets: int | None = None):
         if fanout < 2:
             raise ValueError("fanout must be at least 2")
         self._spark, self._folder, self._min_docs, self._fanout = spark, Folder(spark, path), min_docs, fanout
+        self._buckets = buckets or shuffle_partitions(spark)
         self._tables: set[str] = set()
 
     def __enter__(self) -> LineIndex:
@@ -111,7 +116,7 @@ class LineIndex:
                 before = self._totals(runs).withColumnRenamed("n_docs", "before").hint("merge")
                 counts = self._without_common(counts, runs).join(before, "line_hash", "left")
                 counts = counts.select("line_hash", (F.col("n_docs") + F.coalesce("before", F.lit(0))).alias("n_docs"))
-            self._write(counts, batch, batch, 0, runs[0].buckets if runs else shuffle_partitions(self._spark))
+            self._write(counts, batch, batch, 0, runs[0].buckets if runs else self._buckets)
         self._compact()
 
     def kept_lines(self, lines: DataFrame) -> DataFrame:
