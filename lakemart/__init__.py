@@ -1,3 +1,3 @@
 """An order warehouse for an online marketplace, built on Spark DataFrames and Structured Streaming."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
