@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from lakemart.llm import arrays
 from lakemart.llm.buckets import BUCKET_BYTES, Buckets
 from lakemart.llm.corpus import Columns, scratch_folder, stored, unused_name, whole_text, with_results
+from lakemart.llm.linkage import LINKS, smallest_connected
 from lakemart.llm.pigeonhole import Signatures, bit_rows, partner_sizes
 from lakemart.llm.text import Texts, Words
-from lakemart.operators.components import connected_components
 from lakemart.operators.joins import lookup
 from lakemart.session import work_folder
 
@@ -28,6 +28,11 @@ _CELL_SHINGLES_PER_SET = 1000
 # What one shared shingle's signatures weigh in a bucket, in bytes of text.
 _SIGNATURE_BYTES = 16
 _SETS = "doc_id long, n_shingles long, min_hashes array<long>, shared array<long>, text string"
+_CELLS = (
+    "cell long, component long, "
+    "components array<long>, sizes array<long>, texts array<string>, shared array<array<long>>"
+)
+_MEMBER_COLUMNS = {"component": "components", "n_shingles": "sizes", "text": "texts", "shared": "shared"}
 _ENTRIES = "list long, cell long, component long, probing boolean, smallest int, largest int"
 
 
@@ -42,7 +47,7 @@ def near_duplicate_groups(
 
     1. Shingles are counted over the corpus. A set with too few that occur elsewhere can have no link, and
        exact copies are represented by their first. The others take part in the join.
-    2. Sets are gathered by min-hash in cells of about ``cell_sets`` and joined within them. That connects most
+    2. Sets are gathered by min-hash in cells of up to ``cell_sets`` and joined within them. That connects most
        groups, however large, in linear time.
     3. The partition signatures of all sets (see ``pigeonhole``) are indexed by cell, and each set probes the
        lists that cost it least. Two cells meet if a probe finds one from the other and they are not wholly in
@@ -62,21 +67,24 @@ def near_duplicate_groups(
     with scratch_folder(spark, "jaccard-join") as scratch:
         every_set = stored(_shingle_sets(docs, rule, bucket_bytes), f"{scratch}/sets")
         linkable = every_set.where(F.col("digest").isNotNull())
-        firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("other"))
-        linkable = lookup(linkable, firsts, "digest")
-        sets = stored(linkable.where("doc_id = other").dropDuplicates(["digest"]), f"{scratch}/distinct")
+        alike = [F.any_value(name).alias(name) for name in ("n_shingles", "min_hashes", "shared", "text")]
+        sets = stored(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike), f"{scratch}/distinct")
+        copies = linkable.join(sets.selectExpr("digest", "doc_id AS first"), "digest").select("doc_id", "first")
 
+        # Each set goes to two parties and is shuffled anew in each, so the cells of a large group overlap.
         nearby = sets.withColumns({"party": F.explode("min_hashes"), "component": F.col("doc_id")})
-        links = _links(_cells(nearby, cell_sets, "text").where(F.col("component").isNull()), rule)
-        groups = connected_components(links.union(linkable.select("doc_id", "other"))).toDF("doc_id", "component")
+        links = _by_party(nearby, "text").mapInArrow(partial(_links_in_cells, rule, cell_sets), LINKS)
+        groups = smallest_connected(links.union(copies)).toDF("doc_id", "component")
 
-        cells = stored(_cells(_parties(sets, groups, cell_sets), cell_sets, "text", "shared"), f"{scratch}/cells")
+        grouped = _with_component(sets, groups).withColumn("party", F.col("min_hashes")[0])
+        cells = _by_party(grouped, "text", "shared").mapInArrow(partial(_cells, cell_sets), _CELLS)
+        cells = stored(cells, f"{scratch}/cells")
         entries = stored(_index_and_probes(cells, rule, bucket_bytes), f"{scratch}/entries")
-        merged = connected_components(_links(_meetings(cells, entries), rule)).toDF("component", "component_id")
+        links = _meetings(cells, entries).mapInArrow(partial(_links, rule), LINKS)
+        groups = smallest_connected(links.union(groups)).toDF("doc_id", "component")
 
-        result = _with_component(every_set, groups).join(merged, "component", "left")
-        component_id = F.coalesce("component_id", "component").alias("component_id")
-        return stored(result.select("doc_id", "n_shingles", component_id), work_folder(spark, "near-duplicates"))
+        result = _with_component(every_set, groups).selectExpr("doc_id", "n_shingles", "component AS component_id")
+        return stored(result, work_folder(spark, "near-duplicates"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -145,7 +153,8 @@ def _shingle_sets(docs: DataFrame, rule: _Rule, bucket_bytes: int) -> DataFrame:
             "text": pc.if_else(linkable, sets.docs["text"], None),
         }
 
-    sets = Buckets.of_documents(docs, bucket_bytes).tally(partial(_HashedSets, rule.width), ["holders"], described, _SETS)
+    buckets = Buckets.of_documents(docs, bucket_bytes)
+    sets = buckets.tally(partial(_HashedSets, rule.width), ["holders"], described, _SETS)
     return sets.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
 
@@ -153,24 +162,31 @@ def _with_component(sets: DataFrame, groups: DataFrame) -> DataFrame:
     return sets.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _parties(sets: DataFrame, groups: DataFrame, cell_sets: int) -> DataFrame:
-    """A large group is a party of its own. The other sets form parties by min-hash."""
-    sets = _with_component(sets, groups)
-    sizes = sets.groupBy("component").agg(F.count("*").alias("n_sets"))
-    party = F.when(8 * F.col("n_sets") >= cell_sets, F.xxhash64("component")).otherwise(F.col("min_hashes")[0])
-    return lookup(sets, sizes, "component").withColumn("party", party)
-
-
-def _cells(sets: DataFrame, cell_sets: int, *carried: str) -> DataFrame:
-    """Each party dealt at random into cells of bounded size. A cell has a ``component`` if all its ``members`` do."""
-    load = F.sum(F.greatest(F.col("n_shingles") / _CELL_SHINGLES_PER_SET, F.lit(1.0)))
-    counts = sets.groupBy("party").agg(F.ceil(F.round(load) / cell_sets).alias("n_cells"))
-    cell = F.xxhash64("party", F.pmod(F.xxhash64("party", "doc_id"), F.col("n_cells")))
-    return (lookup(sets, counts, "party").groupBy(cell.alias("cell"))).agg(
-        F.when(F.min("component") == F.max("component"), F.min("component")).alias("component"),
-        F.sum("n_shingles").alias("n_shingles"),
-        F.collect_list(F.struct("component", "n_shingles", *carried)).alias("members"),
-    )
+def _by_party(sets: DataFrame, *carried: str) -> DataFrame:
+    """The sets sorted by party, with each component's together. A range sort spreads a large party over tasks."""
+    order = {"party": F.col("party"), "turn": F.xxhash64("party", "component"), "set_id": F.xxhash64("digest")}
+    return sets.withColumns(order).select(*order, "component", "n_shingles", *carried).orderBy(*order)
+
+
+def _cells(cell_sets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each party into cells of bounded size. A cell has a ``component`` if all its sets are in that one."""
+    for sets in filter(len, batches):
+        party, component, sizes = (sets[name].to_numpy() for name in ("party", "component", "n_shingles"))
+        _, lengths = arrays.runs(arrays.run_heads(party, component))
+        # A component with many sets gets cells of its own.
+        is_large = np.repeat(8 * lengths >= cell_sets, lengths)
+        starts, lengths = arrays.runs(arrays.run_heads(party, is_large, component * is_large))
+        load, first = arrays.offsets_of(np.maximum(sizes, _CELL_SHINGLES_PER_SET)), np.repeat(starts, lengths)
+        cell_in_run = (load[:-1] - load[first]) // (cell_sets * _CELL_SHINGLES_PER_SET)
+        starts = np.flatnonzero(arrays.run_heads(first, cell_in_run))
+        mixed = np.minimum.reduceat(component, starts) < np.maximum.reduceat(component, starts)
+        members = {
+            plural: arrays.lists(sets[name], np.append(starts, len(sets)))
+            for name, plural in _MEMBER_COLUMNS.items()
+            if name in sets.column_names
+        }
+        cells = {"cell": sets["set_id"].take(starts), "component": pa.array(component[starts], mask=mixed)}
+        yield pa.record_batch(cells | members)
 
 
 class _CellSignatures:
@@ -178,7 +194,8 @@ class _CellSignatures:
 
     def __init__(self, threshold: Fraction, cells: pa.Table):
         sizes, shared = cells["sizes"].combine_chunks(), cells["shared"].combine_chunks().flatten()
-        self.cells, self.cell_of, self.sizes = cells, sizes.value_parent_indices().to_numpy(), sizes.flatten().to_numpy()
+        self.cells, self.cell_of = cells, sizes.value_parent_indices().to_numpy()
+        self.sizes = sizes.flatten().to_numpy()
         counts = shared.value_lengths().to_numpy().astype(np.int64)
         self.signatures = Signatures(shared.flatten().to_numpy().view(np.uint64), counts, self.sizes, threshold)
         self.keys = self.signatures.keys
@@ -216,14 +233,15 @@ def _index_and_probes(cells: DataFrame, rule: _Rule, bucket_bytes: int) -> DataF
             "largest": by_cell["largest_max"],
         }
 
-    rows = cells.selectExpr("cell", "component", "n_shingles", "members.n_shingles AS sizes", "members.shared")
-    buckets = Buckets(rows, ["cell"], F.col("n_shingles") * _SIGNATURE_BYTES, bucket_bytes)
-    return buckets.tally(partial(_CellSignatures, rule.threshold), ["segments", "deletions", "cells"], entries, _ENTRIES)
+    size = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, size: total + size * _SIGNATURE_BYTES)
+    buckets = Buckets(cells.select("cell", "component", "sizes", "shared"), ["cell"], size, bucket_bytes)
+    describe = partial(_CellSignatures, rule.threshold)
+    return buckets.tally(describe, ["segments", "deletions", "cells"], entries, _ENTRIES)
 
 
 def _meetings(cells: DataFrame, entries: DataFrame) -> DataFrame:
-    """The ``members`` of every cell with several groups, and of every two cells that a probe may link anew."""
-    index = entries.where("NOT probing").selectExpr("list", "cell AS found", "component AS owner", "smallest", "largest")
+    """The sets of every cell with several groups, and of every two cells that a probe may link anew."""
+    index = entries.where("NOT probing").withColumnsRenamed({"cell": "found", "component": "owner"})
     # A list has one entry per group, so the cells of a large group are never paired with each other.
     owners = index.groupBy("list", "owner").agg(F.min("smallest").alias("least"), F.max("largest").alias("most"))
     open_probes = lookup(entries.where("probing"), owners, "list", "inner").where(
@@ -233,23 +251,23 @@ def _meetings(cells: DataFrame, entries: DataFrame) -> DataFrame:
     pairs = open_probes.select(entry, "cell").join(index.select(entry, "found"), "entry").where("cell != found")
     pairs = pairs.select(F.least("cell", "found").alias("one"), F.greatest("cell", "found").alias("other")).distinct()
 
-    members = F.transform("members", lambda member: F.struct(member["component"], member["text"]))
-    contents = cells.select("cell", members.alias("members"))
-    together = pairs.join(contents.toDF("one", "first"), "one").join(contents.toDF("other", "second"), "other")
-    alone = cells.where(F.col("component").isNull()).select(members.alias("members"))
-    return alone.union(together.select(F.concat("first", "second"))).hint("rebalance")
+    contents = cells.select("cell", F.struct("texts", "components"))
+    one, other = (contents.toDF(side, f"{side}_sets") for side in pairs.columns)
+    both = [F.concat(f"one_sets.{name}", f"other_sets.{name}") for name in ("texts", "components")]
+    alone = cells.where(F.col("component").isNull()).select("texts", "components")
+    return alone.union(pairs.join(one, "one").join(other, "other").select(*both)).hint("rebalance")
 
 
-def _links(meetings: DataFrame, rule: _Rule) -> DataFrame:
-    """Pairs of components that connect all the similar ``members`` of each meeting."""
+def _links_in_cells(rule: _Rule, cell_sets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _links(rule, (cells.filter(cells["component"].is_null()) for cells in _cells(cell_sets, batches)))
 
-    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            met = zip(batch["text"], batch["component"], strict=True)
-            links = [link for texts, groups in met for link in _spanning_links(texts.values, groups.values, rule)]
-            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["component", "other"])
 
-    return meetings.select("members.text", "members.component").mapInArrow(linked, "component long, other long")
+def _links(rule: _Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of components that connect all the similar ``texts`` of each row."""
+    for batch in batches:
+        met = zip(batch["texts"], batch["components"], strict=True)
+        links = [link for texts, groups in met for link in _spanning_links(texts.values, groups.values, rule)]
+        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
 
 
 def _spanning_links(texts: pa.Array, groups: pa.Array, rule: _Rule) -> Iterator[tuple[int, int]]:
