@@ -6,12 +6,12 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.llm import arrays
@@ -25,15 +25,17 @@ from lakemart.session import work_folder
 
 # A cell holds about this many shingles for each set that it may hold.
 _CELL_SHINGLES_PER_SET = 1000
+# Neighbouring cells form a block of this many cells' worth of sets.
+_CELLS_PER_BLOCK = 4
 # What one shared shingle's signatures weigh in a bucket, in bytes of text.
 _SIGNATURE_BYTES = 16
 _SETS = "doc_id long, n_shingles long, min_hashes array<long>, shared array<long>, text string"
 _CELLS = (
-    "cell long, component long, "
+    "slice int, offset long, party long, component long, "
     "components array<long>, sizes array<long>, texts array<string>, shared array<array<long>>"
 )
 _MEMBER_COLUMNS = {"component": "components", "n_shingles": "sizes", "text": "texts", "shared": "shared"}
-_ENTRIES = "list long, cell long, component long, probing boolean, smallest int, largest int"
+_ENTRIES = "list long, block long, cell long, component long, probing boolean, smallest int, largest int"
 
 
 def near_duplicate_groups(
@@ -61,32 +63,42 @@ def near_duplicate_groups(
     that share a ``doc_id`` share its group. A row with a null id has no links and a null ``component_id``. An
     empty table gives an empty table. Other input columns are ignored.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    spark, rule = docs.sparkSession, _Rule(width, Fraction(threshold).limit_denominator(10_000))
+    spark, rule = docs.sparkSession, _Rule.of(width, threshold, cell_sets, bucket_bytes)
     with scratch_folder(spark, "jaccard-join") as scratch:
-        every_set = stored(_shingle_sets(docs, rule, bucket_bytes), f"{scratch}/sets")
-        linkable = every_set.where(F.col("digest").isNotNull())
-        alike = [F.any_value(name).alias(name) for name in ("n_shingles", "min_hashes", "shared", "text")]
-        sets = stored(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike), f"{scratch}/distinct")
-        copies = linkable.join(sets.selectExpr("digest", "doc_id AS first"), "digest").select("doc_id", "first")
+        every_set = stored(_shingle_sets(docs, rule), f"{scratch}/sets")
+        sets, copies = _without_copies(every_set, scratch)
 
         # Each set goes to two parties and is shuffled anew in each, so the cells of a large group overlap.
         nearby = sets.withColumns({"party": F.explode("min_hashes"), "component": F.col("doc_id")})
-        links = _by_party(nearby, "text").mapInArrow(partial(_links_in_cells, rule, cell_sets), LINKS)
+        links = _by_party(nearby, "text").mapInArrow(partial(_links_in_cells, rule), LINKS)
         groups = smallest_connected(links.union(copies)).toDF("doc_id", "component")
 
-        grouped = _with_component(sets, groups).withColumn("party", F.col("min_hashes")[0])
-        cells = _by_party(grouped, "text", "shared").mapInArrow(partial(_cells, cell_sets), _CELLS)
-        cells = stored(cells, f"{scratch}/cells")
-        entries = stored(_index_and_probes(cells, rule, bucket_bytes), f"{scratch}/entries")
-        links = _meetings(cells, entries).mapInArrow(partial(_links, rule), LINKS)
+        meetings = _candidate_cells(_with_component(sets, groups), rule, scratch)
+        links = meetings.mapInArrow(partial(_links, rule), LINKS)
         groups = smallest_connected(links.union(groups)).toDF("doc_id", "component")
 
         result = _with_component(every_set, groups).selectExpr("doc_id", "n_shingles", "component AS component_id")
         return stored(result, work_folder(spark, "near-duplicates"))
 
 
+def similar_pairs(
+    docs: DataFrame, width: int = 5, threshold: float = 0.75, cell_sets: int = 128, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
+    """The links themselves: the ids of ``one`` document and a later ``other``, with their exact ``similarity``.
+
+    Each text is represented by its first copy. That is paired with its further copies, and with the first copy of
+    every similar text. Many different texts that are all alike give very many pairs; to deduplicate, use
+    ``near_duplicate_groups``. Sets and odd rows are as described there, and no id is paired with itself.
+    """
+    spark, rule = docs.sparkSession, _Rule.of(width, threshold, cell_sets, bucket_bytes)
+    with scratch_folder(spark, "jaccard-join") as scratch:
+        sets, copies = _without_copies(stored(_shingle_sets(docs, rule), f"{scratch}/sets"), scratch)
+        meetings = _candidate_cells(sets.withColumn("component", F.col("doc_id")), rule, scratch)
+        pairs = meetings.mapInArrow(partial(_pairs, rule), f"{LINKS}, similarity double")
+        pairs = pairs.union(copies.select("first", "doc_id", F.lit(1.0))).where("one != other")
+        return stored(pairs.distinct(), work_folder(spark, "similar-pairs"))
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
     """The rows of ``docs`` that come first in their group, with all their columns.
 
@@ -108,6 +120,14 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
 class _Rule:
     width: int
     threshold: Fraction
+    cell_sets: int
+    bucket_bytes: int
+
+    @classmethod
+    def of(cls, width: int, threshold: float, *sizes: int) -> _Rule:
+        if not 0 < threshold <= 1:
+            raise ValueError("threshold must be above 0 and at most 1")
+        return cls(width, Fraction(threshold).limit_denominator(10_000), *sizes)
 
 
 def _distinct_shingles(
@@ -135,7 +155,7 @@ class _HashedSets:
         self.weights = {"holders": np.ones(len(self.keys))}
 
 
-def _shingle_sets(docs: DataFrame, rule: _Rule, bucket_bytes: int) -> DataFrame:
+def _shingle_sets(docs: DataFrame, rule: _Rule) -> DataFrame:
     """Every set's size. Those that could have a link also keep their text, its ``digest`` and their shared hashes."""
 
     def described(_: int, sets: _HashedSets, totals: Mapping[str, np.ndarray]) -> Columns:
@@ -144,20 +164,53 @@ def _shingle_sets(docs: DataFrame, rule: _Rule, bucket_bytes: int) -> DataFrame:
         smallest, largest = partner_sizes(sizes, counts, rule.threshold)
         linkable = (smallest <= largest) & sets.docs["doc_id"].is_valid().to_numpy()
         shared, offsets = sets.keys[is_shared & linkable[sets.rows]], arrays.offsets_of(counts * linkable)
-        minima = [np.minimum.reduceat(hashes, offsets[:-1][linkable]) for hashes in (shared, arrays.mix(shared))]
+        minima = _core_min_hashes(shared, totals["holders"][is_shared & linkable[sets.rows]], counts[linkable])
         return {
             "doc_id": sets.docs["doc_id"],
             "n_shingles": sizes,
-            "min_hashes": arrays.lists(np.column_stack(minima).ravel().view(np.int64), arrays.offsets_of(2 * linkable)),
+            "min_hashes": arrays.lists(minima.ravel().view(np.int64), arrays.offsets_of(2 * linkable)),
             "shared": arrays.lists(shared.view(np.int64), offsets),
             "text": pc.if_else(linkable, sets.docs["text"], None),
         }
 
-    buckets = Buckets.of_documents(docs, bucket_bytes)
+    buckets = Buckets.of_documents(docs, rule.bucket_bytes)
     sets = buckets.tally(partial(_HashedSets, rule.width), ["holders"], described, _SETS)
     return sets.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
 
+def _core_min_hashes(hashes: np.ndarray, holders: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Two min-hashes per set. Its unusually rare shingles are left out, as they would part it from its group."""
+    starts, commonness = arrays.offsets_of(counts)[:-1], np.log2(holders)
+    is_rare = commonness < np.repeat(np.add.reduceat(commonness, starts) / counts - 1, counts)
+    eligible = (np.where(is_rare, np.uint64(2**64 - 1), each) for each in (hashes, arrays.mix(hashes)))
+    return np.column_stack([np.minimum.reduceat(each, starts) for each in eligible])
+
+
+def _without_copies(every_set: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """The linkable sets of distinct texts, and each ``doc_id`` with the ``first`` one that has its text."""
+    linkable = every_set.where(F.col("digest").isNotNull())
+    alike = [F.any_value(name).alias(name) for name in ("n_shingles", "min_hashes", "shared", "text")]
+    sets = stored(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike), f"{scratch}/distinct")
+    return sets, linkable.join(sets.selectExpr("digest", "doc_id AS first"), "digest").select("doc_id", "first")
+
+
+def _candidate_cells(sets: DataFrame, rule: _Rule, scratch: str) -> DataFrame:
+    """Rows of ``texts`` and ``components``, such that any two similar sets of different components share a row."""
+    by_party = _by_party(sets.withColumn("party", F.col("min_hashes")[0]), "text", "shared")
+    cells = stored(by_party.mapInArrow(partial(_cells, rule.cell_sets), _CELLS), f"{scratch}/cells")
+    # Blocks run across slices, and cells that only a slice's end had parted are one again within a block.
+    slice_load = cells.agg(F.max(F.col("offset") + _load())).first()[0] or 0
+    block_load = _CELLS_PER_BLOCK * rule.cell_sets * _CELL_SHINGLES_PER_SET
+    cells = cells.withColumn("block", F.expr(f"(slice * {slice_load}L + `offset`) div {block_load}"))
+    cells = cells.withColumn("cell", F.xxhash64("block", "party", "component"))
+    return _meetings(cells, stored(_index_and_probes(cells, rule), f"{scratch}/entries"))
+
+
+def _load() -> Column:
+    """The shingles of a cell, where a small set counts as a full share."""
+    return F.expr(f"aggregate(sizes, 0L, (total, size) -> total + greatest(size, {_CELL_SHINGLES_PER_SET}))")
+
+
 def _with_component(sets: DataFrame, groups: DataFrame) -> DataFrame:
     return sets.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
 
@@ -165,11 +218,13 @@ def _with_component(sets: DataFrame, groups: DataFrame) -> DataFrame:
 def _by_party(sets: DataFrame, *carried: str) -> DataFrame:
     """The sets sorted by party, with each component's together. A range sort spreads a large party over tasks."""
     order = {"party": F.col("party"), "turn": F.xxhash64("party", "component"), "set_id": F.xxhash64("digest")}
-    return sets.withColumns(order).select(*order, "component", "n_shingles", *carried).orderBy(*order)
+    ordered = sets.withColumns(order).select(*order, "component", "n_shingles", *carried).orderBy(*order)
+    return ordered.withColumn("slice", F.spark_partition_id())
 
 
 def _cells(cell_sets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut each party into cells of bounded size. A cell has a ``component`` if all its sets are in that one."""
+    load_before = 0
     for sets in filter(len, batches):
         party, component, sizes = (sets[name].to_numpy() for name in ("party", "component", "n_shingles"))
         _, lengths = arrays.runs(arrays.run_heads(party, component))
@@ -185,8 +240,9 @@ def _cells(cell_sets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             for name, plural in _MEMBER_COLUMNS.items()
             if name in sets.column_names
         }
-        cells = {"cell": sets["set_id"].take(starts), "component": pa.array(component[starts], mask=mixed)}
-        yield pa.record_batch(cells | members)
+        place = {"slice": sets["slice"].take(starts), "offset": load_before + load[starts], "party": party[starts]}
+        yield pa.record_batch(place | {"component": pa.array(component[starts], mask=mixed)} | members)
+        load_before += load[-1]
 
 
 class _CellSignatures:
@@ -207,8 +263,9 @@ class _CellSignatures:
         return {**self.signatures.weights, "cells": once_per_cell}
 
 
-def _index_and_probes(cells: DataFrame, rule: _Rule, bucket_bytes: int) -> DataFrame:
+def _index_and_probes(cells: DataFrame, rule: _Rule) -> DataFrame:
     """For each inverted list, the cells that are on it and the cells ``probing`` it, with the sizes had or sought."""
+    identity = ["block", "cell", "component"]
 
     def entries(_: int, bucket: _CellSignatures, totals: Mapping[str, np.ndarray]) -> Columns:
         signatures, elsewhere = bucket.signatures, totals["cells"] > 1
@@ -226,40 +283,48 @@ def _index_and_probes(cells: DataFrame, rule: _Rule, bucket_bytes: int) -> DataF
         by_cell = by_cell.aggregate([("smallest", "min"), ("largest", "max")])
         return {
             "list": by_cell["list"],
-            "cell": bucket.cells["cell"].take(by_cell["row"]),
-            "component": bucket.cells["component"].take(by_cell["row"]),
+            **{name: bucket.cells[name].take(by_cell["row"]) for name in identity},
             "probing": by_cell["probing"],
             "smallest": by_cell["smallest_min"],
             "largest": by_cell["largest_max"],
         }
 
     size = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, size: total + size * _SIGNATURE_BYTES)
-    buckets = Buckets(cells.select("cell", "component", "sizes", "shared"), ["cell"], size, bucket_bytes)
-    describe = partial(_CellSignatures, rule.threshold)
-    return buckets.tally(describe, ["segments", "deletions", "cells"], entries, _ENTRIES)
+    rows = cells.select("slice", "offset", *identity, "sizes", "shared")
+    listed = Buckets(rows, ["slice", "offset"], size, rule.bucket_bytes).tally(
+        partial(_CellSignatures, rule.threshold), ["segments", "deletions", "cells"], entries, _ENTRIES
+    )
+    sizes = [F.min("smallest").alias("smallest"), F.max("largest").alias("largest")]
+    return listed.groupBy("list", *identity, "probing").agg(*sizes)
 
 
 def _meetings(cells: DataFrame, entries: DataFrame) -> DataFrame:
-    """The sets of every cell with several groups, and of every two cells that a probe may link anew."""
-    index = entries.where("NOT probing").withColumnsRenamed({"cell": "found", "component": "owner"})
-    # A list has one entry per group, so the cells of a large group are never paired with each other.
-    owners = index.groupBy("list", "owner").agg(F.min("smallest").alias("least"), F.max("largest").alias("most"))
-    open_probes = lookup(entries.where("probing"), owners, "list", "inner").where(
-        "least <= largest AND most >= smallest AND (component = owner) IS NOT TRUE"
+    """For each two blocks, the sets of all their cells that a probe may link anew. Cells of several groups meet too.
+
+    A cell thus travels once for each block that it has business with, however many of that block's cells it finds.
+    """
+    index = entries.where("NOT probing").selectExpr(
+        "list", "component AS owner", "struct(block, cell) AS found", "smallest AS least", "largest AS most"
     )
+    fitting = "least <= largest AND most >= smallest"
+    # A list has one entry per group, so the cells of a large group are never paired with each other.
+    owners = index.groupBy("list", "owner").agg(F.min("least").alias("least"), F.max("most").alias("most"))
+    probes = lookup(entries.where("probing"), owners, "list", "inner")
     entry = F.struct("list", "owner").alias("entry")
-    pairs = open_probes.select(entry, "cell").join(index.select(entry, "found"), "entry").where("cell != found")
-    pairs = pairs.select(F.least("cell", "found").alias("one"), F.greatest("cell", "found").alias("other")).distinct()
+    probes = probes.where(f"{fitting} AND (component = owner) IS NOT TRUE").drop("least", "most").select("*", entry)
+    pairs = probes.join(index.select(entry, "found", "least", "most"), "entry")
 
-    contents = cells.select("cell", F.struct("texts", "components"))
-    one, other = (contents.toDF(side, f"{side}_sets") for side in pairs.columns)
-    both = [F.concat(f"one_sets.{name}", f"other_sets.{name}") for name in ("texts", "components")]
-    alone = cells.where(F.col("component").isNull()).select("texts", "components")
-    return alone.union(pairs.join(one, "one").join(other, "other").select(*both)).hint("rebalance")
+    guests = pairs.where(f"{fitting} AND cell != found.cell").selectExpr(
+        "sort_array(array(block, found.block)) AS blocks", "explode(array(cell, found.cell)) AS cell"
+    )
+    guests = guests.union(cells.where("component IS NULL").selectExpr("array(block, block)", "cell")).distinct()
+    met = F.collect_list(F.struct("texts", "components")).alias("met")
+    gathered = guests.join(cells, "cell").groupBy("blocks").agg(met)
+    return gathered.select(*[F.flatten(f"met.{name}").alias(name) for name in ("texts", "components")])
 
 
-def _links_in_cells(rule: _Rule, cell_sets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _links(rule, (cells.filter(cells["component"].is_null()) for cells in _cells(cell_sets, batches)))
+def _links_in_cells(rule: _Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _links(rule, (cells.filter(cells["component"].is_null()) for cells in _cells(rule.cell_sets, batches)))
 
 
 def _links(rule: _Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,19 +336,41 @@ def _links(rule: _Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _spanning_links(texts: pa.Array, groups: pa.Array, rule: _Rule) -> Iterator[tuple[int, int]]:
-    words = Words.split(Texts(texts, lower_case=True))
-    rows, codes = _distinct_shingles(words, words.numbered()[0] + 1, rule.width, arrays.window_codes)
-    sizes, (numbers, _) = np.bincount(rows), arrays.classes(codes)
-    is_shared = np.bincount(numbers) > 1
-    holders, elements = rows[is_shared[numbers]], np.cumsum(is_shared)[numbers[is_shared[numbers]]]
-    signatures = Signatures(arrays.mix(elements), np.bincount(holders, minlength=len(sizes)), sizes, rule.threshold)
-    sets = bit_rows(holders, elements, len(sizes), is_shared.sum())
-
-    part, whole = rule.threshold.as_integer_ratio()
-    components = groups.to_numpy().copy()
-    for row, found in enumerate(signatures.candidates()):
-        partners = np.flatnonzero(found & (components != components[row]))
-        common = np.bitwise_count(sets[partners] & sets[row]).sum(axis=1, dtype=np.int64)
-        linked = np.unique(components[partners[whole * common >= part * (sizes[row] + sizes[partners] - common)]])
-        yield from ((components[row], other) for other in linked)
-        components[np.isin(components, linked)] = components[row]
+    meeting, components = _Meeting(texts, rule), groups.to_numpy().copy()
+    for row in np.flatnonzero((meeting.candidates & (components != components[:, None])).any(axis=1)):
+        partners, _ = meeting.similar(row, meeting.candidates[row] & (components != components[row]))
+        if linked := sorted(set(components[partners].tolist())):
+            yield from ((components[row], other) for other in linked)
+            components[np.isin(components, linked)] = components[row]
+
+
+def _pairs(rule: _Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts, members in zip(batch["texts"], batch["components"], strict=True):
+            meeting, ids = _Meeting(texts.values, rule), members.values.to_numpy()
+            partners, similarities = zip(*starmap(meeting.similar, enumerate(meeting.candidates)), strict=True)
+            one, other = np.sort([np.repeat(ids, list(map(len, partners))), ids[np.concatenate(partners)]], axis=0)
+            yield pa.record_batch({"one": one, "other": other, "similarity": np.concatenate(similarities)})
+
+
+class _Meeting:
+    """Up to two blocks of texts as exact sets, one bit per shared shingle, and their ``candidates``."""
+
+    def __init__(self, texts: pa.Array, rule: _Rule):
+        words = Words.split(Texts(texts, lower_case=True))
+        rows, codes = _distinct_shingles(words, words.numbered()[0] + 1, rule.width, arrays.window_codes)
+        sizes, (numbers, _) = np.bincount(rows), arrays.classes(codes)
+        is_shared = np.bincount(numbers) > 1
+        holders, elements = rows[is_shared[numbers]], np.cumsum(is_shared)[numbers[is_shared[numbers]]]
+        counts = np.bincount(holders, minlength=len(sizes))
+        self.candidates = Signatures(arrays.mix(elements), counts, sizes, rule.threshold).candidates()
+        self._sets = bit_rows(holders, elements, len(sizes), is_shared.sum())
+        self._sizes, self._threshold = sizes, rule.threshold
+
+    def similar(self, row: int, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the marked sets that reach the threshold with that of ``row``, and their similarities."""
+        partners = np.flatnonzero(among)
+        common = np.bitwise_count(self._sets[partners] & self._sets[row]).sum(axis=1, dtype=np.int64)
+        united = self._sizes[row] + self._sizes[partners] - common
+        linked = self._threshold.denominator * common >= self._threshold.numerator * united
+        return partners[linked], (common / united)[linked]

@@ -85,15 +85,21 @@ class Signatures:
         return taken.reshape(-1, 2).sum(axis=1)
 
     def candidates(self) -> np.ndarray:
-        """Among a few hundred sets: whether the set of each row finds the set of each column."""
+        """Among up to some thousand sets: whether the set of each row finds the set of each column."""
         count = len(self.smallest)
         numbers, _ = classes(self.keys)
         lengths = {name: np.bincount(numbers, held).astype(np.int64)[numbers] for name, held in self.weights.items()}
         probing, lists = self.probes(**lengths)
-        posted = 2 * numbers + (self.lists != self.keys)
-        index = bit_rows(posted[self.indexed], self.rows[self.indexed], 2 * len(numbers), count)
+        probed, list_of_probe = np.unique(2 * numbers[probing] + (lists != self.keys[probing]), return_inverse=True)
+        # Each probed list becomes one row of bits, so a long list costs a probe no more than a short one.
+        row_of_list = np.full(2 * len(numbers), -1)
+        row_of_list[probed] = np.arange(len(probed))
+        posted = np.where(self.indexed, row_of_list[2 * numbers + (self.lists != self.keys)], -1)
+        index = bit_rows(posted[posted >= 0], self.rows[posted >= 0], len(probed), count)
         found = np.zeros((count, index.shape[1]), np.uint64)
-        np.bitwise_or.at(found, self.rows[probing], index[2 * numbers[probing] + (lists != self.keys[probing])])
+        by_prober = stable_order(self.rows[probing])
+        probers, starts = np.unique(self.rows[probing][by_prober], return_index=True)
+        found[probers] = np.bitwise_or.reduceat(index[list_of_probe[by_prober]], starts)
         return np.unpackbits(found.view(np.uint8), axis=1, count=count, bitorder="little").view(bool)
 
 

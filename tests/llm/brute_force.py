@@ -93,10 +93,14 @@ def without_repeated_words(docs: Documents, width: int = 20) -> Iterable[tuple]:
         yield doc_id, len(words), len(removed), " ".join(word for at, word in enumerate(words) if at not in removed)
 
 
+def shingles_of(text: str | None, width: int = 5) -> set[tuple]:
+    words = words_of(lowered(text))
+    return set(windows_of(words, min(width, len(words)))) if words else set()
+
+
 def near_duplicate_groups(docs: Documents, width: int = 5, threshold: Fraction = Fraction(3, 4)) -> Iterable[tuple]:
     """Id, set size and the smallest id of the group."""
-    texts = [words_of(lowered(text)) for _, text in docs]
-    sets = [set(windows_of(words, min(width, len(words)))) if words else set() for words in texts]
+    sets = [shingles_of(text, width) for _, text in docs]
     group = {doc_id: doc_id for doc_id, _ in docs}
     linkable = [(doc_id, shingles) for (doc_id, _), shingles in zip(docs, sets) if shingles and doc_id is not None]
     part, whole = threshold.as_integer_ratio()

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import random
 from fractions import Fraction
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
 from lakemart.llm import jaccard_join
-from lakemart.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from lakemart.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from lakemart.llm.linkage import LINKS, smallest_connected
 from lakemart.session import small_frame
 from tests.llm import brute_force
@@ -35,6 +35,19 @@ def test_groups_equal_brute_force(spark, width, threshold, sizes):
     assert_same_rows(groups, brute_force.near_duplicate_groups(docs, width, Fraction(threshold)))
 
 
+def test_pairs_hold_every_link_between_different_texts_and_tie_copies_to_their_first(spark):
+    chance = random.Random(5)
+    original = prose(chance, 120)
+    docs = sorted(tangled_corpus()) + [(n, edited(chance, original, chance.randrange(9))) for n in range(5000, 5060)]
+    firsts = {text: doc_id for doc_id, text in reversed(docs) if brute_force.shingles_of(text)}
+    expected = [(firsts[text], doc_id, 1.0) for doc_id, text in docs if firsts.get(text, doc_id) != doc_id]
+    sets = sorted((doc_id, brute_force.shingles_of(text)) for text, doc_id in firsts.items())
+    for (one, first), (other, second) in combinations(sets, 2):
+        if (similarity := len(first & second) / len(first | second)) >= 0.75:
+            expected.append((one, other, similarity))
+    assert_same_rows(similar_pairs(documents(spark, docs), cell_sets=10), expected)
+
+
 def test_the_cells_of_a_large_group_do_not_meet_in_pairs(spark, monkeypatch):
     chance, counts, meetings = random.Random(6), [], jaccard_join._meetings
     original = prose(chance, 150)
