@@ -8,6 +8,7 @@ to every covariance, so that a coordinate on which most rows agree exactly does
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import combinations_with_replacement
 from operator import add
@@ -18,13 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.operators.joins import lookup
+from lakemart.llm.arrays import run_heads, runs
 from lakemart.session import checkpoint, measuring
 
 _RANDOM_STARTS = 6
 # Rows are ranked by distance in bins, this many for each doubling of the squared distance.
 _BINS_PER_OCTAVE = 8
-_ESTIMATE = "stratum long, center array<double>, whitening array<double>, log_det double, gain double"
+_RANKED = "stratum long, vector array<double>, slice int, bin long"
+_ESTIMATE = (
+    "stratum long, size long, slices array<int>, center array<double>, whitening array<double>, "
+    "log_det double, gain double"
+)
 
 
 def chi_squared_quantile(probability: float, dimensions: int) -> float:
@@ -58,20 +63,20 @@ def robust_estimates(
 ) -> DataFrame:
     """For each ``stratum`` of at least ``min_rows``, the mean and scatter of its tightest ``support`` of vectors.
 
-    Each stratum is dealt into blocks of about ``block_rows``, which search for their own best subset from several
-    starts. From the union of these, concentration steps run over all rows as joins and aggregations, until no
-    stratum's log determinant falls by ``tolerance``. No stratum is ever held by one task, or by the driver.
+    A range sort deals each stratum at random into slices, and these into blocks of up to ``block_rows``, which
+    search for their own best subset from several starts. From the union of these, concentration steps run over
+    all rows as joins and aggregations, until no stratum's log determinant falls by ``tolerance``. Each slice gets
+    its own copy of its stratum's estimate, so no stratum is ever held by one task.
     """
-    sizes = rows.groupBy("stratum").agg(F.count("*").alias("size")).where(F.col("size") >= min_rows)
-    block = F.pmod(F.xxhash64("vector"), F.ceil(F.col("size") / block_rows))
-    rows = checkpoint(lookup(rows, sizes, "stratum", "inner").select("stratum", block.alias("block"), "vector"))
-    ranked = rows.groupBy("stratum", "block").applyInArrow(
-        lambda block_table: _rank_block(support, block_table), "stratum long, vector array<double>, bin long"
-    )
-    estimates = checkpoint(_estimated(ranked.withColumn("log_det", F.lit(math.inf)), dimensions, support))
+    shuffled = rows.select("stratum", "vector").orderBy("stratum", F.xxhash64("vector"))
+    sliced = shuffled.withColumn("slice", F.spark_partition_id())
+    rows = checkpoint(sliced.mapInArrow(partial(_rank_blocks, support, block_rows), _RANKED))
+    estimates = _estimated(rows.withColumn("log_det", F.lit(math.inf)), dimensions, support)
+    estimates = estimates.where(F.col("size") >= min_rows)
     distance_bin = F.floor(_BINS_PER_OCTAVE * F.log2(squared_distance(dimensions) + 1e-6))
     for _ in range(max_steps):
-        ranked = rows.join(estimates, "stratum").withColumn("bin", distance_bin)
+        by_slice = estimates.select("stratum", F.explode("slices").alias("slice"), "center", "whitening", "log_det")
+        ranked = rows.join(by_slice, ["stratum", "slice"]).withColumn("bin", distance_bin)
         estimates, seen = measuring(_estimated(ranked, dimensions, support), gain=F.max("gain"))
         estimates = checkpoint(estimates)
         if (seen.get["gain"] or 0.0) < tolerance:
@@ -83,16 +88,17 @@ def _estimated(ranked: DataFrame, dimensions: int, support: float) -> DataFrame:
     """Estimate from the rows in each stratum's lowest bins, given the count and first two moments of every bin."""
     terms = [F.lit(1.0), *[F.col("vector")[axis] for axis in range(dimensions)]]
     moments = F.array(*[F.sum(one * other) for one, other in combinations_with_replacement(terms, 2)])
-    bins = ranked.groupBy("stratum", "bin").agg(moments.alias("moments"), F.max("log_det").alias("log_det"))
-    return bins.groupBy("stratum").applyInArrow(lambda table: _estimate_from_bins(dimensions, support, table), _ESTIMATE)
+    carried = [F.max("log_det").alias("log_det"), F.min("slice").alias("first"), F.max("slice").alias("last")]
+    bins = ranked.groupBy("stratum", "bin").agg(moments.alias("moments"), *carried).groupBy("stratum")
+    return bins.applyInArrow(lambda table: _estimate_from_bins(dimensions, support, table), _ESTIMATE)
 
 
-def _matrix(rows: pa.ChunkedArray) -> np.ndarray:
-    return rows.combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+def _matrix(rows: pa.Array) -> np.ndarray:
+    return rows.flatten().to_numpy().reshape(len(rows), -1)
 
 
 def _estimate_from_bins(dimensions: int, support: float, bins: pa.Table) -> pa.Table:
-    moments = _matrix(bins.sort_by("bin")["moments"])
+    moments = _matrix(bins.sort_by("bin")["moments"].combine_chunks())
     counts = moments[:, 0]
     # The bin in which the support ends counts in part.
     shares = np.clip((support * counts.sum() - np.cumsum(counts) + counts) / counts, 0, 1)
@@ -101,7 +107,8 @@ def _estimate_from_bins(dimensions: int, support: float, bins: pa.Table) -> pa.T
     center, whitening, log_det = _fit(upper + np.triu(upper, 1).T, _consistency(support, dimensions))
     gain = bins["log_det"][0].as_py() - log_det
     estimate = {"center": [center], "whitening": [whitening.ravel()], "log_det": [log_det], "gain": [gain]}
-    return pa.table({"stratum": bins["stratum"][:1], **estimate})
+    slices = np.arange(np.min(bins["first"]), np.max(bins["last"]) + 1, dtype=np.int32)
+    return pa.table({"stratum": bins["stratum"][:1], "size": [round(counts.sum())], "slices": [slices], **estimate})
 
 
 def _consistency(support: float, dimensions: int) -> float:
@@ -117,15 +124,21 @@ def _fit(moments: np.ndarray, consistency: float) -> tuple[np.ndarray, np.ndarra
     return center, np.linalg.inv(root), 2 * float(np.log(np.diag(root)).sum())
 
 
-def _rank_block(support: float, block: pa.Table) -> pa.Table:
-    """Bin 0 for the block's best subset, and 1 for its other rows."""
-    block = block.take(np.lexsort(_matrix(block["vector"]).T))
-    vectors, random = _matrix(block["vector"]), np.random.default_rng(0)
+def _rank_blocks(support: float, block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bin 0 for each block's best subset, and 1 for its other rows."""
+    for batch in filter(len, batches):
+        vectors, bins = _matrix(batch["vector"]), np.ones(len(batch), np.int64)
+        for start, length in zip(*runs(run_heads(batch["stratum"].to_numpy())), strict=True):
+            for block in np.array_split(np.arange(start, start + length), math.ceil(length / block_rows)):
+                bins[block[_best_subset(vectors[block], support)]] = 0
+        yield batch.append_column("bin", pa.array(bins))
+
+
+def _best_subset(vectors: np.ndarray, support: float) -> np.ndarray:
     count, dimensions = vectors.shape
     around_median = np.argsort(((vectors - np.median(vectors, axis=0)) ** 2).sum(axis=1))[: count // 2 + 1]
-    starts = [around_median, *random.integers(count, size=(_RANDOM_STARTS, dimensions + 1))]
-    _, best = min(map(partial(concentrate, vectors, support), starts), key=lambda outcome: outcome[0])
-    return block.select(["stratum", "vector"]).append_column("bin", [1 - np.bincount(best, minlength=count)])
+    starts = [around_median, *np.random.default_rng(0).integers(count, size=(_RANDOM_STARTS, dimensions + 1))]
+    return min(map(partial(concentrate, vectors, support), starts), key=lambda outcome: outcome[0])[1]
 
 
 def concentrate(vectors: np.ndarray, support: float, subset: np.ndarray) -> tuple[float, np.ndarray]:
