@@ -6,7 +6,7 @@ import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from lakemart.llm.corpus import (
     BLOCK_BYTES,
     Columns,
     limit_arrow_batches,
+    lowest_draws,
     row_key,
     whole_text,
     with_batch_columns,
@@ -30,7 +31,7 @@ from lakemart.llm.corpus import (
     with_text_columns,
 )
 from lakemart.llm.text import Texts, Words, blocks
-from lakemart.session import cached
+from lakemart.session import cached, checkpoint
 
 # A candidate is any value of 8 characters or more after an assignment, or a bare token of 20 or more.
 ASSIGNED_VALUE = re.compile(r"""[=:][ \t]{0,3}["']?([^\s"'=:,;()<>][^\s"',;()<>]{7,})""")
@@ -63,8 +64,12 @@ def frequent_words(docs: DataFrame, size: int = 20_000) -> frozenset[str]:
 
     limit_arrow_batches(docs.sparkSession)
     counts = docs.select(whole_text()).mapInArrow(counted, "word string, n long")
-    totals = counts.groupBy("word").agg(F.sum("n").alias("n"))
-    return frozenset(row["word"] for row in totals.orderBy(F.desc("n"), "word").limit(size).collect())
+    totals = checkpoint(counts.groupBy("word").agg(F.sum("n").alias("n")))
+    # The few distinct frequencies tell where the list ends, so that no task sends words from beyond it.
+    frequencies = totals.groupBy("n").count().orderBy(F.desc("n")).limit(size).collect()
+    reached = zip(frequencies, accumulate(words for _, words in frequencies), strict=True)
+    frequent = totals.where(F.col("n") >= next((row["n"] for row, words in reached if words >= size), 0))
+    return frozenset(row["word"] for row in frequent.orderBy(F.desc("n"), "word").limit(size).collect())
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
@@ -114,9 +119,9 @@ class SecretScanner:
         columns with the results' names are replaced.
         """
         key = row_key(whole_text(), path)
-        scored = self.score(find_candidates(docs.select(key.alias("key"), F.col(path).alias("path"), "text")))
+        candidates = find_candidates(docs.select(key.alias("key"), F.col(path).alias("path"), "text")).distinct()
         secret = F.when(F.col("probability") >= threshold, F.struct("start", "end", "probability"))
-        by_row = scored.select("key", "start", secret.alias("secret")).distinct().groupBy("key")
+        by_row = self.score(candidates).select("key", secret.alias("secret")).groupBy("key")
         by_row = by_row.agg(F.count("*").alias("n_candidates"), F.sort_array(F.collect_list("secret")).alias("secrets"))
         filled = {"n_candidates": F.coalesce("n_candidates", F.lit(0)), "secrets": F.coalesce("secrets", F.array())}
         return with_results(docs, key, by_row).withColumns(filled).withColumn("redacted_text", _redacted(mask))
@@ -134,9 +139,9 @@ def train_secret_scanner(
     Findings without a label are ignored, and other nulls are empty strings. Unless both real secrets and false
     alarms are among them, there is nothing to learn, and the scanner keeps every candidate.
     """
-    labelled = findings.select("value", "before", "after", "path", "is_secret").dropna(subset="is_secret").distinct()
-    draw = F.xxhash64(*labelled.columns)
-    sample = _described(labelled.orderBy(draw).limit(max_findings), dictionary)
+    labelled = findings.select("value", "before", "after", "path", "is_secret").dropna(subset="is_secret")
+    sample = lowest_draws(checkpoint(labelled.distinct()), F.xxhash64(*labelled.columns), max_findings)
+    sample = _described(sample, dictionary)
     with cached(sample.withColumn("label", F.col("finding.is_secret").cast("double"))) as examples:
         if examples.select("label").distinct().count() < 2:
             return SecretScanner(None, dictionary)
