@@ -12,6 +12,7 @@ from lakemart.analytics import queries as analytics
 from lakemart.models.catalog import MODELS, Catalog
 from lakemart.operators import history, joins, merge
 from lakemart.operators.groups import with_group_aggregates
+from lakemart.operators.keyed import KeyedTable
 from lakemart.operators.ranking import with_tile
 from lakemart.session import temporary_settings
 from lakemart.streaming.queries import parse_order_messages
@@ -71,6 +72,15 @@ def test_only_a_small_batch_is_broadcast_and_spares_the_history_a_shuffle(spark,
     assert ("BroadcastExchange" in plan, "hashpartitioning" in plan) == (broadcast, not broadcast)
 
 
+@pytest.mark.parametrize("size", [0, 500, 5000])
+def test_a_lookup_reads_one_bucket_per_key_however_long_the_table(spark, plan_of, size):
+    table = KeyedTable(spark.range(size).selectExpr("id DIV 2 AS key", "id"), "key", bucket_rows=100)
+    batch = spark.range(4).selectExpr("nullif(id % 3, 2) AS key")
+    assert sorted(row.id for row in table.rows_for(batch, 4).collect()) == list(range(min(size, 4)))
+    assert table.buckets_for(batch).count() < 400
+    assert not size or re.search(r"PartitionFilters: \[[^]]*key_bucket", plan_of(table.rows_for(batch, 4)))
+
+
 def _versions(rows: DataFrame) -> DataFrame:
     return history.type2_versions(rows, ["key"], "at", "value")
 
