@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.models.facts import delivery_figures, purchase_month, purchase_months
 from lakemart.operators.joins import narrowed_to
+from lakemart.operators.keyed import KeyedTable
 from lakemart.operators.merge import replace_by_key
 from lakemart.session import checkpoint, checkpoint_counting
-from lakemart.storage.tables import TableStore, Transaction
+from lakemart.storage.tables import Table, TableStore, Transaction
+from lakemart.streaming.event_sink import News
 from lakemart.streaming.messages import PURCHASE, STAGES
 from lakemart.streaming.order_state import order_news
 
@@ -20,29 +20,47 @@ TABLE = "fct_orders"
 LATER_TIMES = {stage.order_column: stage.state_column for stage in STAGES if stage.event_type != PURCHASE}
 
 
-@dataclass(frozen=True)
 class OrderFactUpdates:
     """Follower of the event sink: give each null milestone in the ``marts``' order fact the first time to arrive.
 
     The delivery figures follow, and only the purchase months with a changed order are rewritten. A time once set
     never changes and unknown orders add no row, so a micro-batch that is done again changes nothing.
+
+    The whole fact is read only to list its unfinished orders: at the first micro-batch, and after another job has
+    changed it. That list tells which months a micro-batch has to read.
     """
 
-    marts: TableStore
-
-    def __call__(self, _: Transaction, new_events: DataFrame) -> None:
-        news = order_news(new_events.where(F.col("event_type") != PURCHASE))
-        news, orders = checkpoint_counting(news.select("order_id", F.struct(*LATER_TIMES.values()).alias("news")))
-        times = {name: F.coalesce(name, F.col("news")[reported]) for name, reported in LATER_TIMES.items()}
-        with self.marts.transaction() as change:
-            stored = change.read(TABLE)
-            touched = narrowed_to(stored, news, "order_id", orders).join(news, "order_id")
-            filled = touched.where(F.array(*times) != F.array(*times.values())).withColumns(times)
-            filled = checkpoint(filled.withColumns(delivery_figures()).select(*stored.columns))
-            months = purchase_months(filled)
-            if not change.partitions(TABLE).keys() >= set(months):
-                # A build writes the fact in one piece. The first update after it divides it by month.
-                change.replace_partitioned(TABLE, replace_by_key(stored, filled, "order_id"), purchase_month())
-            elif months:
-                merged = replace_by_key(change.read(TABLE, months), filled, "order_id")
-                change.replace_partitions(TABLE, merged, purchase_month(), months)
+    def __init__(self, marts: TableStore):
+        self._marts = marts
+        self._fact_as_left: Table | None = None
+        self._unfinished: KeyedTable | None = None
+
+    def __call__(self, _: Transaction, news: News) -> None:
+        reported = order_news(news.events.where(F.col("event_type") != PURCHASE))
+        times = F.struct(*LATER_TIMES.values()).alias("reported")
+        reported, orders = checkpoint_counting(reported.select("order_id", times))
+        with self._marts.transaction() as change:
+            if self._fact_as_left is None or change.tables[TABLE] != self._fact_as_left:
+                unfinished = change.read(TABLE).where(" OR ".join(f"{name} IS NULL" for name in LATER_TIMES))
+                self._unfinished = KeyedTable(unfinished.select("order_id", "purchased_at"), "order_id")
+            if months := purchase_months(self._unfinished.rows_for(reported, orders)):
+                _fill_in(change, months, reported, orders)
+        self._fact_as_left = change.tables[TABLE]
+
+
+def _fill_in(change: Transaction, months: list[str], reported: DataFrame, orders: int) -> None:
+    """Store the times ``reported`` for so many ``orders``. Those that lack any were purchased in ``months``."""
+    is_divided = change.partitions(TABLE).keys() >= set(months)
+    stored = change.read(TABLE, months if is_divided else None)
+    times = {name: F.coalesce(name, F.col("reported")[milestone]) for name, milestone in LATER_TIMES.items()}
+    touched = narrowed_to(stored, reported, "order_id", orders).join(reported, "order_id")
+    filled = touched.where(F.array(*times) != F.array(*times.values())).withColumns(times)
+    filled = checkpoint(filled.withColumns(delivery_figures()).select(*stored.columns))
+    if not (changed := purchase_months(filled)):
+        return
+    if is_divided:
+        merged = replace_by_key(change.read(TABLE, changed), filled, "order_id")
+        change.replace_partitions(TABLE, merged, purchase_month(), changed)
+    else:
+        # A build writes the fact in one piece. The first update after it divides it by month.
+        change.replace_partitioned(TABLE, replace_by_key(stored, filled, "order_id"), purchase_month())

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.storage.tables import Snapshot, Transaction
+from lakemart.streaming.event_sink import News
 from lakemart.streaming.messages import EVENT_TYPES, STAGES, stage_rank
 
 TABLE = "order_state"
@@ -36,13 +37,13 @@ def order_news(new_events: DataFrame) -> DataFrame:
     )
 
 
-def track_order_state(change: Transaction, new_events: DataFrame) -> None:
+def track_order_state(change: Transaction, news: News) -> None:
     """Follower of the event sink: upsert the orders that a micro-batch brings news of."""
     # Unlike batch ids, commit numbers keep rising when the stream starts over.
     commit = F.lit(change.version).cast("long").alias("commit")
     times = [F.when(F.isnotnull(name), F.struct(commit, F.col(name).alias("time"))).alias(name) for name in MILESTONES]
     latest = F.struct(commit, "batch_id").alias("latest")
-    updates = order_news(new_events).select("order_id", "stage_rank", *times, latest)
+    updates = order_news(news.events).select("order_id", "stage_rank", *times, latest)
     change.append(TABLE, updates, fold_updates)
 
 

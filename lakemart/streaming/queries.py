@@ -105,20 +105,14 @@ def stream_revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly purchase totals by the state that each buyer lived in at the time of the event."""
     models = Catalog.over_exports(spark, data_dir)
     orders = orders_with_buyer(models["stg_orders"], models["stg_customers"])
-    job, buyers, versions = run_together(
-        spark,
-        [
-            lambda: replay_job(spark, data_dir),
-            lambda: checkpoint(orders.select("order_id", "customer_unique_id")),
-            lambda: checkpoint(models["dim_customer"].select("customer_unique_id", "valid_from", "valid_to", "state")),
-        ],
-    )
-    return _run_events(job, RevenueByState(buyers, versions)).revenue_by_state()
+    preparations = [lambda: replay_job(spark, data_dir), lambda: RevenueByState(orders, models["dim_customer"])]
+    job, follower = run_together(spark, preparations)
+    return _run_events(job, follower).revenue_by_state()
 
 
 def stream_overdue_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that were not with the carrier within seven days of approval."""
-    return _run_events(replay_job(spark, data_dir), track_order_state, track_overdue_shipments).shipment_alerts()
+    return _run_events(replay_job(spark, data_dir), track_overdue_shipments).shipment_alerts()
 
 
 def stream_verify_outputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from lakemart.functions.measures import money_total, or_zero
 from lakemart.functions.times import month_start
 from lakemart.operators.history import point_in_time_join
-from lakemart.operators.joins import lookup, narrowed_to
-from lakemart.session import checkpoint
+from lakemart.operators.joins import lookup
+from lakemart.operators.keyed import KeyedTable
+from lakemart.session import checkpoint, run_together
 from lakemart.storage.tables import Snapshot, Transaction
 from lakemart.streaming.daily_purchases import AMOUNTS
+from lakemart.streaming.event_sink import News
 from lakemart.streaming.messages import PURCHASE
 
 TABLE = "revenue_by_state"
@@ -21,25 +23,27 @@ SCHEMA = "month_start date, state string, purchases bigint, items_value decimal(
 PERSON = "customer_unique_id"
 
 
-@dataclass(frozen=True)
 class RevenueByState:
-    """Follower of the event sink. Both frames are read for every micro-batch, so they should be stored ones.
+    """Follower of the event sink. ``fct_orders`` needs only ``order_id`` and ``customer_unique_id``.
 
-    ``fct_orders`` needs only ``order_id`` and ``customer_unique_id``.
+    Both frames are copied at once into buckets by key, of which a micro-batch reads those of its own orders and buyers.
     """
 
-    fct_orders: DataFrame
-    dim_customer: DataFrame
+    def __init__(self, fct_orders: DataFrame, dim_customer: DataFrame):
+        copies = [
+            partial(KeyedTable, fct_orders.select("order_id", PERSON), "order_id"),
+            partial(KeyedTable, dim_customer.select(PERSON, "valid_from", "valid_to", "state"), PERSON),
+        ]
+        self._buyers, self._versions = run_together(fct_orders.sparkSession, copies)
 
-    def __call__(self, change: Transaction, new_events: DataFrame) -> None:
+    def __call__(self, change: Transaction, news: News) -> None:
         # The event id keeps a hot order's purchases apart, so that they can be spread over tasks.
         columns = ["event_id", "order_id", "event_time", *AMOUNTS]
-        purchases = new_events.where(F.col("event_type") == PURCHASE).select(*columns)
+        purchases = news.events.where(F.col("event_type") == PURCHASE).select(*columns)
         if not (size := purchases.count()):
             return
-        buyers = narrowed_to(self.fct_orders.select("order_id", PERSON), purchases, "order_id", size)
-        bought = checkpoint(lookup(purchases, buyers, "order_id"))
-        versions = narrowed_to(self.dim_customer, bought, PERSON, size)
+        bought = checkpoint(lookup(purchases, self._buyers.rows_for(purchases, size), "order_id"))
+        versions = self._versions.rows_for(bought, size)
         added = point_in_time_join(bought, versions, PERSON, "event_time", ["state"]).select(
             month_start("event_time").alias("month_start"), "state", F.lit(1).alias("purchases"), *AMOUNTS
         )

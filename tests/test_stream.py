@@ -23,7 +23,7 @@ from lakemart.streaming.job import OrderStreamJob, StreamTables, stopping
 from lakemart.streaming.messages import EVENT_FIELDS, parse_messages
 from lakemart.streaming.order_fact import OrderFactUpdates
 from lakemart.streaming.order_state import track_order_state
-from lakemart.streaming.overdue import track_overdue_shipments
+from lakemart.streaming.overdue import OPEN_TABLE, track_overdue_shipments
 from lakemart.streaming.transport import replay, text_history, text_stream, topic_options
 from lakemart.streaming.verification import check_days, control_totals, verify_tables
 from tests.made_up_shop import awkward_shop, event, stocked_shop
@@ -55,6 +55,20 @@ def job(spark, inbox, tmp_path) -> OrderStreamJob:
     return OrderStreamJob(messages, StreamTables(spark, str(tmp_path / "tables")), str(tmp_path / "checkpoints"))
 
 
+@pytest.fixture
+def reads(monkeypatch) -> list[tuple[str, int]]:
+    """Each read of a stored table, with the number of rows in the partitions that it covers."""
+    seen, read = [], Snapshot.read
+
+    def recording(tables: Snapshot, name: str, partitions=None):
+        parts = tables.partitions(name)
+        seen.append((name, sum(parts[key].rows for key in parts if partitions is None or key in partitions)))
+        return read(tables, name, partitions)
+
+    monkeypatch.setattr(Snapshot, "read", recording)
+    return seen
+
+
 def _purchase(name: str, time: str) -> str:
     return event(name, f"order-{name}", "purchased", f"2017-01-{time}:00:00", items_value=10.5)
 
@@ -100,7 +114,7 @@ def test_neither_a_crash_after_writing_nor_lost_progress_changes_a_table(job, de
 
 
 def test_a_crash_while_writing_leaves_no_part_of_the_batch(job, deliver):
-    def crash(change, new_events):
+    def crash(change, news):
         raise RuntimeError("power cut")
 
     deliver(_purchase("a", "01T10"), "junk")
@@ -113,7 +127,7 @@ def test_a_crash_while_writing_leaves_no_part_of_the_batch(job, deliver):
 
 
 def test_losing_the_cached_batch_midway_loses_no_event(spark, job, deliver):
-    def lose_cache(change, new_events):
+    def lose_cache(change, news):
         spark.catalog.clearCache()
 
     deliver(_purchase("a", "01T10"))
@@ -229,6 +243,28 @@ def test_events_fill_only_the_open_milestones_of_the_order_fact(spark, job, deli
     assert warehouse.marts.snapshot().version == 3
 
 
+def test_fact_updates_read_only_their_months_and_notice_a_rebuild(spark, job, deliver, warehouse, tmp_path, reads):
+    def build(*orders: str) -> None:
+        shop = stocked_shop()
+        for month, order in enumerate(orders, 1):
+            shop.order(order, f"2017-{month:02}-01 00:00:00")
+        data_dir = shop.export(tmp_path / "".join(orders))
+        warehouse.marts.replace("fct_orders", Catalog.over_exports(spark, data_dir)["fct_orders"])
+
+    def rows_read_to_approve(order: str) -> int:
+        deliver(event(order, order, "approved", "2017-06-09T00:00:00"))
+        reads.clear()
+        job.start_events().awaitTermination()
+        return max(rows for _, rows in reads)
+
+    job = replace(job, followers=[OrderFactUpdates(warehouse.marts)])
+    build("a", "b")
+    assert [rows_read_to_approve(order) for order in "ab"] == [2, 1]
+    build("a", "b", "c")
+    assert rows_read_to_approve("c") == 3
+    assert_same_rows(warehouse.marts.read("fct_orders").where("approved_at IS NOT NULL").select("order_id"), [("c",)])
+
+
 def test_a_replay_keeps_order_and_batch_size_without_setting_file_times(spark, tmp_path, monkeypatch):
     monkeypatch.delattr(Folder, "set_modified")
     batches, stream = [], replay(spark.range(10).selectExpr("id * 7 % 10 AS n"), ["n"], str(tmp_path / "replay"), 4)
@@ -241,7 +277,7 @@ def test_a_replay_keeps_order_and_batch_size_without_setting_file_times(spark, t
 def test_shipment_alerts_follow_the_event_clock_and_are_withdrawn(job, deliver):
     def alerts_after(*messages: str) -> dict[str, str]:
         deliver(*messages)
-        replace(job, followers=[track_order_state, track_overdue_shipments]).start_events().awaitTermination()
+        replace(job, followers=[track_overdue_shipments]).start_events().awaitTermination()
         return dict(job.tables.shipment_alerts().select("order_id", "alert").collect())
 
     approvals = [event(order, order, "approved", "2017-01-01T00:00:00") for order in "abcd"]
@@ -254,6 +290,34 @@ def test_shipment_alerts_follow_the_event_clock_and_are_withdrawn(job, deliver):
     ) == {"b": "shipped_late", "d": "not_shipped"}
 
 
+def _shipped_late(order: str, attempt: int = 1) -> list[str]:
+    times = {"approved": "2017-01-01T00:00:00", "shipped": f"2017-02-0{attempt}T00:00:00"}
+    return [event(f"{order}-{stage}-{attempt}", order, stage, time) for stage, time in times.items()]
+
+
+def test_shipment_alerts_read_only_the_open_orders_as_history_grows_tenfold(job, deliver, reads):
+    deliver(event("waiting", "waiting", "approved", "2017-01-01T00:00:00"))
+    for attempt, history in enumerate((10, 100, 1000), 1):
+        deliver(*[message for order in range(history) for message in _shipped_late(str(order), attempt)])
+    replace(job, followers=[track_overdue_shipments]).start_events().awaitTermination()
+    assert reads == [(OPEN_TABLE, 1)] * 3
+    alerts = job.tables.shipment_alerts().selectExpr("alert", "day(shipped_at) AS day").groupBy("alert", "day").count()
+    late = [("shipped_late", 1, 10), ("shipped_late", 2, 90), ("shipped_late", 3, 900)]
+    assert_same_rows(alerts, [("not_shipped", None, 1), *late])
+
+
+def test_neither_a_stray_copy_nor_lost_progress_hides_or_doubles_an_alert(job, deliver):
+    job = replace(job, followers=[track_overdue_shipments])
+    deliver(*_shipped_late("a"))
+    deliver(*[event("a-approved-1", order, "approved", "2016-01-01T00:00:00") for order in "bc"])
+    deliver(*_shipped_late("b"))
+    job.start_events().awaitTermination()
+    deliver(*[message for order in "acd" for message in _shipped_late(order, 2)])
+    replace(job, checkpoints=f"{job.checkpoints}-fresh").start_events().awaitTermination()
+    alerts = job.tables.shipment_alerts().selectExpr("order_id", "year(approved_at)", "day(shipped_at)")
+    assert_same_rows(alerts, [("a", 2017, 1), ("b", 2017, 1), ("c", 2017, 2), ("d", 2017, 2)])
+
+
 def test_verification_notices_lost_and_doubled_rows(spark, job, inbox, deliver):
     def failed_checks() -> list[str]:
         history = text_history(spark, str(inbox))
