@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from lakemart.llm import arrays
 from lakemart.llm.buckets import BUCKET_BYTES, Buckets
-from lakemart.llm.corpus import Columns, scratch_folder, stored, unused_name, whole_text, with_results
+from lakemart.llm.corpus import (
+    Columns,
+    scratch_folder,
+    shuffle_partitions,
+    stored,
+    unused_name,
+    whole_text,
+    with_results,
+)
 from lakemart.llm.linkage import LINKS, smallest_connected
 from lakemart.llm.pigeonhole import Signatures, bit_rows, partner_sizes
 from lakemart.llm.text import Texts, Words
@@ -187,11 +195,17 @@ def _core_min_hashes(hashes: np.ndarray, holders: np.ndarray, counts: np.ndarray
 
 
 def _without_copies(every_set: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
-    """The linkable sets of distinct texts, and each ``doc_id`` with the ``first`` one that has its text."""
-    linkable = every_set.where(F.col("digest").isNotNull())
+    """The linkable sets of distinct texts, and each ``doc_id`` with the ``first`` one that has its text.
+
+    A text's copies are dealt into at most one ``lot`` per shuffle partition, and each lot looks up the first by itself.
+    """
+    lot = F.pmod(F.hash("doc_id"), shuffle_partitions(every_set.sparkSession))
+    linkable = every_set.where(F.col("digest").isNotNull()).withColumn("lot", lot)
     alike = [F.any_value(name).alias(name) for name in ("n_shingles", "min_hashes", "shared", "text")]
-    sets = stored(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike), f"{scratch}/distinct")
-    return sets, linkable.join(sets.selectExpr("digest", "doc_id AS first"), "digest").select("doc_id", "first")
+    sets = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.collect_set("lot").alias("lots"), *alike)
+    sets = stored(sets, f"{scratch}/distinct")
+    firsts = sets.selectExpr("digest", "explode(lots) AS lot", "doc_id AS first")
+    return sets.drop("lots"), linkable.join(firsts, ["digest", "lot"]).select("doc_id", "first")
 
 
 def _candidate_cells(sets: DataFrame, rule: _Rule, scratch: str) -> DataFrame:
