@@ -39,6 +39,19 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def text_outside(spans: Column, mask: str = "") -> Column:
+    """The whole text with ``mask`` in place of each of its sorted byte spans (``start``, ``end``), in linear time."""
+
+    def cut(data: Column) -> Column:
+        starts = F.array_prepend(spans["end"].cast("array<int>"), 0)
+        ends = F.array_append(spans["start"].cast("array<int>"), F.length(data))
+        parts = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
+        return F.array_join(parts, mask)
+
+    # Bound to a lambda's variable, the text is converted once instead of once for every span.
+    return F.transform(F.array(whole_text().cast("binary")), cut)[0]
+
+
 def shuffle_partitions(spark: SparkSession, total_bytes: int | None = None) -> int:
     """The session's number of shuffle partitions; fewer for a small table, if the session lets Spark merge them."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from functools import partial
+from collections.abc import Iterable
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.llm.arrays import classes, lists, merged_spans, offsets_of, owners, ranges, stable_order
-from lakemart.llm.corpus import Columns, stored, unused_name, whole_text, with_text_columns
+from lakemart.llm.corpus import (
+    Columns,
+    row_key,
+    scratch_folder,
+    stored,
+    text_outside,
+    unused_name,
+    whole_text,
+    with_results,
+    with_text_columns,
+)
 from lakemart.llm.fm_index import FmIndex
 from lakemart.llm.text import Texts, Words
 from lakemart.session import work_folder
@@ -47,6 +58,7 @@ def find_contamination(
 
     Each task indexes its own texts, ``shard_bytes`` at a time, so no document is shuffled. The benchmark is
     measured and sent to the tasks in blocks of about ``benchmark_block_bytes``, one pass over the corpus each.
+    Blocks after the first store only their hits, which are joined back once; the corpus is never copied.
 
     A null or empty text has no words, and an empty benchmark hits nothing. A text longer than a shard is
     indexed whole. Each row is judged alone, whether repeated or without an id. Rows with one ``item_id`` are
@@ -60,21 +72,35 @@ def find_contamination(
         phrases = _Phrases(items.where(F.pmod(F.xxhash64("item_id", "text"), block_count) == block).toArrow(), window)
         return with_text_columns(rows, partial(_search_shard, phrases), _FINDINGS, shard_bytes)
 
-    found, earlier = searched(docs, 0), unused_name()
-    for block in range(1, block_count):
-        found = stored(found.withColumn(earlier, F.struct("items", "spans")), work_folder(docs.sparkSession, "hits"))
-        combined = {
-            "items": F.array_sort(F.array_union("items", F.col(earlier)["items"])),
-            "spans": _merged(F.concat("spans", F.col(earlier)["spans"])),
-        }
-        found = searched(found, block).withColumns(combined).drop(earlier)
+    found = searched(docs, 0)
+    if block_count > 1:
+        key = row_key(whole_text())
+        keyed = docs.select(key.alias("key"), "text")
+        found = _with_further_hits(found, key, (searched(keyed, block) for block in range(1, block_count)))
 
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda hit, span: hit + span["end_word"] - span["first_word"])
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_hit_percent * F.col("n_words"))
-    clean_text = _outside(whole_text(), F.col("spans"))
+    clean_text = text_outside(F.col("spans"))
     return found.withColumn("n_hit", n_hit).withColumns({"contaminated": contaminated, "clean_text": clean_text})
 
 
+def _with_further_hits(found: DataFrame, key: Column, searches: Iterable[DataFrame]) -> DataFrame:
+    """Merge into each row the ``items`` and ``spans`` that further ``searches`` found for its ``key``."""
+    spark, further = found.sparkSession, unused_name()
+    with scratch_folder(spark, "block-hits") as scratch:
+        hits = [
+            stored(rows.where(F.size("spans") > 0).select("key", "items", "spans"), f"{scratch}/{number}")
+            for number, rows in enumerate(searches)
+        ]
+        # Repeated rows have equal hits, so a set holds at most one entry per search.
+        gathered = F.struct(*[F.flatten(F.collect_set(name)).alias(name) for name in ("items", "spans")])
+        by_row = reduce(DataFrame.union, hits).groupBy("key").agg(gathered.alias(further))
+        by_row = stored(by_row, work_folder(spark, "hits"))
+    items, spans = (F.concat(name, F.coalesce(F.col(further)[name], F.array())) for name in ("items", "spans"))
+    combined = {"items": F.array_sort(F.array_distinct(items)), "spans": _merged(spans)}
+    return with_results(found, key, by_row).withColumns(combined).drop(further)
+
+
 class _Phrases:
     """The windows of a block of benchmark items, over the block's own vocabulary."""
 
@@ -158,16 +184,3 @@ def _merged(spans: Column) -> Column:
         return F.when(last["end_word"] >= span["first_word"], extended).otherwise(F.array_append(merged, span))
 
     return F.aggregate(F.array_sort(spans), F.slice(spans, 1, 0), add)
-
-
-def _outside(text: Column, spans: Column) -> Column:
-    """The text before, between and after its sorted byte spans."""
-
-    def cut(data: Column) -> Column:
-        starts = F.array_prepend(spans["end"].cast("array<int>"), 0)
-        ends = F.array_append(spans["start"].cast("array<int>"), F.length(data))
-        parts = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
-        return F.array_join(parts, "")
-
-    # Bound to a lambda's variable, the text is converted once instead of once for every span.
-    return F.transform(F.array(text.cast("binary")), cut)[0]
