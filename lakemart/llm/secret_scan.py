@@ -25,6 +25,7 @@ from lakemart.llm.corpus import (
     limit_arrow_batches,
     lowest_draws,
     row_key,
+    text_outside,
     whole_text,
     with_batch_columns,
     with_results,
@@ -33,8 +34,13 @@ from lakemart.llm.corpus import (
 from lakemart.llm.text import Texts, Words, blocks
 from lakemart.session import cached, checkpoint
 
-# A candidate is any value of 8 characters or more after an assignment, or a bare token of 20 or more.
-ASSIGNED_VALUE = re.compile(r"""[=:][ \t]{0,3}["']?([^\s"'=:,;()<>][^\s"',;()<>]{7,})""")
+# A candidate is a whole armoured private key, the password in a URL, any value of 8 characters or more after an
+# assignment, or a bare token of 20 or more. An assigned URL is no value, so that its parts are judged one by one.
+PRIVATE_KEY = re.compile(r"(-----BEGIN ([A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?)-----(?:[^-]|-(?!----))*+-----END \2-----)")
+URL_PASSWORD = re.compile(r"://[^\s:/@]*+:([^\s/?#]+)@")
+ASSIGNED_VALUE = re.compile(
+    r"""[=:](?!(?<=:)(?:/|\d{1,5})/)[ \t]{0,3}["']?(?![\w+]{1,24}://)([^\s"'=:,;()<>][^\s"',;()<>]{7,})"""
+)
 LONG_TOKEN = re.compile(r"(?<![A-Za-z0-9_+/-])([A-Za-z0-9_+/-]{20,}(?:\.[A-Za-z0-9_+/-]{8,})*={0,2})")
 CONTEXT_CHARS = 48
 # The lengths of the dictionary words that count towards coverage.
@@ -43,7 +49,10 @@ _NOT_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 # Lower case, upper case, digits, and anything else.
 _CHARACTER_SETS = (string.ascii_lowercase, string.ascii_uppercase, string.digits)
 _KINDS = np.array([next((n for n, kind in enumerate(_CHARACTER_SETS) if chr(byte) in kind), 3) for byte in range(256)])
-_CANDIDATES = "array<struct<start: long, end: long, value: string, before: string, after: string>>"
+_CANDIDATES = (
+    "array<struct<start: long, end: long, byte_span: struct<start: long, end: long>, "
+    "value: string, before: string, after: string>>"
+)
 _SHAPE_FEATURES = 19
 _HASHED_FEATURES = {"path_words": 64, "neighbours": 256}
 
@@ -75,8 +84,10 @@ def frequent_words(docs: DataFrame, size: int = 20_000) -> frozenset[str]:
 def find_candidates(docs: DataFrame) -> DataFrame:
     """One row per candidate in each ``text``, with the other input columns unless their names clash.
 
-    Adds its half-open character offsets ``start`` and ``end``, its ``value``, and the text ``before`` and ``after``
-    it. Candidates never overlap. A null or empty text has none, and a text of any length is scanned whole.
+    Adds its half-open character offsets ``start`` and ``end``, the same in UTF-8 bytes as ``byte_span``, its
+    ``value``, and the text ``before`` and ``after`` it. Candidates never overlap: private keys and passwords in URLs
+    come first, then whatever starts earlier or is longer. A null or empty text has none, and a text of any length
+    is scanned whole.
     """
 
     def candidates(block: pa.Array) -> Columns:
@@ -87,13 +98,31 @@ def find_candidates(docs: DataFrame) -> DataFrame:
 
 
 def _candidates_in(text: str) -> Iterator[dict]:
-    spans = (match.span(1) for pattern in (ASSIGNED_VALUE, LONG_TOKEN) for match in pattern.finditer(text))
-    reached = 0
+    reached = byte_end = 0
+    for start, end in _spans_in(text, 0, len(text), [PRIVATE_KEY, URL_PASSWORD], [ASSIGNED_VALUE, LONG_TOKEN]):
+        byte_start = byte_end + len(text[reached:start].encode())
+        reached, byte_end = end, byte_start + len(text[start:end].encode())
+        yield {
+            "start": start,
+            "end": end,
+            "byte_span": {"start": byte_start, "end": byte_end},
+            "value": text[start:end],
+            "before": text[max(start - CONTEXT_CHARS, 0) : start],
+            "after": text[end : end + CONTEXT_CHARS],
+        }
+
+
+def _spans_in(text: str, reached: int, limit: int, *tiers: list[re.Pattern]) -> Iterator[tuple[int, int]]:
+    """Disjoint matches in a part of the text, in order. Each tier of patterns searches what those before it left."""
+    if not tiers:
+        return
+    spans = (match.span(1) for pattern in tiers[0] for match in pattern.finditer(text, reached, limit))
     for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
         if start >= reached:
+            yield from _spans_in(text, reached, start, *tiers[1:])
+            yield start, end
             reached = end
-            before, after = text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS]
-            yield {"start": start, "end": end, "value": text[start:end], "before": before, "after": after}
+    yield from _spans_in(text, reached, limit, *tiers[1:])
 
 
 @dataclass(frozen=True)
@@ -120,11 +149,23 @@ class SecretScanner:
         """
         key = row_key(whole_text(), path)
         candidates = find_candidates(docs.select(key.alias("key"), F.col(path).alias("path"), "text")).distinct()
-        secret = F.when(F.col("probability") >= threshold, F.struct("start", "end", "probability"))
-        by_row = self.score(candidates).select("key", secret.alias("secret")).groupBy("key")
-        by_row = by_row.agg(F.count("*").alias("n_candidates"), F.sort_array(F.collect_list("secret")).alias("secrets"))
-        filled = {"n_candidates": F.coalesce("n_candidates", F.lit(0)), "secrets": F.coalesce("secrets", F.array())}
-        return with_results(docs, key, by_row).withColumns(filled).withColumn("redacted_text", _redacted(mask))
+
+        def of_secrets(value: Column) -> Column:
+            return F.sort_array(F.collect_list(F.when(F.col("probability") >= threshold, value)))
+
+        # ``redacted_text`` arrives as byte spans, so that no helper column can clash with one of the input's.
+        scored = self.score(candidates)
+        by_row = scored.groupBy("key").agg(
+            F.count("*").alias("n_candidates"),
+            of_secrets(F.struct("start", "end", "probability")).alias("secrets"),
+            of_secrets(F.col("byte_span")).alias("redacted_text"),
+        )
+        results = {
+            "n_candidates": F.coalesce("n_candidates", F.lit(0)),
+            "secrets": F.coalesce("secrets", F.array()),
+            "redacted_text": text_outside(F.coalesce("redacted_text", F.array()), mask),
+        }
+        return with_results(docs, key, by_row).withColumns(results)
 
 
 def train_secret_scanner(
@@ -201,10 +242,3 @@ def _described(findings: DataFrame, dictionary: frozenset[str]) -> DataFrame:
     rows = with_batch_columns(rows, F.coalesce("finding.value", F.lit("")), shapes, "shape array<double>")
     sized = VectorSizeHint(inputCol="shape", size=_SHAPE_FEATURES, handleInvalid="optimistic")
     return sized.transform(rows.withColumn("shape", array_to_vector(F.col("shape"))))
-
-
-def _redacted(mask: str) -> Column:
-    starts = F.array_prepend(F.col("secrets.end").cast("array<int>"), 0)
-    ends = F.array_append(F.col("secrets.start").cast("array<int>"), F.length(whole_text()))
-    between = F.zip_with(starts, ends, lambda start, end: F.substring(whole_text(), start + 1, end - start))
-    return F.array_join(between, mask)

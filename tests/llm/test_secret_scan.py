@@ -8,7 +8,13 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
-from lakemart.llm.secret_scan import dictionary_coverage, find_candidates, frequent_words, train_secret_scanner
+from lakemart.llm.secret_scan import (
+    SecretScanner,
+    dictionary_coverage,
+    find_candidates,
+    frequent_words,
+    train_secret_scanner,
+)
 from lakemart.session import small_frame
 from tests.llm.made_up_corpus import ODD_TEXTS, WORDS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -68,6 +74,32 @@ def test_candidates_are_assigned_values_and_long_tokens(spark):
     assert all(text[row.start : row.end] == row.value and row.before + row.value + row.after in text for row in found)
 
 
+def test_private_keys_are_taken_whole_and_urls_part_by_part(spark):
+    def armoured(kind: str, newline: str) -> str:
+        return newline.join([f"-----BEGIN {kind}-----", "Proc-Type: 4", "aB3/" * 16, "Zz==", f"-----END {kind}-----"])
+
+    key, escaped = armoured("RSA PRIVATE KEY", "\n"), armoured("PRIVATE KEY", "\\n")
+    expected = {
+        f"é\n{key}\n{key}": [key, key],
+        f'{{"private_key": "{escaped}"}}': [escaped],
+        key[:-20]: ["aB3/" * 16],
+        'url = "postgresql+pg://me:p@ss@db/shop"': ["p@ss"],
+        "redis://:é1@cache and https://example.org:443/a?token=abcd1234": ["é1", "abcd1234"],
+        "see https://example.org/a or write to me@example.org": [],
+    }
+    found = find_candidates(documents(spark, enumerate(expected))).collect()
+    for doc_id, (text, values) in enumerate(expected.items()):
+        rows = [row for row in found if row.doc_id == doc_id]
+        assert [row.value for row in rows] == values
+        assert [text.encode()[slice(*row.byte_span)].decode() for row in rows] == values
+
+
+def test_a_long_text_full_of_secrets_is_redacted_whole(spark):
+    docs = documents(spark, [(1, f"é token = {_key(random.Random(17))}\n" * 50_000)])
+    [row] = SecretScanner(None, frozenset()).scan(docs, mask="*").select("n_candidates", "redacted_text").collect()
+    assert row == (50_000, "é token = *\n" * 50_000)
+
+
 def test_without_both_kinds_of_label_every_candidate_is_kept(spark):
     untrained = train_secret_scanner(small_frame(spark, [], FINDING_SCHEMA), frozenset())
     assert_same_rows(untrained.scan(documents(spark, [(1, "a" * 20)])).select("redacted_text"), [("[SECRET]",)])
