@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.llm.byte_bpe import Vocabulary, decode, encode
-from lakemart.llm.corpus import read_documents, read_table, stored, whole_text
+from lakemart.llm.corpus import read_documents, read_table, scratch_folder, stored, whole_text
 from lakemart.llm.decontamination import find_contamination
 from lakemart.llm.jaccard_join import drop_near_duplicates
 from lakemart.llm.line_dedup import drop_common_lines
@@ -66,11 +66,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a data folder, which also holds the ``benchmark``."""
-    docs, folder = read_documents(spark, sf_dir), work_folder(spark, "corpus")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
-    return docs
+    """Apply the stages to the ``documents`` of a data folder, which also holds the ``benchmark``.
+
+    Only the last stage's table stays. The copies of the corpus between the stages go when the run ends.
+    """
+    docs, (*earlier, (last_name, last_stage)) = read_documents(spark, sf_dir), STAGES
+    with scratch_folder(spark, "corpus-stages") as scratch:
+        for name, stage in earlier:
+            docs = stored(stage(spark, docs, sf_dir), f"{scratch}/{name}")
+        return stored(last_stage(spark, docs, sf_dir), work_folder(spark, last_name))
 
 
 def main() -> None:
