@@ -11,7 +11,8 @@ import corpus_pipeline
 from lakemart.llm import queries
 from lakemart.llm.buckets import Buckets
 from lakemart.llm.text import Texts, Words
-from lakemart.session import small_frame
+from lakemart.session import shared_folder, small_frame
+from lakemart.storage.files import Folder
 from tests.llm import brute_force
 from tests.llm.made_up_corpus import (
     BENCHMARK_SCHEMA,
@@ -50,6 +51,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     expected = [*enumerate(clean), (None, clean[22]), (103, barely_touched)]
     assert_same_rows([(row.doc_id, library.decode(row.token_ids)) for row in result], expected)
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) for row in result)
+    left_behind = {name.rpartition("-")[0] for name in Folder(spark, shared_folder(spark)).names_in("lakemart")}
+    assert "byte_bpe" in left_behind and "corpus-stages" not in left_behind
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
