@@ -102,6 +102,16 @@ class Snapshot:
         columns, parts = self.tables[name]
         return self._scan(columns, [part for key, part in parts.items() if partitions is None or key in partitions])
 
+    def read_with_partition(self, name: str, column: str) -> DataFrame:
+        """A table with each row's partition as ``column``, if it is partitioned. A filter on that skips whole files."""
+        keys = {part.folder: key for key, part in self.partitions(name).items() if key != part.folder}
+        if not keys:
+            return self.read(name)
+        # Spark settles a condition on nothing but a file's path while it lists the files.
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        partition = F.coalesce(*[F.when(path.contains(f"/{folder}/"), key) for folder, key in keys.items()])
+        return self.read(name).withColumn(column, partition)
+
     def read_or_empty(self, name: str, columns: str) -> DataFrame:
         """A table, or no rows with the given columns if it was never written."""
         return self.read(name) if name in self.tables else self._scan(columns, [])

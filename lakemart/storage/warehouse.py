@@ -46,12 +46,18 @@ class Warehouse:
     def stores(self) -> list[TableStore]:
         return [self.intake, self.raw, self.staging, self.marts, self.reports]
 
-    def create_views(self) -> list[str]:
-        """Make every stored table readable by name in Spark SQL, raw ones as ``raw_<name>``. Returns the names."""
+    def create_views(self, partition_column: str = "partition_key") -> list[str]:
+        """Make every stored table readable by name in Spark SQL, raw ones as ``raw_<name>``. Returns the names.
+
+        Raw tables stored by batch and facts stored by month show that as ``partition_column``, and a filter on it
+        opens no other files.
+        """
         names = []
         for store in self.stores:
             snapshot, prefix = store.snapshot(), "raw_" if store is self.raw else ""
+            labelled = store in (self.raw, self.marts)
             for table in snapshot.tables:
-                snapshot.read(table).createOrReplaceTempView(prefix + table)
+                rows = snapshot.read_with_partition(table, partition_column) if labelled else snapshot.read(table)
+                rows.createOrReplaceTempView(prefix + table)
                 names.append(prefix + table)
         return names

@@ -114,3 +114,17 @@ def test_stored_tables_are_readable_by_name(spark, warehouse):
     warehouse.marts.replace("totals", spark.range(3))
     assert warehouse.create_views() == ["raw_numbers", "totals"]
     assert spark.sql("SELECT * FROM raw_numbers JOIN totals USING (id)").count() == 2
+
+
+def test_a_filter_on_a_views_partition_opens_no_other_files(spark, warehouse):
+    month = F.concat(F.lit("month +"), F.col("id").cast("string"))
+    with warehouse.marts.transaction() as change:
+        change.replace_partitioned("sales", spark.range(3), month)
+        change.replace_partition("sales", "month +3", spark.range(3, 4))
+    warehouse.create_views()
+    assert_same_rows(spark.table("sales"), [(number, f"month +{number}") for number in range(4)])
+
+    # Damage made up for the test: any query that opens this file fails.
+    folder = warehouse.marts.folder.path_of(change.partitions("sales")["month +0"].folder)
+    next(Path(folder).glob("*.parquet")).write_bytes(b"damaged")
+    assert_same_rows(spark.sql("SELECT id FROM sales WHERE partition_key >= 'month +2'"), zip([2, 3]))
