@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.analytics import customers, estimates, fulfilment, sales
-from lakemart.models.catalog import Catalog, sales_catalog
+from lakemart.models.catalog import Catalog, line_fact_catalog, sales_catalog
 from lakemart.storage.warehouse import Warehouse
 
 
@@ -31,8 +31,7 @@ def category_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_sales_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by where buyers lived at purchase and where they live now."""
-    models = Catalog.over_exports(spark, data_dir).computed_once("dim_customer")
-    return customers.sales_by_state_then_and_now(models)
+    return customers.sales_by_state_then_and_now(line_fact_catalog(spark, data_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

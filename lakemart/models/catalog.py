@@ -129,6 +129,11 @@ class Catalog:
         return model.build(*[instead[each] if each in instead else self[each] for each in model.inputs])
 
 
+def line_fact_catalog(spark: SparkSession, data_dir: str) -> Catalog:
+    """A catalog over exports for the line fact, whose point-in-time join reads the customer history several times."""
+    return Catalog.over_exports(spark, data_dir).computed_once("dim_customer")
+
+
 def sales_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     """A catalog over exports for marts and sales reports, where ``facts.keyed_lines`` stand in for the line fact."""
     catalog = Catalog.over_exports(spark, data_dir)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.models import data_quality, dimensions
-from lakemart.models.catalog import MODELS, Catalog, sales_catalog
+from lakemart.models.catalog import MODELS, Catalog, line_fact_catalog, sales_catalog
 from lakemart.storage.warehouse import Warehouse
 
 
@@ -96,7 +96,7 @@ def dim_customer(spark: SparkSession, data_dir: str, warehouse: str | None = Non
 
 def fct_order_items(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store and return the whole line fact, each line tied to the customer version valid at purchase."""
-    return _store(Catalog.over_exports(spark, data_dir), "fct_order_items", warehouse)
+    return _store(line_fact_catalog(spark, data_dir), "fct_order_items", warehouse)
 
 
 def fct_orders(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

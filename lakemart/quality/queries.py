@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.models.catalog import Catalog, sales_catalog
+from lakemart.models.catalog import Catalog, line_fact_catalog, sales_catalog
 from lakemart.quality import assertions, rules
 
 
@@ -17,7 +17,7 @@ def _per_model(**findings: DataFrame) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values that occur more than once in the raw reviews, the staging models and the line fact."""
-    models = Catalog.over_exports(spark, data_dir)
+    models = line_fact_catalog(spark, data_dir)
     return _per_model(
         src_order_reviews=assertions.repeated_values(models["order_reviews"], "review_id", "order_id"),
         stg_orders=assertions.repeated_values(models["stg_orders"], "order_id"),
@@ -30,7 +30,7 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the staging models and the line fact that lack a required value."""
-    models = Catalog.over_exports(spark, data_dir)
+    models = line_fact_catalog(spark, data_dir)
     dimension_keys = ("purchase_date_key", "product_key", "seller_key", "customer_sk")
     return _per_model(
         stg_orders=assertions.null_values(models["stg_orders"], "order_id", "purchased_at"),
@@ -53,7 +53,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """References from order lines and facts that no parent row holds."""
-    models = Catalog.over_exports(spark, data_dir).computed_once("dim_customer")
+    models = line_fact_catalog(spark, data_dir)
     calendar = {"purchase_date_key": models["dim_date"].select("date_key")}
     dimensions = {
         "product_key": models["dim_product"].select("product_key"),
@@ -79,7 +79,7 @@ def check_row_expressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_fact_reconciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line fact's row count and price total next to those of the raw lines."""
-    models = Catalog.over_exports(spark, data_dir)
+    models = line_fact_catalog(spark, data_dir)
     return rules.fact_reconciliation(models["order_items"], models["fct_order_items"])
 
 
@@ -90,7 +90,7 @@ def check_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_point_in_time_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact lines whose customer version has another address than the order itself."""
-    models = Catalog.over_exports(spark, data_dir).computed_once("dim_customer").computed_once("fct_order_items")
+    models = line_fact_catalog(spark, data_dir).computed_once("fct_order_items")
     return rules.lines_at_wrong_address(
         models["fct_order_items"], models["stg_orders"], models["stg_customers"], models["dim_customer"]
     )
