@@ -167,6 +167,7 @@ def stream(spark: SparkSession, options: Namespace) -> Result:
         limit = options.batch_limit or transport.MESSAGES_PER_BATCH
         messages = transport.topic_stream(spark, options.servers, options.topic, limit)
     else:
+        limit = None
         messages = transport.text_stream(spark, options.folder, options.batch_limit or transport.FILES_PER_BATCH)
     followers = [track_order_state]
     if options.shipment_alerts:
@@ -178,7 +179,7 @@ def stream(spark: SparkSession, options: Namespace) -> Result:
         followers.append(OrderFactUpdates(Warehouse(spark, options.order_fact).marts))
     tables = StreamTables(spark, options.tables)
     settings = (options.delay, followers, options.every, options.retention)
-    metrics = OrderStreamJob(messages, tables, options.checkpoints, *settings).run()
+    metrics = OrderStreamJob(messages, tables, options.checkpoints, *settings, messages_per_batch=limit).run()
     if options.compact:
         tables.compact()
     return Result(metrics._asdict())

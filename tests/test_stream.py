@@ -14,7 +14,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lakemart.models.catalog import Catalog
-from lakemart.session import temporary_settings
+from lakemart.session import small_frame, temporary_settings
+from lakemart.sources.exports import MESSAGE_ARCHIVE_SCHEMA
 from lakemart.storage.files import Folder
 from lakemart.storage.tables import Snapshot
 from lakemart.streaming import queries
@@ -274,6 +275,21 @@ def test_a_replay_keeps_order_and_batch_size_without_setting_file_times(spark, t
     assert topic_options("broker", "orders")["maxOffsetsPerTrigger"] == "5000"
 
 
+def test_a_backlog_takes_tasks_by_the_size_of_its_batches_and_keeps_its_state_off_the_heap(spark, tmp_path):
+    rows = [(number, datetime(2017, 1, 9), _purchase(name, "01T10")) for number, name in enumerate("abaca")]
+    job = OrderStreamJob.over_backlog(small_frame(spark, rows, MESSAGE_ARCHIVE_SCHEMA), str(tmp_path), 2)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 200, provider: ""}):
+        spark.conf.unset(provider)
+        running = [job.start_events(), job.start_daily()]
+        assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get(provider, None)) == ("200", None)
+    for query in running:
+        query.awaitTermination()
+        steps = query.lastProgress.stateOperators
+        assert {(step.numShufflePartitions, "rocksdbPutCount" in step.customMetrics) for step in steps} == {(1, True)}
+    assert_same_rows(_logged(job), [(0, 2, 2, 0, 2), (1, 2, 2, 0, 1), (2, 1, 1, 0, 0)])
+
+
 def test_shipment_alerts_follow_the_event_clock_and_are_withdrawn(job, deliver):
     def alerts_after(*messages: str) -> dict[str, str]:
         deliver(*messages)
