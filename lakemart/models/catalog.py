@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakemart.functions.packed_ids import packed, unpacked
 from lakemart.models import data_quality, dimensions, facts, intermediate, marts, staging
 from lakemart.session import work_folder
 from lakemart.sources.exports import read_export
@@ -20,12 +21,16 @@ from lakemart.storage.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Model:
-    """``build`` takes the frames named in ``inputs``. A model that is not ``stored`` is recomputed where it is read."""
+    """``build`` takes the frames named in ``inputs``. A model that is not ``stored`` is recomputed where it is read.
+
+    A ``packable`` model gives the same rows when its inputs' ids are packed (see ``lakemart.functions.packed_ids``).
+    """
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     stored: bool = True
     contract: TableContract | None = None
+    packable: bool = False
 
 
 # Each model comes after everything it reads.
@@ -39,7 +44,7 @@ MODELS = {
     "stg_sellers": Model(staging.stg_sellers, ("sellers",)),
     "stg_geolocation": Model(staging.stg_geolocation, ("geolocation",)),
     "int_customer_address_observations": Model(
-        intermediate.int_customer_address_observations, ("stg_orders", "stg_customers"), stored=False
+        intermediate.int_customer_address_observations, ("stg_orders", "stg_customers"), stored=False, packable=True
     ),
     "int_order_item_totals": Model(intermediate.int_order_item_totals, ("stg_order_items",), stored=False),
     "int_order_payments": Model(intermediate.int_order_payments, ("stg_order_payments",), stored=False),
@@ -53,20 +58,22 @@ MODELS = {
         facts.fct_order_items,
         ("stg_order_items", "stg_orders", "stg_customers", "dim_product", "dim_seller", "dim_customer"),
         contract=facts.LINE_FACT_CONTRACT,
+        packable=True,
     ),
     "fct_orders": Model(
         facts.fct_orders,
         ("stg_orders", "stg_customers", "int_order_item_totals", "int_order_payments", "stg_order_reviews"),
+        packable=True,
     ),
     "mart_category_monthly": Model(
-        marts.mart_category_monthly, ("fct_order_items", "fct_orders", "dim_product", "dim_date")
+        marts.mart_category_monthly, ("fct_order_items", "fct_orders", "dim_product", "dim_date"), packable=True
     ),
     "mart_category_share_monthly": Model(marts.mart_category_share_monthly, ("mart_category_monthly",)),
     "mart_category_price_bands": Model(
-        marts.mart_category_price_bands, ("fct_order_items", "fct_orders", "dim_product")
+        marts.mart_category_price_bands, ("fct_order_items", "fct_orders", "dim_product"), packable=True
     ),
     "mart_seller_performance": Model(
-        marts.mart_seller_performance, ("fct_order_items", "fct_orders", "dim_product", "dim_seller")
+        marts.mart_seller_performance, ("fct_order_items", "fct_orders", "dim_product", "dim_seller"), packable=True
     ),
     "mart_delivery_review_impact": Model(marts.mart_delivery_review_impact, ("fct_orders",)),
     "dq_issues": Model(data_quality.dq_issues, ("stg_orders", "fct_orders", "stg_products", "dim_seller")),
@@ -128,6 +135,19 @@ class Catalog:
         model = MODELS[name]
         return model.build(*[instead[each] if each in instead else self[each] for each in model.inputs])
 
+    def build_packed(self, name: str, **instead: DataFrame) -> DataFrame:
+        """Like ``build``, for stored inputs: ids are packed on their way through the model, if it allows that."""
+
+        def packed_input(each: str) -> DataFrame:
+            if each in instead:
+                return packed(instead[each])
+            return packed(self[each]) if MODELS[each].stored else from_packed(each)
+
+        def from_packed(model: str) -> DataFrame:
+            return MODELS[model].build(*map(packed_input, MODELS[model].inputs))
+
+        return unpacked(from_packed(name)) if MODELS[name].packable else self.build(name, **instead)
+
 
 def line_fact_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     """A catalog over exports for the line fact, whose point-in-time join reads the customer history several times."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.keys import KEY_SEPARATOR, date_key, surrogate_key
+from lakemart.functions.packed_ids import with_packed_ids
 from lakemart.functions.times import month_start
 from lakemart.models.staging import ADDRESS_COLUMNS
 from lakemart.operators.history import type2_versions
@@ -104,7 +105,9 @@ def dim_customer(address_observations: DataFrame, separately_by: Sequence[str] =
         F.concat("zip_code_prefix", separator, "city", separator, "state").alias("address"),
         *ADDRESS_COLUMNS,
     )
-    versions = type2_versions(observations, keys, "observed_at", "address", ADDRESS_COLUMNS)
+    versions = with_packed_ids(
+        lambda rows: type2_versions(rows, keys, "observed_at", "address", ADDRESS_COLUMNS), observations
+    )
     return versions.select(
         surrogate_key("customer_unique_id", "valid_from", "address").alias("customer_sk"),
         "customer_unique_id",

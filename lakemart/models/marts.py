@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import band, exact_mean, exact_rate, mean_of, money_total, or_zero, share_of
+from lakemart.functions.packed_ids import unpacked
 from lakemart.functions.times import SECONDS_PER_DAY
 from lakemart.models.facts import days_past_promise, delivery_seconds, is_sale
 from lakemart.operators.ranking import with_tile
@@ -34,23 +35,43 @@ def with_category(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
     return lines.join(dim_product.select("product_key", "category_name"), "product_key")
 
 
-def order_subtotals(lines: DataFrame, fct_orders: DataFrame, *split_by: Column | str) -> DataFrame:
-    """Each order's lines summed per ``split_by``, next to the order's own columns."""
-    subtotals = lines.groupBy("order_id", *split_by).agg(
+def _line_sums(lines: DataFrame, *split_by: Column | str) -> DataFrame:
+    return lines.groupBy("order_id", *split_by).agg(
         F.count("*").alias("lines"),
         F.count("item_price").alias("priced_lines"),
         F.sum("item_price").alias("lines_price"),
         F.sum("freight_value").alias("lines_freight"),
     )
-    return subtotals.join(fct_orders, "order_id")
+
+
+def order_subtotals(lines: DataFrame, fct_orders: DataFrame, *split_by: Column | str) -> DataFrame:
+    """Each order's lines summed per ``split_by``, next to the order's own columns."""
+    return _line_sums(lines, *split_by).join(fct_orders, "order_id")
+
+
+def sales_subtotals(lines: DataFrame, fct_orders: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """What all marts on lines add up: each order's lines per seller, category and price band, with its outcome.
+
+    Unknown products have no category. ``category_order`` is 1 on one row of each order and category and 0 on its
+    others; ``band_order`` does the same per category and price band, and ``seller_order`` per seller.
+    """
+    categorised = lines.join(dim_product.select("product_key", "category_name"), "product_key", "left")
+    subtotals = _line_sums(categorised, "seller_key", "category_name", price_band())
+    grains = {"category": ["category_name"], "band": ["category_name", "price_band"], "seller": ["seller_key"]}
+    windows = {name: Window.partitionBy("order_id", *grain).orderBy("price_band") for name, grain in grains.items()}
+    marks = {f"{name}_order": (F.row_number().over(window) == 1).cast("int") for name, window in windows.items()}
+    outcomes = ["purchase_date_key", "order_status", "is_late", "review_score", delivery_seconds().alias("seconds")]
+    # One shuffle by order serves the windows and the join.
+    marked = subtotals.repartition("order_id").withColumns(marks)
+    return marked.join(fct_orders.select("order_id", *outcomes), "order_id").drop("order_id")
 
 
 def _if_sold(name: str) -> Column:
     return F.when(is_sale(), F.col(name))
 
 
-def _order_outcomes(weight: Column | None = None) -> list[Column]:
-    """Aggregates over rows that each stand for one order, or for ``weight`` orders."""
+def _order_outcomes(weight: str) -> list[Column]:
+    """Aggregates over rows that each stand for ``weight`` orders."""
     return [
         exact_rate("is_late", weight).alias("late_delivery_rate"),
         exact_mean("review_score", weight).alias("avg_review_score"),
@@ -66,17 +87,17 @@ def mart_category_monthly(
     Units, merchandise value and freight cover sold lines only; the other figures cover all.
     """
     months = dim_date.select(F.col("date_key").alias("purchase_date_key"), "month_start")
-    subtotals = order_subtotals(with_category(lines, dim_product), fct_orders, "category_name")
+    subtotals = sales_subtotals(lines, fct_orders, dim_product).dropna(subset=["category_name"])
     return (
         subtotals.join(months, "purchase_date_key")
         .groupBy("month_start", "category_name")
         .agg(
-            F.count("*").alias("orders"),
+            F.sum("category_order").alias("orders"),
             or_zero(F.sum(_if_sold("lines"))).alias("units_sold"),
             money_total(_if_sold("lines_price")).alias("gmv"),
             money_total(_if_sold("lines_freight")).alias("freight_revenue"),
             mean_of(money_total("lines_price"), F.sum("priced_lines")).alias("avg_item_price"),
-            *_order_outcomes(),
+            *_order_outcomes("category_order"),
         )
     )
 
@@ -104,11 +125,10 @@ def mart_category_share_monthly(category_monthly: DataFrame) -> DataFrame:
 
 def mart_category_price_bands(lines: DataFrame, fct_orders: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Sold lines per category and price band. Review score and lateness weigh each order by its lines."""
-    sales = fct_orders.where(is_sale())
-    subtotals = order_subtotals(with_category(lines, dim_product), sales, "category_name", price_band())
+    subtotals = sales_subtotals(lines, fct_orders, dim_product).dropna(subset=["category_name"]).where(is_sale())
     return subtotals.groupBy("category_name", "price_band").agg(
         F.sum("lines").alias("units_sold"),
-        F.count("*").alias("orders"),
+        F.sum("band_order").alias("orders"),
         money_total("lines_price").alias("gmv"),
         mean_of(money_total("lines_price"), F.sum("priced_lines")).alias("avg_item_price"),
         exact_mean("review_score", weight="lines").alias("avg_review_score"),
@@ -123,28 +143,19 @@ def seller_scorecards(
 
     Units, value and categories cover known products only; order figures cover all the seller's orders.
     """
-    categorised = lines.dropna(subset=["seller_key"]).join(
-        dim_product.select("product_key", "category_name"), "product_key", "left"
-    )
-    # One pass serves both grains: a row per order carries the measures, and its category rows weigh nothing.
-    per_order, per_category = ["order_id", "seller_key"], ["order_id", "seller_key", "category_name"]
-    subtotals = categorised.groupingSets([per_order, per_category], *per_category).agg(
-        F.grouping("category_name").alias("weight"),
-        F.count("category_name").alias("lines"),
-        F.sum(F.when(F.col("category_name").isNotNull(), F.col("item_price"))).alias("lines_price"),
-    )
-    weight = F.col("weight")
-    carries_sale, seconds = is_sale() & (weight == 1), F.when(weight == 1, delivery_seconds())
+    weight = F.col("seller_order")
+    known_sale, seconds = is_sale() & F.col("category_name").isNotNull(), F.when(weight == 1, F.col("seconds"))
     scorecards = (
-        subtotals.join(fct_orders, "order_id")
+        sales_subtotals(lines, fct_orders, dim_product)
+        .dropna(subset=["seller_key"])
         .groupBy("seller_key")
         .agg(
             F.sum(weight).alias("orders"),
-            or_zero(F.sum(F.when(carries_sale, F.col("lines")))).alias("units_sold"),
-            money_total(F.when(carries_sale, F.col("lines_price"))).alias("gmv"),
-            F.count_distinct("category_name").alias("categories_sold"),
+            or_zero(F.sum(F.when(known_sale, F.col("lines")))).alias("units_sold"),
+            money_total(F.when(known_sale, F.col("lines_price"))).alias("gmv"),
+            F.size(F.collect_set("category_name")).cast("long").alias("categories_sold"),
             mean_of(F.sum(seconds), F.count(seconds) * SECONDS_PER_DAY).alias("avg_delivery_days"),
-            *_order_outcomes(weight),
+            *_order_outcomes("seller_order"),
         )
     )
     sellers = dim_seller.select("seller_key", "seller_id", F.col("state").alias("seller_state"))
@@ -160,7 +171,9 @@ def mart_seller_performance(
     lines: DataFrame, fct_orders: DataFrame, dim_product: DataFrame, dim_seller: DataFrame
 ) -> DataFrame:
     """The seller scorecards, each with its quartile by merchandise value (1 is the top)."""
-    return with_tile(seller_scorecards(lines, fct_orders, dim_product, dim_seller), "gmv_quartile", seller_ranking(), 4)
+    # Ties are broken by the text of the seller's id.
+    scorecards = unpacked(seller_scorecards(lines, fct_orders, dim_product, dim_seller))
+    return with_tile(scorecards, "gmv_quartile", seller_ranking(), 4)
 
 
 def mart_delivery_review_impact(fct_orders: DataFrame) -> DataFrame:

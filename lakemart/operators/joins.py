@@ -40,5 +40,17 @@ def narrowed_to(history: DataFrame, batch: DataFrame, key: str, batch_rows: int)
     """
     if batch_rows > MAX_BROADCAST_KEYS:
         return with_key_in(history, batch, key)
+    return _join_by_hash(history, batch, key, "left_semi")
+
+
+def untouched_by(history: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
+    """Exactly ``with_key_not_in``. For a small batch, only rows that share a key's hash with it are shuffled."""
+    if batch_rows > MAX_BROADCAST_KEYS:
+        return with_key_not_in(history, batch, key)
+    doubtful, untouched = (_join_by_hash(history, batch, key, how) for how in ("left_semi", "left_anti"))
+    return untouched.union(with_key_not_in(doubtful, batch, key))
+
+
+def _join_by_hash(history: DataFrame, batch: DataFrame, key: str, how: str) -> DataFrame:
     hashes = batch.select(F.xxhash64(key).alias("_key_hash"))
-    return history.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_key_hash"), "left_semi")
+    return history.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_key_hash"), how)

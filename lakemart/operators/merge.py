@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.operators.joins import lookup, narrowed_to, with_key_not_in
+from lakemart.operators.joins import lookup, narrowed_to, untouched_by, with_key_not_in
 
 # Narrowing the stored keys pays off once they outnumber the arriving ones by this factor.
 LONG_HISTORY_FACTOR = 10
@@ -24,9 +24,11 @@ def unseen(arriving: DataFrame, stored: DataFrame, key: str, *, arriving_rows: i
     return arriving.join(known, key, "left_anti").select(*arriving.columns)
 
 
-def replace_by_key(stored: DataFrame, arriving: DataFrame, key: str) -> DataFrame:
-    """All arriving rows, and the stored rows whose key did not arrive."""
-    return with_key_not_in(stored, arriving, key).unionByName(arriving)
+def replace_by_key(stored: DataFrame, arriving: DataFrame, key: str, arriving_rows: int | None = None) -> DataFrame:
+    """All arriving rows, and the stored rows whose key did not arrive. Few ``arriving_rows`` spare those a shuffle."""
+    if arriving_rows is None:
+        return with_key_not_in(stored, arriving, key).unionByName(arriving)
+    return untouched_by(stored, arriving, key, arriving_rows).unionByName(arriving)
 
 
 def latest_rows(rows: DataFrame, key: str, at: str) -> DataFrame:

@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
 
+from lakemart.functions.packed_ids import packed, with_packed_ids
 from lakemart.models.catalog import MART_MODELS, MODELS, STAGING_MODELS, Catalog
 from lakemart.models.dimensions import DEFAULT_CALENDAR
+from lakemart.models.intermediate import orders_with_buyer
+from lakemart.models.marts import sales_subtotals
 from lakemart.plans import line_fact
 from lakemart.plans.staged_batches import StagedBatches, fingerprint
+from lakemart.quality.assertions import repeated_hashes
 from lakemart.quality.suite import CheckResult, checks_of, run_checks
-from lakemart.session import run_together
+from lakemart.session import cached, run_together
 from lakemart.sources.registry import ORDER_SOURCES
 from lakemart.storage.contracts import ContractViolation
 from lakemart.storage.tables import Snapshot, TableStore, Transaction
@@ -28,6 +35,12 @@ PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
 
 Writer = Callable[[Transaction, Catalog], None]
 
+# Joins that several models and tests start from, by their inputs. Spark finds a cached one inside their plans.
+SHARED_STEPS: dict[tuple[str, ...], Callable[..., DataFrame]] = {
+    ("stg_orders", "stg_customers"): orders_with_buyer,
+    ("fct_order_items", "fct_orders", "dim_product"): sales_subtotals,
+}
+
 
 @dataclass(frozen=True)
 class StagingReport:
@@ -111,9 +124,9 @@ def build_marts(
         line_fact.refresh(change, catalog, StagedBatches(warehouse), full=full_refresh)
 
     stored = Catalog.over_warehouse(warehouse, calendar)
-    if not gated:
+    if not gated and not repeated_hashes(stored["stg_customers"], "customer_id").isEmpty():
         # A customer row is in every batch that has an order of it. Staging tests would have stopped that.
-        stored["stg_customers"] = stored["stg_customers"].distinct()
+        stored["stg_customers"] = with_packed_ids(lambda rows: rows.distinct(), stored["stg_customers"])
     return build_models(stored, warehouse.marts, {line_fact.TABLE: extend_line_fact}, gated=gated)
 
 
@@ -127,6 +140,12 @@ def build_models(
     failed tests are only reported. ``writers`` take over storing particular models.
     """
     outcomes: dict[str, Future[ModelOutcome]] = {}
+    unshared, caches, sharing = dict(SHARED_STEPS), ExitStack(), threading.Lock()
+
+    def share_steps_of(name: str) -> None:
+        with sharing:
+            for inputs in [each for each in unshared if set(each) <= set(MODELS[name].inputs)]:
+                caches.enter_context(cached(unshared.pop(inputs)(*[packed(catalog[each]) for each in inputs])))
 
     def published(names: Sequence[str]) -> bool:
         return all(outcomes[name].result().published for name in names if name in MART_MODELS)
@@ -136,12 +155,13 @@ def build_models(
         if not published([*MODELS[name].inputs, *(needed for check in checks for needed in check.needs)]):
             logger.warning("%s is skipped: a model it reads did not pass", name)
             return ModelOutcome(name, SKIPPED)
+        share_steps_of(name)
         if not MODELS[name].stored:
-            catalog[name] = catalog.build(name)
+            catalog[name] = catalog.build_packed(name)
             return ModelOutcome(name, PASSED, published=True)
         return _write_test_publish(name, catalog, store, (writers or {}).get(name), gated)
 
-    with ThreadPoolExecutor(len(MART_MODELS)) as pool:
+    with caches, ThreadPoolExecutor(len(MART_MODELS)) as pool:
         for model in MART_MODELS:
             outcomes[model] = pool.submit(inheritable_thread_target(catalog.spark)(partial(build, model)))
     return MartsReport([outcome.result() for outcome in outcomes.values()])
@@ -155,7 +175,7 @@ def _write_test_publish(
         if writer:
             writer(change, catalog)
         else:
-            change.replace(name, catalog.build(name), MODELS[name].contract)
+            change.replace(name, catalog.build_packed(name), MODELS[name].contract)
     except ContractViolation as violation:
         logger.error("%s", violation)
         return ModelOutcome(name, FAILED)

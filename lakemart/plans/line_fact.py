@@ -13,13 +13,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions.packed_ids import with_packed_ids
 from lakemart.functions.times import time_literal
 from lakemart.models.catalog import Catalog
 from lakemart.models.facts import LOADED_LINE_FACT_CONTRACT, orders_with_version, purchase_month, purchase_months
 from lakemart.operators.joins import narrowed_to
 from lakemart.operators.merge import latest_rows, replace_by_key
 from lakemart.plans.staged_batches import StagedBatches
-from lakemart.session import checkpoint, checkpoint_counting
+from lakemart.session import checkpoint_counting
 from lakemart.storage.tables import Transaction
 
 TABLE = "fct_order_items"
@@ -72,7 +73,7 @@ def _buyers_of(catalog: Catalog, lines: DataFrame, at_most: int) -> dict[str, Da
 
 
 def _fact_rows(catalog: Catalog, **inputs: DataFrame) -> DataFrame:
-    rows = catalog.build(TABLE, **inputs)
+    rows = catalog.build_packed(TABLE, **inputs)
     LOADED_LINE_FACT_CONTRACT.check_columns(TABLE, rows)
     return rows
 
@@ -81,14 +82,14 @@ def _upsert(change: Transaction, arriving: DataFrame, arriving_rows: int) -> Non
     # A corrected purchase time moves a line, so the month it leaves is rewritten too.
     replaced = narrowed_to(change.read(TABLE), arriving, KEY, arriving_rows)
     months = purchase_months(replaced.select("purchased_at").union(arriving.select("purchased_at")))
-    _replace_in(change, months, arriving)
+    _replace_in(change, months, arriving, arriving_rows)
 
 
-def _replace_in(change: Transaction, months: list[str], arriving: DataFrame) -> None:
+def _replace_in(change: Transaction, months: list[str], arriving: DataFrame, arriving_rows: int) -> None:
     if months:
         change.require_columns(TABLE, arriving)
-        merged = replace_by_key(change.read(TABLE, months), arriving, KEY)
-        change.replace_partitions(TABLE, merged, purchase_month(), months)
+        merged = replace_by_key(change.read(TABLE, months), arriving, KEY, arriving_rows)
+        change.replace_partitions(TABLE, merged, purchase_month(), months, gathered=True)
 
 
 def repair_customer_keys(change: Transaction, catalog: Catalog, months: list[str] | None = None) -> DataFrame:
@@ -99,15 +100,15 @@ def repair_customer_keys(change: Transaction, catalog: Catalog, months: list[str
     """
     stored = change.read(TABLE, months)
     ranges = catalog["dim_customer"].select("customer_sk", "valid_from", "valid_to")
-    with_range = stored.join(ranges, "customer_sk", "left")
+    with_range = with_packed_ids(lambda lines, versions: lines.join(versions, "customer_sk", "left"), stored, ranges)
     doubtful, doubtful_rows = checkpoint_counting(with_range.where("valid_from IS NULL OR valid_to <= purchased_at"))
     valid = orders_with_version(*_buyers_of(catalog, doubtful, doubtful_rows).values(), "customer_sk")
-    stale = checkpoint(
+    stale, stale_rows = checkpoint_counting(
         doubtful.withColumnRenamed("customer_sk", "old_customer_sk")
         .join(valid.select("order_id", "customer_sk"), "order_id", "left")
         .where(~F.col("old_customer_sk").eqNullSafe(F.col("customer_sk")))
     )
-    _replace_in(change, purchase_months(stale), stale.select(*stored.columns))
+    _replace_in(change, purchase_months(stale), stale.select(*stored.columns), stale_rows)
     return stale.selectExpr(KEY, "order_id", "purchased_at", "old_customer_sk", "customer_sk AS new_customer_sk")
 
 

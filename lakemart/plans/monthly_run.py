@@ -23,6 +23,7 @@ from lakemart.storage.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 SUCCEEDED, STAGING_FAILED, MARTS_FAILED = "succeeded", "staging_failed", "marts_failed"
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
 
 
 @dataclass(frozen=True)
@@ -60,11 +61,20 @@ def run_interval(
 
 
 def model_changes(before: Snapshot, after: Snapshot) -> DataFrame:
-    """Per model of two snapshots: its sizes, and the rows only in the one or the other. Time stamps are ignored."""
+    """Per model of two snapshots: its sizes, and the rows only in the one or the other. Time stamps are ignored.
+
+    Files that both snapshots share cancel out unread. All other rows are compared by 128 bits of their SHA-256.
+    """
+
+    def digests(name: str, tables: Snapshot, others: Snapshot, sign: int) -> DataFrame:
+        shared = set(others.partitions(name).values())
+        own = [key for key, part in tables.partitions(name).items() if part not in shared]
+        rows = tables.read(name, own).drop("loaded_at", "measured_at")
+        digest = F.unhex(F.substring(F.sha2(F.to_json(F.struct(*rows.columns), _EXACT_TIMES), 256), 1, 32))
+        return rows.select(digest.alias("row"), F.lit(sign).alias("sign"))
 
     def changes(name: str) -> DataFrame:
-        old, new = (tables.read(name).drop("loaded_at", "measured_at") for tables in (before, after))
-        signed = old.selectExpr("struct(*) AS row", "-1 AS sign").union(new.selectExpr("struct(*)", "1"))
+        signed = digests(name, before, after, -1).union(digests(name, after, before, 1))
         gains = signed.groupBy("row").agg(F.sum("sign").alias("gain"))
         return gains.selectExpr(
             f"'{name}' AS model",

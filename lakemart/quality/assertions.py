@@ -29,6 +29,11 @@ def repeated_values(rows: DataFrame, *columns: str) -> DataFrame:
     return _frequencies(_values(rows, columns)).where(F.col("occurrences") > 1)
 
 
+def repeated_hashes(rows: DataFrame, column: str) -> DataFrame:
+    """The hashes that several rows share, that of null included. If there is none, no value repeats."""
+    return rows.groupBy(F.xxhash64(column).alias("hash")).count().where("count > 1")
+
+
 def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence) -> DataFrame:
     """Each value outside the accepted list, with its ``occurrences``."""
     return _frequencies(_values(rows.where(~F.col(column).isin(*accepted)), [column]))

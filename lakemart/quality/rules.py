@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.measures import or_zero, rate_of
@@ -49,17 +50,27 @@ def monthly_share_totals(category_shares: DataFrame) -> DataFrame:
 
 
 def orders_at_wrong_address(
-    line_fact: DataFrame, stg_orders: DataFrame, stg_customers: DataFrame, dim_customer: DataFrame
+    line_fact: DataFrame,
+    stg_orders: DataFrame,
+    stg_customers: DataFrame,
+    dim_customer: DataFrame,
+    matched_by: Callable[[str], Column] = F.col,
 ) -> DataFrame:
-    """Each order and version in the line fact where the version has another address than the order's customer row."""
+    """Each order and version in the line fact where the version has another address than the order's customer row.
+
+    If ids are ``matched_by`` their hashes, no such order is missed, but a collision may add another.
+    """
+
+    def ids(*names: str) -> list[Column]:
+        return [matched_by(name).alias(name) for name in names]
 
     def address_of(rows: DataFrame, key: str, side: str) -> DataFrame:
-        return rows.select(key, *ADDRESS_COLUMNS).toDF(key, f"{side}_zip", f"{side}_city", f"{side}_state")
+        return rows.select(*ids(key), *ADDRESS_COLUMNS).toDF(key, f"{side}_zip", f"{side}_city", f"{side}_state")
 
     ordered_to = address_of(orders_with_buyer(stg_orders, stg_customers), "order_id", "order")
     versions = address_of(dim_customer, "customer_sk", "version")
     return (
-        line_fact.select("order_id", "customer_sk")
+        line_fact.select(*ids("order_id", "customer_sk"))
         .distinct()
         .join(ordered_to, "order_id")
         .join(versions, "customer_sk")

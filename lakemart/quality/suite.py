@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lakemart.functions.packed_ids import packed
 from lakemart.models.catalog import Catalog
 from lakemart.models.marts import PRICE_BANDS, TOP_PRICE_BAND
 from lakemart.operators.history import overlapping_versions
@@ -22,6 +24,9 @@ class Check:
     Either no row may fail the SQL ``condition``, or the column must hold a ``parent_key`` of the model that the
     test ``needs``, or ``find`` returns the violations given the model and the others that it needs. A
     ``warn_only`` test is reported but stops nothing.
+
+    A ``screen`` is a cheaper ``find`` that misses nothing but may raise a false alarm; ``find`` then only runs after
+    an alarm. A ``packable`` one only matches ids, so it is given them packed.
     """
 
     model: str
@@ -32,6 +37,8 @@ class Check:
     needs: tuple[str, ...] = ()
     parent_key: str | None = None
     warn_only: bool = False
+    screen: Callable[..., DataFrame] | None = None
+    packable: bool = False
 
     def __str__(self) -> str:
         return f"{self.test} on {self.model}.{self.column}"
@@ -56,7 +63,14 @@ def not_null(model: str, column: str) -> Check:
 
 
 def unique(model: str, column: str) -> Check:
-    return Check(model, column, "unique", find=lambda rows: assertions.repeated_values(rows, column))
+    return Check(
+        model,
+        column,
+        "unique",
+        find=lambda rows: assertions.repeated_values(rows, column),
+        screen=lambda rows: assertions.repeated_hashes(rows, column),
+        packable=True,
+    )
 
 
 def primary_key(model: str, column: str) -> list[Check]:
@@ -106,12 +120,14 @@ CHECKS = [
         find=lambda versions: overlapping_versions(
             versions.select("customer_unique_id", "valid_from", "valid_to"), "customer_unique_id"
         ),
+        packable=True,
     ),
     Check(
         "dim_customer",
         "is_current",
         "one_current_version",
         find=lambda versions: assertions.several_current_versions(versions, "customer_unique_id"),
+        screen=lambda versions: assertions.repeated_hashes(versions.where("is_current"), "customer_unique_id"),
     ),
     *primary_key("fct_order_items", "order_item_key"),
     *foreign_key("fct_order_items", "purchase_date_key", "dim_date", "date_key"),
@@ -124,6 +140,8 @@ CHECKS = [
         "version_has_order_address",
         find=rules.orders_at_wrong_address,
         needs=("stg_orders", "stg_customers", "dim_customer"),
+        screen=partial(rules.orders_at_wrong_address, matched_by=F.xxhash64),
+        packable=True,
     ),
     Check(
         "fct_order_items",
@@ -162,26 +180,35 @@ def checks_of(*models: str) -> list[Check]:
 
 
 def run_checks(catalog: Catalog, checks: Sequence[Check]) -> list[CheckResult]:
-    """Count every check's violations in one query.
+    """Count every check's violations in one query, and in a second one those of the checks whose screen objects.
 
     A model's conditions share one filtered scan, which skips the files whose statistics already prove them.
     Its references share another, and each distinct value is looked up once.
     """
+    screened = [replace(check, find=check.screen, packable=False) if check.screen else check for check in checks]
+    failures = _count_violations(catalog, dict(enumerate(screened)))
+    alarms = {number: check for number, check in enumerate(checks) if check.screen and failures[number]}
+    failures |= _count_violations(catalog, alarms)
+    return [CheckResult(check, failures[number]) for number, check in enumerate(checks)]
+
+
+def _count_violations(catalog: Catalog, checks: Mapping[int, Check]) -> dict[int, int]:
     if not checks:
-        return []
+        return {}
     row_level: dict[str, dict[int, Check]] = defaultdict(dict)
     references: dict[str, dict[int, Check]] = defaultdict(dict)
     violations = []
-    for number, check in enumerate(checks):
+    for number, check in checks.items():
         if check.find:
-            found = check.find(*[catalog[name] for name in (check.model, *check.needs)])
+            inputs = [catalog[name] for name in (check.model, *check.needs)]
+            found = check.find(*(map(packed, inputs) if check.packable else inputs))
             violations.append(found.selectExpr(str(number), "1"))
         else:
             (row_level if check.condition else references)[check.model][number] = check
     violations += [_failing_rows(catalog[model], numbered) for model, numbered in row_level.items()]
     violations += [_orphans(catalog, model, numbered) for model, numbered in references.items()]
     failures = dict(reduce(DataFrame.union, violations).toDF("number", "rows").groupBy("number").sum("rows").collect())
-    return [CheckResult(check, failures.get(number, 0)) for number, check in enumerate(checks)]
+    return {number: failures.get(number, 0) for number in checks}
 
 
 def _failing_rows(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
@@ -193,5 +220,8 @@ def _failing_rows(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
 def _orphans(catalog: Catalog, model: str, checks: Mapping[int, Check]) -> DataFrame:
     parent_keys = {check.column: catalog[check.needs[0]].select(check.parent_key) for check in checks.values()}
     numbers = " ".join(f"WHEN '{check.column}' THEN {number}" for number, check in checks.items())
-    orphans = assertions.orphan_values(catalog[model], parent_keys)
+    kinds = dict(catalog[model].dtypes)
+    texts = [column for column, keys in parent_keys.items() if kinds.get(column) == keys.dtypes[0][1] == "string"]
+    parent_keys |= {column: packed(parent_keys[column], parent_keys[column].columns) for column in texts}
+    orphans = assertions.orphan_values(packed(catalog[model], texts), parent_keys)
     return orphans.selectExpr(f"CASE column_name {numbers} END", "occurrences")

@@ -1,4 +1,7 @@
-"""The landing folder, where each source lies as ``<name>.csv`` or as a folder ``<name>/`` of CSV files."""
+"""The landing folder, where each source lies as ``<name>.csv`` or as a folder ``<name>/`` of CSV files.
+
+Files in a folder may be compressed with gzip, and then end in ``.gz``.
+"""
 
 from __future__ import annotations
 
@@ -87,11 +90,12 @@ class LandedSource:
 Manifest = dict[str, LandedSource]
 
 
-def land(rows: DataFrame, landing: str, source: str, *, byte_order_mark: bool = False) -> None:
+def land(rows: DataFrame, landing: str, source: str, *, byte_order_mark: bool = False, gzip: bool = False) -> None:
     """Write rows as a new folder of CSV files, each small enough for one task to read."""
     if byte_order_mark:
         rows = rows.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
-    rows.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(f"{landing}/{source}")
+    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
+    writer.csv(f"{landing}/{source}", compression="gzip" if gzip else None)
 
 
 def inspect_landing(
@@ -140,13 +144,14 @@ def _numbered_lines(spark: SparkSession, path: str, whole_file_bytes: int) -> Da
     """The ``path`` and ``size`` of each file with every ``line`` of it and that line's ``number``."""
     file = ["_metadata.file_path AS path", "_metadata.file_size AS size"]
     text = "make_valid_utf8(string(if(substring(content, 1, 3) = X'EFBBBF', substring(content, 4), content)))"
-    small = spark.read.format("binaryFile").load(path).where(f"length <= {whole_file_bytes}")
+    compressed, folder = F.col("_metadata.file_name").endswith(".gz"), Folder(spark, path)
+    small = spark.read.format("binaryFile").load(path).where(f"length <= {whole_file_bytes}").where(~compressed)
     small = small.selectExpr(*file, rf"posexplode_outer(split({text}, '\n')) AS (number, line)")
-    if Folder(spark, path).total_bytes() <= whole_file_bytes:
+    if folder.total_bytes() <= whole_file_bytes and not any(name.endswith(".gz") for name in folder.names_in()):
         return small
 
     # A line's number is its place in its block, plus the lines that a first pass counts in the blocks before.
-    large = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_size") > whole_file_bytes)
+    large = spark.read.text(path, lineSep="\n").where(compressed | (F.col("_metadata.file_size") > whole_file_bytes))
     place = ["_metadata.file_block_start AS block", "monotonically_increasing_id() AS id"]
     large = large.selectExpr(*file, *place, "value")
     blocks = large.groupBy("path", "block").agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))

@@ -27,6 +27,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemart.functions.packed_ids import with_packed_ids
 from lakemart.functions.times import utc_now
 from lakemart.session import measuring, small_frame
 from lakemart.storage.contracts import ContractViolation, TableContract, column_list, require_columns
@@ -37,6 +38,10 @@ logger = logging.getLogger(__name__)
 # Appended folders are packed this many at a time, until they hold enough rows to be left alone.
 PARTS_PER_PACK = 8
 FULL_PART_ROWS = 10_000_000
+# Each task may write to this many partitions before gathering their rows is worth a shuffle.
+FEW_PARTITIONS = 4
+# Spark's default codec hardly shrinks hashed ids, which are most of these tables.
+_CODEC = "zstd"
 _PARTITION = "partition"
 
 # Merges some of a table's rows into fewer that mean the same.
@@ -167,15 +172,18 @@ class Transaction(Snapshot):
         self._set(name, rows, {**others, partition: part})
         return part.rows
 
-    def replace_partitions(self, name: str, rows: DataFrame, by: Column, partitions: Sequence[str]) -> dict[str, int]:
+    def replace_partitions(
+        self, name: str, rows: DataFrame, by: Column, partitions: Sequence[str], *, gathered: bool = False
+    ) -> dict[str, int]:
         """Make ``rows``, which must all belong there, the content of the named partitions. Returns their sizes.
 
-        A named partition that gets no row ends up empty, which a dynamic overwrite would miss.
+        A named partition that gets no row ends up empty, which a dynamic overwrite would miss. Rows that are
+        already ``gathered`` by partition, as those read from the table are, get written without a shuffle.
         """
         if len(partitions) == 1:
             return {partitions[0]: self.replace_partition(name, partitions[0], rows)}
         others = {key: part for key, part in self._stored_parts(name, rows).items() if key not in partitions}
-        written = self._write_partitions(name, rows, by)
+        written = self._write_partitions(name, rows, by, gather=not gathered and len(partitions) > FEW_PARTITIONS)
         self._set(name, rows, others | written)
         return {key: written[key].rows if key in written else 0 for key in partitions}
 
@@ -206,14 +214,17 @@ class Transaction(Snapshot):
     def _write(self, name: str, rows: DataFrame) -> Part:
         folder = self.store.folder.new_name(name)
         rows, seen = measuring(rows, rows=F.count("*"))
-        rows.write.parquet(self.store.folder.path_of(folder))
+        rows.write.parquet(self.store.folder.path_of(folder), compression=_CODEC)
         return Part(folder, seen.get["rows"])
 
-    def _write_partitions(self, name: str, rows: DataFrame, by: Column) -> dict[str, Part]:
+    def _write_partitions(self, name: str, rows: DataFrame, by: Column, gather: bool = True) -> dict[str, Part]:
         folder = self.store.folder.new_name(name)
         path = self.store.folder.path_of(folder)
-        # Rebalancing gives few files per partition, yet spreads a large partition over many tasks.
-        rows.withColumn(_PARTITION, by).hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
+        rows = rows.withColumn(_PARTITION, by)
+        if gather:
+            # Rebalancing gives few files per partition, yet spreads a large partition over many tasks.
+            rows = with_packed_ids(lambda part: part.hint("rebalance", _PARTITION), rows)
+        rows.write.partitionBy(_PARTITION).parquet(path, compression=_CODEC)
         sizes = self.spark.read.schema(f"{_PARTITION} string").parquet(path).groupBy(_PARTITION).count()
         return {key: Part(f"{folder}/{_PARTITION}={key}", size) for key, size in sorted(sizes.collect())}
 
