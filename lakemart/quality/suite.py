@@ -185,7 +185,7 @@ def run_checks(catalog: Catalog, checks: Sequence[Check]) -> list[CheckResult]:
     A model's conditions share one filtered scan, which skips the files whose statistics already prove them.
     Its references share another, and each distinct value is looked up once.
     """
-    screened = [replace(check, find=check.screen, packable=False) if check.screen else check for check in checks]
+    screened = [replace(check, find=check.screen) if check.screen else check for check in checks]
     failures = _count_violations(catalog, dict(enumerate(screened)))
     alarms = {number: check for number, check in enumerate(checks) if check.screen and failures[number]}
     failures |= _count_violations(catalog, alarms)

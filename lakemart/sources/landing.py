@@ -45,6 +45,7 @@ class LandedSource:
 
     ``split_files`` are large and have one record per line, so several tasks can read each. In ``ambiguous_files``
     a quoted last field ends in a carriage return, which Spark's parser cannot tell from that of a line end.
+    ``lines`` counts the lines of all files that are not empty.
     """
 
     name: str
@@ -52,6 +53,7 @@ class LandedSource:
     checksum: str
     split_files: Sequence[str] = ()
     ambiguous_files: Sequence[str] = ()
+    lines: int = 0
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records as unchanged text, empty fields as null. Each record may end in LF or in CRLF.
@@ -122,13 +124,14 @@ def inspect_landing(
         F.min(F.when(~F.col("header_ok"), drift)).alias("drift"),
         F.collect_list(F.when(F.col("splits") & ~F.col("ambiguous"), F.col("path"))).alias("split_files"),
         F.collect_list(F.when(F.col("ambiguous"), F.col("path"))).alias("ambiguous_files"),
+        F.sum("lines").alias("lines"),
     )
     found = {row.source_name: row for row in summaries.collect()}
     faults = [found[name].drift if name in found else f"{path}: no header" for name, path in paths.items()]
     if any(faults):
         raise LandingError("; ".join(filter(None, faults)))
     return {
-        name: LandedSource(name, paths[name], row.checksum, row.split_files, row.ambiguous_files)
+        name: LandedSource(name, paths[name], row.checksum, row.split_files, row.ambiguous_files, row.lines)
         for name, row in sorted(found.items())
     }
 
@@ -168,6 +171,7 @@ def _file_summaries(lines: DataFrame, whole_file_bytes: int) -> DataFrame:
     summary = {
         "content": "array_join(collect_list(if(number = 0, line, NULL)), '')",
         "sha256": f"sha2(concat_ws(':', size, {', '.join(halves)}), 256)",
+        "lines": "count_if(line != '')",
         "splits": f"""bool_and(size > {whole_file_bytes} AND regexp_count(line, '"') % 2 = 0)""",
         "ambiguous": r"""bool_or(endswith(line, '\r"') OR endswith(line, '\r"\r'))""",
     }

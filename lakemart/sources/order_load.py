@@ -13,7 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions.packed_ids import with_packed_ids
 from lakemart.functions.values import to_time
+from lakemart.operators.joins import MAX_BROADCAST_KEYS, narrowed_to
 from lakemart.session import run_together
 from lakemart.sources.audit import BATCH_ID, Load, current_loads, record_loads, stamp_load, tagged
 from lakemart.sources.landing import Manifest
@@ -23,6 +25,8 @@ from lakemart.storage.tables import TableStore
 logger = logging.getLogger(__name__)
 
 DEPENDENT_SOURCES = [name for name in ORDER_SOURCES if SOURCES[name].load_class is not LoadClass.ORDERS]
+# Dropping other batches' rows before the join pays off once the files hold this many times the orders being loaded.
+SMALL_LOAD_FACTOR = 4
 
 
 class IntervalError(ValueError):
@@ -72,7 +76,9 @@ def order_link(source: str) -> str:
 def rows_of_orders(rows: DataFrame, source: str, batch_orders: DataFrame) -> DataFrame:
     """The rows of a dependent source that belong to the given orders, once for each batch that needs them."""
     link = order_link(source)
-    return rows.join(batch_orders.select(link, BATCH_ID).distinct(), link).select(*rows.columns, BATCH_ID)
+    batches = batch_orders.select(link, BATCH_ID)
+    joined = with_packed_ids(lambda children, parents: children.join(parents.distinct(), link), rows, batches)
+    return joined.select(*rows.columns, BATCH_ID)
 
 
 def load_order_batches(raw: TableStore, manifest: Manifest, intervals: Sequence[Interval]) -> list[Load]:
@@ -143,9 +149,13 @@ def _replace_batches(raw: TableStore, manifest: Manifest, intervals: Sequence[In
             ]
 
         def store_dependent(source: str) -> list[Load]:
-            return store(source, rows_of_orders(manifest[source].read(spark), source, change.read("orders", batch_ids)))
+            rows, orders = manifest[source].read(spark), change.read("orders", batch_ids)
+            if batch_orders <= min(manifest["orders"].lines / SMALL_LOAD_FACTOR, MAX_BROADCAST_KEYS):
+                rows = narrowed_to(rows, orders, order_link(source), batch_orders)
+            return store(source, rows_of_orders(rows, source, orders))
 
         loads = store("orders", orders_in(manifest["orders"].read(spark), intervals))
+        batch_orders = sum(load.rows_loaded for load in loads)
         for more in run_together(spark, [partial(store_dependent, source) for source in DEPENDENT_SOURCES]):
             loads += more
         record_loads(change, loads)
